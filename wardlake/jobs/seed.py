@@ -1,0 +1,27 @@
+"""Filling a demo database."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.operators.quality import table_row_counts
+from wardlake.operators.seed import SeedSizes, generate_seed_tables
+from wardlake.operators.synthetic import DEFAULT_SEED
+from wardlake.session import concurrently
+from wardlake.sources.tables import Table
+
+
+def load_seed_tables(
+    spark: SparkSession,
+    sizes: SeedSizes,
+    folder: str,
+    as_of: datetime,
+    user: str,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Replace the three demo tables in ``folder``, and count the rows that were stored."""
+    tables = generate_seed_tables(spark, sizes, as_of, user, seed)
+    stored = concurrently(
+        spark, lambda name: Table(spark, f"{folder}/{name}").replace(tables[name]), tables
+    )
+    return table_row_counts(dict(zip(tables, stored)))
