@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from wardlake.operators import skew
+from tests.support import treat_small_groups_as_hot
 from wardlake.session import build_session
 
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -43,7 +44,4 @@ def sample():
 
 @pytest.fixture
 def every_key_hot(monkeypatch):
-    """Makes a handful of rows take the paths that are meant for very large groups."""
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
-    monkeypatch.setattr(skew, "MAX_SLICES", 6)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    treat_small_groups_as_hot(monkeypatch)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -9,16 +10,29 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlake.operators import readmissions, skew
+from wardlake.plans.catalog import Query
 from wardlake.sources.readers import source_path
 from wardlake.sources.schemas import SOURCES, Entity, Source
+from wardlake.streaming import sinks
 
 _landing_numbers = count(1)
 
 
+def treat_small_groups_as_hot(patch: pytest.MonkeyPatch) -> None:
+    """Send a handful of rows down the paths that are meant for very large groups and tables."""
+    patch.setattr(skew, "ROWS_PER_TASK", 5)
+    patch.setattr(skew, "MAX_SLICES", 6)
+    patch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    patch.setattr(readmissions, "VISITS_PER_TASK", 3)
+    patch.setattr(sinks, "LARGE_PART_BYTES", 0)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -46,9 +60,11 @@ def frame(spark: SparkSession, shape: Source | str, rows: Iterable[Mapping]) ->
 
 
 def land(folder: Path | str, shape: Source | str, rows: Iterable[Mapping]) -> str:
-    """Add one Parquet file to ``folder``."""
+    """Add one Parquet file to ``folder``. It is hidden from a running stream until it is whole."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(shape, rows), Path(folder) / f"{next(_landing_numbers):08d}.parquet")
+    draft = Path(folder) / "_draft"
+    pq.write_table(_arrow(shape, rows), draft)
+    draft.rename(draft.with_name(f"{next(_landing_numbers):08d}.parquet"))
     return str(folder)
 
 
@@ -74,6 +90,24 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def run_selected(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Query], data_dir: str
+) -> dict[str, Future]:
+    """Run the queries that the selected tests of a fixture name, several at a time.
+
+    Small queries mostly wait, so this is much faster than one after another. A query's error is
+    raised by its own test.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        names = dict.fromkeys(test.callspec.params["name"] for test in users)
+        return {name: pool.submit(run, name) for name in names}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
@@ -84,7 +118,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal column names, types and rows, in any order. Only doubles may differ, by 1e-9."""
     tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)]
     names_and_types = [

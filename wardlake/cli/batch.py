@@ -1,0 +1,306 @@
+"""Batch commands. ``data`` is always a data folder, and ``as_of`` the clock of the run."""
+
+import inspect
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.functions.identifiers import register_redaction
+from wardlake.jobs import cost, learning, publish
+from wardlake.jobs.audit_log import AuditTrail, append_audit_log, statements_as_events
+from wardlake.jobs.ingest import ingest_change_log, load_as_changes
+from wardlake.jobs.refresh import monitor_capture, read_marks, run_analytics_refresh
+from wardlake.jobs.seed import load_seed_tables
+from wardlake.models.note_tagger import NoteTagger
+from wardlake.operators import retention
+from wardlake.operators.access import ENGINEER, Principal
+from wardlake.operators.seed import SeedSizes
+from wardlake.operators.synthetic import DEFAULT_SEED
+from wardlake.plans.catalog import all_queries
+from wardlake.plans.layers import Layers
+from wardlake.sources import schemas
+from wardlake.sources.csv_export import export_csv
+from wardlake.sources.files import Location
+from wardlake.sources.readers import read_table, source_path
+from wardlake.sources.schemas import ENTITIES, METERING, PATIENTS, QUERY_HISTORY, Entity
+from wardlake.sources.snapshots import RETENTION_YEARS, SnapshotStore
+from wardlake.sources.tables import Table
+
+
+def _deliver(rows: DataFrame, out: str | None, csv: bool = False) -> DataFrame | None:
+    """Store ``rows`` at ``out``, or hand them back to be shown."""
+    if out is None:
+        return rows
+    if csv:
+        export_csv(rows, out)
+    else:
+        Table(rows.sparkSession, out).replace(rows)
+    return None
+
+
+def _secret(key_file: str | None) -> str:
+    """The key comes from a file so that it shows in no process list or shell history."""
+    if key_file is None:
+        raise ValueError("this needs a --key-file for its pseudonyms")
+    return Path(key_file).read_text("utf-8").strip()
+
+
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    as_of: datetime,
+    key_file: str | None = None,
+    out: str | None = None,
+    csv: bool = False,
+) -> DataFrame | None:
+    """Run a ready-made query, and show its first rows or store all of them."""
+    known = all_queries()
+    if name not in known:
+        raise ValueError(f"no query is called {name}; there are {', '.join(sorted(known))}")
+    wanted = inspect.signature(known[name]).parameters
+    settings = {"as_of": as_of} if "as_of" in wanted else {}
+    if "key" in wanted:
+        settings["key"] = _secret(key_file)
+    return _deliver(known[name](spark, data, **settings), out, csv)
+
+
+def sql(
+    spark: SparkSession, statement: str, data: str, as_of: datetime, out: str | None = None
+) -> DataFrame | None:
+    """Run Spark SQL over the raw, curated and fact tables, with redact_clinical_notes()."""
+    Layers(spark, data).register_views(as_of)
+    register_redaction(spark)
+    return _deliver(spark.sql(statement), out)
+
+
+def initial_load(spark: SparkSession, extracts: str, data: str, as_of: datetime) -> None:
+    """Replace change logs with the full extracts of the same names in another folder."""
+    paths = {entity: source_path(extracts, entity) for entity in ENTITIES}
+    found = {
+        entity: read_table(spark, path)
+        for entity, path in paths.items()
+        if Location(spark, path).exists()
+    }
+    if not found:
+        raise FileNotFoundError(f"{extracts} holds no extract")
+    load_as_changes(spark, found, data, as_of)
+
+
+def ingest(spark: SparkSession, entity: Entity, source: str, data: str) -> DataFrame:
+    """Validate landed change files, append the new changes and quarantine the bad ones."""
+    return ingest_change_log(spark, entity, source, data)
+
+
+def refresh(
+    spark: SparkSession,
+    data: str,
+    facts: str,
+    audit_log: str,
+    user: str,
+    as_of: datetime,
+    role: str = ENGINEER,
+) -> DataFrame:
+    """Rebuild the five fact tables if any change is pending."""
+    layers, audit = Layers(spark, data), AuditTrail(spark, audit_log, Principal(user, role), as_of)
+    return run_analytics_refresh(layers.raw_tables(*ENTITIES), layers.raw(METERING), facts, audit)
+
+
+def monitor(spark: SparkSession, data: str, facts: str, as_of: datetime) -> Sequence[DataFrame]:
+    """Show the changes that the next refresh would consume, and each table's freshness."""
+    layers = Layers(spark, data)
+    logs, refresh_log = layers.raw_tables(*ENTITIES), layers.raw(schemas.REFRESH_LOG)
+    return monitor_capture(logs, read_marks(spark, facts), refresh_log, as_of)
+
+
+def serve_patients(
+    spark: SparkSession,
+    data: str,
+    audit_log: str,
+    user: str,
+    role: str,
+    as_of: datetime,
+    out: str | None = None,
+) -> DataFrame | None:
+    """Give one reader the patients that they may see, masked for their role."""
+    layers, audit = Layers(spark, data), AuditTrail(spark, audit_log, Principal(user, role), as_of)
+    patients, grants = layers.staged(PATIENTS, as_of), layers.raw(schemas.STATE_GRANTS)
+    return _deliver(publish.serve_patients(patients, grants, audit), out)
+
+
+def publish_research(
+    spark: SparkSession,
+    data: str,
+    key_file: str,
+    out: str,
+    audit_log: str,
+    user: str,
+    as_of: datetime,
+    role: str = ENGINEER,
+    strict: bool = False,
+) -> None:
+    """Publish the de-identified tables and the research cohort."""
+    curated = map(Layers(spark, data).curated, schemas.CURATED_ENTITIES)
+    audit = AuditTrail(spark, audit_log, Principal(user, role), as_of)
+    publish.publish_research_extract(*curated, _secret(key_file), out, audit, strict)
+
+
+def redact(spark: SparkSession, source: str, text_column: str, out: str) -> None:
+    """Copy a table, adding its text column with identifiers replaced by pattern."""
+    publish.redact_table(read_table(spark, source), text_column, out)
+
+
+def redact_safe_harbor(
+    spark: SparkSession, source: str, id_column: str, text_column: str, model: str, out: str
+) -> None:
+    """Remove all Safe Harbor identifiers from a text column, with a model from train-tagger."""
+    texts = {Path(source).stem: read_table(spark, source).select(id_column, text_column)}
+    _deliver(learning.redact_free_text(texts, NoteTagger.load(model)), out)
+
+
+def log_access(
+    spark: SparkSession, data: str, audit_log: str, user: str, as_of: datetime, role: str = ENGINEER
+) -> None:
+    """Append the query log's new statements to the access log."""
+    events = statements_as_events(Layers(spark, data).raw(QUERY_HISTORY))
+    append_audit_log(events, audit_log, Principal(user, role), as_of)
+
+
+def snapshot(
+    spark: SparkSession,
+    source: str,
+    backups: str,
+    user: str,
+    as_of: datetime,
+    years: int = RETENTION_YEARS,
+) -> None:
+    """Take a write-once snapshot of a table. Each table needs a backup folder of its own."""
+    SnapshotStore(spark, backups).take(read_table(spark, source), as_of, user, years)
+
+
+def verify(
+    spark: SparkSession,
+    source: str,
+    backups: str,
+    key: str,
+    as_of: datetime,
+    out: str | None = None,
+) -> DataFrame | None:
+    """List the records of a table that differ from its latest snapshot."""
+    stored = SnapshotStore(spark, backups).latest(as_of)
+    return _deliver(retention.verify_snapshot(stored, read_table(spark, source), key), out)
+
+
+def restore(spark: SparkSession, backups: str, out: str, as_of: datetime) -> None:
+    """Restore the latest snapshot taken by the given time. If there is none, nothing changes."""
+    store = SnapshotStore(spark, backups)
+    if store.entries()[0].backup_timestamp > as_of:
+        raise FileNotFoundError(f"{backups} holds no snapshot from {as_of} or earlier")
+    _deliver(store.restore_as_of(as_of), out)
+
+
+def check_backups(spark: SparkSession, backups: str, as_of: datetime) -> Sequence[DataFrame]:
+    """Show each snapshot's retention status, and whether its files are intact."""
+    store = SnapshotStore(spark, backups)
+    return [retention.retention_report(store.manifest(), as_of), retention.snapshot_integrity(store)]
+
+
+def cost_baseline(spark: SparkSession, data: str, baseline: str, as_of: datetime) -> DataFrame:
+    """Recalculate each warehouse's usual spend. Run it weekly."""
+    return cost.refresh_baseline(Layers(spark, data).raw(METERING), baseline, as_of)
+
+
+def cost_check(
+    spark: SparkSession, data: str, baseline: str, alerts: str, as_of: datetime
+) -> DataFrame:
+    """Log an alert if today's spend is far above the stored baseline. Run it hourly."""
+    return cost.check_costs(Layers(spark, data).raw(METERING), baseline, alerts, as_of)
+
+
+def cost_report(
+    spark: SparkSession,
+    data: str,
+    as_of: datetime,
+    days: int = 7,
+    price: float = cost.REPORT_PRICE_USD,
+    multiplier: float = 2,
+) -> DataFrame:
+    """Show today's total, the core warehouses' last days and the month's spikes."""
+    report = cost.cost_report(Layers(spark, data).raw(METERING), as_of, days, price, multiplier)
+    return report.orderBy("section", "usage_date", "credits", ascending=False)
+
+
+def usage_history(spark: SparkSession, data: str, out: str) -> None:
+    """Update the daily usage table for the dates that the metering and query logs cover."""
+    layers = Layers(spark, data)
+    cost.update_usage_history(layers.raw(METERING), layers.raw(QUERY_HISTORY), out)
+
+
+def train_tagger(spark: SparkSession, data: str, out: str) -> None:
+    """Learn note redaction from the annotated notes, into a new folder."""
+    learning.learn_note_redaction(Layers(spark, data).raw(schemas.CLINICAL_NOTES), out)
+
+
+def train_spend(
+    spark: SparkSession, data: str, out: str, as_of: datetime, days: int = 7
+) -> DataFrame:
+    """Learn each warehouse's weekly rhythm, and show the unusual ones of the last days."""
+    metering, score_from = Layers(spark, data).raw(METERING), as_of - timedelta(days=days - 1)
+    return learning.learn_spend_anomalies(metering, score_from, out).where("is_anomaly")
+
+
+def train_readmission(
+    spark: SparkSession,
+    data: str,
+    train_before: datetime,
+    score_from: datetime,
+    out: str,
+    as_of: datetime,
+) -> None:
+    """Learn the readmission risk and score later discharges, into a new folder."""
+    encounters, patients = map(Layers(spark, data).curated, (schemas.ENCOUNTERS, PATIENTS))
+    scored = learning.learn_readmission_risk(
+        encounters, patients, train_before, score_from, as_of, out
+    )
+    _deliver(scored, f"{out}/scores")
+
+
+def seed_demo(
+    spark: SparkSession,
+    out: str,
+    user: str,
+    as_of: datetime,
+    patients: int = 1000,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fill linked demo tables of patients, encounters and labs."""
+    return load_seed_tables(spark, SeedSizes.for_patients(patients), out, as_of, user, seed)
+
+
+COMMANDS = (
+    query,
+    sql,
+    initial_load,
+    ingest,
+    refresh,
+    monitor,
+    serve_patients,
+    publish_research,
+    redact,
+    redact_safe_harbor,
+    log_access,
+    snapshot,
+    verify,
+    restore,
+    check_backups,
+    cost_baseline,
+    cost_check,
+    cost_report,
+    usage_history,
+    train_tagger,
+    train_spend,
+    train_readmission,
+    seed_demo,
+)

@@ -7,6 +7,8 @@ built from medians, so the bursts that it is meant to find don't raise it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.session import materialize
+
 MIN_TRAINING_DAYS = 14
 
 # The rhythm is learned from this many latest active days, so that it follows a changed workload.
@@ -23,38 +25,10 @@ _MEDIAN_ERROR_TO_DEVIATION = 1.4826
 
 def fit_spend_model(per_day: DataFrame) -> DataFrame:
     """Learn from rows of ``warehouse_name``, ``usage_date`` and ``credits``, one for each day."""
-    warehouse = Window.partitionBy("warehouse_name")
-    same_weekday = Window.partitionBy("warehouse_name", "weekday")
-    spent, level, usual = F.col("credits").cast("double"), F.col("level"), F.col("usual")
-    days = (
-        per_day.withColumns(
-            {
-                "weekday": F.weekday("usage_date"),
-                "days": F.count("*").over(warehouse),
-                "recency": F.row_number().over(warehouse.orderBy(F.desc("usage_date"))),
-            }
-        )
-        .where((F.col("days") >= MIN_TRAINING_DAYS) & (F.col("recency") <= MEMORY_DAYS))
-        .withColumn("samples", F.count("*").over(same_weekday))
-        .withColumn(
-            "usual",
-            F.when(
-                F.col("samples") >= _MIN_WEEKDAY_SAMPLES, F.percentile(spent, 0.5).over(same_weekday)
-            ),
-        )
-    )
-    week = F.array(*(F.max(F.when(F.col("weekday") == day, usual)) for day in range(7)))
-    own = (
-        days.groupBy("warehouse_name")
-        .agg(
-            F.median(spent).alias("level"),
-            F.median(F.abs(F.try_divide(spent, usual) - 1)).alias("error"),
-            week.alias("week"),
-        )
-        .select("warehouse_name", "level", "error", F.posexplode("week").alias("weekday", "usual"))
-    )
+    own = materialize(_own_rhythm(per_day))
+    level, usual = F.col("level"), F.col("usual")
 
-    # Decimals add up to the same total in any order, which keeps the model reproducible.
+    # Seven rows. Decimals add up to the same total in any order, so the model is reproducible.
     share = F.try_divide(usual, level)
     pooled = own.groupBy("weekday").agg(
         F.avg(F.when(share.between(0, 7), share.cast("decimal(9,6)"))).alias("share")
@@ -71,6 +45,33 @@ def fit_spend_model(per_day: DataFrame) -> DataFrame:
     )
 
 
+def _own_rhythm(per_day: DataFrame) -> DataFrame:
+    """Seven rows per warehouse: its median day, its median on the weekday, and its typical error."""
+    warehouse = Window.partitionBy("warehouse_name")
+    same_weekday = Window.partitionBy("warehouse_name", "weekday")
+    remembered = per_day.withColumns(
+        {
+            "weekday": F.weekday("usage_date"),
+            "days": F.count("*").over(warehouse),
+            "recency": F.row_number().over(warehouse.orderBy(F.desc("usage_date"))),
+        }
+    ).where((F.col("days") >= MIN_TRAINING_DAYS) & (F.col("recency") <= MEMORY_DAYS))
+
+    spent = F.col("credits").cast("double")
+    median = F.percentile(spent, 0.5)
+    seen_enough = F.count("*").over(same_weekday) >= _MIN_WEEKDAY_SAMPLES
+    error = F.abs(F.try_divide(spent, F.coalesce("usual", "level")) - 1)
+    week = F.array(*(F.max(F.when(F.col("weekday") == day, F.col("usual"))) for day in range(7)))
+    return (
+        remembered.withColumns(
+            {"level": median.over(warehouse), "usual": F.when(seen_enough, median.over(same_weekday))}
+        )
+        .groupBy("warehouse_name", "level")
+        .agg(F.median(error).alias("error"), week.alias("week"))
+        .select("warehouse_name", "level", "error", F.posexplode("week").alias("weekday", "usual"))
+    )
+
+
 def score_spend(per_day: DataFrame, model: DataFrame) -> DataFrame:
     """Compare each day of a modelled warehouse with its forecast and alert limit."""
     return (

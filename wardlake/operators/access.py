@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from wardlake.functions.masks import Mask, mask_email, mask_name, mask_phone, mask_ssn
 from wardlake.sources.schemas import TEXT, require_columns
 
+ADMINISTRATOR = "ACCOUNTADMIN"
+ENGINEER = "CLINICAL_DATA_ENGINEER"
+ANALYST = "CLINICAL_ANALYST"
+
 # The roles that see every row and every stored value.
-PRIVILEGED_ROLES = ("ACCOUNTADMIN", "CLINICAL_DATA_ENGINEER")
+PRIVILEGED_ROLES = (ADMINISTRATOR, ENGINEER)
 
 CONTACT_MASKS = {"email": mask_email, "phone": mask_phone}
 PATIENT_MASKS = {"ssn": mask_ssn, "first_name": mask_name, "last_name": mask_name, **CONTACT_MASKS}

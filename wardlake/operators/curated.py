@@ -61,7 +61,7 @@ def curated_lab_results(
     )
 
 
-_CURATORS = {
+CURATORS = {
     PATIENTS: curated_patients,
     ENCOUNTERS: curated_encounters,
     LAB_RESULTS: curated_lab_results,
@@ -70,4 +70,4 @@ _CURATORS = {
 
 def conform_curated(current: DataFrame, entity: Entity) -> DataFrame:
     """The curated form of ``entity``'s current rows."""
-    return _CURATORS[entity](current)
+    return CURATORS[entity](current)

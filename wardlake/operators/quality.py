@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,56 +124,59 @@ def broken_references(
 ) -> DataFrame:
     """Count the records that point to no patient, no encounter, or another patient's encounter.
 
-    Joining on the links would send all rows of a placeholder to one task. Instead every row of
-    every table names its patient, its encounter and the pair of both. One aggregation then counts
-    each table's mentions of each target, and a target exists if its own table mentions it.
+    A join on the links would send all rows of a placeholder to one task. Instead one aggregation
+    counts how often each table mentions each target, and a target exists if its own table does.
     """
-    no_id = F.lit(None).cast("string")
-    patient, encounter = F.col("patient_id"), F.col("encounter_id")
-    targets = {"patient": (patient, no_id), "visit": (no_id, encounter), "pair": (patient, encounter)}
-    named = F.stack(F.lit(3), *(part for kind, ids in targets.items() for part in (F.lit(kind), *ids)))
-    tables = {
-        PATIENTS.name: patients.withColumn("encounter_id", no_id),
-        ENCOUNTERS.name: encounters,
-        **children,
-    }
-    mentions = (
-        stacked({name: rows.select(patient, encounter) for name, rows in tables.items()})
-        .select(
-            "table_name",
-            patient.isNotNull().alias("names_patient"),
-            named.alias("kind", "patient_id", "encounter_id"),
-        )
-        .groupBy("kind", "patient_id", "encounter_id")
-        .agg(
-            *(F.count_if(F.col("table_name") == name).alias(name) for name in tables),
-            *(
-                F.count_if((F.col("table_name") == name) & F.col("names_patient")).alias(
-                    f"{name}_with_patient"
-                )
-                for name in tables
-            ),
-        )
-    )
+    referring = {ENCOUNTERS.name: encounters, **children}
+    mentions = _mentions({PATIENTS.name: patients, **referring})
+    is_patient, is_encounter = F.col(PATIENTS.name) > 0, F.col(ENCOUNTERS.name) > 0
 
-    def mentioned(column: str, kind: str, condition: Column) -> Column:
-        return total(F.when((F.col("kind") == kind) & condition, F.col(column)))
+    def rows_of(table: str, target: str, condition: Column) -> Column:
+        return total(F.when((F.col("target") == target) & condition, F.col(table)))
 
-    def line(table: str, link: str, kind: str, parent: str) -> dict[str, Column | str]:
+    def line(table: str, link: str, exists: Column, others: Column) -> dict[str, Column | str]:
         return {
             "table_name": table,
             "column_name": link,
-            "row_count": mentioned(table, kind, F.lit(True)),
-            "null_refs": mentioned(table, kind, F.isnull(link)),
-            "unknown_refs": mentioned(table, kind, F.isnotnull(link) & (F.col(parent) == 0)),
-            "other_patient_refs": mismatched(table) if kind == "visit" else F.lit(0).cast("long"),
+            "row_count": rows_of(table, link, F.lit(True)),
+            "null_refs": rows_of(table, link, F.isnull(link)),
+            "unknown_refs": rows_of(table, link, F.isnotnull(link) & ~exists),
+            "other_patient_refs": others.cast("long"),
         }
 
-    def mismatched(table: str) -> Column:
-        owned = F.col(f"{ENCOUNTERS.name}_with_patient") > 0
-        agreed = (F.col(ENCOUNTERS.name) > 0) & patient.isNotNull()
-        return mentioned(f"{table}_with_patient", "visit", owned) - mentioned(table, "pair", agreed)
+    def with_other_patient(table: str) -> Column:
+        """Of the rows where both name a patient, those where it is not the same."""
+        return rows_of(table, "owned", is_encounter) - rows_of(table, "pair", is_encounter)
 
-    lines = [line(name, "patient_id", "patient", PATIENTS.name) for name in [ENCOUNTERS.name, *children]]
-    lines += [line(name, "encounter_id", "visit", ENCOUNTERS.name) for name in children]
+    lines = [line(name, "patient_id", is_patient, F.lit(0)) for name in referring]
+    lines += [line(name, "encounter_id", is_encounter, with_other_patient(name)) for name in children]
     return _report(mentions, lines)
+
+
+def _mentions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``target``, with a column per table that counts its rows mentioning it.
+
+    A row mentions its patient and its encounter. If it has both, it also mentions the encounter as
+    one that is "owned" by somebody, and the "pair" of the two.
+    """
+    links = ["patient_id", "encounter_id"]
+    patient, encounter = map(F.col, links)
+    has_both, nothing = patient.isNotNull() & encounter.isNotNull(), F.lit(None)
+    targets = [
+        (F.lit("patient_id"), patient, nothing),
+        (F.lit("encounter_id"), nothing, encounter),
+        (F.when(has_both, "owned"), nothing, encounter),
+        (F.when(has_both, "pair"), patient, encounter),
+    ]
+    each_target = F.stack(F.lit(len(targets)), *chain.from_iterable(targets))
+    linked = {
+        name: rows.select(*(link for link in links if link in rows.columns))
+        for name, rows in tables.items()
+    }
+    return (
+        stacked(linked)
+        .select("table_name", each_target.alias("target", *links))
+        .where(F.isnotnull("target"))
+        .groupBy("target", *links)
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
+    )

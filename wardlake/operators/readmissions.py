@@ -19,7 +19,7 @@ from wardlake.session import materialize
 READMISSION_DAYS = 30
 
 # One visit can follow many discharges, so a task takes far fewer rows than in a plain lookup.
-_VISITS_PER_TASK = 500
+VISITS_PER_TASK = 500
 
 
 def in_last_half_year(as_of: datetime) -> Column:
@@ -71,7 +71,7 @@ def readmissions(
     )
     gap = clock.days_between("initial_discharge", "readmit_date")
     return (
-        salted_join(visits, windows, ["patient_id", "period"], rows_per_task=_VISITS_PER_TASK)
+        salted_join(visits, windows, ["patient_id", "period"], rows_per_task=VISITS_PER_TASK)
         .where((F.col("readmit_date") > F.col("initial_discharge")) & (gap <= days))
         .select(
             *people.columns,

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardlake.functions.clock import shift_months
+from wardlake.functions.clock import instant, shift_months
 from wardlake.functions.numbers import first_match
 from wardlake.functions.text import row_digest
-from wardlake.sources.snapshots import DIGEST, checksum, record_columns
+from wardlake.operators.combine import union_all
+from wardlake.sources.snapshots import DIGEST, SnapshotStore, checksum, record_columns
 
 ARCHIVE_AFTER_YEARS = 2
 
@@ -29,24 +30,23 @@ def verify_snapshot(snapshot: DataFrame, table: DataFrame, key: str) -> DataFram
     )
 
 
-def snapshot_integrity(manifest: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshot_integrity(store: SnapshotStore) -> DataFrame:
     """Whether each stored snapshot still holds exactly the records that its entry vouches for."""
-    altered = ~row_digest(record_columns(snapshots)).eqNullSafe(F.col(DIGEST))
-    found = snapshots.groupBy("backup_timestamp").agg(
-        F.count("*").alias("rows_found"),
-        F.count_if(altered).alias("altered_rows"),
-        checksum().alias("checksum_found"),
-    )
-    intact = (
-        F.col("rows_found").eqNullSafe(F.col("row_count"))
-        & (F.col("altered_rows") == 0)
-        & F.col("checksum_found").eqNullSafe(F.col("checksum"))
-    )
-    return (
-        manifest.join(found, "backup_timestamp", "full")
-        .fillna(0, ["rows_found", "altered_rows"])
-        .select("backup_timestamp", "row_count", "rows_found", "altered_rows", intact.alias("intact"))
-    )
+
+    def check(entry: Row) -> DataFrame:
+        snapshot = store.read(entry)
+        found = F.count("*")
+        altered = F.count_if(~row_digest(record_columns(snapshot)).eqNullSafe(F.col(DIGEST)))
+        intact = (found == entry.row_count) & (altered == 0) & checksum().eqNullSafe(entry.checksum)
+        return snapshot.agg(
+            instant(entry.backup_timestamp).alias("backup_timestamp"),
+            F.lit(entry.row_count).cast("long").alias("row_count"),
+            found.alias("rows_found"),
+            altered.alias("altered_rows"),
+            intact.alias("intact"),
+        )
+
+    return union_all(map(check, store.entries()))
 
 
 def retention_report(

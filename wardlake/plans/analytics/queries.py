@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.jobs.audit_log import AuditTrail
 from wardlake.jobs.refresh import build_fact, run_analytics_refresh
 from wardlake.operators import rollups
-from wardlake.operators.access import Principal
+from wardlake.operators.access import ENGINEER, Principal
 from wardlake.operators.facts import FACTS
 from wardlake.operators.monitoring import Mark
 from wardlake.plans.layers import AS_OF, Layers
@@ -15,7 +15,7 @@ from wardlake.session import work_folder
 from wardlake.sources import schemas
 from wardlake.sources.schemas import ENCOUNTERS, ENTITIES, LAB_RESULTS, PATIENTS, PRESCRIPTIONS
 
-REFRESH_SERVICE = Principal("refresh_service", "CLINICAL_DATA_ENGINEER")
+REFRESH_SERVICE = Principal("refresh_service", ENGINEER)
 
 
 def analytics_refresh_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -6,11 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardlake.operators.cdc import cdc_current_state, current_state_where
-from wardlake.operators.curated import conform_curated
+from wardlake.operators.curated import CURATORS, conform_curated
 from wardlake.operators.facts import FACTS
 from wardlake.operators.staging import STAGERS
+from wardlake.sources.files import Location
 from wardlake.sources.readers import read_stream, read_table, source_path
-from wardlake.sources.schemas import Entity, Source
+from wardlake.sources.schemas import SOURCES, Entity, Source
+from wardlake.streaming.state import StateTable
 
 # The clock of a query that is given none. It is fixed so that results can be reproduced.
 AS_OF = datetime(2024, 1, 30, 23, 59)
@@ -32,10 +34,21 @@ class Layers:
     def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
         return read_stream(self.spark, source_path(self.data_dir, source), source, files_per_batch)
 
+    def state(self, entity: Entity) -> StateTable:
+        """Where a stream may maintain the entity's current rows for all queries to share."""
+        return StateTable(self.spark, f"{self.data_dir}/current/{entity.name}", entity)
+
     def current(self, entity: Entity, recent: Column | None = None) -> DataFrame:
-        """The current rows. A condition that only ``recent`` changes meet spares the older log."""
-        log, key = self.raw(entity), [entity.key]
-        return cdc_current_state(log, key) if recent is None else current_state_where(log, key, recent)
+        """The maintained current rows if there are any, else those that follow from the log.
+
+        ``recent`` keeps only the rows that meet a condition, and spares the log's older part.
+        """
+        maintained = self.state(entity)
+        if maintained.exists():
+            return maintained.read() if recent is None else maintained.read().where(recent)
+        if recent is None:
+            return cdc_current_state(self.raw(entity), [entity.key])
+        return current_state_where(self.raw(entity), [entity.key], recent)
 
     def records(self, entity: Entity) -> DataFrame:
         """The current rows as the source database holds them, without the capture columns."""
@@ -48,4 +61,15 @@ class Layers:
         return STAGERS[entity](self.current(entity), as_of)
 
     def fact(self, entity: Entity, as_of: datetime) -> DataFrame:
-        return FACTS[entity].from_log(self.raw(entity), as_of)
+        return FACTS[entity].from_staged(self.staged(entity, as_of), as_of)
+
+    def register_views(self, as_of: datetime) -> None:
+        """Name the folder's tables for SQL, with their facts and curated forms."""
+        for source in SOURCES:
+            if not Location(self.spark, source_path(self.data_dir, source)).exists():
+                continue
+            self.raw(source).createOrReplaceTempView(source.name)
+            if source in FACTS:
+                self.fact(source, as_of).createOrReplaceTempView(FACTS[source].name)
+            if source in CURATORS:
+                self.curated(source).createOrReplaceTempView(CURATORS[source].__name__)

@@ -9,7 +9,7 @@ from wardlake.functions.clock import first_of_month, instant
 from wardlake.jobs import audit_log
 from wardlake.jobs.refresh import monitor_capture
 from wardlake.operators import audit, monitoring, quality
-from wardlake.operators.access import Principal
+from wardlake.operators.access import ENGINEER, Principal
 from wardlake.operators.combine import stacked
 from wardlake.operators.facts import FACTS
 from wardlake.operators.monitoring import Mark
@@ -19,7 +19,7 @@ from wardlake.sources import schemas
 from wardlake.sources.schemas import ENCOUNTERS, ENTITIES, PATIENTS, POLICY_LOG, QUERY_HISTORY
 from wardlake.sources.tables import Table
 
-AUDIT_SERVICE = Principal("audit_service", "CLINICAL_DATA_ENGINEER")
+AUDIT_SERVICE = Principal("audit_service", ENGINEER)
 
 # When each log was last consumed, for a monitor that is not given a refresh's own marks.
 CONSUMED_MARKS = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.jobs import publish
 from wardlake.jobs.audit_log import AuditTrail
 from wardlake.operators import access, research, scanning
-from wardlake.operators.access import Principal
+from wardlake.operators.access import ANALYST, ENGINEER, Principal
 from wardlake.operators.combine import stacked
 from wardlake.operators.scanning import Tag
 from wardlake.plans.layers import AS_OF, Layers
@@ -19,14 +19,13 @@ from wardlake.sources.tables import Table
 # For trying things out only. A real extract takes a secret key.
 DEMO_KEY = "demo-key"
 
-ANALYST = "CLINICAL_ANALYST"
 READERS = (
-    Principal("engineer_001", "CLINICAL_DATA_ENGINEER"),
+    Principal("engineer_001", ENGINEER),
     Principal("analyst_001", ANALYST),
     Principal("analyst_002", ANALYST),
     Principal("analyst_005", ANALYST),
 )
-RESEARCH_SERVICE = Principal("research_service", "CLINICAL_DATA_ENGINEER")
+RESEARCH_SERVICE = Principal("research_service", ENGINEER)
 
 TAGS = (
     Tag("PHI"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.functions.clock import first_of_month
 from wardlake.operators import retention
 from wardlake.operators.cdc import states_at
-from wardlake.operators.combine import union_all
 from wardlake.plans.layers import AS_OF, Layers
 from wardlake.session import work_folder
 from wardlake.sources.schemas import ENCOUNTERS, PATIENTS, Entity
@@ -55,7 +54,7 @@ def restore_as_of(
 def snapshot_integrity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the last four monthly patient snapshots still match their digests and manifest."""
     store = _snapshots(Layers(spark, data_dir), PATIENTS, _month_starts(as_of, 4))
-    return retention.snapshot_integrity(store.manifest(), union_all(map(store.read, store.entries())))
+    return retention.snapshot_integrity(store)
 
 
 def retention_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

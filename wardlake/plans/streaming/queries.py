@@ -57,9 +57,10 @@ def stream_ed_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with whom to call, for each critical lab result that was fresh when captured."""
     data, table = Layers(spark, data_dir), StreamTable(spark, work_folder(spark, "lab-alerts"))
-    contacts = data.current(PATIENTS).select("patient_id", "first_name", "last_name", "phone")
+    patients = data.current(PATIENTS)
+    contacts = materialize(patients.select("patient_id", "first_name", "last_name", "phone"))
     labs = data.stream(LAB_RESULTS)
-    finish(clinical.stream_critical_alerts(labs, materialize(contacts), table, lag=None))
+    finish(clinical.stream_critical_alerts(labs, lambda: contacts, table, lag=None))
     return table.read()
 
 

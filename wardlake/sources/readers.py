@@ -41,11 +41,16 @@ def read_change_log(spark: SparkSession, path: str, entity: Entity) -> DataFrame
 def read_stream(
     spark: SparkSession, path: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that land at ``path``."""
+    """Follow the Parquet files that land at ``path``, or that a job appends to a table there.
+
+    Files of an append that stopped just short of its commit arrive too, as a repeated delivery.
+    """
     reader = spark.readStream.schema(source.ddl)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_file():
+    if Table(spark, path).exists():
+        reader = reader.option("recursiveFileLookup", True)
+    elif Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the name of a file.
         folder, separator, name = path.rpartition("/")
         path = f"{literal_path(folder)}{separator}{{{literal_path(name)}}}"

@@ -5,7 +5,7 @@ a change counts however late it is. A ``watermark`` such as "2 hours" bounds tha
 price of ignoring changes that were captured longer than that before the newest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.clock import hour_start
 from wardlake.operators.cdc import is_live
 from wardlake.operators.dashboard import ALERT_DETAILS, alerts_with_contacts, is_critical
-from wardlake.streaming.sinks import CountTable, Lag, StreamTable
+from wardlake.streaming.sinks import ALERT_LAG, CountTable, Lag, StreamTable
 
-LIVE_LAG = "1 minute"
 FRESH_HOURS = 24
 
 
@@ -34,7 +33,7 @@ def census_table(spark: SparkSession, path: str) -> CountTable:
 
 
 def stream_ed_census(
-    encounters: DataFrame, table: CountTable, lag: Lag = LIVE_LAG, watermark: str | None = None
+    encounters: DataFrame, table: CountTable, lag: Lag = ALERT_LAG, watermark: str | None = None
 ) -> StreamingQuery:
     """Count each hour's emergency arrivals and distinct patients, exactly.
 
@@ -60,16 +59,17 @@ def stream_ed_census(
 
 def stream_critical_alerts(
     labs: DataFrame,
-    patients: DataFrame,
+    patients: Callable[[], DataFrame],
     table: StreamTable,
-    lag: Lag = LIVE_LAG,
+    lag: Lag = ALERT_LAG,
     watermark: str | None = None,
 ) -> StreamingQuery:
-    """Raise one alert for each fresh critical result of a patient in the static ``patients``.
+    """Raise one alert for each fresh critical result of a known patient.
 
     A repeat raises nothing, a corrected value raises a new alert, and none is ever withdrawn.
+    ``patients`` is asked for the patient table at each batch, so it may serve a newer one.
     """
     fresh = F.col("test_date") >= F.timestamp_add("HOUR", F.lit(-FRESH_HOURS), "_cdc_timestamp")
     critical = labs.where(is_live() & is_critical() & fresh)
     unseen = _first_sightings(critical, ["lab_result_id", "patient_id", *ALERT_DETAILS], watermark)
-    return table.follow(unseen, lag, lambda batch: alerts_with_contacts(batch, patients))
+    return table.follow(unseen, lag, lambda batch: alerts_with_contacts(batch, patients()))

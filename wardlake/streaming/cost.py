@@ -6,9 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.pricing import DAILY_BUDGET_USD
 from wardlake.operators.spend import daily_credits, runaway_queries
 from wardlake.operators.spend_anomalies import graded_days
-from wardlake.streaming.sinks import Lag, StreamTable, UpsertTable
-
-ALARM_LAG = "1 minute"
+from wardlake.streaming.sinks import ALERT_LAG, Lag, StreamTable, UpsertTable
 
 
 def score_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -17,7 +15,7 @@ def score_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def stream_cost_anomalies(
-    metering: DataFrame, baseline: DataFrame, table: UpsertTable, lag: Lag = ALARM_LAG
+    metering: DataFrame, baseline: DataFrame, table: UpsertTable, lag: Lag = ALERT_LAG
 ) -> StreamingQuery:
     """Keep each warehouse's daily credits and regrade a day whenever a row for it arrives.
 
@@ -29,7 +27,7 @@ def stream_cost_anomalies(
 
 
 def stream_runaway_queries(
-    history: DataFrame, table: StreamTable, lag: Lag = ALARM_LAG, budget: float = DAILY_BUDGET_USD
+    history: DataFrame, table: StreamTable, lag: Lag = ALERT_LAG, budget: float = DAILY_BUDGET_USD
 ) -> StreamingQuery:
     """Append an alert for each statement that alone costs more than a day's ``budget``."""
     return table.follow(runaway_queries(history, budget=budget), lag)

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.operators.skew import first_per_group
+from wardlake.operators import skew
 from wardlake.sources.files import Location
 from wardlake.sources.tables import Part, Table
 
 Lag = str | None
 
 DEFAULT_LAG = "5 minutes"
+ALERT_LAG = "1 minute"
 
 # Small parts are folded into one as soon as there are this many.
 FOLD_PARTS = 8
 
+# Below this size, shuffling a whole part costs less than finding out how to avoid it.
+LARGE_PART_BYTES = 64 * 1024**2
+
 
 def start(writer: DataStreamWriter, path: str, lag: Lag) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its table, so that neither outlives the other."""
@@ -40,31 +44,19 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 class StreamTable(Table):
-    """A table to which each micro-batch is added once, whole or not at all.
+    """A table to which each micro-batch is appended once, whole or not at all.
 
     A batch is written as a part of its own, so its cost doesn't depend on the table's size.
-    ``merge`` reduces rows to one per key. Readers apply it across parts, and so does the folding
-    that keeps the parts few; it must give the same result however rows are split into batches.
     """
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def read(self) -> DataFrame:
-        parts = self._live()
-        return self._scan(parts) if len(parts) == 1 else self.merge(self._scan(parts))
-
-    def unmerged(self) -> DataFrame:
-        """All stored versions of all keys, for a reader that filters before it merges."""
-        return super().read()
-
     def has(self, batch_id: int) -> bool:
         return batch_id + 1 < self._next_number()
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it was stored before a restart."""
         if not self.has(batch_id):
-            self.commit(self._write_part(self._reduce(rows, batch_id), batch_id + 1, batch_id + 1))
+            number = batch_id + 1
+            self.commit(self._write_part(self._as_stored(rows, batch_id), number, number))
             self._fold()
 
     def follow(
@@ -83,9 +75,18 @@ class StreamTable(Table):
             else:
                 self.add(prepare(batch), batch_id)
 
-        return start(stream.writeStream.outputMode(output_mode).foreachBatch(deliver), self.path, lag)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
+        return start(writer, self.path, lag)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """What is kept of the rows of several batches: here, all of them."""
+        return rows
+
+    def compact(self) -> None:
+        """Merge all parts into one."""
+        self._merge_parts(self._live())
 
-    def _reduce(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return self.merge(rows)
 
     def _fold(self) -> None:
@@ -100,36 +101,60 @@ class StreamTable(Table):
         while sizes and sizes[0] > sum(sizes[1:]):
             parts, sizes = parts[1:], sizes[1:]
         if len(parts) >= FOLD_PARTS:
-            self.commit(self._merged(parts))
+            self._merge_parts(parts)
 
-    def _merged(self, parts: Sequence[Part]) -> Part:
-        return self._write_part(self.merge(self._scan(parts)), parts[0].first, parts[-1].last)
+    def _merge_parts(self, parts: Sequence[Part]) -> None:
+        if len(parts) > 1:
+            merged = self.merge(self._scan(parts))
+            self.commit(self._write_part(merged, parts[0].first, parts[-1].last))
 
 
-class CountTable(StreamTable):
-    """One row per key, whose other columns add up over all batches."""
+class KeyedTable(StreamTable):
+    """A stream table with one row per key, which a subclass's ``merge`` defines.
+
+    Readers apply ``merge`` across the parts, so it must give the same result however the rows are
+    split into batches. No key is null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
 
+    def unmerged(self) -> DataFrame:
+        """All stored versions of all keys, for a reader that filters before it merges."""
+        return super().read()
+
+    def read(self) -> DataFrame:
+        """While few keys have changed since a large first part, only those are shuffled."""
+        parts = self._live()
+        base = self._scan(parts[:1])
+        if len(parts) == 1:
+            return base
+        newer = self._scan(parts[1:])
+        is_large = Location(self.spark, self._folder(parts[0])).size() > LARGE_PART_BYTES
+        if not (is_large and newer.count() <= skew.MAX_BROADCAST_KEYS):
+            return self.merge(base.unionByName(newer))
+        changed = F.broadcast(newer.select(*self.keys))
+        merged = self.merge(newer.unionByName(base.join(changed, self.keys, "left_semi")))
+        return merged.unionByName(base.join(changed, self.keys, "left_anti"))
+
+
+class CountTable(KeyedTable):
+    """One row per key, whose other columns add up over all batches."""
+
     def merge(self, rows: DataFrame) -> DataFrame:
         counts = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*counts)
 
 
-class UpsertTable(StreamTable):
+class UpsertTable(KeyedTable):
     """One row per key, as the latest batch with that key gave it. A batch has each key once."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
     def merge(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [F.desc("_batch")])
+        return skew.first_per_group(rows, self.keys, [F.desc("_batch")])
 
     def read(self) -> DataFrame:
         return super().read().drop("_batch")
 
-    def _reduce(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("_batch", F.lit(batch_id).cast("long"))

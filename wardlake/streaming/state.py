@@ -13,18 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.operators.cdc import CHANGE_ORDER, is_live, latest_changes
 from wardlake.sources.readers import read_stream
 from wardlake.sources.schemas import CDC_COLUMNS, Entity
-from wardlake.streaming.sinks import DEFAULT_LAG, Lag, StreamTable
+from wardlake.streaming.sinks import DEFAULT_LAG, KeyedTable, Lag
 
 
-class StateTable(StreamTable):
+class StateTable(KeyedTable):
     """The current rows of one entity."""
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
-        super().__init__(spark, path)
+        super().__init__(spark, path, [entity.key])
         self.entity = entity
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_changes(rows, [self.entity.key])
+        return latest_changes(rows, self.keys)
 
     def read(self) -> DataFrame:
         return super().read().where(is_live())

@@ -22,7 +22,7 @@ from wardlake.sources.schemas import (
     PRESCRIPTIONS,
     Entity,
 )
-from wardlake.streaming.sinks import Lag, StreamTable, UpsertTable, start
+from wardlake.streaming.sinks import KeyedTable, Lag, UpsertTable, start
 
 SUMMARY_LAG = "15 minutes"
 SUMMARISED = (PATIENTS, ENCOUNTERS, PRESCRIPTIONS, LAB_RESULTS)
@@ -30,7 +30,7 @@ SUMMARISED = (PATIENTS, ENCOUNTERS, PRESCRIPTIONS, LAB_RESULTS)
 _RECORD = ["entity", "record_id"]
 
 
-class _RecordTable(StreamTable):
+class _RecordTable(KeyedTable):
     """The last change of every record of the four logs, cut down to what the summary needs."""
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._summaries = UpsertTable(spark, f"{path}/summaries", ["patient_id"])
-        self._records = _RecordTable(spark, f"{path}/records")
+        self._records = _RecordTable(spark, f"{path}/records", _RECORD)
 
     def read(self, as_of: datetime) -> DataFrame:
         """One row per current patient. Ages change without any change, so they are set here."""
