@@ -23,6 +23,8 @@ _EDGES = [
     datetime(2023, 11, 5, 1, 30),
 ]
 _NAMES = ["Ada", " ada ", "\tÉlodie", "", "O'Neil", 'a,"b"\\', "𝒜nna", "two\nlines", "\\N"]
+_LAGS = ["5 MINUTES", "1 Hour", "999999 hours", "1000000 hours", "5 minutes\n", "DOWNSTREAM"]
+_AMOUNTS = ["0", "0.01", "12.5", "25", "37.5", "100"]
 _DECIMALS = {
     "total_charges": ["0", "-12.50", "100.01", "33.33"],
     "temperature": ["35.9", "36.0", "38.0", "38.1", "98.6"],
@@ -43,7 +45,7 @@ _VALUES = {
     "medication_name": _NAMES,
     "date_of_birth": [date(2024 - age, 12, 31) for age in (17, 18, 44, 45, 64, 65, 89, 90, 123)],
     "gender": ["F", "f", "M "],
-    "ssn": ["000-00-0000", "12", *(f"900{dash}11{dash}222{n}" for dash in ("", "-") for n in range(9))],
+    "ssn": ["000-00-0000", "12", *(f"900{s}11{s}222{n}" for s in ("", "-") for n in range(9))],
     "phone": ["(212) 555-0134", "212.555.0134", "1212-555-01345", "55", ""],
     "email": ["a@b@c.example", "nobody", "@", *(f" Ada{n}@mail.example" for n in range(12))],
     "state": ["NY", "NY", "ny", "NJ", "CT ", "CT"],
@@ -68,7 +70,7 @@ _VALUES = {
     "database_name": ["CLINICAL_DB", "clinical_db"],
     "execution_status": ["SUCCESS", "SUCCESS", "success", "FAIL"],
     "policy_kind": ["MASKING_POLICY", "ROW_ACCESS_POLICY"],
-    "target_lag": ["5 MINUTES", "1 Hour", "999999 hours", "1000000 hours", "5 minutes\n", "DOWNSTREAM"],
+    "target_lag": _LAGS,
     "budget_month": [date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 2), date(2023, 12, 1)],
     "phi_spans": [[]],
     "_cdc_operation": ["INSERT"] * 5 + ["UPDATE"] * 5 + ["DELETE", "insert"],
@@ -100,7 +102,7 @@ def _value(chance: random.Random, name: str, kind: str):
     if name in _VALUES:
         return chance.choice(_VALUES[name])
     if kind.startswith("decimal"):
-        return Decimal(chance.choice(_DECIMALS.get(name, ["0", "0.01", "12.5", "25", "37.5", "100"])))
+        return Decimal(chance.choice(_DECIMALS.get(name, _AMOUNTS)))
     if kind in (schemas.TIMESTAMP, schemas.DATE):
         return _moment(chance) if kind == schemas.TIMESTAMP else _moment(chance).date()
     return chance.randrange(2**40) if kind == schemas.LONG else chance.choice(["a", "A", "b ", ""])

@@ -120,7 +120,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal column names, types and rows, in any order. Only doubles may differ, by 1e-9."""
-    tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)]
+    tables = [
+        each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)
+    ]
     names_and_types = [
         [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
         for table in tables

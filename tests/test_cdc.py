@@ -110,7 +110,8 @@ def test_vital_sign_thresholds(spark):
 
 
 def test_a_laboratory_can_bring_its_own_flags(spark):
-    log = frame(spark, LAB_RESULTS, [{"lab_result_id": f, "abnormal_flag": f} for f in ("A", "HIGH")])
+    rows = [{"lab_result_id": flag, "abnormal_flag": flag} for flag in ("A", "HIGH")]
+    log = frame(spark, LAB_RESULTS, rows)
     staged = staging.stage_lab_results(log, AS_OF, abnormal_flags=["HIGH"])
     assert by_key(staged, "lab_result_id", "is_abnormal") == {"A": False, "HIGH": True}
     respelled = curated.curated_lab_results(log, {"A": "CRITICAL"})

@@ -6,7 +6,8 @@ from wardlake.sources.tables import Table
 
 
 def run(command: str, **options) -> int:
-    return main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    return main([command, *flags])
 
 
 def test_a_query_takes_its_clock_and_stores_its_result(spark, sample, tmp_path):
@@ -27,9 +28,10 @@ def test_sql_sees_facts_and_the_redaction_function(spark, sample, capsys):
     assert "Seen on [REDACTED]" in capsys.readouterr().out
 
 
-def test_a_failed_refresh_exits_with_one(spark, tmp_path):
+def test_a_failed_refresh_is_logged_and_exits_with_one(spark, tmp_path):
     folders = {name: tmp_path / name for name in ("data", "facts", "audit_log")}
     assert run("refresh", user="scheduler", **folders) == 1
+    assert values(Table(spark, f"{tmp_path}/audit_log").read(), "execution_status") == ["FAIL"]
 
 
 def test_a_restore_from_before_the_first_snapshot_keeps_the_table(spark, tmp_path):

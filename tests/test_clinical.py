@@ -72,7 +72,7 @@ def test_episodes_equal_the_closure_over_all_pairs(spark, tmp_path):
     for patient in range(150):
         spread = chance.choice([2, 70, 400, 1500])
         for _ in range(chance.randrange(1, 25)):
-            began = origin + timedelta(days=chance.randrange(spread), hours=chance.choice([0, 8, 23]))
+            began = origin + timedelta(chance.randrange(spread), hours=chance.choice([0, 8, 23]))
             hours = chance.choice([None, 0, 8, 15, -8, -900, 24 * chance.randrange(120)])
             ended = None if hours is None else began + timedelta(hours=hours)
             stays.append(stay(f"E{chance.random()}", began, ended, f"P{patient}"))
@@ -113,7 +113,8 @@ def any_folder(request, spark, sample, tmp_path):
 def test_distinct_patient_estimates_are_within_five_percent(spark, any_folder):
     seen = {}
     encounters = Layers(spark, any_folder).current(ENCOUNTERS)
-    for facility, moment, patient in values(encounters, "facility_id", "encounter_date", "patient_id"):
+    visits = values(encounters, "facility_id", "encounter_date", "patient_id")
+    for facility, moment, patient in visits:
         if None not in (facility, moment, patient):
             month = moment.date().replace(day=1)
             for group in ((facility, month), (facility, None), (None, month), (None, None)):
@@ -130,7 +131,8 @@ def test_distinct_patient_estimates_are_within_five_percent(spark, any_folder):
 def test_turnaround_estimates_are_within_one_percent_by_rank(spark, any_folder):
     waits = {}
     labs = Layers(spark, any_folder).current(LAB_RESULTS)
-    for *group, drawn, reported in values(labs, "lab_facility_id", "test_code", "test_date", "result_date"):
+    results = values(labs, "lab_facility_id", "test_code", "test_date", "result_date")
+    for *group, drawn, reported in results:
         if drawn and reported:
             start, end = (moment.replace(second=0, microsecond=0) for moment in (drawn, reported))
             waits.setdefault(tuple(group), []).append((end - start) // timedelta(minutes=1))

@@ -16,6 +16,7 @@ from wardlake.plans.ingestion.queries import initial_load
 from wardlake.plans.layers import AS_OF, Layers
 from wardlake.plans.oversight import queries as oversight
 from wardlake.sources import schemas
+from wardlake.sources.readers import source_path
 from wardlake.sources.schemas import ENCOUNTERS, METERING, PATIENTS, QUERY_HISTORY, SchemaError
 from wardlake.sources.tables import Table
 
@@ -32,7 +33,8 @@ def test_ingest_adds_each_change_once_and_quarantines_with_the_reason(spark, tmp
     ingest.ingest_change_log(spark, ENCOUNTERS, landing, target)
 
     assert values(Layers(spark, target).raw(ENCOUNTERS), "encounter_id") == ["gone", "good"]
-    assert by_key(ingest.quarantine(spark, target, ENCOUNTERS).read(), "encounter_id", "reason") == {
+    set_aside = ingest.quarantine(spark, target, ENCOUNTERS).read()
+    assert by_key(set_aside, "encounter_id", "reason") == {
         "orphan": "no patient",
         "odd": "unknown operation",
     }
@@ -62,7 +64,8 @@ def test_the_initial_load_holds_every_current_record_as_one_insert(spark, tmp_pa
 
 def test_a_load_replaces_all_logs_or_none(spark, tmp_path):
     def load(patient, encounters):
-        extracts = {PATIENTS: frame(spark, PATIENTS, [{"patient_id": patient}]), ENCOUNTERS: encounters}
+        patients = frame(spark, PATIENTS, [{"patient_id": patient}])
+        extracts = {PATIENTS: patients, ENCOUNTERS: encounters}
         ingest.load_as_changes(spark, extracts, str(tmp_path), AS_OF)
 
     sound = frame(spark, ENCOUNTERS, [{"encounter_id": "E"}])
@@ -77,12 +80,10 @@ def test_a_load_replaces_all_logs_or_none(spark, tmp_path):
 
 def test_refresh_consumes_changes_only_once_the_facts_are_written(spark, tmp_path, monkeypatch):
     audit, root = AuditTrail(spark, f"{tmp_path}/log", RUNNER, AS_OF), f"{tmp_path}/facts"
-    patients = [change(patient_id="P")]
+    folder = data_folder(tmp_path / "data", {PATIENTS: [{"patient_id": "P"}]})
 
     def run():
-        logs = {entity.name: frame(spark, entity, []) for entity in schemas.ENTITIES}
-        logs[PATIENTS.name] = frame(spark, PATIENTS, patients)
-        metrics = refresh.run_analytics_refresh(logs, frame(spark, METERING, []), root, audit)
+        metrics = refresh.run_analytics_refresh(folder, root, audit)
         return values(metrics.where(metrics.subject.startswith("patient")), "metric", "value")
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -90,7 +91,8 @@ def test_refresh_consumes_changes_only_once_the_facts_are_written(spark, tmp_pat
         run()
     assert run() == [("fact_rows", 1), ("pending_changes", 1)]
     assert run() == [("pending_changes", 0)]
-    patients.append(change(captured="2020-01-01", patient_id="landed late"))
+    landed_late = change("INSERT", "2020-01-01", patient_id="Q")
+    land(source_path(folder, PATIENTS), PATIENTS, [landed_late])
     assert run() == [("fact_rows", 2), ("pending_changes", 1)]
 
     entries = values(Table(spark, audit.path).read(), "execution_status", "query_text")
@@ -130,8 +132,8 @@ def test_the_audit_log_holds_each_statement_once(spark, tmp_path):
 
 def metered(spark, credits_by_days_ago):
     rows = [
-        {"warehouse_name": "W", "start_time": AS_OF - timedelta(days), "credits_used": Decimal(used)}
-        for days, used in credits_by_days_ago.items()
+        {"warehouse_name": "W", "start_time": AS_OF - timedelta(days), "credits_used": Decimal(n)}
+        for days, n in credits_by_days_ago.items()
     ]
     return frame(spark, METERING, rows)
 

@@ -3,8 +3,6 @@
 import json
 import statistics
 from datetime import timedelta
-from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,8 +21,10 @@ from wardlake.sources.schemas import CLINICAL_NOTES, ENCOUNTERS, METERING, PATIE
 @pytest.fixture(scope="module")
 def tagging(spark, sample, tmp_path_factory):
     """The folder of one training run on the sample notes, and each note with its result."""
-    folder, notes = tmp_path_factory.mktemp("tagger"), Layers(spark, sample("sf0.1")).raw(CLINICAL_NOTES)
-    return folder, notes.join(learning.learn_note_redaction(notes, str(folder)), "note_id").collect()
+    folder = tmp_path_factory.mktemp("tagger")
+    notes = Layers(spark, sample("sf0.1")).raw(CLINICAL_NOTES)
+    redacted = learning.learn_note_redaction(notes, str(folder))
+    return folder, notes.join(redacted, "note_id").collect()
 
 
 def offsets(text, spans):
@@ -57,9 +57,13 @@ def test_the_tagger_finds_held_out_identifiers_and_reports_how_well(tagging):
 
 def test_a_saved_tagger_handles_new_and_odd_notes(spark, tagging):
     # The names are made up for the test.
-    sentence = "🙂 Spoke with Ada Penrose about Zorbatrex. Moved here from Lena Marlowe Hospital overnight."
+    sentence = (
+        "🙂 Spoke with Ada Penrose about Zorbatrex. "
+        "Moved here from Lena Marlowe Hospital overnight."
+    )
     texts = [sentence, None, "", " \n", f"\t{sentence}  \r\n", " ".join([sentence] * 2000)]
-    notes = frame(spark, CLINICAL_NOTES, [{"note_id": n, "note_text": t} for n, t in enumerate(texts)])
+    rows = [{"note_id": number, "note_text": text} for number, text in enumerate(texts)]
+    notes = frame(spark, CLINICAL_NOTES, rows)
     tagger = NoteTagger.load(str(tagging[0] / "model"))
     results = by_key(tagger.redact(notes), "note_id", "spans", "note_text_redacted")
     for number, text in enumerate(texts):
@@ -85,6 +89,23 @@ def test_rules_and_tagger_together_clear_the_held_out_notes(spark, sample, taggi
     assert statistics.mean(exact) >= 0.95
 
 
+def test_the_rules_overrule_the_tagger_both_ways(spark, tagging):
+    # The names and numbers are made up for the test.
+    cases = {
+        "Moved to Amberfield General Hospital at 10:30.": None,
+        "Fax 212 555 0177, Dr. Ward": "Fax [REDACTED], Dr. [REDACTED]",
+        "Spoke with Ada Penrose about it.": "Spoke with [REDACTED] about it.",
+        "\ufdd2plate 7ABC123": "plate [REDACTED]",
+        "": None,
+        None: None,
+    }
+    texts = [*cases, *cases]
+    rows = frame(spark, "id long, text string", [{"id": n, "text": t} for n, t in enumerate(texts)])
+    redacted = learning.redact_free_text({"t": rows}, NoteTagger.load(str(tagging[0] / "model")))
+    expected = {str(number): cases[text] or text for number, text in enumerate(texts)}
+    assert by_key(redacted, "record_id", "text_redacted") == expected
+
+
 def test_held_out_labels_never_reach_the_tagger(spark, tmp_path, monkeypatch):
     def show_ids(annotated):
         raise LookupError(values(annotated, "note_id"))
@@ -97,7 +118,8 @@ def test_held_out_labels_never_reach_the_tagger(spark, tmp_path, monkeypatch):
 
 def test_the_spend_forecast_beats_the_mean_and_flags_bursts(spark, sample):
     days = daily_credits(Layers(spark, sample("sf0.1")).raw(METERING))
-    means = dict(values(days.where("usage_date < '2024-01-24'").groupBy("warehouse_name").avg("credits")))
+    training = days.where("usage_date < '2024-01-24'")
+    means = dict(values(training.groupBy("warehouse_name").avg("credits")))
     rows = queries.learned_cost_anomalies(spark, sample("sf0.1")).collect()
     error = statistics.median(abs(float(row.credits) - row.expected_credits) for row in rows)
     naive = statistics.median(abs(row.credits - means[row.warehouse_name]) for row in rows)
@@ -116,7 +138,7 @@ def test_the_spend_forecast_ignores_scored_days_and_copes_with_odd_histories(spa
         "one weekday": {days: 8 for days in range(8, 120, 7)},
     }
     rows = [
-        {"warehouse_name": name, "start_time": AS_OF - timedelta(days), "credits_used": Decimal(used)}
+        {"warehouse_name": name, "start_time": AS_OF - timedelta(days), "credits_used": used}
         for name, history in histories.items()
         for days, used in {**history, 0: 6}.items()
     ]
@@ -155,10 +177,12 @@ def test_the_risk_model_ranks_later_stays_and_is_reproducible(spark, sample, tmp
     periods = at("2023-10-01"), at("2023-11-01")
     scored = learning.learn_readmission_risk(encounters, patients, *periods, AS_OF, str(tmp_path))
     rows = values(scored.where(F.year("discharge_date") == 2023), "risk", "readmitted")
-    returned, others = ([risk for risk, label in rows if label is wanted] for wanted in (True, False))
+    returned = [risk for risk, readmitted in rows if readmitted]
+    others = [risk for risk, readmitted in rows if not readmitted]
     auc = statistics.mean((a > b) + (a == b) / 2 for a in returned for b in others)
     assert len(rows) >= 1000 and auc >= 0.65 and 0 <= rows[0][0] <= rows[-1][0] <= 1
-    assert json.loads(Path(tmp_path, "quality.json").read_text())["auc"] == pytest.approx(auc, abs=0.01)
+    reported = json.loads((tmp_path / "quality.json").read_text())
+    assert reported["auc"] == pytest.approx(auc, abs=0.01)
 
     earlier = labelled_stays(encounters, patients).where("discharge_date < '2023-10-01'")
     again = RiskModel.train(earlier.repartition(3).checkpoint())

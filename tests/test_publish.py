@@ -44,7 +44,8 @@ def test_a_mask_on_a_misspelled_column_is_an_error(spark):
 
 def test_each_read_is_filtered_masked_and_logged(spark, tmp_path):
     patients = frame(spark, PATIENTS, [ADA, {**ADA, "state": "NJ"}, {**ADA, "state": None}])
-    grants = frame(spark, STATE_GRANTS, [{"user_name": "ny", "state": s} for s in ("NY", "NY", None)])
+    granted = [{"user_name": "ny", "state": state} for state in ("NY", "NY", None)]
+    grants = frame(spark, STATE_GRANTS, granted)
 
     def served(user, role):
         audit = AuditTrail(spark, str(tmp_path), Principal(user, role), AS_OF)
@@ -53,7 +54,8 @@ def test_each_read_is_filtered_masked_and_logged(spark, tmp_path):
     assert served("ny", ANALYST) == [("NY", "***-***-0134")]
     assert served("stranger", ANALYST) == []
     assert served("admin", ENGINEER) == [(state, ADA["phone"]) for state in (None, "NJ", "NY")]
-    assert by_key(Table(spark, str(tmp_path)).read(), "user_name", "role_name", "rows_accessed") == {
+    log = Table(spark, str(tmp_path)).read()
+    assert by_key(log, "user_name", "role_name", "rows_accessed") == {
         "ny": (ANALYST, 1),
         "stranger": (ANALYST, 0),
         "admin": (ENGINEER, 3),
@@ -63,14 +65,17 @@ def test_each_read_is_filtered_masked_and_logged(spark, tmp_path):
 def test_an_extract_hides_key_and_ids_and_a_leak_stops_the_next(spark, tmp_path):
     audit = AuditTrail(spark, f"{tmp_path}/log", Principal("researcher", ENGINEER), AS_OF)
     visit = {"patient_id": "PAT-1", "encounter_id": "ENC-1"}
+    lab = {**visit, "lab_result_id": "LAB-1"}
 
     def release(patient, **options):
-        rows = {PATIENTS: patient, ENCOUNTERS: visit, LAB_RESULTS: {**visit, "lab_result_id": "LAB-1"}}
+        rows = {PATIENTS: patient, ENCOUNTERS: visit, LAB_RESULTS: lab}
         curated = [conform_curated(frame(spark, each, [row]), each) for each, row in rows.items()]
-        return publish.publish_research_extract(*curated, "s3cret", f"{tmp_path}/out", audit, **options)
+        folder = f"{tmp_path}/out"
+        return publish.publish_research_extract(*curated, "made-up-key", folder, audit, **options)
 
     def published():
-        return {path.name: values(Table(spark, str(path)).read()) for path in tmp_path.glob("out/*")}
+        paths = tmp_path.glob("out/*")
+        return {path.name: values(Table(spark, str(path)).read()) for path in paths}
 
     cohort = release(ADA, strict=True)
     assert values(cohort.drop("patient_hash_id", "gender")) == [
@@ -78,7 +83,7 @@ def test_an_extract_hides_key_and_ids_and_a_leak_stops_the_next(spark, tmp_path)
     ]
     first = published()
     assert len(first) == 4
-    assert not any(word in str(first) for word in ("s3cret", "PAT-1", "ENC-1", "LAB-1", "Ada"))
+    assert not any(word in str(first) for word in ("made-up-key", "PAT-1", "ENC-1", "LAB-1", "Ada"))
 
     with pytest.raises(publish.IdentifierLeak, match="^PHONE in city$"):
         release({**ADA, "city": "call 212-555-0134"})

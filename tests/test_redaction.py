@@ -82,8 +82,8 @@ def test_scans_equal_the_plain_patterns(jumble):
 def test_a_huge_word_is_handled_whole_and_in_linear_time(spark):
     text = F.concat(F.repeat(F.lit("a1."), (F.col("id") + 300_000).cast("int")), F.lit(" ada@b.co"))
     began = time.monotonic()
-    row = spark.range(1).select(redact(text), redact_safe_harbor(text), holds_identifier(text)).first()
-    assert tuple(row) == ("a1." * 300_000 + " [REDACTED]",) * 2 + (True,)
+    results = spark.range(1).select(redact(text), redact_safe_harbor(text), holds_identifier(text))
+    assert tuple(results.first()) == ("a1." * 300_000 + " [REDACTED]",) * 2 + (True,)
     assert time.monotonic() - began < 60
 
 
@@ -151,7 +151,8 @@ SAFE_HARBOR_CASES = [
     "Next of kin: «J. Okonkwo», «+1 (212) 555-0134 x12».",
     "Lives at «12 Old Mill Road, Apt 4B», «Amberfield», NY «10027-1234».",
     "Born in «Greywell», works in «Foxhollow County», mail to «PO Box 77».",
-    "Admitted «3rd of March 2021», left «Mar. 9», seen «4/2/21» and on «5/14», last in «June» 2022.",
+    "Admitted «3rd of March 2021», left «Mar. 9».",
+    "Seen «4/2/21» and on «5/14», last in «June» 2022.",
     "A «94»-year-old, whose sister is aged «91»; the son is 67 years old.",
     "Fax «212 555 0177» or pager «55012»; «ada@mail.example».",
     "SSN «900 11 2222», MRN: «4471902», member ID «XJH-220-A9», account #«88120».",
@@ -159,9 +160,11 @@ SAFE_HARBOR_CASES = [
     "Pacemaker serial «PJN88213H», MAC «00:1A:2B:3C:4D:5E», from «192.0.2.7» or «2001:db8::7».",
     "See «www.portal.example/ada». Fingerprint template «FP-99812»; photo «ward/face_01.JPG».",
     "Study «123e4567-e89b-12d3-a456-426614174000», badge «A7731».",
-    "Moved to Amberfield General Hospital in 2019; seen by Coldbrook Clinic; Greywell County Hospital.",
+    "Moved to Amberfield General Hospital in 2019; seen by Coldbrook Clinic.",
+    "Sent on to Greywell County Hospital.",
     "Patient walks 100 metres at 10:30:15. Pressure 120/80, pain 7/10, on 1/2 tablet.",
-    "Lot AB1234567 and lot 8916-00-89860 were used for COVID-19; HbA1c 7.2, code E11.9. May repeat.",
+    "Lot AB1234567 and lot 8916-00-89860 were used for COVID-19.",
+    "HbA1c 7.2, code E11.9. May repeat.",
 ]
 
 

@@ -22,7 +22,8 @@ def lopsided(spark):
 def test_salted_join_equals_a_plain_join(spark, lopsided, every_key_hot, how):
     keys = ["hot", "hot", "a", "b", "unused", None]
     other = frame(spark, "key string, tag long", [{"key": k, "tag": n} for n, k in enumerate(keys)])
-    assert_same_rows(skew.salted_join(lopsided, other, ["key"], how), lopsided.join(other, "key", how))
+    salted = skew.salted_join(lopsided, other, ["key"], how)
+    assert_same_rows(salted, lopsided.join(other, "key", how))
 
 
 def test_a_hot_key_that_misses_the_list_loses_no_row(lopsided, every_key_hot, monkeypatch):
@@ -34,7 +35,7 @@ def test_a_hot_key_that_misses_the_list_loses_no_row(lopsided, every_key_hot, mo
 
 
 @pytest.mark.parametrize("keys", [["hot"], ["hot", "hot", "a", "b", "unused"]])
-def test_restrict_to_works_below_and_beyond_the_broadcast_limit(spark, lopsided, every_key_hot, keys):
+def test_restrict_to_below_and_beyond_the_broadcast_limit(spark, lopsided, every_key_hot, keys):
     wanted = frame(spark, "key string", [{"key": key} for key in keys])
     assert_same_rows(skew.restrict_to(lopsided, wanted), lopsided.where(F.col("key").isin(keys)))
 

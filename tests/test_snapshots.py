@@ -42,8 +42,9 @@ def test_a_snapshot_is_snappy_parquet_and_cannot_be_overwritten(spark, store, tm
 
 
 def test_a_stopped_write_leaves_no_snapshot_and_can_be_repeated(spark, store):
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(PySparkException):
-        store.take(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), AS_OF, "keeper")
+        store.take(failing, AS_OF, "keeper")
     assert store.manifest().isEmpty()
     store.take(spark.range(2), AS_OF, "keeper")
     assert values(store.restore_as_of(AS_OF), "id") == [0, 1]
@@ -52,7 +53,8 @@ def test_a_stopped_write_leaves_no_snapshot_and_can_be_repeated(spark, store):
 def test_restore_takes_the_last_snapshot_that_is_old_enough(spark, store):
     for day, size in {"2024-01-10": 1, "2024-01-30": 2, "2024-01-20": 0}.items():
         store.take(spark.range(size), at(day), "keeper")
-    restored = [values(store.restore_as_of(at(f"2024-01-{day}")), "id") for day in ("09", 10, 25, 31)]
+    moments = [at(f"2024-01-{day:02d}") for day in (9, 10, 25, 31)]
+    restored = [values(store.restore_as_of(moment), "id") for moment in moments]
     assert restored == [[], [0], [], [0, 1]]
 
 
@@ -66,7 +68,8 @@ def test_verification_sees_the_smallest_difference(spark, store):
         "reordered": {"codes": [None, "1"]},
         "microsecond": {"moment": at("2024-01-01 00:00:00.000001")},
     }
-    store.take(frame(spark, shape, [{"id": name, **before} for name in [*edits, "gone"]]), AS_OF, "k")
+    originals = [{"id": name, **before} for name in [*edits, "gone"]]
+    store.take(frame(spark, shape, originals), AS_OF, "keeper")
     after = [{"id": name, **before, **edit} for name, edit in {**edits, "new": {}}.items()]
     findings = retention.verify_snapshot(store.latest(AS_OF), frame(spark, shape, after), "id")
     assert by_key(findings, "id", "finding") == {

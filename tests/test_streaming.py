@@ -78,7 +78,8 @@ def test_maintained_state_is_what_queries_then_read(data, deliver):
 def test_patient_summary(spark, data, out, deliver):
     def start():
         changes = {entity: data.stream(entity) for entity in summary.SUMMARISED}
-        return summary.stream_patient_summary(changes, summary.SummaryTable(spark, out), None, AS_OF)
+        table = summary.SummaryTable(spark, out)
+        return summary.stream_patient_summary(changes, table, None, AS_OF)
 
     deliver(start)
     assert_same_rows(summary.SummaryTable(spark, out).read(AS_OF), by_sql(data, "patient_summary"))
@@ -186,7 +187,8 @@ def test_a_running_stream_takes_up_a_new_column_and_rejects_a_new_type(spark, tm
     query = evolution.stream_evolving_log(landing, table, lag="0 seconds")
     try:
         query.processAllAvailable()
-        land(landing, f"pronoun string, {PATIENTS.ddl}", [change(patient_id="after", pronoun="they")])
+        wider = f"pronoun string, {PATIENTS.ddl}"
+        land(landing, wider, [change(patient_id="after", pronoun="they")])
         query.processAllAvailable()
         land(landing, PATIENTS, [{"patient_id": "straggler"}])
         query.processAllAvailable()

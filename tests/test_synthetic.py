@@ -68,24 +68,28 @@ def test_encounters(patients):
     assert_shares((row.encounter_type for row in rows), shares)
     diagnoses = ((row.diagnosis_code, row.diagnosis_description) for row in rows)
     assert_shares(diagnoses, dict.fromkeys(synthetic.DIAGNOSES.items(), 0.1))
-    assert whole("days", (row.encounter_date - registered[row.patient_id] for row in rows)) == (0, 730)
+    waits = [row.encounter_date - registered[row.patient_id] for row in rows]
+    assert whole("days", waits) == (0, 730)
     stays = [row.discharge_date - row.encounter_date for row in rows if row.discharge_date]
     assert whole("hours", stays) == (2, 240)
     for row in rows:
         is_stay = row.encounter_type in ("EMERGENCY", "INPATIENT")
-        assert (bool(row.discharge_date), row.status) == (is_stay, "DISCHARGED" if is_stay else "ACTIVE")
+        assert bool(row.discharge_date) == is_stay
+        assert row.status == ("DISCHARGED" if is_stay else "ACTIVE")
 
 
 def test_labs(patients):
     encounters = synthetic.generate_encounters(patients)
-    began = by_key(encounters.where("encounter_type != 'TELEHEALTH'"), "encounter_id", "encounter_date")
+    in_person = encounters.where("encounter_type != 'TELEHEALTH'")
+    began = by_key(in_person, "encounter_id", "encounter_date")
     rows = synthetic.generate_labs(encounters).collect()
     per_visit = Counter(row.encounter_id for row in rows)
     assert set(per_visit) == set(began)
     assert_clamped_poisson(list(per_visit.values()), 3, 8)
     assert len({(row.encounter_id, row.test_code) for row in rows}) == len(rows)
     assert len({row.lab_result_id for row in rows}) == len(rows)
-    assert_shares((row.test_code for row in rows), {test.code: 1 / 8 for test in synthetic.LAB_TESTS})
+    tests = {test.code: 1 / 8 for test in synthetic.LAB_TESTS}
+    assert_shares((row.test_code for row in rows), tests)
     flags = {None: 0.8, "HIGH": 0.075, "LOW": 0.075, "CRITICAL": 0.05}
     assert_shares((row.abnormal_flag for row in rows), flags)
     assert whole("hours", (row.test_date - began[row.encounter_id] for row in rows)) == (0, 12)

@@ -1,6 +1,7 @@
 """The sinks: atomic tables, CSV exports and the shared folder."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -25,7 +26,8 @@ def test_replace_and_append(spark, tmp_path):
     table.append_new(spark.range(11, 13).union(spark.range(12, 13)), ["id"])
     assert values(Table(spark, str(tmp_path)).read(), "id") == [10, 11, 12]
     assert values(earlier, "id") == [0, 1]
-    assert len(table.superseded()) == 2 and not set(table.superseded()) & set(table.folders())
+    written = {str(folder) for folder in tmp_path.glob("0*")}
+    assert written - set(table.superseded()) == set(table.folders()) != written
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
@@ -37,7 +39,10 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
 
 
 def test_simultaneous_appends_all_count(spark, tmp_path):
-    concurrently(spark, lambda n: Table(spark, str(tmp_path)).append(spark.range(n, n + 1)), range(5))
+    def append(number):
+        Table(spark, str(tmp_path)).append(spark.range(number, number + 1))
+
+    concurrently(spark, append, range(5))
     assert values(Table(spark, str(tmp_path)).read(), "id") == [0, 1, 2, 3, 4]
 
 
@@ -51,18 +56,16 @@ def test_clustered_files_cover_disjoint_sorted_ranges(spark, tmp_path):
 
 def test_csv_reads_back_without_loss_and_replaces_the_earlier_export(spark, tmp_path):
     columns = {"first": "string", "day": "date", "moment": "timestamp_ntz", "last": "string"}
-    texts = [None, "", " ", "\t pad ", '"', '""', '",', 'a"b', "a,b", "\\", '\\"', "\\N", "null", "007"]
-    texts += ["a\nb", "a\r\nb", "\r", "a\r", "\n", "#1", "first", "é🙂", "﻿", "\x00", "x" * 70_000]
+    texts = [None, "", " ", "\t pad ", '"', '""', '",', 'a"b', "a,b", "\\", '\\"', "\\N"]
+    texts += ["null", "007", "#1", "first", "é🙂", "x" * 70_000]
+    texts += ["a\nb", "a\r\nb", "\r", "a\r", "\n", "\ufeff", "\x00"]
     times = [
         {},
         {"day": date(1, 1, 1), "moment": datetime(9999, 12, 31, 23, 59, 59, 999_999)},
         {"day": date(1582, 10, 10), "moment": datetime(2023, 3, 12, 2, 30, 0, 1)},
     ]
-    rows = frame(
-        spark,
-        as_ddl(columns),
-        [{"first": one, "last": other, **time} for one in texts for other in texts for time in times],
-    )
+    mixes = [{"first": a, "last": b, **time} for a, b, time in product(texts, texts, times)]
+    rows = frame(spark, as_ddl(columns), mixes)
     export_csv(rows.limit(5), str(tmp_path))
     export_csv(rows, str(tmp_path))
     export = CsvExport(spark, str(tmp_path), columns)

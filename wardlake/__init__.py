@@ -1,3 +1 @@
 """Clinical change capture, analytics, privacy and cost jobs for Apache Spark."""
-
-__version__ = "0.1.0"

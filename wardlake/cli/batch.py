@@ -1,6 +1,7 @@
 """Batch commands. ``data`` is always a data folder, and ``as_of`` the clock of the run."""
 
 import inspect
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,7 +19,7 @@ from wardlake.operators import retention
 from wardlake.operators.access import ENGINEER, Principal
 from wardlake.operators.seed import SeedSizes
 from wardlake.operators.synthetic import DEFAULT_SEED
-from wardlake.plans.catalog import all_queries
+from wardlake.plans.catalog import Query, all_queries
 from wardlake.plans.layers import Layers
 from wardlake.sources import schemas
 from wardlake.sources.csv_export import export_csv
@@ -47,6 +48,13 @@ def _secret(key_file: str | None) -> str:
     return Path(key_file).read_text("utf-8").strip()
 
 
+def _settings(chosen: Query, as_of: datetime, key_file: str | None) -> dict:
+    """The clock and the key, for a query that takes them."""
+    wanted = inspect.signature(chosen).parameters
+    settings = {"as_of": as_of} if "as_of" in wanted else {}
+    return {**settings, "key": _secret(key_file)} if "key" in wanted else settings
+
+
 def query(
     spark: SparkSession,
     name: str,
@@ -60,18 +68,26 @@ def query(
     known = all_queries()
     if name not in known:
         raise ValueError(f"no query is called {name}; there are {', '.join(sorted(known))}")
-    wanted = inspect.signature(known[name]).parameters
-    settings = {"as_of": as_of} if "as_of" in wanted else {}
-    if "key" in wanted:
-        settings["key"] = _secret(key_file)
-    return _deliver(known[name](spark, data, **settings), out, csv)
+    chosen = known[name]
+    return _deliver(chosen(spark, data, **_settings(chosen, as_of, key_file)), out, csv)
 
 
 def sql(
-    spark: SparkSession, statement: str, data: str, as_of: datetime, out: str | None = None
+    spark: SparkSession,
+    statement: str,
+    data: str,
+    as_of: datetime,
+    key_file: str | None = None,
+    out: str | None = None,
 ) -> DataFrame | None:
-    """Run Spark SQL over the raw, curated and fact tables, with redact_clinical_notes()."""
-    Layers(spark, data).register_views(as_of)
+    """Run Spark SQL, in which every input table and every ready-made query is a view."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    for source in schemas.SOURCES:
+        if source.name in words:
+            Layers(spark, data).raw(source).createOrReplaceTempView(source.name)
+    for name, view in all_queries().items():
+        if name in words:
+            view(spark, data, **_settings(view, as_of, key_file)).createOrReplaceTempView(name)
     register_redaction(spark)
     return _deliver(spark.sql(statement), out)
 
@@ -104,8 +120,8 @@ def refresh(
     role: str = ENGINEER,
 ) -> DataFrame:
     """Rebuild the five fact tables if any change is pending."""
-    layers, audit = Layers(spark, data), AuditTrail(spark, audit_log, Principal(user, role), as_of)
-    return run_analytics_refresh(layers.raw_tables(*ENTITIES), layers.raw(METERING), facts, audit)
+    audit = AuditTrail(spark, audit_log, Principal(user, role), as_of)
+    return run_analytics_refresh(data, facts, audit)
 
 
 def monitor(spark: SparkSession, data: str, facts: str, as_of: datetime) -> Sequence[DataFrame]:
@@ -204,7 +220,7 @@ def restore(spark: SparkSession, backups: str, out: str, as_of: datetime) -> Non
 def check_backups(spark: SparkSession, backups: str, as_of: datetime) -> Sequence[DataFrame]:
     """Show each snapshot's retention status, and whether its files are intact."""
     store = SnapshotStore(spark, backups)
-    return [retention.retention_report(store.manifest(), as_of), retention.snapshot_integrity(store)]
+    return retention.retention_report(store.manifest(), as_of), retention.snapshot_integrity(store)
 
 
 def cost_baseline(spark: SparkSession, data: str, baseline: str, as_of: datetime) -> DataFrame:
@@ -279,6 +295,12 @@ def seed_demo(
     return load_seed_tables(spark, SeedSizes.for_patients(patients), out, as_of, user, seed)
 
 
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the paths in a written table that newer writes have made obsolete."""
+    for path in Table(spark, table).superseded():
+        print(path)
+
+
 COMMANDS = (
     query,
     sql,
@@ -303,4 +325,5 @@ COMMANDS = (
     train_spend,
     train_readmission,
     seed_demo,
+    list_superseded,
 )

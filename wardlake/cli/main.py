@@ -36,7 +36,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
         elif parameter.name == "as_of":
-            parser.add_argument(flag, type=convert, default=clock.now(), help="default: now, in UTC")
+            parser.add_argument(flag, type=convert, default=clock.now(), help="default: UTC now")
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=convert, required=True)
         else:

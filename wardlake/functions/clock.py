@@ -29,7 +29,7 @@ def first_of_month(as_of: datetime, months_back: int = 0) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
-    """``moment`` as a constant, which filters can push down to the scan."""
+    """``moment`` as a constant. A plain ``lit`` would give it the session's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

@@ -52,13 +52,10 @@ class Draws:
         shares[low] = sum(mass[: low + 1])
         return self.weighted(label, shares)
 
-    def permutation(self, label: str, size: int) -> Column:
-        """The numbers below ``size`` in random order."""
-        lots = (
-            F.struct(self._bits(f"{label} {index}").alias("lot"), F.lit(index).alias("index"))
-            for index in range(size)
-        )
-        return F.sort_array(F.array(*lots))["index"]
+    def lots(self, label: str, size: int) -> Column:
+        """``size`` lots in random order. Modulo ``size``, each number below it occurs once."""
+        ranks = (F.shiftrightunsigned(self._bits(f"{label} {index}"), 24) for index in range(size))
+        return F.sort_array(F.array(*(rank * size + index for index, rank in enumerate(ranks))))
 
     def _bits(self, label: str) -> Column:
         return F.xxhash64(F.lit(f"{self._seed}/{label}"), *self._identity)

@@ -26,7 +26,7 @@ def _either(*patterns: str) -> str:
 
 _INSTITUTION = (
     r"(?:Hospital|Clinic|Medical|Health|Center|Centre|Institute|University|College|School"
-    r"|Pharmacy|Laboratory|Laboratories|Hospice|Infirmary|Department|Services|Unit|Ward)\b"
+    r"|Pharmacy|Laboratory|Laboratories|Hospice|Infirmary|Department|Services|Unit)\b"
 )
 _WORD = r"\p{Lu}[\p{L}\p{M}'’-]*+"
 # Up to three capitalised words or initials that are not part of an institution's name.
@@ -119,9 +119,31 @@ RULES = {
     "name before a credential": Rule(rf"\b{_WORD}(?: {_WORD})?(?=, (?:MD|DO|RN|NP|PhD)\b)"),
 }
 
+# What looks like an identifier to a tagger and is none: an institution's name or a time of day.
+HARMLESS = rf"\b(?:(?:{_WORD} ){{0,3}}{_INSTITUTION}|\d\d?(?::\d\d){{1,2}}\b)"
 
-def redact_safe_harbor(text: Column | str) -> Column:
-    """``text`` with everything replaced that the ``RULES`` find."""
+# Unicode reserves these characters for a program's own use. The values of those before a word add
+# up to more than zero inside an identifier, and otherwise to less inside a harmless passage.
+_REMOVE, _END_REMOVE, _KEEP, _END_KEEP = "\ufdd0\ufdd1\ufdd2\ufdd3"
+MARKS = {_REMOVE: 2, _END_REMOVE: -2, _KEEP: -1, _END_KEEP: 1}
+
+
+def _apply_rules(text: Column | str, replacement: str) -> Column:
     for rule in RULES.values():
-        text = F.regexp_replace(text, f"({rule.cue})(?:{rule.value})", f"$1{identifiers.REDACTED}")
+        text = F.regexp_replace(text, f"({rule.cue})({rule.value})", f"$1{replacement}")
     return text
+
+
+def redact_safe_harbor(text: Column | str) -> Column:
+    """``text`` with everything replaced that the ``RULES`` find."""
+    return _apply_rules(text, identifiers.REDACTED)
+
+
+def mark_safe_harbor(text: Column | str) -> Column:
+    """``text`` with ``MARKS`` around what must go and what must stay.
+
+    The words themselves remain, because a tagger needs them to make sense of their neighbours.
+    """
+    unmarked = F.regexp_replace(text, f"[{''.join(MARKS)}]", "")
+    identified = _apply_rules(unmarked, f"{_REMOVE}$2{_END_REMOVE}")
+    return F.regexp_replace(identified, HARMLESS, f"{_KEEP}$0{_END_KEEP}")

@@ -1,6 +1,5 @@
 """The append-only access log, which records readers and jobs alike."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -55,8 +54,13 @@ def append_audit_log(events: DataFrame, path: str, runner: Principal, as_of: dat
     or under another user.
     """
     entries = _in_log_columns(events).select(row_digest(list(EVENT_COLUMNS)).alias("log_id"), "*")
+    earliest = F.min(F.coalesce("event_timestamp", instant(datetime.min)))
     log = Table(events.sparkSession, path)
-    log.append_new(_with_defaults(entries, runner, as_of), ["log_id"])
+    log.append_new(
+        _with_defaults(entries, runner, as_of),
+        ["log_id"],
+        among=F.col("event_timestamp") >= entries.agg(earliest).scalar(),
+    )
     return log.read()
 
 

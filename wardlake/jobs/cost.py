@@ -14,7 +14,8 @@ REPORT_PRICE_USD = 3
 
 def refresh_baseline(metering: DataFrame, path: str, as_of: datetime) -> DataFrame:
     """Replace the stored baseline, and return it."""
-    return Table(metering.sparkSession, path).replace(spend_anomalies.cost_baseline(metering, as_of))
+    baseline = spend_anomalies.cost_baseline(metering, as_of)
+    return Table(metering.sparkSession, path).replace(baseline)
 
 
 def check_costs(

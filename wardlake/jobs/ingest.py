@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.functions.text import row_digest
 from wardlake.operators.cdc import as_inserts, change_verdicts, rejection_reason
@@ -28,7 +29,11 @@ def ingest_change_log(spark: SparkSession, entity: Entity, source: str, target:
     """
     log = read_change_log(spark, source, entity)
     reason = rejection_reason(entity)
-    Table(spark, source_path(target, entity)).append_new(log.where(reason.isNull()), ["_cdc_seq"])
+    Table(spark, source_path(target, entity)).append_new(
+        log.where(reason.isNull()),
+        ["_cdc_seq"],
+        among=F.col("_cdc_seq") >= log.agg(F.min("_cdc_seq")).scalar(),
+    )
 
     # A rejected row may lack its landing number, so it is recognised by its contents.
     rejected = log.where(reason.isNotNull()).withColumns(
@@ -50,7 +55,8 @@ def load_as_changes(
     logs = {entity: Table(spark, source_path(target, entity)) for entity in extracts}
 
     def stage(entity: Entity) -> Part:
-        return logs[entity].stage(as_inserts(extracts[entity].select(*entity.record_columns), as_of))
+        records = extracts[entity].select(*entity.record_columns)
+        return logs[entity].stage(as_inserts(records, as_of))
 
     for log, part in zip(logs.values(), concurrently(spark, stage, logs)):
         log.commit(part)

@@ -5,17 +5,18 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import clock
 from wardlake.functions.identifiers import REDACTED
-from wardlake.functions.safe_harbor import redact_safe_harbor
+from wardlake.functions.safe_harbor import MARKS, mark_safe_harbor
 from wardlake.models.note_tagger import NoteTagger, redaction_quality
 from wardlake.models.readmission_risk import RiskModel, labelled_stays, risk_quality
 from wardlake.models.spend_forecast import fit_spend_model, score_spend
 from wardlake.operators.combine import stacked
 from wardlake.operators.readmissions import READMISSION_DAYS
+from wardlake.operators.skew import salted_join, spread
 from wardlake.operators.spend import daily_credits
 from wardlake.session import materialize
 from wardlake.sources.files import Location
@@ -27,10 +28,9 @@ logger = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 
 
-def _report_quality(quality: DataFrame, folder: str) -> None:
-    figures = json.dumps(quality.first().asDict())
-    Location(quality.sparkSession, f"{folder}/quality.json").create(figures)
-    logger.info("quality of %s: %s", folder, figures)
+def _report_quality(spark: SparkSession, quality: Mapping[str, float | None], folder: str) -> None:
+    Location(spark, f"{folder}/quality.json").create(json.dumps(quality))
+    logger.info("quality of %s: %s", folder, quality)
 
 
 def learn_note_redaction(notes: DataFrame, folder: str) -> DataFrame:
@@ -40,27 +40,30 @@ def learn_note_redaction(notes: DataFrame, folder: str) -> DataFrame:
     tagger = NoteTagger.train(annotated.where(~held_out))
     tagger.save(f"{folder}/model")
     redacted = Table(notes.sparkSession, f"{folder}/notes").replace(tagger.redact(notes))
-    _report_quality(redaction_quality(annotated.where(held_out), redacted), folder)
+    quality = redaction_quality(annotated.where(held_out), redacted)
+    _report_quality(notes.sparkSession, quality, folder)
     return redacted
 
 
 def redact_free_text(texts: Mapping[str, DataFrame], tagger: NoteTagger) -> DataFrame:
     """Remove the Safe Harbor identifiers from tables of two columns, a unique id and a text.
 
-    The rules go first, and the tagger then takes the names and places that have no cue. The
+    Where the rules say nothing, as on names and places without a cue, the tagger decides. Short
+    texts such as complaints repeat very often, so each distinct text is redacted only once. The
     original text is not returned.
     """
-    keys = ["table_name", "record_id"]
-    records = stacked(
-        {
-            name: rows.toDF("record_id", "text").withColumn("record_id", F.col("record_id").cast("string"))
-            for name, rows in texts.items()
-        }
-    )
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ruled = records.repartition(tasks, *keys).withColumn("text", redact_safe_harbor("text"))
+    labelled = {
+        name: rows.toDF("record_id", "text").selectExpr("string(record_id)", "text")
+        for name, rows in texts.items()
+    }
+    records = materialize(stacked(labelled).withColumn("digest", F.unhex(F.sha2("text", 256))))
+    distinct = spread(records.select("digest", "text").distinct(), ["digest"])
+    marked = distinct.withColumn("text", mark_safe_harbor("text"))
+    redacted = tagger.redact(marked, ["digest"], "text", MARKS).drop("spans")
     count = F.regexp_count("text_redacted", F.lit(rf"\Q{REDACTED}\E")).cast("long")
-    return tagger.redact(ruled, keys, "text").select(*keys, "text_redacted", count.alias("redactions"))
+    return salted_join(records.drop("text"), redacted, ["digest"], "left").select(
+        "table_name", "record_id", "text_redacted", count.alias("redactions")
+    )
 
 
 def learn_spend_anomalies(metering: DataFrame, score_from: datetime, folder: str) -> DataFrame:
@@ -88,5 +91,5 @@ def learn_readmission_risk(
     model.save(stays.sparkSession, f"{folder}/model.json")
     scored = model.score(stays.where(discharged >= clock.instant(score_from)))
     settled = discharged < clock.midnight(as_of, days_back=READMISSION_DAYS)
-    _report_quality(risk_quality(scored.where(settled)), folder)
+    _report_quality(stays.sparkSession, risk_quality(scored.where(settled)), folder)
     return scored

@@ -16,6 +16,8 @@ from wardlake.operators.monitoring import Mark, change_backlog, table_freshness
 from wardlake.operators.quality import table_row_counts
 from wardlake.operators.spend import warehouse_credits
 from wardlake.session import concurrently, literal_rows
+from wardlake.sources.readers import read_source
+from wardlake.sources.schemas import METERING
 from wardlake.sources.tables import Table, write_clustered
 
 NOTHING_CONSUMED = Mark(datetime(1970, 1, 1))
@@ -53,7 +55,7 @@ def _mark_consumed(spark: SparkSession, logs: Logs, root: str, as_of: datetime)
 
 
 def run_analytics_refresh(
-    logs: Logs, metering: DataFrame, root: str, audit: AuditTrail, initial: Mark = NOTHING_CONSUMED
+    data_dir: str, root: str, audit: AuditTrail, initial: Mark = NOTHING_CONSUMED
 ) -> DataFrame:
     """Rebuild the facts if any change is pending, total the week's credits and log each stage.
 
@@ -62,6 +64,7 @@ def run_analytics_refresh(
     """
     spark, as_of = audit.spark, audit.as_of
     try:
+        logs = {entity.name: read_source(spark, data_dir, entity) for entity in FACTS}
         backlog = change_backlog(logs, read_marks(spark, root, initial), as_of)
         pending = dict(backlog.select("table_name", "pending_changes").collect())
         metrics = {"pending_changes": pending}
@@ -72,7 +75,7 @@ def run_analytics_refresh(
             _mark_consumed(spark, logs, root, as_of)
             audit.event("FACTS_REBUILT", json.dumps(metrics["fact_rows"]))
 
-        usage = warehouse_credits(metering, as_of).collect()
+        usage = warehouse_credits(read_source(spark, data_dir, METERING), as_of).collect()
         for metric in ("credits", "metering_rows"):
             metrics[metric] = {row.warehouse_name: row[metric] for row in usage}
         audit.event("WEEKLY_CREDITS", json.dumps(metrics["credits"], default=str))

@@ -5,51 +5,55 @@ Each token is classified by logistic regression on its own form and on its neigh
 Features are hashed, so the saved model holds no word of any note.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.identifiers import REDACTED
 from wardlake.functions.numbers import ratio
+from wardlake.operators.skew import spread
 from wardlake.session import literal_rows, materialize
+from wardlake.sources.schemas import as_ddl
 
-# A token is a link, an earlier redaction, a word or number with its inner punctuation, or one
-# sign. A piece is a token with the white space before it, so the pieces add up to the text.
-_LETTER = r"\p{L}\p{M}\p{N}"
-_TOKEN = rf"https?://\S*[\w/]|\Q{REDACTED}\E|[{_LETTER}](?:[{_LETTER}'./@_+%-]*[{_LETTER}])?|\S"
-_PIECE = rf"\s*+(?:{_TOKEN})|\s+"
+_WHITE_SPACE = " \t\n\x0b\f\r"
+_ALPHANUMERIC = r"\p{L}\p{M}\p{N}"
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{M}]+"
+_NEIGHBOURS = (-2, -1, 1, 2)
 
-_NEIGHBOURS = {"before2": -2, "before": -1, "after": 1, "after2": 2}
-_HASHED_FEATURES = 2**17
+# One faint example of each class keeps the fit defined when the notes lack one of them.
+_PRIOR = ({"terms": [], "label": 0, "weight": 0.02}, {"terms": [], "label": 1, "weight": 0.01})
 
 
 class NoteTagger:
     """A trained tagger."""
 
     def __init__(self, model: LogisticRegressionModel):
-        self._model = model
+        self._model = model.setProbabilityCol("").setRawPredictionCol("")
 
     @classmethod
-    def train(cls, annotated: DataFrame) -> "NoteTagger":
-        """Learn from notes with ``note_id``, ``note_text`` and ``phi_spans``."""
-        tokens = _tokens(annotated, ["note_id"], "note_text").where(F.col("token") != "")
-        marked = _offsets(annotated, "phi_spans").toDF("note_id", "start", "marked")
+    def train(cls, annotated: DataFrame, weights: int = 2**16) -> "NoteTagger":
+        """Learn from notes with ``note_id``, ``note_text`` and ``phi_spans``.
+
+        A larger vocabulary needs more ``weights``, so that few features share one.
+        """
+        keys = ["note_id"]
+        tokens = _tokens(_pieces(annotated, keys, "note_text"), keys).where(F.col("token") != "")
+        labelled = _offsets(annotated, "phi_spans").withColumnRenamed("offset", "start")
         examples = (
-            tokens.join(marked, ["note_id", "start"], "left")
-            .groupBy(*_feature_names(tokens), F.isnotnull("marked").cast("double").alias("label"))
+            tokens.join(labelled, [*keys, "start"], "left")
+            .groupBy("terms", F.isnotnull("phi_spans").cast("double").alias("label"))
             .agg(F.count("*").cast("double").alias("weight"))
         )
-        # One faint example of each class keeps the fit defined when the notes lack one.
-        faint = [{"label": 0.0, "weight": 0.02}, {"label": 1.0, "weight": 0.01}]
-        prior = literal_rows(annotated.sparkSession, faint, "label double, weight double")
-        hashed = _hashed(examples.unionByName(prior, allowMissingColumns=True))
+        prior = literal_rows(annotated.sparkSession, _PRIOR, as_ddl(dict(examples.dtypes)))
+        # Every step of the fit runs one task per partition, so there must be no tiny ones.
+        stored = materialize(examples.unionByName(prior).hint("rebalance"))
         regression = LogisticRegression(
-            weightCol="weight", regParam=1e-5, standardization=False, maxIter=40, tol=1e-4
+            weightCol="weight", regParam=1e-5, standardization=False, maxIter=20, tol=1e-4
         )
-        return cls(regression.fit(materialize(hashed.select("features", "label", "weight"))))
+        return cls(regression.fit(_vectors(stored, weights)))
 
     @classmethod
     def load(cls, path: str) -> "NoteTagger":
@@ -60,48 +64,33 @@ class NoteTagger:
         self._model.save(path)
 
     def redact(
-        self, notes: DataFrame, keys: Sequence[str] = ("note_id",), text: str = "note_text"
+        self,
+        notes: DataFrame,
+        keys: Sequence[str] = ("note_id",),
+        text: str = "note_text",
+        marks: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Each note's ``spans`` and ``<text>_redacted``; both are null for a null text.
 
         Neighbouring identifier tokens form one span, by code point offsets with the end excluded.
+
+        Rules can overrule the model through ``marks``: characters in the text that the model
+        doesn't see and the result doesn't keep. A token is removed if the values of the marks
+        before it add up to more than zero, and kept if they add up to less.
         """
-        scored = self._model.transform(_hashed(_tokens(notes, keys, text)))
-        hit, note = F.col("hit"), _in_note(keys)
-        tagged = scored.select(
-            *keys,
-            "has_text",
-            "position",
-            "piece",
-            "token",
-            "start",
-            ((F.col("prediction") == 1) & (F.col("token") != "")).alias("hit"),
-        ).withColumns(
-            {
-                "opens": hit & ~F.lag(hit, default=False).over(note),
-                "closes": hit & ~F.lead(hit, default=False).over(note),
-            }
-        )
-        gap = F.left("piece", F.length("piece") - F.length("token"))
-        shown = F.when(F.col("opens"), F.concat(gap, F.lit(REDACTED))).when(~hit, F.col("piece"))
-
-        def in_order(value: Column) -> Column:
-            return F.sort_array(F.collect_list(value))
-
-        # A group is one note's tokens, so it is no larger than the text that they came from.
-        spans = F.arrays_zip(
-            in_order(F.when(F.col("opens"), F.col("start"))),
-            in_order(F.when(F.col("closes"), F.col("start") + F.length("token"))),
-        ).cast("array<struct<span_start:int,span_end:int>>")
-        redacted = F.array_join(in_order(F.struct("position", shown.alias("shown")))["shown"], "")
-        return tagged.groupBy(*keys).agg(
-            F.when(F.max("has_text"), spans).alias("spans"),
-            F.when(F.max("has_text"), redacted).alias(f"{text}_redacted"),
+        marks = marks or {}
+        pieces = _pieces(notes, keys, text, "".join(marks))
+        scored = self._model.transform(
+            _vectors(_tokens(_with_rulings(pieces, keys, marks), keys), self._model.numFeatures)
         )
+        ruling = F.col("ruling")
+        removed = F.when(ruling == 0, F.col("prediction") == 1).otherwise(ruling > 0)
+        tagged = scored.withColumn("hit", removed & (F.col("token") != ""))
+        return _reassembled(tagged, keys).withColumnRenamed("redacted", f"{text}_redacted")
 
 
-def redaction_quality(annotated: DataFrame, predicted: DataFrame) -> DataFrame:
-    """One row with recall and precision over the annotated notes' characters, white space aside."""
+def redaction_quality(annotated: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
+    """Recall and precision over the annotated notes' characters, white space aside."""
     notes = annotated.join(predicted.select("note_id", "spans"), "note_id")
     characters = annotated.select(
         "note_id", F.posexplode(F.split("note_text", "")).alias("offset", "character")
@@ -112,10 +101,8 @@ def redaction_quality(annotated: DataFrame, predicted: DataFrame) -> DataFrame:
         .join(_offsets(notes, "spans"), ["note_id", "offset"], "left")
     )
     agreed = F.count_if(F.col("phi_spans") & F.col("spans"))
-    return counted.agg(
-        ratio(agreed, F.count("phi_spans")).alias("recall"),
-        ratio(agreed, F.count("spans")).alias("precision"),
-    )
+    recall, precision = ratio(agreed, F.count("phi_spans")), ratio(agreed, F.count("spans"))
+    return counted.agg(recall.alias("recall"), precision.alias("precision")).first().asDict()
 
 
 def _offsets(notes: DataFrame, spans: str) -> DataFrame:
@@ -135,44 +122,88 @@ def _in_note(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("position")
 
 
-def _tokens(notes: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """One row per token with its ``start`` and features. A note without tokens keeps one row.
+def _so_far(value: Column, keys: Sequence[str]) -> Column:
+    rows = _in_note(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(rows)
 
-    Whole notes are shuffled before they are cut up, so the many token rows never are.
+
+def _pieces(notes: DataFrame, keys: Sequence[str], text: str, marks: str = "") -> DataFrame:
+    """Cut each text into pieces that add up to it. A note without any keeps one row.
+
+    A piece is a token with the gap before it. A token is a link, a word or number with its inner
+    punctuation, or one sign. Whole notes are shuffled first, so the many pieces never are.
     """
-    tasks = int(notes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
-    token, note = F.col("token"), _in_note(keys)
-    masked = F.translate(token, "012345678", "9" * 9)
-    shape = F.regexp_replace(F.regexp_replace(masked, r"\p{Lu}+", "X"), r"[\p{L}\p{M}&&[^X]]+", "x")
-    tokens = (
-        notes.select(*keys, text)
-        .repartition(tasks, *keys)
+    gap = rf"\s{marks}"
+    link = rf"https?://[^{gap}]*[\w/]"
+    word = rf"[{_ALPHANUMERIC}](?:[{_ALPHANUMERIC}'./@_+%-]*[{_ALPHANUMERIC}])?"
+    pieces = F.regexp_extract_all(text, F.lit(rf"[{gap}]*+(?:{link}|{word}|\S)|[{gap}]+"), 0)
+    return (
+        spread(notes.select(*keys, text), keys)
         .select(*keys, F.isnotnull(text).alias("has_text"), pieces.alias("pieces"))
         .select(*keys, "has_text", F.posexplode_outer("pieces").alias("position", "piece"))
-        .withColumn("token", F.ltrim("piece", F.lit(" \t\n\x0b\f\r")))
-        .withColumns({"f_word": F.lower(masked), "f_shape": shape})
     )
-    context = {
-        f"f_{kind}_{side}": F.lead(f"f_{kind}", distance, "").over(note)
-        for kind in ("word", "shape")
-        for side, distance in _NEIGHBOURS.items()
-    }
-    end = F.sum(F.length("piece")).over(note.rowsBetween(Window.unboundedPreceding, 0))
-    combined = {
-        f"f_shape_with_{side}": F.concat_ws(" ", "f_shape", f"f_word_{side}") for side in _NEIGHBOURS
+
+
+def _with_rulings(pieces: DataFrame, keys: Sequence[str], marks: Mapping[str, int]) -> DataFrame:
+    """Take the marks out of the pieces, leaving the sum of those so far as ``ruling``."""
+    if not marks:
+        return pieces.withColumn("ruling", F.lit(0))
+    added = sum(
+        (F.length("piece") - F.length(F.replace("piece", F.lit(mark)))) * value
+        for mark, value in marks.items()
+    )
+    unmarked = F.regexp_replace("piece", f"[{''.join(marks)}]", "")
+    return pieces.withColumn("ruling", _so_far(added, keys)).withColumn("piece", unmarked)
+
+
+def _tokens(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each piece's ``token``, where it starts, and its features as hashed ``terms``."""
+    lettered = F.regexp_replace("masked", _SMALL_LETTERS, "x")
+    forms = {
+        "word": F.hash(F.lower("masked")),
+        "shape": F.hash(F.regexp_replace(lettered, r"\p{Lu}+", "X")),
+        "ending": F.hash(F.substring("masked", -3, 3)),
     }
-    return tokens.withColumns(
-        {"start": (end - F.length(token)).cast("int"), **context}
-    ).withColumns({"f_ending": F.right("f_word", F.lit(3)), **combined})
+    words = [F.lead("word", step).over(_in_note(keys)) for step in _NEIGHBOURS]
+    shapes = [F.lead("shape", step).over(_in_note(keys)) for step in _NEIGHBOURS]
+    features = [*forms, *words, *shapes, *(F.hash("shape", word) for word in words)]
+    terms = F.array(*(F.hash(F.lit(index), feature) for index, feature in enumerate(features)))
+    start = _so_far(F.length("piece"), keys) - F.length("token")
+    return (
+        pieces.withColumn("token", F.ltrim("piece", F.lit(_WHITE_SPACE)))
+        .withColumn("masked", F.regexp_replace("token", "[0-9]", "9"))
+        .withColumns(forms)
+        .withColumns({"start": start.cast("int"), "terms": terms})
+    )
 
 
-def _feature_names(tokens: DataFrame) -> list[str]:
-    return [name for name in tokens.columns if name.startswith("f_")]
+def _vectors(tokens: DataFrame, size: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size).transform(tokens)
 
 
-def _hashed(tokens: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=_feature_names(tokens), outputCol="features", numFeatures=_HASHED_FEATURES
+def _reassembled(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per note again. A group is one note's pieces, so it is no larger than its text."""
+    hit, opens, closes = F.col("hit"), F.col("opens"), F.col("closes")
+    edges = {
+        "opens": hit & ~F.lag(hit, default=False).over(_in_note(keys)),
+        "closes": hit & ~F.lead(hit, default=False).over(_in_note(keys)),
+    }
+
+    def in_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(value))
+
+    spans = F.arrays_zip(
+        in_order(F.when(opens, F.col("start"))),
+        in_order(F.when(closes, F.col("start") + F.length("token"))),
+    ).cast("array<struct<span_start:int,span_end:int>>")
+    gap = F.left("piece", F.length("piece") - F.length("token"))
+    shown = F.when(opens, F.concat(gap, F.lit(REDACTED))).when(~hit, F.col("piece"))
+    redacted = F.array_join(in_order(F.struct("position", shown.alias("shown")))["shown"], "")
+    return (
+        tagged.withColumns(edges)
+        .groupBy(*keys)
+        .agg(
+            F.when(F.max("has_text"), spans).alias("spans"),
+            F.when(F.max("has_text"), redacted).alias("redacted"),
+        )
     )
-    return hasher.transform(tokens)

@@ -9,13 +9,14 @@ import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import clock
 from wardlake.functions.clinical import is_discharged, is_stay
-from wardlake.functions.numbers import ratio, total
+from wardlake.operators.combine import union_all
 from wardlake.operators.readmissions import READMISSION_DAYS
 from wardlake.operators.skew import salted_join, scan_in_order
 from wardlake.session import materialize
@@ -32,7 +33,7 @@ _WEIGHT_DECIMALS = 4
 
 
 def labelled_stays(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each known patient's discharged stays, with their history and whether they were readmitted."""
+    """The known patients' discharged stays, each with its history and its outcome."""
     visits = materialize(
         encounters.where(F.isnotnull("patient_id")).select(
             "encounter_id",
@@ -76,22 +77,19 @@ def _visits_before(visits: DataFrame, stays: DataFrame, moments: dict[str, Colum
     The moments are placed on the patient's timeline and read off one running count, so stays are
     never paired with visits.
     """
-    arrivals = visits.where(F.isnotnull("encounter_date")).select(
-        "patient_id", "encounter_id", F.col("encounter_date").alias("moment"), F.lit(1).alias("step")
-    )
+    ids = ["patient_id", "encounter_id"]
+    arrivals = visits.select(*ids, F.col("encounter_date").alias("moment")).dropna()
     named = [moment.alias(name) for name, moment in moments.items()]
-    probes = stays.unpivot(["patient_id", "encounter_id"], named, "probe", "moment")
+    probes = stays.unpivot(ids, named, "probe", "moment")
     timeline = scan_in_order(
-        probes.withColumn("step", F.lit(0)).unionByName(arrivals, allowMissingColumns=True),
+        union_all([probes.withColumn("step", F.lit(0)), arrivals.withColumn("step", F.lit(1))]),
         ["patient_id"],
         ["moment", "step", "encounter_id"],
         running={"earlier": F.col("step")},
     )
-    return (
-        timeline.where(F.isnotnull("probe"))
-        .groupBy("encounter_id")
-        .agg(*(F.max(F.when(F.col("probe") == name, F.col("earlier"))).alias(name) for name in moments))
-    )
+    probe = F.col("probe")
+    readings = [F.max(F.when(probe == name, F.col("earlier"))).alias(name) for name in moments]
+    return timeline.where(probe.isNotNull()).groupBy("encounter_id").agg(*readings)
 
 
 def _features(diagnoses: list[str]) -> dict[str, Column]:
@@ -133,7 +131,8 @@ class RiskModel:
         )
         fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(examples)
         weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients]
-        return cls(diagnoses, dict(zip(features, weights)), round(fitted.intercept, _WEIGHT_DECIMALS))
+        intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
+        return cls(diagnoses, dict(zip(features, weights)), intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
@@ -153,18 +152,13 @@ class RiskModel:
         )
 
 
-def risk_quality(scored: DataFrame) -> DataFrame:
-    """One row with the number of stays, their readmission rate and the area under the ROC curve.
-
-    Risks that agree to four decimals count as ties, so the curve has at most 10,001 points.
-    """
-    returned, others = F.col("returned"), F.col("others")
-    steps = scored.groupBy(F.round("risk", 4).alias("risk")).agg(
-        F.count_if("readmitted").alias("returned"), F.count_if(~F.col("readmitted")).alias("others")
-    )
-    outranked = F.sum(others).over(Window.orderBy("risk")) - others / 2
-    return steps.withColumn("outranked", outranked).agg(
-        total(returned + others).alias("stays"),
-        ratio(F.sum(returned), F.sum(returned + others)).alias("readmission_rate"),
-        ratio(ratio(F.sum(returned * F.col("outranked")), F.sum(returned)), F.sum(others)).alias("auc"),
-    )
+def risk_quality(scored: DataFrame) -> dict[str, float | None]:
+    """The numbers of stays and readmissions, and the area under the ROC curve if it is defined."""
+    returned, count = scored.agg(F.count_if("readmitted"), F.count("*")).first()
+    outcomes = scored.select("risk", F.col("readmitted").cast("double").alias("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate
+    return {
+        "stays": count,
+        "readmitted": returned,
+        "auc": area(outcomes) if 0 < returned < count else None,
+    }

@@ -46,7 +46,7 @@ def fit_spend_model(per_day: DataFrame) -> DataFrame:
 
 
 def _own_rhythm(per_day: DataFrame) -> DataFrame:
-    """Seven rows per warehouse: its median day, its median on the weekday, and its typical error."""
+    """Seven rows per warehouse: its median day, its median on the weekday, its typical error."""
     warehouse = Window.partitionBy("warehouse_name")
     same_weekday = Window.partitionBy("warehouse_name", "weekday")
     remembered = per_day.withColumns(
@@ -63,9 +63,8 @@ def _own_rhythm(per_day: DataFrame) -> DataFrame:
     error = F.abs(F.try_divide(spent, F.coalesce("usual", "level")) - 1)
     week = F.array(*(F.max(F.when(F.col("weekday") == day, F.col("usual"))) for day in range(7)))
     return (
-        remembered.withColumns(
-            {"level": median.over(warehouse), "usual": F.when(seen_enough, median.over(same_weekday))}
-        )
+        remembered.withColumn("level", median.over(warehouse))
+        .withColumn("usual", F.when(seen_enough, median.over(same_weekday)))
         .groupBy("warehouse_name", "level")
         .agg(F.median(error).alias("error"), week.alias("week"))
         .select("warehouse_name", "level", "error", F.posexplode("week").alias("weekday", "usual"))

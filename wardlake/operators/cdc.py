@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.clock import instant
 from wardlake.functions.numbers import first_match
-from wardlake.operators.skew import first_per_group, scan_in_order
+from wardlake.operators.skew import first_per_group, restrict_to, scan_in_order
+from wardlake.session import materialize
 from wardlake.sources.schemas import CDC_COLUMNS, Entity
 
 LIVE_OPERATIONS = ("INSERT", "UPDATE")
@@ -39,21 +40,30 @@ def current_state_where(log: DataFrame, keys: Sequence[str], wanted: Column) ->
     """The current rows that meet ``wanted``, without sorting the log's whole history.
 
     The condition cannot go first, because a later change may undo it. But nothing captured before
-    the first change that meets it can matter, and that bound reaches the scan. A question about
-    the last day so reads the last days of the log rather than all its years.
+    the first change that meets it can matter. That bound is turned into a landing number, by which
+    Spark can skip Parquet row groups, as it cannot by a timestamp without zone. A question about
+    the last day so reads only a few time columns of the earlier years.
     """
-    first_match_at = log.where(wanted).agg(F.min("_cdc_timestamp")).scalar()
-    recent = log.where(F.col("_cdc_timestamp") >= first_match_at)
+    captured, landed = F.col("_cdc_timestamp"), F.col("_cdc_seq")
+    first_captured = log.where(wanted).agg(F.min(captured)).scalar()
+    first_landed = log.where(captured >= first_captured).agg(F.min(landed)).scalar()
+    recent = log.where(landed >= first_landed)
     return cdc_current_state(recent, keys).where(wanted)
 
 
+def current_state_of_few(log: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """The current rows that meet ``wanted``, sorting only the records that ever did."""
+    candidates = materialize(log.where(wanted).select(*keys).distinct())
+    return cdc_current_state(restrict_to(log, candidates), keys).where(wanted)
+
+
 def record_history(log: DataFrame, key: str) -> DataFrame:
     """One row per version of a record, with the half-open interval in which it held.
 
     A DELETE closes a version and opens none.
     """
     changes = scan_in_order(
-        log.dropDuplicates([key, "_cdc_seq"]),
+        latest_changes(log, ["_cdc_seq"]),
         [key],
         CHANGE_ORDER,
         running={"version": is_live().cast("long")},

@@ -5,10 +5,10 @@ Beyond" (SoCC 2014). It never has more links than it began with, and a chain of
 about log n passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.skew import with_group_totals
+from wardlake.operators import skew
 from wardlake.session import materialize
 
 
@@ -18,39 +18,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns, whose order doesn't matter. The least node of a component gets no
     row, just like a node without links.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("neighbour")
-    edges = _distinct_edges(links.select(*ends))
-    while not _only_stars(edges):
-        edges = _relink_lesser_neighbours(_relink_greater_neighbours(edges))
+    edges = _stored(links.select(F.greatest(*links.columns), F.least(*links.columns)))
+    while (shape := _shape(edges)).unfinished:
+        has_hub = shape.max_degree > skew.ROWS_PER_TASK
+        edges = _stored(_relink_lesser(_relink_greater(edges, has_hub), has_hub))
     return edges.toDF("node", "component")
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    """Edges are stored once each, from the greater node to the lesser."""
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
+def _stored(edges: DataFrame) -> DataFrame:
+    """Edges are kept once each, from the greater node to the lesser."""
+    return materialize(edges.toDF("node", "neighbour").where("node != neighbour").distinct())
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("neighbour", "node"))
 
 
-def _with_least(arcs: DataFrame) -> DataFrame:
-    return with_group_totals(arcs, ["node"], F.min(F.least("node", "neighbour")).alias("least"))
+def _shape(edges: DataFrame) -> Row:
+    """The work is finished when no node has a lesser neighbour and another neighbour as well."""
+    nodes = (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    )
+    unfinished = F.bool_or((F.col("least") < F.col("node")) & (F.col("degree") > 1))
+    return nodes.agg(unfinished.alias("unfinished"), F.max("degree").alias("max_degree")).first()
 
 
-def _relink_greater_neighbours(edges: DataFrame) -> DataFrame:
-    greater = _with_least(_both_ways(edges)).where(F.col("neighbour") > F.col("node"))
-    return _distinct_edges(greater.select("neighbour", "least").toDF("node", "neighbour"))
+def _with_least(arcs: DataFrame, has_hub: bool) -> DataFrame:
+    """Add the least of each node and its neighbours. A hub has too many for one window."""
+    least = F.min(F.least("node", "neighbour"))
+    if has_hub:
+        return skew.with_group_totals(materialize(arcs.distinct()), ["node"], least.alias("least"))
+    return arcs.withColumn("least", least.over(Window.partitionBy("node")))
 
 
-def _relink_lesser_neighbours(edges: DataFrame) -> DataFrame:
-    both_ends = F.explode(F.array("node", "neighbour"))
-    return _distinct_edges(_with_least(edges).select(both_ends, "least").toDF("node", "neighbour"))
+def _relink_greater(edges: DataFrame, has_hub: bool) -> DataFrame:
+    """Link every node's greater neighbours to the least node around it."""
+    greater = _with_least(_both_ways(edges), has_hub).where("neighbour > node")
+    return greater.select("neighbour", "least").toDF("node", "neighbour")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("neighbour").alias("least")
-    )
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+def _relink_lesser(edges: DataFrame, has_hub: bool) -> DataFrame:
+    """Link every node and its lesser neighbours to the least of them."""
+    return _with_least(edges, has_hub).select(F.explode(F.array("node", "neighbour")), "least")

@@ -61,7 +61,7 @@ def curated_lab_results(
     )
 
 
-CURATORS = {
+_CURATORS = {
     PATIENTS: curated_patients,
     ENCOUNTERS: curated_encounters,
     LAB_RESULTS: curated_lab_results,
@@ -70,4 +70,4 @@ CURATORS = {
 
 def conform_curated(current: DataFrame, entity: Entity) -> DataFrame:
     """The curated form of ``entity``'s current rows."""
-    return CURATORS[entity](current)
+    return _CURATORS[entity](current)

@@ -118,10 +118,14 @@ def alerts_with_contacts(critical: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def critical_lab_alerts(labs: DataFrame, patients: DataFrame, as_of: datetime) -> DataFrame:
-    """The critical results drawn in the last 24 hours."""
+def critical_lab_alerts(
+    labs: DataFrame, patients: DataFrame, as_of: datetime, newest: int | None = None
+) -> DataFrame:
+    """The critical results drawn in the last 24 hours: all of them, or the ``newest`` few."""
     critical = labs.where(is_critical() & in_last_day("test_date", as_of))
     alerts = alerts_with_contacts(critical, patients)
+    if newest is not None:
+        alerts = alerts.orderBy(F.desc("test_date"), "lab_result_id").limit(newest)
     *details, level = alerts.columns
     hours_ago = clock.hours_between("test_date", clock.instant(as_of))
     return alerts.select(*details, hours_ago.alias("hours_ago"), level)

@@ -61,13 +61,16 @@ def cdc_capture_lag(
     logs: Mapping[str, DataFrame], target_seconds: int = CAPTURE_TARGET_SECONDS
 ) -> DataFrame:
     """How long source edits took to be captured, per log and month. Copies count once."""
-    times = ["_cdc_seq", "_cdc_timestamp", "updated_at"]
+    edits = {
+        name: log.where(F.isnotnull("updated_at"))
+        .select("_cdc_seq", "_cdc_timestamp", "updated_at")
+        .dropDuplicates(["_cdc_seq"])
+        for name, log in logs.items()
+    }
     lag = clock.elapsed_seconds("updated_at", "_cdc_timestamp")
     changes, missed = F.count("*"), F.count_if(lag >= target_seconds)
     return (
-        stacked({name: log.select(*times) for name, log in logs.items()})
-        .where(F.isnotnull("updated_at"))
-        .distinct()
+        stacked(edits)
         .groupBy("table_name", clock.month_start("_cdc_timestamp").alias("capture_month"))
         .agg(
             changes.alias("change_count"),

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,59 +123,57 @@ def broken_references(
 ) -> DataFrame:
     """Count the records that point to no patient, no encounter, or another patient's encounter.
 
-    A join on the links would send all rows of a placeholder to one task. Instead one aggregation
-    counts how often each table mentions each target, and a target exists if its own table does.
+    A join on the links would send all rows of a placeholder to one task. Instead the rows of all
+    tables are counted per patient and per encounter, each of which exists if its own table has it.
     """
     referring = {ENCOUNTERS.name: encounters, **children}
-    mentions = _mentions({PATIENTS.name: patients, **referring})
-    is_patient, is_encounter = F.col(PATIENTS.name) > 0, F.col(ENCOUNTERS.name) > 0
+    parents = {"patient_id": PATIENTS.name, "encounter_id": ENCOUNTERS.name}
 
-    def rows_of(table: str, target: str, condition: Column) -> Column:
-        return total(F.when((F.col("target") == target) & condition, F.col(table)))
+    def line(table: str, link: str) -> dict[str, Column | str]:
+        def rows(condition: Column, column: str = table) -> Column:
+            return total(F.when((F.col("link") == link) & condition, F.col(column)))
 
-    def line(table: str, link: str, exists: Column, others: Column) -> dict[str, Column | str]:
+        has_other_owner = F.col("has_patient") & F.lit(link == "encounter_id")
         return {
             "table_name": table,
             "column_name": link,
-            "row_count": rows_of(table, link, F.lit(True)),
-            "null_refs": rows_of(table, link, F.isnull(link)),
-            "unknown_refs": rows_of(table, link, F.isnotnull(link) & ~exists),
-            "other_patient_refs": others.cast("long"),
+            "row_count": rows(F.lit(True)),
+            "null_refs": rows(F.isnull(link)),
+            "unknown_refs": rows(F.isnotnull(link) & (F.col(parents[link]) == 0)),
+            "other_patient_refs": rows(has_other_owner, f"{table}_unconfirmed"),
         }
 
-    def with_other_patient(table: str) -> Column:
-        """Of the rows where both name a patient, those where it is not the same."""
-        return rows_of(table, "owned", is_encounter) - rows_of(table, "pair", is_encounter)
-
-    lines = [line(name, "patient_id", is_patient, F.lit(0)) for name in referring]
-    lines += [line(name, "encounter_id", is_encounter, with_other_patient(name)) for name in children]
-    return _report(mentions, lines)
+    lines = [line(name, "patient_id") for name in referring]
+    lines += [line(name, "encounter_id") for name in children]
+    return _report(_mentions({PATIENTS.name: patients, **referring}), lines)
 
 
 def _mentions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per ``target``, with a column per table that counts its rows mentioning it.
+    """One row per mentioned patient and per mentioned encounter, with each table's row count.
 
-    A row mentions its patient and its encounter. If it has both, it also mentions the encounter as
-    one that is "owned" by somebody, and the "pair" of the two.
+    A row is unconfirmed if it names a patient whom the encounter table doesn't pair with its
+    encounter.
     """
     links = ["patient_id", "encounter_id"]
-    patient, encounter = map(F.col, links)
-    has_both, nothing = patient.isNotNull() & encounter.isNotNull(), F.lit(None)
-    targets = [
-        (F.lit("patient_id"), patient, nothing),
-        (F.lit("encounter_id"), nothing, encounter),
-        (F.when(has_both, "owned"), nothing, encounter),
-        (F.when(has_both, "pair"), patient, encounter),
-    ]
-    each_target = F.stack(F.lit(len(targets)), *chain.from_iterable(targets))
     linked = {
         name: rows.select(*(link for link in links if link in rows.columns))
         for name, rows in tables.items()
     }
+    pairs = stacked(linked).groupBy(*links).agg(
+        *(F.count_if(F.col("table_name") == name).alias(name) for name in tables)
+    )
+    confirmed = F.when(F.isnotnull("patient_id"), F.col(ENCOUNTERS.name) > 0)
+    link = F.when(F.grouping("patient_id") == 0, "patient_id").otherwise("encounter_id")
     return (
-        stacked(linked)
-        .select("table_name", each_target.alias("target", *links))
-        .where(F.isnotnull("target"))
-        .groupBy("target", *links)
-        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
+        pairs.withColumn("confirmed", confirmed)
+        .groupingSets([[name] for name in links], *links)
+        .agg(
+            link.alias("link"),
+            F.bool_or("confirmed").alias("has_patient"),
+            *(F.sum(name).alias(name) for name in tables),
+            *(
+                F.sum(F.when(~F.col("confirmed"), F.col(name))).alias(f"{name}_unconfirmed")
+                for name in tables
+            ),
+        )
     )

@@ -115,13 +115,9 @@ def readmission_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) ->
     in_block = placed.select(
         "encounter_id", "patient_id", "arrived", F.coalesce("begins_in", "leads_to").alias("block")
     )
-    chained = materialize(
-        salted_join(in_block.dropna(subset="block"), merged, ["patient_id", "block"], "left").select(
-            "encounter_id", "patient_id", "arrived", F.coalesce("root", "block").alias("root")
-        )
-    )
+    chained = salted_join(in_block.dropna(subset="block"), merged, ["patient_id", "block"], "left")
     episodes = with_group_totals(
-        chained,
+        materialize(chained.withColumn("root", F.coalesce("root", "block"))),
         ["patient_id", "root"],
         F.min("encounter_id").alias("episode_id"),
         F.count("*").alias("episode_stays"),

@@ -42,6 +42,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Use all shuffle partitions for work that is far larger than its input suggests to Spark."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
     """The largest keys that are too large for one task, each with the ``_slices`` it needs."""
     limit = rows_per_task or ROWS_PER_TASK
@@ -69,14 +74,22 @@ def salted_join(
     Only the partners of hot keys are copied, once per slice. A row's slice is a hash of its
     values, so it is the same after a lost executor; ``rows`` should therefore carry an id. It is
     read twice, so materialize it first if it is costly.
+
+    A join that yields many pairs per row passes a low ``rows_per_task``. Spark is then also kept
+    from packing the seemingly small slices into one task again.
     """
     on = list(keys)
-    hot = F.broadcast(hot_keys(rows, on, rows_per_task))
+    renamed = {key: f"_hot_{key}" for key in on}
+    hot = F.broadcast(hot_keys(rows, on, rows_per_task).withColumnsRenamed(renamed))
+    # Null joins nothing, but a left join would still send all rows without a key to one task.
+    is_hot = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     slices = F.coalesce("_slices", F.lit(1))
     own_slice = F.pmod(F.xxhash64(*rows.columns), slices).cast("int").alias("_slice")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    sliced = rows.join(hot, on, "left").select(*rows.columns, own_slice)
-    copied = other.join(hot, on, "left").select(*other.columns, every_slice)
+    sliced = rows.join(hot, is_hot, "left").select(*rows.columns, own_slice)
+    copied = other.join(hot, is_hot, "left").select(*other.columns, every_slice)
+    if rows_per_task is not None:
+        sliced = spread(sliced, [*on, "_slice"])
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
@@ -86,10 +99,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key occurs in ``keys``. A short list filters them without a shuffle."""
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return salted_join(rows, keys, keys.columns, "left_semi")
+    """The rows whose key occurs in ``keys``, which is a stored table.
+
+    A short list is broadcast and filters the rows without a shuffle. A long one is joined, and
+    there Spark splits hot keys by itself, because both sides come straight from storage.
+    """
+    is_short = keys.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if is_short else keys, keys.columns, "left_semi")
 
 
 def scan_in_order(
@@ -116,7 +132,7 @@ def scan_in_order(
         return part.withColumns({**sums, **leads})
 
     hot = materialize(hot_keys(rows, keys))
-    range_count = hot.agg(F.sum("_slices")).first()[0]
+    range_count = sum(slices for (slices,) in hot.select("_slices").collect())
     if not range_count:
         return scan(rows, keys)
 

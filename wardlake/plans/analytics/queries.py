@@ -20,18 +20,15 @@ REFRESH_SERVICE = Principal("refresh_service", ENGINEER)
 
 def analytics_refresh_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One scheduled refresh, with the changes since yesterday's midnight pending."""
-    data, root = Layers(spark, data_dir), work_folder(spark, "analytics")
+    root = work_folder(spark, "analytics")
+    audit = AuditTrail(spark, f"{root}/access_log", REFRESH_SERVICE, as_of)
     yesterday = datetime.combine(as_of.date() - timedelta(days=1), time.min)
-    return run_analytics_refresh(
-        data.raw_tables(*ENTITIES),
-        data.raw(schemas.METERING),
-        root,
-        AuditTrail(spark, f"{root}/access_log", REFRESH_SERVICE, as_of),
-        initial=Mark(yesterday - timedelta.resolution),
-    )
+    return run_analytics_refresh(data_dir, root, audit, Mark(yesterday - timedelta.resolution))
 
 
-def _stored(spark: SparkSession, data_dir: str, entity: schemas.Entity, as_of: datetime) -> DataFrame:
+def _stored(
+    spark: SparkSession, data_dir: str, entity: schemas.Entity, as_of: datetime
+) -> DataFrame:
     log = Layers(spark, data_dir).raw(entity)
     return build_fact(FACTS[entity], log, work_folder(spark, "analytics"), as_of)
 

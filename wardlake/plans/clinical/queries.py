@@ -21,19 +21,23 @@ def patient_dashboard(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, patient_ids: PatientIds = None
 ) -> DataFrame:
     """Each patient's name, age, visit and lab counts and time since the last visit."""
-    return dashboard.patient_dashboard(*_curated(spark, data_dir), as_of, patient_ids)
+    data = Layers(spark, data_dir)
+    tables = [data.curated_for(entity, patient_ids) for entity in CURATED_ENTITIES]
+    return dashboard.patient_dashboard(*tables, as_of, patient_ids)
 
 
 def recent_encounters(
     spark: SparkSession, data_dir: str, patient_ids: PatientIds = None
 ) -> DataFrame:
     """Each patient's ten latest encounters."""
-    return dashboard.recent_encounters(Layers(spark, data_dir).curated(ENCOUNTERS), patient_ids)
+    encounters = Layers(spark, data_dir).curated_for(ENCOUNTERS, patient_ids)
+    return dashboard.recent_encounters(encounters, patient_ids)
 
 
 def recent_labs(spark: SparkSession, data_dir: str, patient_ids: PatientIds = None) -> DataFrame:
     """Each patient's twenty latest lab results."""
-    return dashboard.recent_labs(Layers(spark, data_dir).curated(LAB_RESULTS), patient_ids)
+    labs = Layers(spark, data_dir).curated_for(LAB_RESULTS, patient_ids)
+    return dashboard.recent_labs(labs, patient_ids)
 
 
 def critical_lab_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,17 +1,18 @@
 """The layers between a data folder's raw tables and the questions asked of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.operators.cdc import cdc_current_state, current_state_where
-from wardlake.operators.curated import CURATORS, conform_curated
+from wardlake.operators.cdc import cdc_current_state, current_state_of_few, current_state_where
+from wardlake.operators.curated import conform_curated
 from wardlake.operators.facts import FACTS
 from wardlake.operators.staging import STAGERS
-from wardlake.sources.files import Location
-from wardlake.sources.readers import read_stream, read_table, source_path
-from wardlake.sources.schemas import SOURCES, Entity, Source
+from wardlake.sources.readers import read_source, read_stream, source_path
+from wardlake.sources.schemas import Entity, Source
 from wardlake.streaming.state import StateTable
 
 # The clock of a query that is given none. It is fixed so that results can be reproduced.
@@ -26,7 +27,7 @@ class Layers:
     data_dir: str
 
     def raw(self, source: Source) -> DataFrame:
-        return read_table(self.spark, source_path(self.data_dir, source), source)
+        return read_source(self.spark, self.data_dir, source)
 
     def raw_tables(self, *sources: Source) -> dict[str, DataFrame]:
         return {source.name: self.raw(source) for source in sources}
@@ -57,19 +58,17 @@ class Layers:
     def curated(self, entity: Entity, recent: Column | None = None) -> DataFrame:
         return conform_curated(self.current(entity, recent), entity)
 
+    def curated_for(self, entity: Entity, patient_ids: Sequence[str] | None) -> DataFrame:
+        """The curated rows of some patients, or of all."""
+        if patient_ids is None:
+            return self.curated(entity)
+        theirs = F.col("patient_id").isin(list(patient_ids))
+        if self.state(entity).exists():
+            return self.curated(entity).where(theirs)
+        return conform_curated(current_state_of_few(self.raw(entity), [entity.key], theirs), entity)
+
     def staged(self, entity: Entity, as_of: datetime) -> DataFrame:
         return STAGERS[entity](self.current(entity), as_of)
 
     def fact(self, entity: Entity, as_of: datetime) -> DataFrame:
         return FACTS[entity].from_staged(self.staged(entity, as_of), as_of)
-
-    def register_views(self, as_of: datetime) -> None:
-        """Name the folder's tables for SQL, with their facts and curated forms."""
-        for source in SOURCES:
-            if not Location(self.spark, source_path(self.data_dir, source)).exists():
-                continue
-            self.raw(source).createOrReplaceTempView(source.name)
-            if source in FACTS:
-                self.fact(source, as_of).createOrReplaceTempView(FACTS[source].name)
-            if source in CURATORS:
-                self.curated(source).createOrReplaceTempView(CURATORS[source].__name__)

@@ -1,7 +1,7 @@
 WITH panels AS (
     SELECT query_name, count(*) AS total_queries, count(ms) AS n,
         list(ms ORDER BY ms) FILTER (ms IS NOT NULL) AS times, count(*) FILTER (ms < 100) AS fast
-    FROM (SELECT *, if(execution_status = 'SUCCESS', total_elapsed_time, NULL) AS ms FROM query_history)
+    FROM query_history, (SELECT if(execution_status = 'SUCCESS', total_elapsed_time, NULL) AS ms)
     WHERE query_name IS NOT NULL GROUP BY ROLLUP (query_name)
 )
 SELECT query_name, total_queries, n AS successful_queries, total_queries - n AS failed_queries,

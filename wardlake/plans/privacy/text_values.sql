@@ -35,6 +35,7 @@ WITH cells(table_name, rows_scanned, _cdc_seq, event_date, column_name, cell) AS
 SELECT * EXCLUDE (cell), list_distinct([
     if(regexp_matches(cell, '(^|\D)\d{3}-\d{2}-\d{4}(\D|$)'), 'SSN', NULL),
     if(regexp_matches(cell, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), 'EMAIL', NULL),
-    if(regexp_matches(cell, '(\(\d{3}\)[\s\v]?|(^|\D)\d{3}[-.])\d{3}[-.]\d{4}(\D|$)'), 'PHONE', NULL)
+    if(regexp_matches(cell, '(\(\d{3}\)[\s\v]?|(^|\D)\d{3}[-.])\d{3}[-.]\d{4}(\D|$)'),
+        'PHONE', NULL)
 ]) AS kinds
 FROM cells

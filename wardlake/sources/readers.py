@@ -19,12 +19,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
-def read_table(spark: SparkSession, path: str, source: Source | None = None) -> DataFrame:
-    """Read plain Parquet or a table that a job has written, under ``source``'s schema if given."""
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read plain Parquet, or a table that a job has written."""
     table = Table(spark, path)
-    if source is None:
-        return table.read() if table.exists() else spark.read.parquet(path)
-    return spark.read.schema(source.ddl).parquet(*(table.folders() or [path]))
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    """Read one of a data folder's tables, plain or written by a job, under its declared schema."""
+    path = source_path(data_dir, source)
+    return spark.read.schema(source.ddl).parquet(*(Table(spark, path).folders() or [path]))
 
 
 def read_change_log(spark: SparkSession, path: str, entity: Entity) -> DataFrame:

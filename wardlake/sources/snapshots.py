@@ -56,7 +56,11 @@ class SnapshotStore:
         self.take_many(table.withColumn("backup_timestamp", instant(as_of)), [as_of], user, years)
 
     def take_many(
-        self, states: DataFrame, moments: Sequence[datetime], user: str, years: int = RETENTION_YEARS
+        self,
+        states: DataFrame,
+        moments: Sequence[datetime],
+        user: str,
+        years: int = RETENTION_YEARS,
     ) -> None:
         """Write one snapshot per moment in a single pass; ``backup_timestamp`` assigns the rows."""
         entries = {moment: self._entry_file(moment) for moment in moments}
@@ -76,9 +80,8 @@ class SnapshotStore:
         attempt = f"data/{uuid.uuid4().hex}"
         taken = F.col("backup_timestamp")
         folder_name = first_match([(taken == instant(moment), _name(moment)) for moment in moments])
-        stamped.withColumn("taken", folder_name).write.partitionBy("taken").parquet(
-            f"{self.root}/{attempt}", compression="snappy"
-        )
+        writer = stamped.withColumn("backup_folder", folder_name).write.partitionBy("backup_folder")
+        writer.parquet(f"{self.root}/{attempt}", compression="snappy")
 
         stored = self.spark.read.schema(stamped.schema).parquet(f"{self.root}/{attempt}")
         totals = stored.groupBy("backup_timestamp").agg(F.count("*"), checksum()).collect()
@@ -91,7 +94,7 @@ class SnapshotStore:
                 "retention_until": shift_months(moment.date(), 12 * years).isoformat(),
                 "row_count": row_count,
                 "checksum": digest,
-                "folder": f"{attempt}/taken={_name(moment)}" if row_count else None,
+                "folder": f"{attempt}/backup_folder={_name(moment)}" if row_count else None,
                 "schema": as_ddl(dict(stamped.dtypes)),
             }
             entry.create(json.dumps(description))

@@ -2,15 +2,16 @@
 
 Plain Parquet cannot be overwritten safely: a job that stops halfway leaves neither the old rows
 nor the new. So every write goes to a folder of its own, and counts only once a marker of the
-same name stands in ``_commits``. Nothing is ever deleted; ``Table.superseded`` lists the folders
-that a storage lifecycle rule may expire.
+same name stands in ``_commits``. Nothing is ever deleted; ``Table.superseded`` lists what an
+operator may expire once no reader uses it.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.sources.files import Location
@@ -54,10 +55,11 @@ class Table:
         return [self._folder(part) for part in self._live()]
 
     def superseded(self) -> list[str]:
-        """The folders that later writes have made obsolete."""
+        """The folders and markers that later writes have made obsolete."""
         committed = self._committed()
         live = set(_without_superseded(committed))
-        return [self._folder(part) for part in committed if part not in live]
+        obsolete = [part for part in committed if part not in live]
+        return [*map(self._marker, obsolete), *map(self._folder, obsolete)]
 
     def stage(self, rows: DataFrame) -> Part:
         """Write a replacement for the whole table that stays invisible until it is committed."""
@@ -69,7 +71,7 @@ class Table:
 
     def commit(self, part: Part) -> None:
         """Show a staged part to readers."""
-        Location(self.spark, f"{self.path}/_commits/{part.name}").create()
+        Location(self.spark, self._marker(part)).create()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only contents and return them as stored."""
@@ -82,11 +84,16 @@ class Table:
         number = self._next_number()
         self.commit(self._write_part(rows, number, number))
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that isn't stored yet, which makes a retry harmless."""
-        fresh = rows.dropDuplicates(list(keys))
+    def append_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
+        """Add one row for each key that isn't stored yet, which makes a retry harmless.
+
+        ``among`` narrows the search to the stored rows that could be repeats, such as recent ones.
+        """
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+        fresh = rows.withColumn("_copy", copy).where(F.col("_copy") == 1)
         if self.exists():
-            fresh = fresh.join(self.read().select(*keys), list(keys), "left_anti")
+            stored = self.read() if among is None else self.read().where(among)
+            fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
         self.append(fresh.select(*rows.columns))
 
     def _committed(self) -> list[Part]:
@@ -101,6 +108,9 @@ class Table:
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
+    def _marker(self, part: Part) -> str:
+        return f"{self.path}/_commits/{part.name}"
+
     def _write_part(self, rows: DataFrame, first: int, last: int) -> Part:
         part = Part(first, last, uuid.uuid4().hex[:12])
         self._write_files(rows, self._folder(part))

@@ -19,7 +19,9 @@ from wardlake.streaming.sinks import ALERT_LAG, CountTable, Lag, StreamTable
 FRESH_HOURS = 24
 
 
-def _first_sightings(changes: DataFrame, columns: Sequence[str], watermark: str | None) -> DataFrame:
+def _first_sightings(
+    changes: DataFrame, columns: Sequence[str], watermark: str | None
+) -> DataFrame:
     if watermark is None:
         return changes.select(*columns).dropDuplicates()
     captured = F.col("_cdc_timestamp").cast("timestamp").alias("_captured")

@@ -55,9 +55,15 @@ class StreamTable(Table):
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it was stored before a restart."""
         if not self.has(batch_id):
-            number = batch_id + 1
-            self.commit(self._write_part(self._as_stored(rows, batch_id), number, number))
-            self._fold()
+            self.commit_batch(self.stage_batch(rows, batch_id))
+
+    def stage_batch(self, rows: DataFrame, batch_id: int) -> Part:
+        """The first half of ``add``, for a job that must update another table in between."""
+        return self._write_part(self._as_stored(rows, batch_id), batch_id + 1, batch_id + 1)
+
+    def commit_batch(self, part: Part) -> None:
+        self.commit(part)
+        self._fold()
 
     def follow(
         self,
@@ -124,6 +130,10 @@ class KeyedTable(StreamTable):
         """All stored versions of all keys, for a reader that filters before it merges."""
         return super().read()
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of some keys. For a short list, only those rows are shuffled."""
+        return self.merge(skew.restrict_to(self.unmerged(), keys))
+
     def read(self) -> DataFrame:
         """While few keys have changed since a large first part, only those are shuffled."""
         parts = self._live()

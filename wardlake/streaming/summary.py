@@ -1,31 +1,36 @@
-"""The per-patient summary, kept current from four change streams. It is the dashboard's cache."""
+"""The per-patient summary, kept current from four change streams. It is the dashboard's cache.
+
+The placeholder patient is touched by every batch and owns a large share of all records, so a
+touched patient cannot be recounted. Instead each arrived record's former image is taken off its
+former patient's totals and its new image is added to its new patient's.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions import clock
+from wardlake.functions.numbers import total
 from wardlake.functions.text import tidy_upper
-from wardlake.operators.cdc import is_live, latest_changes
-from wardlake.operators.combine import stacked
-from wardlake.operators.rollups import patient_summary
+from wardlake.operators.cdc import CHANGE_ORDER, is_live, latest_changes
+from wardlake.operators.combine import stacked, union_all
 from wardlake.operators.skew import restrict_to
 from wardlake.session import materialize
-from wardlake.sources.schemas import (
-    CDC_COLUMNS,
-    ENCOUNTERS,
-    LAB_RESULTS,
-    PATIENTS,
-    PRESCRIPTIONS,
-    Entity,
-)
+from wardlake.sources import schemas
+from wardlake.sources.schemas import ENCOUNTERS, PATIENTS, Entity
 from wardlake.streaming.sinks import KeyedTable, Lag, UpsertTable, start
 
 SUMMARY_LAG = "15 minutes"
-SUMMARISED = (PATIENTS, ENCOUNTERS, PRESCRIPTIONS, LAB_RESULTS)
+
+_COUNTED = {
+    "total_encounters": ENCOUNTERS,
+    "total_prescriptions": schemas.PRESCRIPTIONS,
+    "total_lab_results": schemas.LAB_RESULTS,
+}
+SUMMARISED = (PATIENTS, *_COUNTED.values())
 
 _RECORD = ["entity", "record_id"]
 
@@ -34,60 +39,136 @@ class _RecordTable(KeyedTable):
     """The last change of every record of the four logs, cut down to what the summary needs."""
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_changes(rows, _RECORD)
+        return latest_changes(rows, self.keys)
 
 
 class SummaryTable:
-    """The stored summary. A batch recomputes only the patients that it touches."""
+    """The stored summary. A batch rewrites only the patients that it touches.
+
+    Totals are kept for unknown and deleted patients too, unseen, in case the patient arrives later.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._summaries = UpsertTable(spark, f"{path}/summaries", ["patient_id"])
+        self._totals = UpsertTable(spark, f"{path}/totals", ["patient_id"])
         self._records = _RecordTable(spark, f"{path}/records", _RECORD)
 
     def read(self, as_of: datetime) -> DataFrame:
-        """One row per current patient. Ages change without any change, so they are set here."""
-        present = self._summaries.read().where(F.isnotnull("summary_updated_at"))
-        return present.withColumn("age", clock.age(as_of))
+        """One row per current patient. Ages grow without any change, so they are set here."""
+        return self._totals.read().where("person.is_current").select(
+            "patient_id",
+            "person.first_name",
+            "person.last_name",
+            "person.date_of_birth",
+            clock.age(as_of, "person.date_of_birth").alias("age"),
+            "person.gender",
+            "person.state",
+            *_COUNTED,
+            "last_encounter_date",
+            F.when(F.col("charged") > 0, F.col("charges")).alias("lifetime_charges"),
+            "summary_updated_at",
+        )
 
     def add(self, batch: DataFrame, batch_id: int, as_of: datetime) -> None:
-        """Take in one batch. The records go last, so a replay still finds the former owners."""
-        arrived = materialize(self._records.merge(batch))
-        if not self._summaries.has(batch_id):
-            self._summaries.add(self._recomputed(arrived, as_of), batch_id)
-        self._records.add(arrived, batch_id)
-
-    def _recomputed(self, arrived: DataFrame, as_of: datetime) -> DataFrame:
-        """New rows for every patient who owns or owned an arrived record; blank if they are gone."""
+        """Take in one batch. The records are committed last, so a replay finds them as before."""
+        if self._records.has(batch_id):
+            return
+        part = self._records.stage_batch(batch, batch_id)
+        if not self._totals.has(batch_id):
+            totals = self._new_totals(self._records.preview(part)).drop("last_withdrawn")
+            stamped = totals.withColumn("summary_updated_at", clock.instant(as_of))
+            self._totals.add(stamped, batch_id)
+        self._records.commit_batch(part)
+
+    def _new_totals(self, arrived: DataFrame) -> DataFrame:
         if not self._records.exists():
-            return _summarise(arrived, as_of)
-        versions = arrived.unionByName(self._records.unmerged())
-        owners = restrict_to(versions, arrived.select(*_RECORD)).select("patient_id").dropna()
-        touched = materialize(owners.distinct())
-        candidates = materialize(restrict_to(versions, touched).select(*_RECORD))
-        records = materialize(self._records.merge(restrict_to(versions, candidates)))
-        return touched.join(_summarise(records, as_of), "patient_id", "left")
+            return _added_up([_people(arrived), _shares(arrived.withColumn("sign", F.lit(1)))])
+
+        moves = _moves(self._records.lookup(arrived.select(*_RECORD)), arrived)
+        changes = materialize(_added_up([_people(arrived), _shares(moves)]))
+        stored = self._totals.lookup(changes.select("patient_id"))
+        totals = materialize(_added_up([changes, stored]))
+        in_doubt = F.col("last_withdrawn") >= F.col("last_encounter_date")
+        doubtful = totals.where(in_doubt).select("patient_id")
+        if doubtful.isEmpty():
+            return totals
+        last_date = F.when(in_doubt, F.col("found")).otherwise(F.col("last_encounter_date"))
+        return (
+            totals.join(self._last_encounters(doubtful, arrived), "patient_id", "left")
+            .withColumn("last_encounter_date", last_date)
+            .drop("found")
+        )
+
+    def _last_encounters(self, patients: DataFrame, arrived: DataFrame) -> DataFrame:
+        """A maximum cannot be subtracted, so it is looked up for those who lost their latest."""
+        versions = arrived.unionByName(self._records.unmerged()).where(_is(ENCOUNTERS))
+        once_theirs = materialize(restrict_to(versions, patients).select("record_id"))
+        current = self._records.merge(restrict_to(versions, once_theirs)).where(is_live())
+        return current.groupBy("patient_id").agg(F.max("encounter_date").alias("found"))
+
+
+def _is(entity: Entity) -> Column:
+    return F.col("entity") == entity.name
+
+
+def _moves(former: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The images that start to count, with ``sign`` 1, and those that they replace, with -1."""
+    images = former.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
+    newest_first = Window.partitionBy(*_RECORD).orderBy(*map(F.desc, CHANGE_ORDER), "sign")
+    return images.withColumn("winner", F.first("sign").over(newest_first)).where("winner = 1")
+
+
+def _shares(moves: DataFrame) -> DataFrame:
+    """What signed images add to their patients' totals."""
+    sign, charge, visit = F.col("sign"), F.col("total_charges"), F.col("encounter_date")
+    return (
+        moves.where(is_live() & F.isnotnull("patient_id") & ~_is(PATIENTS))
+        .groupBy("patient_id")
+        .agg(
+            *(F.sum(F.when(_is(entity), sign)).alias(name) for name, entity in _COUNTED.items()),
+            F.sum(F.when(charge.isNotNull(), sign)).alias("charged"),
+            F.sum(F.when(sign > 0, charge).otherwise(-charge)).alias("charges"),
+            F.max(F.when(sign > 0, visit)).alias("last_encounter_date"),
+            F.max(F.when(sign < 0, visit)).alias("last_withdrawn"),
+        )
+        .withColumn("last_withdrawn", _unless_replaced(F.col("last_withdrawn")))
+    )
 
 
-def _summarise(latest: DataFrame, as_of: datetime) -> DataFrame:
-    current = latest.where(is_live())
-    tables = (current.where(F.col("entity") == entity.name) for entity in SUMMARISED)
-    return patient_summary(*tables, as_of)
+def _unless_replaced(withdrawn: Column) -> Column:
+    """A withdrawn date cannot lower the maximum if the same batch adds one that is no earlier."""
+    return F.when(F.col("last_encounter_date") >= withdrawn, None).otherwise(withdrawn)
+
+
+def _people(arrived: DataFrame) -> DataFrame:
+    """Each patient's details, led by the change's position so that the greatest is the latest."""
+    person = F.struct(*CHANGE_ORDER, is_live().alias("is_current"), "details.*")
+    return arrived.where(_is(PATIENTS)).select("patient_id", person.alias("person"))
+
+
+def _added_up(parts: list[DataFrame]) -> DataFrame:
+    return (
+        union_all(parts)
+        .groupBy("patient_id")
+        .agg(
+            *(total(name).alias(name) for name in [*_COUNTED, "charged"]),
+            F.sum("charges").cast("decimal(28,2)").alias("charges"),
+            F.max("person").alias("person"),
+            F.max("last_encounter_date").alias("last_encounter_date"),
+            F.max("last_withdrawn").alias("last_withdrawn"),
+        )
+    )
 
 
 def _essentials(changes: DataFrame, entity: Entity) -> DataFrame:
-    details = {
-        PATIENTS: [
-            tidy_upper("first_name").alias("first_name"),
-            tidy_upper("last_name").alias("last_name"),
-            "date_of_birth",
-            F.upper("gender").alias("gender"),
-            F.upper("state").alias("state"),
-        ],
-        ENCOUNTERS: ["encounter_date", "total_charges"],
-    }
-    record_id = F.col(entity.key).alias("record_id")
-    return changes.select(record_id, "patient_id", *CDC_COLUMNS, *details.get(entity, []))
+    columns = [F.col(entity.key).alias("record_id"), "patient_id", *schemas.CDC_COLUMNS]
+    if entity == ENCOUNTERS:
+        columns += ["encounter_date", "total_charges"]
+    elif entity == PATIENTS:
+        names = [tidy_upper(name).alias(name) for name in ("first_name", "last_name")]
+        codes = [F.upper(name).alias(name) for name in ("gender", "state")]
+        columns.append(F.struct(*names, "date_of_birth", *codes).alias("details"))
+    return changes.select(*columns)
 
 
 def stream_patient_summary(
