@@ -29,7 +29,7 @@ def treat_small_groups_as_hot(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(skew, "ROWS_PER_TASK", 5)
     patch.setattr(skew, "MAX_SLICES", 6)
     patch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
-    patch.setattr(readmissions, "VISITS_PER_TASK", 3)
+    patch.setattr(readmissions, "BLOCK_SIZE", 3)
     patch.setattr(sinks, "LARGE_PART_BYTES", 0)
 
 

@@ -16,6 +16,15 @@ def test_a_query_takes_its_clock_and_stores_its_result(spark, sample, tmp_path):
     assert str(values(Table(spark, str(tmp_path)).read(), "usage_date")[0]) == "2024-01-15"
 
 
+def test_a_generated_folder_can_be_queried_but_not_generated_over(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    assert run("generate", out=data, patients=30) == 0
+    assert run("generate", out=data, patients=5) == 1
+    assert run("query", name="patient_dashboard", data=data, out=out) == 0
+    visits = values(Table(spark, str(out)).read(), "total_encounters")
+    assert len(visits) == 30 and min(visits) >= 1
+
+
 def test_a_research_query_never_falls_back_to_the_demo_key(spark, sample):
     assert run("query", name="deidentify_labs", data=sample("sf0.001")) == 1
 

@@ -8,13 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, at, by_key, change, data_folder, frame, land, values
+from tests.support import at, by_key, change, data_folder, frame, land, values
 from wardlake.jobs import cost, ingest, refresh
 from wardlake.jobs.audit_log import AuditTrail, append_audit_log
 from wardlake.operators.access import ENGINEER, Principal
 from wardlake.plans.ingestion.queries import initial_load
 from wardlake.plans.layers import AS_OF, Layers
-from wardlake.plans.oversight import queries as oversight
 from wardlake.sources import schemas
 from wardlake.sources.readers import source_path
 from wardlake.sources.schemas import ENCOUNTERS, METERING, PATIENTS, QUERY_HISTORY, SchemaError
@@ -114,22 +113,6 @@ def test_the_audit_log_keeps_earlier_entries_as_they_were(spark, tmp_path):
     assert second == {**first, "c": ("someone else", AS_OF, second["c"][2])}
 
 
-def test_the_audit_log_holds_each_statement_once(spark, tmp_path):
-    folder = data_folder(tmp_path, awkward_tables(seed=6))
-    log = oversight.append_audit_log(spark, folder)
-    history = Layers(spark, folder).raw(QUERY_HISTORY)
-    expected = history.selectExpr(
-        "start_time AS event_timestamp",
-        "nvl(user_name, 'audit_service') AS user_name",
-        "nvl(role_name, 'CLINICAL_DATA_ENGINEER') AS role_name",
-        *("query_id", "query_text", "database_name", "schema_name"),
-        "rows_produced AS rows_accessed",
-        "execution_status",
-    )
-    assert_same_rows(log.drop("log_id"), expected)
-    assert len(set(values(log, "log_id")) - {None}) == history.count()
-
-
 def metered(spark, credits_by_days_ago):
     rows = [
         {"warehouse_name": "W", "start_time": AS_OF - timedelta(days), "credits_used": Decimal(n)}

@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, frame
+from tests.support import assert_same_rows, at, by_key, frame, values
+from wardlake.functions.clock import instant
 from wardlake.operators import skew
 from wardlake.operators.components import connected_components
+from wardlake.operators.episodes import readmission_episodes
+from wardlake.operators.readmissions import readmissions
+from wardlake.plans.layers import AS_OF
+from wardlake.sources.schemas import PATIENTS
 
 
 @pytest.fixture
@@ -18,6 +23,20 @@ def lopsided(spark):
     return frame(spark, "key string, id long", [{"key": k, "id": n} for n, k in enumerate(keys)])
 
 
+def crowded_stays(spark, count, seconds):
+    """One patient's stays of a second each, which begin so many ``seconds`` into 2024."""
+    began = F.timestamp_add("SECOND", seconds, instant(at("2024-01-01")))
+    return spark.range(count).select(
+        F.col("id").cast("string").alias("encounter_id"),
+        F.lit("P").alias("patient_id"),
+        F.lit("EMERGENCY").alias("encounter_type"),
+        F.lit("DISCHARGED").alias("status"),
+        F.lit("R51").alias("diagnosis_code"),
+        began.alias("encounter_date"),
+        F.timestamp_add("SECOND", F.lit(1), began).alias("discharge_date"),
+    )
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_a_plain_join(spark, lopsided, every_key_hot, how):
     keys = ["hot", "hot", "a", "b", "unused", None]
@@ -49,6 +68,25 @@ def test_scan_in_order_equals_one_window_per_key(lopsided, every_key_hot):
     assert_same_rows(scanned, rows.withColumns(plain))
 
 
+def test_the_pairs_of_one_patient_are_made_by_many_tasks(spark):
+    stays = crowded_stays(spark, 4000, F.col("id") * 60)
+    pairs = readmissions(stays, frame(spark, PATIENTS, [{"patient_id": "P"}]), AS_OF)
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4000 * 3999 // 2 and max(per_task) < sum(per_task) / 3
+
+
+def test_a_crowd_that_arrives_at_once_is_not_compared_pair_by_pair(spark):
+    stays = crowded_stays(spark, 300_000, F.lit(0))
+    assert readmissions(stays, frame(spark, PATIENTS, [{"patient_id": "P"}]), AS_OF).isEmpty()
+
+
+def test_one_episode_may_hold_very_many_stays(spark):
+    episodes = readmission_episodes(crowded_stays(spark, 300_000, F.col("id") * 60))
+    assert values(episodes.groupBy("episode_id", "episode_stays").count()) == [
+        ("0", 300_000, 300_000)
+    ]
+
+
 def test_components_equal_a_union_find(spark, every_key_hot):
     chance = random.Random(3)
     chain = chance.sample(range(100), 100)

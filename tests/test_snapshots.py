@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, at, by_key, data_folder, frame, values
+from tests.support import assert_same_rows, at, by_key, change, data_folder, frame, values
+from wardlake.jobs.backups import snapshot_history
 from wardlake.operators import retention
 from wardlake.plans.layers import AS_OF, Layers
 from wardlake.plans.retention.queries import retention_snapshot
@@ -58,6 +59,21 @@ def test_restore_takes_the_last_snapshot_that_is_old_enough(spark, store):
     assert restored == [[], [0], [], [0, 1]]
 
 
+def test_past_snapshots_lock_expire_and_age_by_their_own_dates(spark, store):
+    log = frame(spark, PATIENTS, [change("INSERT", "2017-01-29", patient_id="P")])
+    days = ["2017-01-28", "2017-01-29", "2017-01-30", "2022-01-30", "2022-01-31"]
+    snapshot_history(log, "patient_id", store, [at(day) for day in days], "keeper")
+    report = values(retention.retention_report(store.manifest(), AS_OF))
+    assert [(locked, expired, old) for *_, locked, expired, old in report] == [
+        (0, 0, True),
+        (0, 1, True),
+        (1, 0, True),
+        (1, 0, True),
+        (1, 0, False),
+    ]
+    assert values(retention.snapshot_integrity(store), "intact") == [True] * 5
+
+
 def test_verification_sees_the_smallest_difference(spark, store):
     shape = "id string, a string, b string, codes array<string>, moment timestamp_ntz"
     before = {"a": "x", "codes": ["1", None], "moment": at("2024-01-01")}

@@ -8,12 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.clock import first_of_month
 from wardlake.functions.identifiers import register_redaction
 from wardlake.jobs import cost, learning, publish
 from wardlake.jobs.audit_log import AuditTrail, append_audit_log, statements_as_events
+from wardlake.jobs.backups import snapshot_history, snapshot_table
+from wardlake.jobs.demo import load_seed_tables, load_synthetic_logs
 from wardlake.jobs.ingest import ingest_change_log, load_as_changes
 from wardlake.jobs.refresh import monitor_capture, read_marks, run_analytics_refresh
-from wardlake.jobs.seed import load_seed_tables
 from wardlake.models.note_tagger import NoteTagger
 from wardlake.operators import retention
 from wardlake.operators.access import ENGINEER, Principal
@@ -193,7 +195,22 @@ def snapshot(
     years: int = RETENTION_YEARS,
 ) -> None:
     """Take a write-once snapshot of a table. Each table needs a backup folder of its own."""
-    SnapshotStore(spark, backups).take(read_table(spark, source), as_of, user, years)
+    snapshot_table(read_table(spark, source), backups, as_of, user, years)
+
+
+def snapshot_months(
+    spark: SparkSession,
+    data: str,
+    entity: Entity,
+    backups: str,
+    user: str,
+    as_of: datetime,
+    months: int = 1,
+) -> None:
+    """Snapshot an entity as it stood at the start of each of the last months."""
+    moments = [first_of_month(as_of, back) for back in range(months)]
+    log = Layers(spark, data).raw(entity)
+    snapshot_history(log, entity.key, SnapshotStore(spark, backups), moments, user)
 
 
 def verify(
@@ -283,6 +300,15 @@ def train_readmission(
     _deliver(scored, f"{out}/scores")
 
 
+def generate(
+    spark: SparkSession, out: str, as_of: datetime, patients: int = 10_000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Make a new data folder of invented patients, encounters and labs."""
+    if Location(spark, out).names():
+        raise FileExistsError(f"{out} is not empty, and invented rows must not replace real ones")
+    return load_synthetic_logs(spark, patients, out, as_of, seed)
+
+
 def seed_demo(
     spark: SparkSession,
     out: str,
@@ -314,6 +340,7 @@ COMMANDS = (
     redact_safe_harbor,
     log_access,
     snapshot,
+    snapshot_months,
     verify,
     restore,
     check_backups,
@@ -324,6 +351,7 @@ COMMANDS = (
     train_tagger,
     train_spend,
     train_readmission,
+    generate,
     seed_demo,
     list_superseded,
 )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import clock
 from wardlake.functions.clinical import is_discharged, is_stay
-from wardlake.operators.combine import union_all
-from wardlake.operators.readmissions import READMISSION_DAYS
-from wardlake.operators.skew import salted_join, scan_in_order
+from wardlake.operators.readmissions import readmission_window
+from wardlake.operators.skew import salted_join
+from wardlake.operators.timeline import visit_timeline, visits_before
 from wardlake.session import materialize
 from wardlake.sources.files import Location
 
@@ -34,62 +34,35 @@ _WEIGHT_DECIMALS = 4
 
 def labelled_stays(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """The known patients' discharged stays, each with its history and its outcome."""
-    visits = materialize(
-        encounters.where(F.isnotnull("patient_id")).select(
-            "encounter_id",
-            "patient_id",
-            "encounter_date",
-            "encounter_type",
-            F.upper(F.substring("diagnosis_code", 1, 3)).alias("diagnosis"),
-            F.when(is_stay() & is_discharged(), F.col("discharge_date")).alias("discharge_date"),
-        )
+    visits = encounters.select(
+        "encounter_id",
+        "patient_id",
+        "encounter_date",
+        "encounter_type",
+        F.upper(F.substring("diagnosis_code", 1, 3)).alias("diagnosis"),
+        F.when(is_stay() & is_discharged(), F.col("discharge_date")).alias("discharge_date"),
     )
-    stays = visits.where(F.isnotnull("discharge_date"))
     began, ended = F.col("encounter_date"), F.col("discharge_date")
-    window_end = clock.day_start(ended, READMISSION_DAYS + 1)
     moments = {
-        "discharge": ended,
-        "window_start": F.timestamp_add("MICROSECOND", F.lit(1), ended),
-        "window_end": window_end,
+        "visits_ever": ended,
         **{f"back_{days}": F.timestamp_add("DAY", F.lit(-days), ended) for days in LOOKBACK_DAYS},
+        **readmission_window(ended),
     }
-    # A stay with reversed dates begins inside its own window, but is not its own readmission.
-    own_arrival = F.when((began > ended) & (began < window_end), 1).otherwise(0)
-    return (
-        salted_join(stays, patients.select("patient_id", "date_of_birth"), ["patient_id"])
-        .join(_visits_before(visits, stays, moments), "encounter_id")
-        .select(
-            *stays.columns,
-            (F.year(ended) - F.year("date_of_birth")).alias("age"),
-            F.col("discharge").alias("visits_ever"),
-            *(
-                (F.col("discharge") - F.col(f"back_{days}")).alias(f"visits_{days}")
-                for days in LOOKBACK_DAYS
-            ),
-            (F.col("window_end") - F.col("window_start") > own_arrival).alias("readmitted"),
-        )
-    )
-
+    stays = materialize(visits_before(visit_timeline(materialize(visits), moments), moments))
 
-def _visits_before(visits: DataFrame, stays: DataFrame, moments: dict[str, Column]) -> DataFrame:
-    """For each stay and each of its ``moments``, how many of the patient's visits began earlier.
-
-    The moments are placed on the patient's timeline and read off one running count, so stays are
-    never paired with visits.
-    """
-    ids = ["patient_id", "encounter_id"]
-    arrivals = visits.select(*ids, F.col("encounter_date").alias("moment")).dropna()
-    named = [moment.alias(name) for name, moment in moments.items()]
-    probes = stays.unpivot(ids, named, "probe", "moment")
-    timeline = scan_in_order(
-        union_all([probes.withColumn("step", F.lit(0)), arrivals.withColumn("step", F.lit(1))]),
-        ["patient_id"],
-        ["moment", "step", "encounter_id"],
-        running={"earlier": F.col("step")},
+    # A stay with reversed dates begins inside its own window, but is not its own readmission.
+    own_arrival = F.when((began > ended) & (began < moments["window_end"]), 1).otherwise(0)
+    births = patients.select("patient_id", "date_of_birth")
+    return salted_join(stays, births, ["patient_id"]).select(
+        *visits.columns,
+        (F.year(ended) - F.year("date_of_birth")).alias("age"),
+        "visits_ever",
+        *(
+            (F.col("visits_ever") - F.col(f"back_{days}")).alias(f"visits_{days}")
+            for days in LOOKBACK_DAYS
+        ),
+        (F.col("window_end") - F.col("window_start") > own_arrival).alias("readmitted"),
     )
-    probe = F.col("probe")
-    readings = [F.max(F.when(probe == name, F.col("earlier"))).alias(name) for name in moments]
-    return timeline.where(probe.isNotNull()).groupBy("encounter_id").agg(*readings)
 
 
 def _features(diagnoses: list[str]) -> dict[str, Column]:

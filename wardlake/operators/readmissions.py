@@ -1,25 +1,29 @@
-"""Returns to hospital soon after a discharge, on the curated tables.
-
-A discharge's window holds every time strictly after it, up to the end of the calendar day that is
-``days`` later.
-"""
+"""Returns to hospital soon after a discharge, on the curated tables."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import clock
 from wardlake.functions.clinical import is_discharged, is_stay
 from wardlake.functions.text import patient_name
-from wardlake.operators.components import connected_components
-from wardlake.operators.skew import salted_join, with_group_totals
+from wardlake.operators.skew import salted_join
+from wardlake.operators.timeline import visit_positions, visit_timeline, visits_before
 from wardlake.session import materialize
 
 READMISSION_DAYS = 30
 
-# One visit can follow many discharges, so a task takes far fewer rows than in a plain lookup.
-VISITS_PER_TASK = 500
+# At most about this many discharges meet this many visits under one join key.
+BLOCK_SIZE = 500
+
+
+def readmission_window(discharged: Column, days: int = READMISSION_DAYS) -> dict[str, Column]:
+    """The half-open time from just after a discharge to the end of the day ``days`` later."""
+    return {
+        "window_start": F.timestamp_add("MICROSECOND", F.lit(1), discharged),
+        "window_end": clock.day_start(discharged, days + 1),
+    }
 
 
 def in_last_half_year(as_of: datetime) -> Column:
@@ -33,164 +37,59 @@ def readmissions(
 ) -> DataFrame:
     """Pair each discharge of the last six months with every visit, of any type, in its window.
 
-    Time is cut into periods as long as a window, and a discharge meets only the visits of the two
-    periods that its window touches. The work so follows the pairs found, and not the square of a
-    patient's encounters.
+    Those visits are a range of the patient's timeline. The timeline is cut into blocks, and a
+    discharge meets only the blocks that its range touches. The work so follows the pairs found,
+    however many visits one patient has, and however close together they are.
     """
-    ended_stay = is_stay() & is_discharged()
-    counts = ended_stay & (F.col("discharge_date") >= clock.midnight(as_of, months_back=6))
-    recent = materialize(
-        encounters.where(in_last_half_year(as_of) & F.isnotnull("patient_id")).select(
-            "patient_id",
-            "encounter_id",
-            "encounter_date",
-            "diagnosis_code",
-            F.when(counts, F.col("discharge_date")).alias("initial_discharge"),
-        )
+    discharged = F.col("discharge_date")
+    is_initial = is_stay() & is_discharged() & (discharged >= clock.midnight(as_of, months_back=6))
+    recent = encounters.where(in_last_half_year(as_of)).select(
+        "patient_id",
+        "encounter_id",
+        "encounter_date",
+        "diagnosis_code",
+        F.when(is_initial, discharged).alias("initial_discharge"),
     )
+    window = readmission_window(F.col("initial_discharge"), days)
+    timeline = materialize(visit_timeline(materialize(recent), window))
 
-    def period(moment: str, days_later: int = 0) -> Column:
-        return F.floor((clock.day_number(moment) + days_later) / (days + 1))
+    def block(position: Column) -> Column:
+        return F.floor(position / BLOCK_SIZE)
 
+    first, last = F.col("window_start"), F.col("window_end") - 1
     people = patients.select("patient_id", patient_name(), clock.age(as_of).alias("age"))
-    periods = F.sequence(period("initial_discharge"), period("initial_discharge", days))
-    discharges = salted_join(recent.dropna(subset="initial_discharge"), people, ["patient_id"])
-    windows = discharges.select(
-        *people.columns,
-        F.col("encounter_id").alias("initial_encounter_id"),
-        "initial_discharge",
-        F.col("diagnosis_code").alias("initial_diagnosis"),
-        F.explode(periods).alias("period"),
-    )
-    visits = recent.dropna(subset="encounter_date").select(
-        "patient_id",
-        F.col("encounter_id").alias("readmit_encounter_id"),
-        F.col("encounter_date").alias("readmit_date"),
-        F.col("diagnosis_code").alias("readmit_diagnosis"),
-        period("encounter_date").alias("period"),
-    )
-    gap = clock.days_between("initial_discharge", "readmit_date")
-    return (
-        salted_join(visits, windows, ["patient_id", "period"], rows_per_task=VISITS_PER_TASK)
-        .where((F.col("readmit_date") > F.col("initial_discharge")) & (gap <= days))
-        .select(
+    followed = visits_before(timeline, window).where(first <= last)
+    discharges = materialize(
+        salted_join(followed, people, ["patient_id"]).select(
             *people.columns,
-            "initial_encounter_id",
-            "readmit_encounter_id",
+            F.col("encounter_id").alias("initial_encounter_id"),
             "initial_discharge",
-            "readmit_date",
-            gap.alias("days_to_readmit"),
-            "initial_diagnosis",
-            "readmit_diagnosis",
+            clock.day_number("initial_discharge").alias("discharge_day"),
+            F.col("diagnosis_code").alias("initial_diagnosis"),
+            *window,
         )
     )
-
-
-def readmission_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Chain each patient's stays into episodes: a stay links to all that begin in its window.
-
-    The links are never listed, since they grow with the square of a patient's stays. All stays in
-    one window belong together, and windows that share a stay form a block. That leaves each stay
-    one link, from the block in which it begins to the block that its discharge leads to.
-    """
-    stays = materialize(
-        encounters.where(is_stay())
-        .dropna(subset=["patient_id", "encounter_date"])
-        .select(
-            "encounter_id",
-            "patient_id",
-            F.col("encounter_date").alias("arrived"),
-            F.when(is_discharged(), F.col("discharge_date")).alias("discharged"),
-        )
-    )
-    placed = materialize(_with_blocks(stays, _calendar(stays, days)))
-
-    def node(block: Column | str) -> Column:
-        return F.named_struct(F.lit("patient_id"), "patient_id", F.lit("block"), block)
-
-    bridges = placed.where(F.col("begins_in") != F.col("leads_to"))
-    links = bridges.select(node("begins_in").alias("one"), node("leads_to").alias("other"))
-    merged = connected_components(links).select("node.*", F.col("component.block").alias("root"))
-
-    in_block = placed.select(
-        "encounter_id", "patient_id", "arrived", F.coalesce("begins_in", "leads_to").alias("block")
-    )
-    chained = salted_join(in_block.dropna(subset="block"), merged, ["patient_id", "block"], "left")
-    episodes = with_group_totals(
-        materialize(chained.withColumn("root", F.coalesce("root", "block"))),
-        ["patient_id", "root"],
-        F.min("encounter_id").alias("episode_id"),
-        F.count("*").alias("episode_stays"),
-        F.min("arrived").alias("episode_start"),
-    )
-    alone = in_block.where(F.isnull("block")).select(
-        "encounter_id",
+    visits = visit_positions(timeline).select(
         "patient_id",
-        F.col("encounter_id").alias("episode_id"),
-        F.lit(1).cast("long").alias("episode_stays"),
-        F.col("arrived").alias("episode_start"),
-    )
-    return alone.unionByName(episodes.select(*alone.columns))
-
-
-def _calendar(stays: DataFrame, days: int) -> DataFrame:
-    """One row for each day on which a patient arrived or was discharged.
-
-    ``block`` names the block of the day's arrivals by its first day. An arrival is in it if the
-    whole day lies in an earlier window (``in_window``), or if it follows ``first_discharge``.
-    ``next_block`` is that of the next day with arrivals, if a discharge on this day reaches it.
-    The window runs over days, so the calendar bounds its size for any number of stays.
-    """
-    arrivals = stays.select("patient_id", "arrived")
-    discharges = stays.select("patient_id", "discharged").dropna()
-    per_day = (
-        arrivals.unionByName(discharges, allowMissingColumns=True)
-        .groupBy("patient_id", clock.day_number(F.coalesce("arrived", "discharged")).alias("day"))
-        .agg(F.max("arrived").alias("last_arrival"), F.min("discharged").alias("first_discharge"))
-    )
-
-    day, has_arrivals = F.col("day"), F.isnotnull("last_arrival")
-    patient = Window.partitionBy("patient_id")
-    earlier = patient.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = patient.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = patient.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
-
-    window_end = F.when(F.isnotnull("first_discharge"), day + days)
-    open_until = F.max(window_end).over(earlier)
-    # The last day of any window that holds this day's last arrival.
-    reach = F.when(F.col("first_discharge") < F.col("last_arrival"), window_end).when(
-        has_arrivals, F.col("open_until")
-    )
-    continues_block = F.coalesce(F.max(reach).over(earlier) >= day, F.lit(False))
-    next_arrivals = F.min(F.when(has_arrivals, F.struct("day", "block"))).over(later)
-    return (
-        per_day.withColumn("open_until", open_until)
-        .withColumn("opens_block", has_arrivals & ~continues_block)
-        .withColumn("block", F.max(F.when(F.col("opens_block"), day)).over(so_far))
-        .withColumn("next", next_arrivals)
-        .select(
-            *per_day.columns,
-            "block",
-            (F.col("open_until") >= day).alias("in_window"),
-            F.when(F.col("next.day") <= day + days, F.col("next.block")).alias("next_block"),
-        )
+        F.col("encounter_id").alias("readmit_encounter_id"),
+        F.col("encounter_date").alias("readmit_date"),
+        clock.day_number("encounter_date").alias("readmit_day"),
+        F.col("diagnosis_code").alias("readmit_diagnosis"),
+        "position",
     )
-
-
-def _with_blocks(stays: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each stay with the block that it ``begins_in`` and the one it ``leads_to``, if any."""
-    events = stays.unpivot(
-        ["encounter_id", "patient_id"], ["arrived", "discharged"], "event", "moment"
-    ).dropna(subset="moment")
-    moment, block = F.col("moment"), F.col("block")
-    dated = salted_join(
-        events.withColumn("day", clock.day_number(moment)), calendar, ["patient_id", "day"]
+    pairs = salted_join(
+        discharges.withColumn("block", F.explode(F.sequence(block(first), block(last)))),
+        visits.withColumn("block", block(F.col("position"))),
+        ["patient_id", "block"],
+        rows_per_task=BLOCK_SIZE,
     )
-    arrival = F.col("event") == "arrived"
-    in_window = F.col("in_window") | (moment > F.col("first_discharge"))
-    followed_by = F.when(moment < F.col("last_arrival"), block).otherwise(F.col("next_block"))
-    return dated.groupBy("encounter_id", "patient_id").agg(
-        F.max(F.when(arrival, moment)).alias("arrived"),
-        F.max(F.when(arrival & in_window, block)).alias("begins_in"),
-        F.max(F.when(~arrival, followed_by)).alias("leads_to"),
+    return pairs.where(F.col("position").between(first, last)).select(
+        *people.columns,
+        "initial_encounter_id",
+        "readmit_encounter_id",
+        "initial_discharge",
+        "readmit_date",
+        (F.col("readmit_day") - F.col("discharge_day")).cast("long").alias("days_to_readmit"),
+        "initial_diagnosis",
+        "readmit_diagnosis",
     )

@@ -76,7 +76,7 @@ def salted_join(
     read twice, so materialize it first if it is costly.
 
     A join that yields many pairs per row passes a low ``rows_per_task``. Spark is then also kept
-    from packing the seemingly small slices into one task again.
+    from broadcasting the seemingly small slices, or packing them into one task again.
     """
     on = list(keys)
     renamed = {key: f"_hot_{key}" for key in on}
@@ -89,7 +89,7 @@ def salted_join(
     sliced = rows.join(hot, is_hot, "left").select(*rows.columns, own_slice)
     copied = other.join(hot, is_hot, "left").select(*other.columns, every_slice)
     if rows_per_task is not None:
-        sliced = spread(sliced, [*on, "_slice"])
+        sliced = spread(sliced, [*on, "_slice"]).hint("merge")
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
 

@@ -40,7 +40,8 @@ def _expanded(file: Path) -> str:
     """The file's SQL, with each ``${name}`` replaced by the SQL of that name."""
 
     def included(mention: re.Match) -> str:
-        (other,) = _PLANS.glob(f"*/{mention[1]}.sql")
+        name = f"{mention[1]}.sql"
+        (other,) = {*file.parent.glob(name), *_PLANS.glob(f"*/{name}")}
         return f"\n{_expanded(other)}"
 
     return re.sub(r"\$\{(\w+)\}", included, file.read_text("utf-8"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import dashboard, identity, population, throughput
+from wardlake.operators import dashboard, episodes, identity, population, throughput
 from wardlake.operators import readmissions as returns
 from wardlake.operators.dashboard import PatientIds
 from wardlake.plans.layers import AS_OF, Layers
@@ -103,7 +103,7 @@ def readmissions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inpatient and emergency stay with the chain of readmissions that it belongs to."""
-    return returns.readmission_episodes(Layers(spark, data_dir).curated(ENCOUNTERS))
+    return episodes.readmission_episodes(Layers(spark, data_dir).curated(ENCOUNTERS))
 
 
 def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.clock import first_of_month, instant
-from wardlake.jobs import audit_log
 from wardlake.jobs.refresh import monitor_capture
 from wardlake.operators import audit, monitoring, quality
-from wardlake.operators.access import ENGINEER, Principal
 from wardlake.operators.combine import stacked
 from wardlake.operators.facts import FACTS
 from wardlake.operators.monitoring import Mark
@@ -19,8 +16,6 @@ from wardlake.sources import schemas
 from wardlake.sources.schemas import ENCOUNTERS, ENTITIES, PATIENTS, POLICY_LOG, QUERY_HISTORY
 from wardlake.sources.tables import Table
 
-AUDIT_SERVICE = Principal("audit_service", ENGINEER)
-
 # When each log was last consumed, for a monitor that is not given a refresh's own marks.
 CONSUMED_MARKS = {
     PATIENTS.name: Mark(datetime(2024, 1, 10)),
@@ -103,16 +98,6 @@ def protected_access_by_user(
     return audit.protected_access_by_user(data.raw(POLICY_LOG), data.raw(QUERY_HISTORY), as_of)
 
 
-def append_audit_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The access log after loading earlier months, then this month, then this month once more."""
-    events = audit_log.statements_as_events(Layers(spark, data_dir).raw(QUERY_HISTORY))
-    this_month = F.col("event_timestamp") >= instant(first_of_month(as_of))
-    path = work_folder(spark, "access-log")
-    for period in (~this_month, this_month, this_month):
-        log = audit_log.append_audit_log(events.where(period), path, AUDIT_SERVICE, as_of)
-    return log.drop("object_name", "object_type", "error_message")
-
-
 def compliance_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five-line compliance checklist. Patients' email and phone are served without a tag."""
     data = Layers(spark, data_dir)

@@ -1 +1 @@
-"""Write-once snapshots, their verification and restore."""
+"""Write-once snapshots."""

@@ -1,64 +1,18 @@
-"""Retention snapshots. Those of past dates are made from what the change log held at the time."""
+"""The retention snapshot of the patient table."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.clock import first_of_month
-from wardlake.operators import retention
-from wardlake.operators.cdc import states_at
+from wardlake.jobs.backups import snapshot_table
 from wardlake.plans.layers import AS_OF, Layers
 from wardlake.session import work_folder
-from wardlake.sources.schemas import ENCOUNTERS, PATIENTS, Entity
-from wardlake.sources.snapshots import DIGEST, SnapshotStore
+from wardlake.sources.schemas import PATIENTS
 
 BACKUP_USER = "backup_service"
-RESTORE_POINT = datetime(2023, 12, 15, 12)
-
-
-def _month_starts(as_of: datetime, count: int) -> list[datetime]:
-    return [first_of_month(as_of, back) for back in range(count)]
-
-
-def _snapshots(data: Layers, entity: Entity, moments: Sequence[datetime]) -> SnapshotStore:
-    store = SnapshotStore(data.spark, work_folder(data.spark, "backups"))
-    states = states_at(data.raw(entity), entity.key, moments, "backup_timestamp")
-    store.take_many(states, moments, BACKUP_USER)
-    return store
 
 
 def retention_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Take a write-once snapshot of the current patients, to be kept for seven years."""
-    store = SnapshotStore(spark, work_folder(spark, "backups"))
-    store.take(Layers(spark, data_dir).records(PATIENTS), as_of, BACKUP_USER)
-    return store.latest(as_of).drop(DIGEST)
-
-
-def verify_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The encounters altered, missing or added since a snapshot at the end of last month."""
-    data = Layers(spark, data_dir)
-    month_end = first_of_month(as_of) - timedelta.resolution
-    snapshot = _snapshots(data, ENCOUNTERS, [month_end]).latest(as_of)
-    return retention.verify_snapshot(snapshot, data.records(ENCOUNTERS), ENCOUNTERS.key)
-
-
-def restore_as_of(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, moment: datetime = RESTORE_POINT
-) -> DataFrame:
-    """The patients at ``moment``, restored from the last four monthly snapshots."""
-    store = _snapshots(Layers(spark, data_dir), PATIENTS, _month_starts(as_of, 4))
-    return store.restore_as_of(moment)
-
-
-def snapshot_integrity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Whether the last four monthly patient snapshots still match their digests and manifest."""
-    store = _snapshots(Layers(spark, data_dir), PATIENTS, _month_starts(as_of, 4))
-    return retention.snapshot_integrity(store)
-
-
-def retention_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The locked and expired rows of ten yearly patient snapshots."""
-    new_years = [datetime(as_of.year - back, 1, 1) for back in range(10)]
-    store = _snapshots(Layers(spark, data_dir), PATIENTS, new_years)
-    return retention.retention_report(store.manifest(), as_of)
+    patients = Layers(spark, data_dir).records(PATIENTS)
+    return snapshot_table(patients, work_folder(spark, "backups"), as_of, BACKUP_USER)

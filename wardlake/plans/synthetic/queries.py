@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.jobs.seed import load_seed_tables
+from wardlake.jobs.demo import load_seed_tables
 from wardlake.operators import synthetic
 from wardlake.operators.seed import SeedSizes
 from wardlake.plans.layers import AS_OF, Layers

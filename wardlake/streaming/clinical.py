@@ -1,8 +1,9 @@
 """Live clinical views: the emergency census and critical lab alerts.
 
 Both remember what they have seen, so that a repeat counts once. By default they never forget, and
-a change counts however late it is. A ``watermark`` such as "2 hours" bounds that memory, at the
-price of ignoring changes that were captured longer than that before the newest.
+a change counts however late it is; keep that state in RocksDB, as ``build_session`` does. A
+``watermark`` such as "2 hours" bounds it instead, at the price of ignoring changes that were
+captured longer than that before the newest.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,11 +23,19 @@ FRESH_HOURS = 24
 def _first_sightings(
     changes: DataFrame, columns: Sequence[str], watermark: str | None
 ) -> DataFrame:
-    if watermark is None:
-        return changes.select(*columns).dropDuplicates()
-    captured = F.col("_cdc_timestamp").cast("timestamp").alias("_captured")
-    timed = changes.select(*columns, captured).withWatermark("_captured", watermark)
-    return timed.dropDuplicatesWithinWatermark(list(columns)).drop("_captured")
+    """Each combination of ``columns`` once, in the batch that first holds it."""
+    if watermark is not None:
+        captured = F.col("_cdc_timestamp").cast("timestamp").alias("_captured")
+        timed = changes.select(*columns, captured).withWatermark("_captured", watermark)
+        return timed.dropDuplicatesWithinWatermark(list(columns)).drop("_captured")
+    # Unlike dropDuplicates, an aggregation combines a flood of copies before the shuffle.
+    return (
+        changes.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("only_in_this_batch"))
+        .where("only_in_this_batch")
+        .select(*columns)
+    )
 
 
 def census_table(spark: SparkSession, path: str) -> CountTable:

@@ -21,9 +21,7 @@ def stream_cost_anomalies(
 
     The state is one sum per warehouse and date. It is never dropped, since billing rows run late.
     """
-    return table.follow(
-        daily_credits(metering), lag, lambda days: graded_days(days, baseline), "update"
-    )
+    return table.follow(daily_credits(metering), lag, lambda days: graded_days(days, baseline))
 
 
 def stream_runaway_queries(

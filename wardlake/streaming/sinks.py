@@ -70,9 +70,8 @@ class StreamTable(Table):
         stream: DataFrame,
         lag: Lag,
         prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start adding ``prepare`` of each of the stream's batches."""
+        """Start adding ``prepare`` of each batch. Of an aggregation, that is the changed rows."""
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             if self.has(batch_id):
@@ -81,7 +80,7 @@ class StreamTable(Table):
             else:
                 self.add(prepare(batch), batch_id)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
+        writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
         return start(writer, self.path, lag)
 
     def merge(self, rows: DataFrame) -> DataFrame:
