@@ -17,7 +17,8 @@ def test_a_query_takes_its_clock_and_stores_its_result(spark, sample, tmp_path):
 
 
 def test_a_generated_folder_can_be_queried_but_not_generated_over(spark, tmp_path):
-    data, out = tmp_path / "data", tmp_path / "out"
+    data = tmp_path / "data"
+    out = tmp_path / "out"
     assert run("generate", out=data, patients=30) == 0
     assert run("generate", out=data, patients=5) == 1
     assert run("query", name="patient_dashboard", data=data, out=out) == 0
@@ -37,6 +38,15 @@ def test_sql_sees_facts_and_the_redaction_function(spark, sample, capsys):
     assert "Seen on [REDACTED]" in capsys.readouterr().out
 
 
+def test_a_saved_spend_model_scores_as_it_did_in_training(spark, sample, tmp_path, capsys):
+    week = {"data": sample("sf0.01"), "as_of": "2024-01-30T23:59", "days": 7}
+    assert run("train-spend", out=tmp_path, **week) == 0
+    in_training = sorted(capsys.readouterr().out.splitlines())
+    assert run("score-spend", model=tmp_path / "model", **week) == 0
+    assert sorted(capsys.readouterr().out.splitlines()) == in_training
+    assert any("true" in line for line in in_training)
+
+
 def test_a_failed_refresh_is_logged_and_exits_with_one(spark, tmp_path):
     folders = {name: tmp_path / name for name in ("data", "facts", "audit_log")}
     assert run("refresh", user="scheduler", **folders) == 1
@@ -44,7 +54,8 @@ def test_a_failed_refresh_is_logged_and_exits_with_one(spark, tmp_path):
 
 
 def test_a_restore_from_before_the_first_snapshot_keeps_the_table(spark, tmp_path):
-    source, backups = land(tmp_path / "source", "id long", [{"id": 1}]), tmp_path / "backups"
+    source = land(tmp_path / "source", "id long", [{"id": 1}])
+    backups = tmp_path / "backups"
     assert run("snapshot", source=source, backups=backups, user="keeper", as_of="2024-01-02") == 0
     assert run("restore", backups=backups, out=tmp_path / "out", as_of="2024-01-03") == 0
     assert run("restore", backups=backups, out=tmp_path / "out", as_of="2024-01-01") == 1

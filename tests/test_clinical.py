@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, at, by_key, data_folder, run_sql, values
+from tests.support import assert_same_rows, at, by_key, data_folder, frame, run_sql, values
+from wardlake.operators.dashboard import critical_lab_alerts
 from wardlake.plans.analytics.queries import patient_summary
 from wardlake.plans.catalog import equivalent_sql
 from wardlake.plans.clinical import queries
-from wardlake.plans.layers import Layers
+from wardlake.plans.layers import AS_OF, Layers
 from wardlake.sources.schemas import ENCOUNTERS, LAB_RESULTS, PATIENTS, PRESCRIPTIONS
 
 
@@ -45,7 +46,8 @@ def test_a_charge_counts_once_however_many_other_records_there_are(spark, tmp_pa
 
 @pytest.mark.parametrize("panel", ["patient_dashboard", "recent_encounters", "recent_labs"])
 def test_a_panel_for_some_patients_is_their_part_of_the_whole(spark, tmp_path, panel):
-    folder, query = data_folder(tmp_path, awkward_tables(seed=2)), getattr(queries, panel)
+    folder = data_folder(tmp_path, awkward_tables(seed=2))
+    query = getattr(queries, panel)
     chosen = ["P0", "P3", "P4", "nobody"]
     whole = query(spark, folder)
     part = query(spark, folder, patient_ids=chosen).toArrow()
@@ -54,6 +56,15 @@ def test_a_panel_for_some_patients_is_their_part_of_the_whole(spark, tmp_path, p
     assert query(spark, folder, patient_ids=[]).isEmpty()
 
 
+def test_the_alert_panel_can_keep_to_the_newest(spark):
+    critical = {"patient_id": "P", "abnormal_flag": "CRITICAL"}
+    drawn = ["2024-01-29 23:58", "2024-01-29 23:59", "2024-01-30 22:59", "2024-01-31 00:01"]
+    labs = frame(spark, LAB_RESULTS, [{**critical, "test_date": at(moment)} for moment in drawn])
+    patients = frame(spark, PATIENTS, [{"patient_id": "P"}])
+    assert values(critical_lab_alerts(labs, patients, AS_OF), "hours_ago") == [-1, 1, 24]
+    assert values(critical_lab_alerts(labs, patients, AS_OF, newest=2), "hours_ago") == [-1, 1]
+
+
 def test_the_readmission_window_opens_after_the_discharge_and_ends_on_day_thirty(spark, tmp_path):
     encounters = [
         stay("first", at("2023-11-28"), at("2023-12-01 10:00")),
@@ -68,7 +79,9 @@ def test_the_readmission_window_opens_after_the_discharge_and_ends_on_day_thirty
 
 
 def test_episodes_equal_the_closure_over_all_pairs(spark, tmp_path):
-    chance, origin, stays = random.Random(5), at("2020-01-01"), []
+    chance = random.Random(5)
+    origin = at("2020-01-01")
+    stays = []
     for patient in range(150):
         spread = chance.choice([2, 70, 400, 1500])
         for _ in range(chance.randrange(1, 25)):
@@ -80,7 +93,8 @@ def test_episodes_equal_the_closure_over_all_pairs(spark, tmp_path):
         began = origin + timedelta(days=31 * link)
         stays.append(stay(f"chain {link}", began, began + timedelta(days=1), "frequent"))
 
-    folder, query = data_folder(tmp_path, {ENCOUNTERS: stays}), queries.readmission_episodes
+    folder = data_folder(tmp_path, {ENCOUNTERS: stays})
+    query = queries.readmission_episodes
     assert_same_rows(query(spark, folder), run_sql(folder, equivalent_sql(query)))
 
 

@@ -23,7 +23,8 @@ RUNNER = Principal("scheduler", ENGINEER)
 
 
 def test_ingest_adds_each_change_once_and_quarantines_with_the_reason(spark, tmp_path):
-    landing, target = f"{tmp_path}/landing", f"{tmp_path}/raw"
+    landing = f"{tmp_path}/landing"
+    target = f"{tmp_path}/raw"
     good = change(encounter_id="good", patient_id="P")
     bad = [change(encounter_id="orphan"), change("upsert", encounter_id="odd", patient_id="P")]
     land(landing, ENCOUNTERS, [good, good, *bad, *bad])
@@ -55,7 +56,8 @@ def test_the_initial_load_holds_every_current_record_as_one_insert(spark, tmp_pa
     loaded = initial_load(spark, folder)
     assert set(values(loaded, "_cdc_operation", "_cdc_timestamp")) == {("INSERT", AS_OF)}
     for entity in schemas.CURATED_ENTITIES:
-        log, kept = loaded.where(loaded.table_name == entity.name), schemas.LIFECYCLE_COLUMNS
+        log = loaded.where(loaded.table_name == entity.name)
+        kept = schemas.LIFECYCLE_COLUMNS
         source = by_key(Layers(spark, folder).current(entity), entity.key, "patient_id", *kept)
         assert by_key(log, "record_id", "patient_id", *kept) == source
         assert len(set(values(log, "_cdc_seq")) - {None}) == len(source)
@@ -77,8 +79,19 @@ def test_a_load_replaces_all_logs_or_none(spark, tmp_path):
     assert values(Layers(spark, str(tmp_path)).raw(PATIENTS), "patient_id") == ["second"]
 
 
+def test_the_first_change_after_a_load_is_no_repeat(spark, tmp_path):
+    raw = Layers(spark, f"{tmp_path}/raw")
+    extract = frame(spark, PATIENTS, [{"patient_id": "P", "city": "old"}]).coalesce(1)
+    ingest.load_as_changes(spark, {PATIENTS: extract}, raw.data_dir, AS_OF)
+    first = change("UPDATE", AS_OF, patient_id="P", city="new", _cdc_seq=0)
+    landing = land(tmp_path / "landing", PATIENTS, [first])
+    ingest.ingest_change_log(spark, PATIENTS, landing, raw.data_dir)
+    assert values(raw.current(PATIENTS), "city") == ["new"]
+
+
 def test_refresh_consumes_changes_only_once_the_facts_are_written(spark, tmp_path, monkeypatch):
-    audit, root = AuditTrail(spark, f"{tmp_path}/log", RUNNER, AS_OF), f"{tmp_path}/facts"
+    audit = AuditTrail(spark, f"{tmp_path}/log", RUNNER, AS_OF)
+    root = f"{tmp_path}/facts"
     folder = data_folder(tmp_path / "data", {PATIENTS: [{"patient_id": "P"}]})
 
     def run():

@@ -155,8 +155,11 @@ def test_readmission_labels_and_history_equal_a_search_of_all_pairs(spark, tmp_p
     tables = awkward_tables(seed=10)
     tables[ENCOUNTERS] = tables[ENCOUNTERS][:250]
     data = Layers(spark, data_folder(tmp_path, tables))
-    encounters, patients = data.curated(ENCOUNTERS), data.curated(PATIENTS)
-    visits, known, expected = encounters.collect(), values(patients, "patient_id"), {}
+    encounters = data.curated(ENCOUNTERS)
+    patients = data.curated(PATIENTS)
+    visits = encounters.collect()
+    known = values(patients, "patient_id")
+    expected = {}
     for stay in visits:
         ended = stay.status == "DISCHARGED" and stay.discharge_date
         if ended and stay.encounter_type in ("INPATIENT", "EMERGENCY") and stay.patient_id in known:
@@ -173,7 +176,8 @@ def test_readmission_labels_and_history_equal_a_search_of_all_pairs(spark, tmp_p
 
 def test_the_risk_model_ranks_later_stays_and_is_reproducible(spark, sample, tmp_path):
     data = Layers(spark, sample("sf0.1"))
-    encounters, patients = data.curated(ENCOUNTERS), data.curated(PATIENTS)
+    encounters = data.curated(ENCOUNTERS)
+    patients = data.curated(PATIENTS)
     periods = at("2023-10-01"), at("2023-11-01")
     scored = learning.learn_readmission_risk(encounters, patients, *periods, AS_OF, str(tmp_path))
     rows = values(scored.where(F.year("discharge_date") == 2023), "risk", "readmitted")

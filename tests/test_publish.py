@@ -30,7 +30,8 @@ ADA = {
 
 
 def test_masks_follow_the_role(spark):
-    patients, shown = frame(spark, PATIENTS, [ADA]), ("email", "phone", "first_name", "ssn")
+    patients = frame(spark, PATIENTS, [ADA])
+    shown = ("email", "phone", "first_name", "ssn")
     masked = access.mask_columns(patients, access.PATIENT_MASKS, ANALYST)
     assert values(masked, *shown) == [("ad***@x.example", "***-***-0134", "A****", "***-**-****")]
     for role in ("ACCOUNTADMIN", "CLINICAL_DATA_ENGINEER"):

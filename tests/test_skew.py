@@ -60,7 +60,8 @@ def test_restrict_to_below_and_beyond_the_broadcast_limit(spark, lopsided, every
 
 
 def test_scan_in_order_equals_one_window_per_key(lopsided, every_key_hot):
-    rows, window = lopsided.dropna(), Window.partitionBy("key").orderBy("id")
+    rows = lopsided.dropna()
+    window = Window.partitionBy("key").orderBy("id")
     scanned = skew.scan_in_order(
         rows, ["key"], ["id"], {"sum": F.col("id") % 3}, {"next": F.col("id")}
     )

@@ -24,7 +24,8 @@ def store(spark, tmp_path):
 
 def test_a_snapshot_holds_every_record_unchanged(spark, tmp_path):
     folder = data_folder(tmp_path, awkward_tables(seed=7))
-    snapshot, records = retention_snapshot(spark, folder), Layers(spark, folder).records(PATIENTS)
+    snapshot = retention_snapshot(spark, folder)
+    records = Layers(spark, folder).records(PATIENTS)
     assert_same_rows(snapshot.drop(*STAMP_COLUMNS), records)
     stamps = by_key(snapshot, *STAMP_COLUMNS)
     assert None not in stamps

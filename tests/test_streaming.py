@@ -125,7 +125,8 @@ def test_a_watermark_still_counts_a_repeat_once(spark, data, out):
 
 
 def test_critical_alerts(spark, data, out, deliver, tmp_path):
-    whole, table = Layers(spark, data_folder(tmp_path / "whole", TABLES)), StreamTable(spark, out)
+    whole = Layers(spark, data_folder(tmp_path / "whole", TABLES))
+    table = StreamTable(spark, out)
     deliver(
         lambda: clinical.stream_critical_alerts(
             data.stream(LAB_RESULTS), lambda: whole.current(PATIENTS), table, None
@@ -136,7 +137,8 @@ def test_critical_alerts(spark, data, out, deliver, tmp_path):
 
 def test_cost_anomalies(spark, data, out, deliver, tmp_path):
     whole = Layers(spark, data_folder(tmp_path / "whole", TABLES))
-    baseline, table = cost_baseline(whole.raw(METERING), AS_OF), cost.score_table(spark, out)
+    baseline = cost_baseline(whole.raw(METERING), AS_OF)
+    table = cost.score_table(spark, out)
     deliver(lambda: cost.stream_cost_anomalies(data.stream(METERING), baseline, table, None))
     assert_same_rows(table.read(), by_sql(data, "stream_cost_anomalies"))
 
@@ -166,7 +168,8 @@ def test_identifier_scan(spark, data, out, deliver):
 
 
 def test_the_steady_phase_continues_where_the_backfill_ended(spark, tmp_path, out):
-    table, landing = state.BackfilledTable(spark, out, PATIENTS), str(tmp_path / "landing")
+    table = state.BackfilledTable(spark, out, PATIENTS)
+    landing = str(tmp_path / "landing")
     history = [change(patient_id=name, city="old") for name in ("kept", "moved", "gone")]
     land(landing, PATIENTS, history + history[:1])
     finish(state.backfill_then_stream(landing, table, None))
@@ -182,7 +185,8 @@ def test_the_steady_phase_continues_where_the_backfill_ended(spark, tmp_path, ou
 
 
 def test_a_running_stream_takes_up_a_new_column_and_rejects_a_new_type(spark, tmp_path, out):
-    table, landing = StreamTable(spark, out), str(tmp_path / "landing zone")
+    table = StreamTable(spark, out)
+    landing = str(tmp_path / "landing zone")
     land(landing, PATIENTS, [{"patient_id": "before"}])
     query = evolution.stream_evolving_log(landing, table, lag="0 seconds")
     try:

@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, land, values
 from wardlake.session import concurrently, shared_folder, work_folder
 from wardlake.sources.csv_export import CsvExport, export_csv
+from wardlake.sources.readers import read_table
 from wardlake.sources.schemas import as_ddl
 from wardlake.sources.tables import Table, write_clustered
+from wardlake.streaming.sinks import UpsertTable
 
 
 def test_replace_and_append(spark, tmp_path):
@@ -38,6 +40,19 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert values(table.read(), "id") == [0, 1]
 
 
+def test_an_append_never_hides_plain_files(spark, tmp_path):
+    land(tmp_path, "id long", [{"id": 1}])
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).append(spark.range(1))
+    assert values(read_table(spark, str(tmp_path)), "id") == [1]
+
+
+def test_a_keyed_table_cannot_be_mistaken_for_a_plain_one(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), ["id"]).add(spark.range(1), batch_id=0)
+    with pytest.raises(ValueError, match="by key"):
+        read_table(spark, str(tmp_path))
+
+
 def test_simultaneous_appends_all_count(spark, tmp_path):
     def append(number):
         Table(spark, str(tmp_path)).append(spark.range(number, number + 1))

@@ -1 +1,4 @@
-"""The command line. A command is a function, and its parameters are its options."""
+"""The command line. A command is a function of a session, and its other parameters are its options.
+
+``data`` is always a data folder, and ``as_of`` the clock of the run.
+"""

@@ -8,13 +8,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.cli import batch, streams
+from wardlake.cli import backups, costs, loading, privacy, reports, streams, training
 from wardlake.functions import clock
 from wardlake.session import build_session
 from wardlake.sources.schemas import ENTITIES, Entity
 
 logger = logging.getLogger("wardlake")
 
+_GROUPS = (reports, loading, privacy, backups, costs, training, streams)
+COMMANDS = [command for group in _GROUPS for command in group.COMMANDS]
+
 ROWS_SHOWN = 100
 
 
@@ -48,7 +51,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*batch.COMMANDS, *streams.COMMANDS):
+    for command in COMMANDS:
         text = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         choice = choices.add_parser(name, help=text.splitlines()[0], description=text)

@@ -74,7 +74,8 @@ def stream_lab_alerts(
     spark: SparkSession, data: str, out: str, lag: str = ALERT_LAG, watermark: str | None = None
 ) -> None:
     """Raise an alert for each fresh critical lab result."""
-    layers, table = Layers(spark, data), StreamTable(spark, out)
+    layers = Layers(spark, data)
+    table = StreamTable(spark, out)
     labs = layers.stream(schemas.LAB_RESULTS)
     finish(
         clinical.stream_critical_alerts(
@@ -87,7 +88,8 @@ def stream_costs(
     spark: SparkSession, data: str, baseline: str, out: str, lag: str = ALERT_LAG
 ) -> None:
     """Grade each warehouse's running daily credits against the stored baseline."""
-    metering, usual = Layers(spark, data).stream(schemas.METERING), Table(spark, baseline).read()
+    metering = Layers(spark, data).stream(schemas.METERING)
+    usual = Table(spark, baseline).read()
     finish(cost.stream_cost_anomalies(metering, usual, cost.score_table(spark, out), _lag(lag)))
 
 

@@ -86,7 +86,8 @@ def learn_readmission_risk(
 
     Quality is measured on the scored stays whose thirty days have passed by ``as_of``.
     """
-    stays, discharged = materialize(labelled_stays(encounters, patients)), F.col("discharge_date")
+    stays = materialize(labelled_stays(encounters, patients))
+    discharged = F.col("discharge_date")
     model = RiskModel.train(stays.where(discharged < clock.instant(train_before)))
     model.save(stays.sparkSession, f"{folder}/model.json")
     scored = model.score(stays.where(discharged >= clock.instant(score_from)))

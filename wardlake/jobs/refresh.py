@@ -62,7 +62,8 @@ def run_analytics_refresh(
     Changes count as consumed only once all facts are written, so the next run makes up for a
     stopped one. A failure is logged and raised. Returns ``metric``, ``subject`` and ``value``.
     """
-    spark, as_of = audit.spark, audit.as_of
+    spark = audit.spark
+    as_of = audit.as_of
     try:
         logs = {entity.name: read_source(spark, data_dir, entity) for entity in FACTS}
         backlog = change_backlog(logs, read_marks(spark, root, initial), as_of)

@@ -101,13 +101,15 @@ def redaction_quality(annotated: DataFrame, predicted: DataFrame) -> dict[str, f
         .join(_offsets(notes, "spans"), ["note_id", "offset"], "left")
     )
     agreed = F.count_if(F.col("phi_spans") & F.col("spans"))
-    recall, precision = ratio(agreed, F.count("phi_spans")), ratio(agreed, F.count("spans"))
+    recall = ratio(agreed, F.count("phi_spans"))
+    precision = ratio(agreed, F.count("spans"))
     return counted.agg(recall.alias("recall"), precision.alias("precision")).first().asDict()
 
 
 def _offsets(notes: DataFrame, spans: str) -> DataFrame:
     """One row for each ``offset`` inside a span, flagged in a column named like ``spans``."""
-    start, end = F.col("span_start"), F.least("span_end", "length")
+    start = F.col("span_start")
+    end = F.least("span_end", "length")
     return (
         notes.select("note_id", F.length("note_text").alias("length"), spans)
         .select("note_id", "length", F.inline(spans))

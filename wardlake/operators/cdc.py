@@ -41,8 +41,8 @@ def current_state_where(log: DataFrame, keys: Sequence[str], wanted: Column) ->
 
     The condition cannot go first, because a later change may undo it. But nothing captured before
     the first change that meets it can matter. That bound is turned into a landing number, by which
-    Spark can skip Parquet row groups, as it cannot by a timestamp without zone. A question about
-    the last day so reads only a few time columns of the earlier years.
+    Spark can skip Parquet row groups, as it cannot by a timestamp without zone. So a question
+    about the last day reads only a few time columns of the earlier years.
     """
     captured, landed = F.col("_cdc_timestamp"), F.col("_cdc_seq")
     first_captured = log.where(wanted).agg(F.min(captured)).scalar()
@@ -101,12 +101,15 @@ def states_at(log: DataFrame, key: str, moments: Sequence[datetime], column: str
 
 
 def as_inserts(records: DataFrame, as_of: datetime) -> DataFrame:
-    """A full extract as a change log in which every record was inserted at ``as_of``."""
+    """A full extract as a change log in which every record was inserted at ``as_of``.
+
+    The landing numbers are negative, so that no change that lands later is taken for a repeat.
+    """
     return records.withColumns(
         {
             "_cdc_timestamp": instant(as_of),
             "_cdc_operation": F.lit("INSERT"),
-            "_cdc_seq": F.monotonically_increasing_id(),
+            "_cdc_seq": -1 - F.monotonically_increasing_id(),
         }
     )
 

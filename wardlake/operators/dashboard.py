@@ -13,7 +13,7 @@ from wardlake.functions import clock
 from wardlake.functions.numbers import first_match
 from wardlake.functions.text import patient_name
 from wardlake.operators.rollups import count_per_patient, with_totals
-from wardlake.operators.skew import salted_join, top_per_group
+from wardlake.operators.skew import restrict_to, salted_join, top_per_group
 from wardlake.session import materialize
 
 PatientIds = Sequence[str] | None
@@ -109,7 +109,8 @@ def is_critical() -> Column:
 def alerts_with_contacts(critical: DataFrame, patients: DataFrame) -> DataFrame:
     """One alert per critical result whose patient is known, with whom to call."""
     results = materialize(critical.select("lab_result_id", "patient_id", *ALERT_DETAILS))
-    contacts = patients.select("patient_id", patient_name(), "phone")
+    concerned = restrict_to(patients, results.select("patient_id"))
+    contacts = concerned.select("patient_id", patient_name(), "phone")
     return salted_join(results, contacts, ["patient_id"]).select(
         "lab_result_id",
         *contacts.columns,

@@ -12,11 +12,12 @@ from wardlake.session import materialize
 
 
 def readmission_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Chain each patient's stays into episodes: a stay links to all that begin in its window.
+    """Chain each patient's stays into episodes.
 
-    The links are never listed, since they grow with the square of a patient's stays. All stays in
-    one window belong together, and windows that share a stay form a block. That leaves each stay
-    one link, from the block in which it begins to the block that its discharge leads to.
+    A discharge opens a window of ``days``, and links its stay to every stay that begins in it. The
+    links are never listed, since they grow with the square of a patient's stays. All stays in one
+    window belong together, and windows that share a stay form a block. That leaves each stay one
+    link, from the block in which it begins to the block that its discharge leads to.
     """
     stays = materialize(
         encounters.where(is_stay())
@@ -29,18 +30,12 @@ def readmission_episodes(encounters: DataFrame, days: int = READMISSION_DAYS) ->
         )
     )
     placed = materialize(_with_blocks(stays, _calendar(stays, days)))
-
-    def node(block: Column | str) -> Column:
-        return F.named_struct(F.lit("patient_id"), "patient_id", F.lit("block"), block)
-
-    bridges = placed.where(F.col("begins_in") != F.col("leads_to"))
-    links = bridges.select(node("begins_in").alias("one"), node("leads_to").alias("other"))
-    merged = connected_components(links).select("node.*", F.col("component.block").alias("root"))
-
     in_block = placed.select(
         "encounter_id", "patient_id", "arrived", F.coalesce("begins_in", "leads_to").alias("block")
     )
-    chained = salted_join(in_block.dropna(subset="block"), merged, ["patient_id", "block"], "left")
+    chained = salted_join(
+        in_block.dropna(subset="block"), _block_roots(placed), ["patient_id", "block"], "left"
+    )
     episodes = with_group_totals(
         materialize(chained.withColumn("root", F.coalesce("root", "block"))),
         ["patient_id", "root"],
@@ -74,7 +69,8 @@ def _calendar(stays: DataFrame, days: int) -> DataFrame:
         .agg(F.max("arrived").alias("last_arrival"), F.min("discharged").alias("first_discharge"))
     )
 
-    day, has_arrivals = F.col("day"), F.isnotnull("last_arrival")
+    day = F.col("day")
+    has_arrivals = F.isnotnull("last_arrival")
     patient = Window.partitionBy("patient_id")
     earlier = patient.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     so_far = patient.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,3 +115,13 @@ def _with_blocks(stays: DataFrame, calendar: DataFrame) -> DataFrame:
         F.max(F.when(arrival & in_window, block)).alias("begins_in"),
         F.max(F.when(~arrival, followed_by)).alias("leads_to"),
     )
+
+
+def _block_roots(placed: DataFrame) -> DataFrame:
+    """Each block that stays connect to an earlier one, with the earliest as its ``root``."""
+
+    def node(block: str) -> Column:
+        return F.struct("patient_id", F.col(block).alias("block")).alias(block)
+
+    links = placed.where("begins_in != leads_to").select(node("begins_in"), node("leads_to"))
+    return connected_components(links).select("node.*", F.col("component.block").alias("root"))

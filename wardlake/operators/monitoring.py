@@ -68,7 +68,8 @@ def cdc_capture_lag(
         for name, log in logs.items()
     }
     lag = clock.elapsed_seconds("updated_at", "_cdc_timestamp")
-    changes, missed = F.count("*"), F.count_if(lag >= target_seconds)
+    changes = F.count("*")
+    missed = F.count_if(lag >= target_seconds)
     return (
         stacked(edits)
         .groupBy("table_name", clock.month_start("_cdc_timestamp").alias("capture_month"))
@@ -86,7 +87,8 @@ def table_freshness(
     refresh_log: DataFrame, as_of: datetime, stale_after_minutes: int = STALE_AFTER_MINUTES
 ) -> DataFrame:
     """Each maintained table's last refresh, when the next is due, and whether it is stale."""
-    table, refreshed = ["table_schema", "table_name"], F.col("last_refresh_time")
+    table = ["table_schema", "table_name"]
+    refreshed = F.col("last_refresh_time")
     amount = F.regexp_extract("target_lag", _TARGET_LAG, 1).try_cast("int")
     in_hours = F.regexp_extract("target_lag", _TARGET_LAG, 2).rlike("(?i)hour")
     lag_minutes = amount * F.when(in_hours, 60).otherwise(1)

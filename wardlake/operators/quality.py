@@ -101,20 +101,21 @@ def constraint_violations(rows: DataFrame, constraints: Constraints) -> DataFram
 
     The rules on single rows share one pass without a shuffle. Each key shuffles only itself.
     """
-    key, row_count = constraints.primary_key, F.count("*")
+    key = constraints.primary_key
+    row_count = F.count("*")
 
     def line(column: str, rule: str, violations: Column) -> dict[str, Column | str]:
         return dict(column_name=column, rule=rule, rows_checked=row_count, violations=violations)
 
-    on_keys = [line(key, "primary_key", row_count - F.count_distinct(key))] + [
-        line(name, "unique", F.count(name) - F.count_distinct(name)) for name in constraints.unique
-    ]
-    on_rows = [line(name, "not_null", row_count - F.count(name)) for name in constraints.not_null]
-    on_rows += [
+    passes = [[line(key, "primary_key", row_count - F.count_distinct(key))]]
+    for name in constraints.unique:
+        passes.append([line(name, "unique", F.count(name) - F.count_distinct(name))])
+    missing = [line(name, "not_null", row_count - F.count(name)) for name in constraints.not_null]
+    too_long = [
         line(name, "max_length", F.count_if(F.length(name) > limit))
         for name, limit in constraints.max_length.items()
     ]
-    passes = [*([rule] for rule in on_keys), on_rows]
+    passes.append(missing + too_long)
     return union_all(_report(rows, lines) for lines in passes if lines)
 
 
@@ -133,14 +134,14 @@ def broken_references(
         def rows(condition: Column, column: str = table) -> Column:
             return total(F.when((F.col("link") == link) & condition, F.col(column)))
 
-        has_other_owner = F.col("has_patient") & F.lit(link == "encounter_id")
+        owned_encounter = F.col("has_patient") & F.isnotnull("encounter_id")
         return {
             "table_name": table,
             "column_name": link,
             "row_count": rows(F.lit(True)),
             "null_refs": rows(F.isnull(link)),
             "unknown_refs": rows(F.isnotnull(link) & (F.col(parents[link]) == 0)),
-            "other_patient_refs": rows(has_other_owner, f"{table}_unconfirmed"),
+            "other_patient_refs": rows(owned_encounter, f"{table}_unconfirmed"),
         }
 
     lines = [line(name, "patient_id") for name in referring]

@@ -38,7 +38,7 @@ def readmissions(
     """Pair each discharge of the last six months with every visit, of any type, in its window.
 
     Those visits are a range of the patient's timeline. The timeline is cut into blocks, and a
-    discharge meets only the blocks that its range touches. The work so follows the pairs found,
+    discharge meets only the blocks that its range touches. So the work follows the pairs found,
     however many visits one patient has, and however close together they are.
     """
     discharged = F.col("discharge_date")
@@ -56,7 +56,8 @@ def readmissions(
     def block(position: Column) -> Column:
         return F.floor(position / BLOCK_SIZE)
 
-    first, last = F.col("window_start"), F.col("window_end") - 1
+    first = F.col("window_start")
+    last = F.col("window_end") - 1
     people = patients.select("patient_id", patient_name(), clock.age(as_of).alias("age"))
     followed = visits_before(timeline, window).where(first <= last)
     discharges = materialize(

@@ -24,6 +24,8 @@ OLDEST_AGE = 90
 OLDEST_GROUP = f"{OLDEST_AGE}+"
 
 HIDDEN_ADDRESS = "*** REDACTED ***"
+
+# The states in which the trial recruits.
 TRIAL_STATES = ("NY", "NJ", "CT")
 
 

@@ -53,7 +53,8 @@ def retention_report(
     manifest: DataFrame, as_of: datetime, archive_after_years: int = ARCHIVE_AFTER_YEARS
 ) -> DataFrame:
     """Each snapshot's locked and expired rows, and whether it may move to archive storage."""
-    rows, expired = F.col("row_count"), F.col("retention_until") < F.lit(as_of.date())
+    rows = F.col("row_count")
+    expired = F.col("retention_until") < F.lit(as_of.date())
     archive_date = shift_months(as_of.date(), -12 * archive_after_years)
     return manifest.select(
         "backup_timestamp",

@@ -65,7 +65,8 @@ def generate_seed_tables(
     )
 
     kind = own.choice("type", ENCOUNTER_TYPES)
-    admitted, hours = F.when(kind == "Inpatient", start_of(own)), own.integer("stay", 6, 24)
+    admitted = F.when(kind == "Inpatient", start_of(own))
+    hours = own.integer("stay", 6, 24)
     encounters = spark.range(sizes.encounters).select(
         numbered("ENC-", "id").alias("encounter_id"),
         patient_of(own),

@@ -122,7 +122,8 @@ def scan_in_order(
     hot group is cut into ranges of ``order`` that are scanned apart and then corrected from one
     summary row per range.
     """
-    keys, following = list(keys), following or {}
+    keys = list(keys)
+    following = following or {}
 
     def scan(part: DataFrame, groups: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*order)

@@ -78,7 +78,8 @@ def cost_today(
     budget: float = DAILY_BUDGET_USD,
 ) -> DataFrame:
     """The spend since midnight per warehouse, size and state, against the daily budget."""
-    cost, limit = dollars(F.sum("credits_used"), price), _budget(budget)
+    cost = dollars(F.sum("credits_used"), price)
+    limit = _budget(budget)
     grades = [(cost * 100 > limit * share, status) for share, status in BUDGET_STATUS.items()]
     return (
         metered_since(metering, clock.midnight(as_of))
@@ -231,7 +232,8 @@ def usage_history(
         F.col("total_elapsed_time").alias("execution_time_ms"),
     )
     usage = billed.unionByName(executed, allowMissingColumns=True)
-    keys, measures = usage.columns[:2], usage.columns[2:]
+    keys = usage.columns[:2]
+    measures = usage.columns[2:]
     cost = dollars(total("credits_used"), price).cast("decimal(18,2)")
     share = F.try_divide(cost * 100, _budget(budget)).cast("decimal(18,2)")
     return (

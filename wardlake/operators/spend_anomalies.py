@@ -128,7 +128,8 @@ def cost_spikes(
     """The days of the last thirty on which a warehouse used over ``multiplier`` times its mean."""
     per_day = daily_credits(metered_since(metering, clock.days_ago(as_of, BASELINE_DAYS)))
     warehouse = Window.partitionBy("warehouse_name")
-    credits, usual = F.col("credits"), ratio(F.col("all_credits"), F.col("days"))
+    credits = F.col("credits")
+    usual = ratio(F.col("all_credits"), F.col("days"))
     return (
         per_day.withColumns(
             {

@@ -74,7 +74,8 @@ def cost_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def cost_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the baseline, check today against it, and return the alert log."""
-    metering, folder = Layers(spark, data_dir).raw(METERING), work_folder(spark, "cost")
+    metering = Layers(spark, data_dir).raw(METERING)
+    folder = work_folder(spark, "cost")
     cost.refresh_baseline(metering, f"{folder}/baseline", as_of)
     return cost.check_costs(metering, f"{folder}/baseline", f"{folder}/alerts", as_of)
 
@@ -92,5 +93,6 @@ def quota_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the daily warehouse usage table from the metering and query logs."""
-    data, path = Layers(spark, data_dir), work_folder(spark, "usage")
+    data = Layers(spark, data_dir)
+    path = work_folder(spark, "usage")
     return cost.update_usage_history(data.raw(METERING), data.raw(QUERY_HISTORY), path)

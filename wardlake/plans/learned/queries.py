@@ -34,7 +34,8 @@ def learned_cost_anomalies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Each warehouse's last seven days against the rhythm learned from the days before."""
-    metering, week_start = Layers(spark, data_dir).raw(METERING), as_of - timedelta(days=6)
+    metering = Layers(spark, data_dir).raw(METERING)
+    week_start = as_of - timedelta(days=6)
     return learning.learn_spend_anomalies(metering, week_start, work_folder(spark, "spend-model"))
 
 

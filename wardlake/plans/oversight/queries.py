@@ -39,7 +39,8 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserted rows that break a declared key, not-null or length rule, counted per rule."""
-    data, inserted = Layers(spark, data_dir), F.col("_cdc_operation") == "INSERT"
+    data = Layers(spark, data_dir)
+    inserted = F.col("_cdc_operation") == "INSERT"
     return stacked(
         {
             entity.name: quality.constraint_violations(data.raw(entity).where(inserted), rules)

@@ -46,7 +46,8 @@ def secured_patients_publish(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The cleaned patient table as each of the ``READERS`` is served it."""
-    data, folder = Layers(spark, data_dir), work_folder(spark, "secured")
+    data = Layers(spark, data_dir)
+    folder = work_folder(spark, "secured")
     patients = Table(spark, f"{folder}/patients").replace(data.staged(PATIENTS, as_of))
     grants = data.raw(schemas.STATE_GRANTS)
 
@@ -123,7 +124,8 @@ def research_extract_publish(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, key: str = DEMO_KEY
 ) -> DataFrame:
     """Publish the three de-identified tables and the cohort built on them; return the cohort."""
-    data, folder = Layers(spark, data_dir), work_folder(spark, "extract")
+    data = Layers(spark, data_dir)
+    folder = work_folder(spark, "extract")
     curated = [data.curated(entity) for entity in schemas.CURATED_ENTITIES]
     audit = AuditTrail(spark, f"{folder}/access_log", RESEARCH_SERVICE, as_of)
     return publish.publish_research_extract(*curated, key, f"{folder}/research", audit)

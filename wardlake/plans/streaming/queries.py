@@ -26,7 +26,8 @@ _STAGED_VALUES = {
 
 def stream_staging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fill the five staging tables, and list their rows with one derived value each."""
-    data, folder = Layers(spark, data_dir), work_folder(spark, "staging")
+    data = Layers(spark, data_dir)
+    folder = work_folder(spark, "staging")
     paths = {entity: f"{folder}/{entity.name}" for entity in _STAGED_VALUES}
     finish(
         *(
@@ -56,7 +57,8 @@ def stream_ed_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert, with whom to call, for each critical lab result that was fresh when captured."""
-    data, table = Layers(spark, data_dir), StreamTable(spark, work_folder(spark, "lab-alerts"))
+    data = Layers(spark, data_dir)
+    table = StreamTable(spark, work_folder(spark, "lab-alerts"))
     patients = data.current(PATIENTS)
     contacts = materialize(patients.select("patient_id", "first_name", "last_name", "phone"))
     labs = data.stream(LAB_RESULTS)
@@ -66,7 +68,8 @@ def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cost_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every warehouse's daily credits, graded against the baseline of ``as_of``."""
-    data, folder = Layers(spark, data_dir), work_folder(spark, "cost")
+    data = Layers(spark, data_dir)
+    folder = work_folder(spark, "cost")
     baseline = refresh_baseline(data.raw(METERING), f"{folder}/baseline", as_of)
     table = cost.score_table(spark, f"{folder}/scores")
     finish(cost.stream_cost_anomalies(data.stream(METERING), baseline, table, lag=None))
@@ -83,7 +86,8 @@ def stream_runaway_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_phi_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of SSNs, emails and phones in arriving patients, encounters and statements."""
-    data, tables = Layers(spark, data_dir), phi.ScanTables(spark, work_folder(spark, "scan"))
+    data = Layers(spark, data_dir)
+    tables = phi.ScanTables(spark, work_folder(spark, "scan"))
     streams = {source: data.stream(source) for source in phi.SCANNED_SOURCES}
     finish(phi.stream_phi_scan(streams, tables, lag=None))
     return tables.findings.read().select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.sources.files import Location
 from wardlake.sources.schemas import Entity, Source, require_columns
-from wardlake.sources.tables import Table
+from wardlake.sources.tables import KEYED_FLAG, Table
 
 
 def source_path(data_dir: str, source: Source) -> str:
@@ -21,6 +21,8 @@ def literal_path(path: str) -> str:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read plain Parquet, or a table that a job has written."""
+    if Location(spark, f"{path}/{KEYED_FLAG}").exists():
+        raise ValueError(f"a stream updates {path} by key, so only its own class can read it")
     table = Table(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)
 

@@ -68,15 +68,7 @@ class SnapshotStore:
             if entry.exists():
                 raise FileExistsError(f"{self.root} already has a snapshot of {moment}")
 
-        records = record_columns(states)
-        stamped = states.select(
-            F.uuid().alias("backup_id"),
-            "backup_timestamp",
-            F.lit(user).alias("backup_user"),
-            F.add_months(F.to_date("backup_timestamp"), 12 * years).alias("retention_until"),
-            *records,
-            row_digest(records).alias(DIGEST),
-        )
+        stamped = _stamped(states, user, years)
         attempt = f"data/{uuid.uuid4().hex}"
         taken = F.col("backup_timestamp")
         folder_name = first_match([(taken == instant(moment), _name(moment)) for moment in moments])
@@ -133,5 +125,17 @@ class SnapshotStore:
         return Location(self.spark, f"{self.root}/manifest/{_name(moment)}.json")
 
 
+def _stamped(states: DataFrame, user: str, years: int) -> DataFrame:
+    records = record_columns(states)
+    return states.select(
+        F.uuid().alias("backup_id"),
+        "backup_timestamp",
+        F.lit(user).alias("backup_user"),
+        F.add_months(F.to_date("backup_timestamp"), 12 * years).alias("retention_until"),
+        *records,
+        row_digest(records).alias(DIGEST),
+    )
+
+
 def _name(moment: datetime) -> str:
     return moment.strftime("%Y-%m-%dT%H%M%S.%f")

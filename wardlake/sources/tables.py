@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from wardlake.sources.files import Location
 
+# A file of this name says that a table's parts hold several versions of a key.
+KEYED_FLAG = "_keyed"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -82,6 +85,8 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Several jobs may append to one table at the same time."""
         number = self._next_number()
+        if number == 1 and self._holds_plain_files():
+            raise FileExistsError(f"an append would hide the Parquet files already in {self.path}")
         self.commit(self._write_part(rows, number, number))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
@@ -96,6 +101,9 @@ class Table:
             fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
         self.append(fresh.select(*rows.columns))
 
+    def _holds_plain_files(self) -> bool:
+        return any(name.endswith(".parquet") for name in Location(self.spark, self.path).names())
+
     def _committed(self) -> list[Part]:
         return [Part.named(name) for name in Location(self.spark, f"{self.path}/_commits").names()]
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators import skew
 from wardlake.sources.files import Location
-from wardlake.sources.tables import Part, Table
+from wardlake.sources.tables import KEYED_FLAG, Part, Table
 
 Lag = str | None
 
@@ -71,7 +71,7 @@ class StreamTable(Table):
         lag: Lag,
         prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
-        """Start adding ``prepare`` of each batch. Of an aggregation, that is the changed rows."""
+        """Start adding each batch after ``prepare``. An aggregation delivers its changed rows."""
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             if self.has(batch_id):
@@ -97,7 +97,7 @@ class StreamTable(Table):
     def _fold(self) -> None:
         """Merge the newest parts, sparing every part that is larger than all newer ones together.
 
-        A row is so rewritten only when the data around it has doubled.
+        That way a row is rewritten only when the data around it has doubled.
         """
         parts = self._live()
         if len(parts) < FOLD_PARTS:
@@ -125,6 +125,12 @@ class KeyedTable(StreamTable):
         super().__init__(spark, path)
         self.keys = list(keys)
 
+    def commit(self, part: Part) -> None:
+        flag = Location(self.spark, f"{self.path}/{KEYED_FLAG}")
+        if not flag.exists():
+            flag.create()
+        super().commit(part)
+
     def unmerged(self) -> DataFrame:
         """All stored versions of all keys, for a reader that filters before it merges."""
         return super().read()
