@@ -106,6 +106,9 @@ def test_refresh_consumes_changes_only_once_the_facts_are_written(spark, tmp_pat
     landed_late = change("INSERT", "2020-01-01", patient_id="Q")
     land(source_path(folder, PATIENTS), PATIENTS, [landed_late])
     assert run() == [("fact_rows", 2), ("pending_changes", 1)]
+    first_of_its_log = frame(spark, ENCOUNTERS, [landed_late])
+    mark = refresh.read_marks(spark, root)[ENCOUNTERS.name]
+    assert first_of_its_log.where(mark.pending()).count() == 1
 
     entries = values(Table(spark, audit.path).read(), "execution_status", "query_text")
     assert entries[0] == ("FAIL", "REFRESH_FAILED: ZeroDivisionError")

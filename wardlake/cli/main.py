@@ -49,6 +49,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per command function, described by its docstring."""
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

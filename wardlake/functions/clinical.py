@@ -22,10 +22,12 @@ def diagnosed_with(category: str) -> Column:
 
 
 def is_stay() -> Column:
+    """Whether a curated encounter is of one of the ``STAY_TYPES``."""
     return F.col("encounter_type").isin(*STAY_TYPES)
 
 
 def is_discharged() -> Column:
+    """Whether a curated encounter has ended with a dated discharge."""
     return (F.col("status") == "DISCHARGED") & F.col("discharge_date").isNotNull()
 
 
@@ -39,16 +41,20 @@ def pressure_status(systolic: Column, diastolic: Column) -> Column:
 
 
 def temperature_status(celsius: Column) -> Column:
+    """Fever above 38 degrees and hypothermia below 36. A missing reading is normal."""
     return F.when(celsius > 38, "FEVER").when(celsius < 36, "HYPOTHERMIA").otherwise("NORMAL")
 
 
 def bmi_category(bmi: Column) -> Column:
+    """The WHO's adult weight categories, without gaps between them."""
     return band(bmi, [(18.5, "Underweight"), (25, "Normal"), (30, "Overweight")], "Obese")
 
 
 def life_stage(age: Column) -> Column:
+    """The three age groups of the patient fact table."""
     return band(age, [(18, "Pediatric"), (65, "Adult")], "Senior")
 
 
 def age_band(age: Column) -> Column:
+    """The four age groups of population reports."""
     return band(age, [(18, "0-17"), (45, "18-44"), (65, "45-64")], "65+")

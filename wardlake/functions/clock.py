@@ -70,14 +70,17 @@ def age(as_of: datetime, born: Column | str = "date_of_birth") -> Column:
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
+    """The midnights crossed from ``start`` to ``end``; negative if they are reversed."""
     return F.datediff(end, start).cast("long")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The clock hours crossed from ``start`` to ``end``."""
     return days_between(start, end) * 24 + F.hour(end) - F.hour(start)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """The clock minutes crossed from ``start`` to ``end``."""
     return hours_between(start, end) * 60 + F.minute(end) - F.minute(start)
 
 

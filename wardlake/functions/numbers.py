@@ -19,6 +19,7 @@ def ratio(part: Column, whole: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """``part`` as an unrounded percentage of ``whole``; null if that is zero."""
     return ratio(part * 100, whole)
 
 

@@ -29,10 +29,12 @@ _MILLISECONDS_PER_HOUR = 3_600_000
 
 
 def dollars(credits: Column, price: float) -> Column:
+    """The exact cost of ``credits`` at ``price`` each."""
     return (credits * exact(price)).cast("decimal(38,4)")
 
 
 def gigabytes(byte_count: Column) -> Column:
+    """Bytes in units of 2^30."""
     return byte_count.cast("double") / 1024**3
 
 

@@ -16,10 +16,12 @@ _EXACT_JSON = {
 
 
 def tidy_upper(value: Column | str) -> Column:
+    """In upper case, without spaces at either end. Tabs stay."""
     return F.upper(F.trim(value))
 
 
 def tidy_lower(value: Column | str) -> Column:
+    """In lower case, without spaces at either end. Tabs stay."""
     return F.lower(F.trim(value))
 
 

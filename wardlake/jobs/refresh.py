@@ -48,7 +48,9 @@ def read_marks(spark: SparkSession, root: str, initial: Mark = NOTHING_CONSUMED)
 
 
 def _mark_consumed(spark: SparkSession, logs: Logs, root: str, as_of: datetime) -> None:
-    last = stacked({name: log.agg(F.max("_cdc_seq")) for name, log in logs.items()}).collect()
+    # Whatever lands in a log that is still empty must be pending, however long ago it was captured.
+    last_landed = F.coalesce(F.max("_cdc_seq"), F.lit(-(2**63)))
+    last = stacked({name: log.agg(last_landed) for name, log in logs.items()}).collect()
     marks = [{"table_name": name, **asdict(Mark(as_of, last_seq))} for name, last_seq in last]
     ddl = "table_name string, consumed_at timestamp_ntz, last_seq bigint"
     Table(spark, f"{root}/consumed_marks").replace(literal_rows(spark, marks, ddl))
@@ -94,6 +96,8 @@ def run_analytics_refresh(
 
 
 class CaptureStatus(NamedTuple):
+    """The monitor's two reports."""
+
     backlog: DataFrame
     freshness: DataFrame
 

@@ -103,6 +103,7 @@ def recent_labs(labs: DataFrame, patient_ids: PatientIds = None, count: int = 20
 
 
 def is_critical() -> Column:
+    """Whether a raw or curated lab result is flagged as critical."""
     return F.upper("abnormal_flag") == "CRITICAL"
 
 

@@ -15,6 +15,7 @@ from wardlake.functions.numbers import mean
 
 
 def count_per_patient(records: DataFrame, name: str, key: str = "patient_id") -> DataFrame:
+    """Each patient's number of ``records``, in the column ``name``."""
     return records.groupBy(key).agg(F.count("*").alias(name))
 
 

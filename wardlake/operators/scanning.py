@@ -15,6 +15,7 @@ CLASSIFICATIONS = ("PUBLIC", "INTERNAL", "CONFIDENTIAL", "PHI")
 
 
 def text_columns(rows: DataFrame) -> list[str]:
+    """The columns that scans cover. Lists of text are not among them."""
     return [name for name, kind in rows.dtypes if kind == TEXT]
 
 

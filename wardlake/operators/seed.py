@@ -17,6 +17,8 @@ LABORATORIES = ("Amberfield Core Laboratory", "Greywell Pathology", "Highmeadow
 
 
 class SeedSizes(NamedTuple):
+    """The number of rows of each demo table."""
+
     patients: int = 1000
     encounters: int = 2500
     lab_results: int = 5000

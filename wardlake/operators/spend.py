@@ -29,10 +29,12 @@ PREVIEW_LENGTH = 200
 
 
 def metered_since(log: DataFrame, start: Column) -> DataFrame:
+    """The metering or query log from ``start`` on."""
     return log.where(F.col("start_time") >= start)
 
 
 def usage_date() -> Column:
+    """The date on which a log row's work began, and to which all of it is billed."""
     return F.to_date("start_time").alias("usage_date")
 
 

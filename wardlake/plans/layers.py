@@ -11,7 +11,7 @@ from wardlake.operators.cdc import cdc_current_state, current_state_of_few, curr
 from wardlake.operators.curated import conform_curated
 from wardlake.operators.facts import FACTS
 from wardlake.operators.staging import STAGERS
-from wardlake.sources.readers import read_source, read_stream, source_path
+from wardlake.sources.readers import BULK_FILES, read_source, read_stream, source_path
 from wardlake.sources.schemas import Entity, Source
 from wardlake.streaming.state import StateTable
 
@@ -32,7 +32,7 @@ class Layers:
     def raw_tables(self, *sources: Source) -> dict[str, DataFrame]:
         return {source.name: self.raw(source) for source in sources}
 
-    def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, source: Source, files_per_batch: int = BULK_FILES) -> DataFrame:
         return read_stream(self.spark, source_path(self.data_dir, source), source, files_per_batch)
 
     def state(self, entity: Entity) -> StateTable:

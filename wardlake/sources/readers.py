@@ -8,6 +8,9 @@ from wardlake.sources.files import Location
 from wardlake.sources.schemas import Entity, Source, require_columns
 from wardlake.sources.tables import KEYED_FLAG, Table
 
+# A long history is streamed in batches that fill a large cluster, so that a stop loses only one.
+BULK_FILES = 10_000
+
 
 def source_path(data_dir: str, source: Source) -> str:
     """Where a data folder keeps ``source``: one Parquet file, or a folder of them."""
@@ -45,15 +48,13 @@ def read_change_log(spark: SparkSession, path: str, entity: Entity) -> DataFrame
 
 
 def read_stream(
-    spark: SparkSession, path: str, source: Source, files_per_batch: int | None = None
+    spark: SparkSession, path: str, source: Source, files_per_batch: int = BULK_FILES
 ) -> DataFrame:
     """Follow the Parquet files that land at ``path``, or that a job appends to a table there.
 
     Files of an append that stopped just short of its commit arrive too, as a repeated delivery.
     """
-    reader = spark.readStream.schema(source.ddl)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", files_per_batch)
     if Table(spark, path).exists():
         reader = reader.option("recursiveFileLookup", True)
     elif Location(spark, path).is_file():

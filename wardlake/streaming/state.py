@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.cdc import CHANGE_ORDER, is_live, latest_changes
-from wardlake.sources.readers import read_stream
+from wardlake.sources.readers import BULK_FILES, read_stream
 from wardlake.sources.schemas import CDC_COLUMNS, Entity
 from wardlake.streaming.sinks import DEFAULT_LAG, KeyedTable, Lag
 
@@ -29,6 +29,10 @@ class StateTable(KeyedTable):
     def read(self) -> DataFrame:
         return super().read().where(is_live())
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        """Sorted files let a lookup of one patient skip nearly all of their pages."""
+        super()._write_files(rows.sortWithinPartitions("patient_id"), folder)
+
 
 def stream_current_state(
     changes: DataFrame, table: StateTable, lag: Lag = DEFAULT_LAG
@@ -44,7 +48,7 @@ class Phase(Enum):
     STEADY = "stream_rows"
 
 
-FILES_PER_BATCH = {Phase.BACKFILL: 10_000, Phase.STEADY: 16}
+FILES_PER_BATCH = {Phase.BACKFILL: BULK_FILES, Phase.STEADY: 16}
 
 
 class BackfilledTable(StateTable):
