@@ -2,6 +2,7 @@
 
 import json
 import statistics
+import time
 from datetime import timedelta
 
 import pytest
@@ -64,7 +65,7 @@ def test_a_saved_tagger_handles_new_and_odd_notes(spark, tagging):
     texts = [sentence, None, "", " \n", f"\t{sentence}  \r\n", " ".join([sentence] * 2000)]
     rows = [{"note_id": number, "note_text": text} for number, text in enumerate(texts)]
     notes = frame(spark, CLINICAL_NOTES, rows)
-    tagger = NoteTagger.load(str(tagging[0] / "model"))
+    tagger = NoteTagger.load(spark, str(tagging[0] / "model"))
     results = by_key(tagger.redact(notes), "note_id", "spans", "note_text_redacted")
     for number, text in enumerate(texts):
         assert_consistent(text, *results[number])
@@ -72,11 +73,22 @@ def test_a_saved_tagger_handles_new_and_odd_notes(spark, tagging):
     assert len(results[5][0]) == 2000
 
 
+def test_a_huge_note_is_tagged_whole_and_in_linear_time(spark, tagging):
+    # The name is made up for the test.
+    sentence = "🙂 Reviewed by Dr. {} on {}. Lungs clear. "
+    text = sentence.format("Penrose", "08/15/2023") * 60_000
+    note = frame(spark, CLINICAL_NOTES, [{"note_id": 1, "note_text": text}])
+    began = time.monotonic()
+    result = NoteTagger.load(spark, str(tagging[0] / "model")).redact(note).first()
+    assert result.note_text_redacted.count(sentence.format("[REDACTED]", "[REDACTED]")) == 60_000
+    assert time.monotonic() - began < 90
+
+
 def test_rules_and_tagger_together_clear_the_held_out_notes(spark, sample, tagging):
     folder, notes = tagging
     held_out = Layers(spark, sample("sf0.1")).raw(CLINICAL_NOTES).where("note_id % 5 = 0")
     texts = {"notes": held_out.select("note_id", "note_text")}
-    redacted = learning.redact_free_text(texts, NoteTagger.load(str(folder / "model")))
+    redacted = learning.redact_free_text(texts, NoteTagger.load(spark, str(folder / "model")))
     results = by_key(redacted, "record_id", "text_redacted")
 
     exact = []
@@ -101,7 +113,8 @@ def test_the_rules_overrule_the_tagger_both_ways(spark, tagging):
     }
     texts = [*cases, *cases]
     rows = frame(spark, "id long, text string", [{"id": n, "text": t} for n, t in enumerate(texts)])
-    redacted = learning.redact_free_text({"t": rows}, NoteTagger.load(str(tagging[0] / "model")))
+    tagger = NoteTagger.load(spark, str(tagging[0] / "model"))
+    redacted = learning.redact_free_text({"t": rows}, tagger)
     expected = {str(number): cases[text] or text for number, text in enumerate(texts)}
     assert by_key(redacted, "record_id", "text_redacted") == expected
 

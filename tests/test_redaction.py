@@ -79,11 +79,12 @@ def test_scans_equal_the_plain_patterns(jumble):
     assert set(held) == {text for text, _ in expected}
 
 
-def test_a_huge_word_is_handled_whole_and_in_linear_time(spark):
-    text = F.concat(F.repeat(F.lit("a1."), (F.col("id") + 300_000).cast("int")), F.lit(" ada@b.co"))
+@pytest.mark.parametrize("part", ["a1.", "Ab-"])
+def test_a_huge_word_is_handled_whole_and_in_linear_time(spark, part):
+    text = F.concat(F.repeat(F.lit(part), (F.col("id") + 300_000).cast("int")), F.lit(" ada@b.co"))
     began = time.monotonic()
     results = spark.range(1).select(redact(text), redact_safe_harbor(text), holds_identifier(text))
-    assert tuple(results.first()) == ("a1." * 300_000 + " [REDACTED]",) * 2 + (True,)
+    assert tuple(results.first()) == (part * 300_000 + " [REDACTED]",) * 2 + (True,)
     assert time.monotonic() - began < 60
 
 
@@ -93,6 +94,9 @@ def test_every_sample_note_is_redacted_in_full(spark, sample):
     assert len(pairs) == spark.read.parquet(f"{sample('sf0.01')}/clinical_notes.parquet").count()
     assert all(redacted == plainly_redacted(text) for text, redacted in pairs.values())
 
+    once = F.col("note_text_redacted")
+    assert notes.where(holds_identifier(once) | (redact(once) != once)).isEmpty()
+
 
 def test_research_encounters_equal_a_row_by_row_version(spark, tmp_path):
     folder = data_folder(tmp_path, awkward_tables(seed=4))

@@ -60,7 +60,7 @@ def redact_safe_harbor(
 ) -> None:
     """Remove all Safe Harbor identifiers from a text column, with a model from train-tagger."""
     texts = {Path(source).stem: read_table(spark, source).select(id_column, text_column)}
-    deliver(learning.redact_free_text(texts, NoteTagger.load(model)), out)
+    deliver(learning.redact_free_text(texts, NoteTagger.load(spark, model)), out)
 
 
 def log_access(

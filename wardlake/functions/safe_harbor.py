@@ -28,7 +28,8 @@ _INSTITUTION = (
     r"(?:Hospital|Clinic|Medical|Health|Center|Centre|Institute|University|College|School"
     r"|Pharmacy|Laboratory|Laboratories|Hospice|Infirmary|Department|Services|Unit)\b"
 )
-_WORD = r"\p{Lu}[\p{L}\p{M}'’-]*+"
+# No name is longer, and without a bound a long hyphenated string would be rescanned at each part.
+_WORD = r"\p{Lu}[\p{L}\p{M}'’-]{0,99}+"
 # Up to three capitalised words or initials that are not part of an institution's name.
 _PROPER_NAME = (
     rf"(?!(?:{_WORD} ){{0,3}}{_INSTITUTION})(?:\p{{Lu}}\. ){{0,2}}{_WORD}"

@@ -7,61 +7,61 @@ Features are hashed, so the saved model holds no word of any note.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlake.functions.identifiers import REDACTED
 from wardlake.functions.numbers import ratio
-from wardlake.operators.skew import spread
+from wardlake.models.tokens import in_note, redact_tokens, tokenize
 from wardlake.session import literal_rows, materialize
 from wardlake.sources.schemas import as_ddl
+from wardlake.sources.tables import Table
 
-_WHITE_SPACE = " \t\n\x0b\f\r"
-_ALPHANUMERIC = r"\p{L}\p{M}\p{N}"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{M}]+"
-_NEIGHBOURS = (-2, -1, 1, 2)
+_NEIGHBOURS = {"before2": -2, "before": -1, "after": 1, "after2": 2}
+_FEATURES = [
+    "word",
+    "shape",
+    "ending",
+    *(f"{kind}_{side}" for kind in ("word", "shape", "shape_and_word") for side in _NEIGHBOURS),
+]
 
 # One faint example of each class keeps the fit defined when the notes lack one of them.
-_PRIOR = ({"terms": [], "label": 0, "weight": 0.02}, {"terms": [], "label": 1, "weight": 0.01})
+_PRIOR = ({"label": 0, "weight": 0.02}, {"label": 1, "weight": 0.01})
 
 
 class NoteTagger:
-    """A trained tagger."""
+    """A trained tagger: one row with an ``intercept`` and an array of weights per feature."""
 
-    def __init__(self, model: LogisticRegressionModel):
-        self._model = model.setProbabilityCol("").setRawPredictionCol("")
+    def __init__(self, weights: DataFrame):
+        self._weights = weights
 
     @classmethod
-    def train(cls, annotated: DataFrame, weights: int = 2**16) -> "NoteTagger":
+    def train(cls, annotated: DataFrame, slots: int = 8192, steps: int = 20) -> "NoteTagger":
         """Learn from notes with ``note_id``, ``note_text`` and ``phi_spans``.
 
-        A larger vocabulary needs more ``weights``, so that few features share one.
+        A larger vocabulary needs more ``slots`` per feature, so that few words share a weight,
+        and more varied notes need more ``steps`` of the fit.
         """
-        keys = ["note_id"]
-        tokens = _tokens(_pieces(annotated, keys, "note_text"), keys).where(F.col("token") != "")
-        labelled = _offsets(annotated, "phi_spans").withColumnRenamed("offset", "start")
-        examples = (
-            tokens.join(labelled, [*keys, "start"], "left")
-            .groupBy("terms", F.isnotnull("phi_spans").cast("double").alias("label"))
-            .agg(F.count("*").cast("double").alias("weight"))
-        )
-        prior = literal_rows(annotated.sparkSession, _PRIOR, as_ddl(dict(examples.dtypes)))
-        # Every step of the fit runs one task per partition, so there must be no tiny ones.
-        stored = materialize(examples.unionByName(prior).hint("rebalance"))
+        spark = annotated.sparkSession
         regression = LogisticRegression(
-            weightCol="weight", regParam=1e-5, standardization=False, maxIter=20, tol=1e-4
+            weightCol="weight", regParam=1e-5, standardization=False, maxIter=steps, tol=1e-4
         )
-        return cls(regression.fit(_vectors(stored, weights)))
+        fitted = regression.fit(_examples(annotated, slots))
+
+        weights = dict(zip(_FEATURES, fitted.coefficients.toArray().reshape(-1, slots).tolist()))
+        columns = {"intercept": "float", **dict.fromkeys(_FEATURES, "array<float>")}
+        row = literal_rows(spark, [{"intercept": fitted.intercept, **weights}], as_ddl(columns))
+        return cls(materialize(row))
 
     @classmethod
-    def load(cls, path: str) -> "NoteTagger":
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "NoteTagger":
+        return cls(Table(spark, path).read())
 
     def save(self, path: str) -> None:
-        """Store the model at a path that doesn't exist yet."""
-        self._model.save(path)
+        Table(self._weights.sparkSession, path).replace(self._weights)
 
     def redact(
         self,
@@ -72,21 +72,20 @@ class NoteTagger:
     ) -> DataFrame:
         """Each note's ``spans`` and ``<text>_redacted``; both are null for a null text.
 
-        Neighbouring identifier tokens form one span, by code point offsets with the end excluded.
+        A span is given by code point offsets with the end excluded.
 
         Rules can overrule the model through ``marks``: characters in the text that the model
         doesn't see and the result doesn't keep. A token is removed if the values of the marks
         before it add up to more than zero, and kept if they add up to less.
         """
-        marks = marks or {}
-        pieces = _pieces(notes, keys, text, "".join(marks))
-        scored = self._model.transform(
-            _vectors(_tokens(_with_rulings(pieces, keys, marks), keys), self._model.numFeatures)
-        )
+        intercept, slots = self._weights.select("intercept", F.size("word")).first()
+        tokens = _with_features(tokenize(notes, keys, text, marks or {}), keys, slots)
+        # Plain array lookups score several times faster than a vector built for every token.
+        terms = (F.get(self._weights.select(name).scalar(), name) for name in _FEATURES)
         ruling = F.col("ruling")
-        removed = F.when(ruling == 0, F.col("prediction") == 1).otherwise(ruling > 0)
-        tagged = scored.withColumn("hit", removed & (F.col("token") != ""))
-        return _reassembled(tagged, keys).withColumnRenamed("redacted", f"{text}_redacted")
+        unwanted = F.when(ruling == 0, sum(terms, F.lit(intercept)) > 0).otherwise(ruling > 0)
+        redacted = redact_tokens(tokens, keys, unwanted)
+        return redacted.withColumnRenamed("redacted", f"{text}_redacted")
 
 
 def redaction_quality(annotated: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
@@ -120,92 +119,53 @@ def _offsets(notes: DataFrame, spans: str) -> DataFrame:
     )
 
 
-def _in_note(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("position")
-
-
-def _so_far(value: Column, keys: Sequence[str]) -> Column:
-    rows = _in_note(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(value).over(rows)
-
+def _with_features(tokens: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
+    """Add each of the ``_FEATURES`` as the slot that its value hashes to."""
 
-def _pieces(notes: DataFrame, keys: Sequence[str], text: str, marks: str = "") -> DataFrame:
-    """Cut each text into pieces that add up to it. A note without any keeps one row.
-
-    A piece is a token with the gap before it. A token is a link, a word or number with its inner
-    punctuation, or one sign. Whole notes are shuffled first, so the many pieces never are.
-    """
-    gap = rf"\s{marks}"
-    link = rf"https?://[^{gap}]*[\w/]"
-    word = rf"[{_ALPHANUMERIC}](?:[{_ALPHANUMERIC}'./@_+%-]*[{_ALPHANUMERIC}])?"
-    pieces = F.regexp_extract_all(text, F.lit(rf"[{gap}]*+(?:{link}|{word}|\S)|[{gap}]+"), 0)
-    return (
-        spread(notes.select(*keys, text), keys)
-        .select(*keys, F.isnotnull(text).alias("has_text"), pieces.alias("pieces"))
-        .select(*keys, "has_text", F.posexplode_outer("pieces").alias("position", "piece"))
-    )
-
-
-def _with_rulings(pieces: DataFrame, keys: Sequence[str], marks: Mapping[str, int]) -> DataFrame:
-    """Take the marks out of the pieces, leaving the sum of those so far as ``ruling``."""
-    if not marks:
-        return pieces.withColumn("ruling", F.lit(0))
-    added = sum(
-        (F.length("piece") - F.length(F.replace("piece", F.lit(mark)))) * value
-        for mark, value in marks.items()
-    )
-    unmarked = F.regexp_replace("piece", f"[{''.join(marks)}]", "")
-    return pieces.withColumn("ruling", _so_far(added, keys)).withColumn("piece", unmarked)
+    def slot(*parts: Column | str) -> Column:
+        return F.pmod(F.hash(*parts), F.lit(slots))
 
-
-def _tokens(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each piece's ``token``, where it starts, and its features as hashed ``terms``."""
     lettered = F.regexp_replace("masked", _SMALL_LETTERS, "x")
-    forms = {
-        "word": F.hash(F.lower("masked")),
-        "shape": F.hash(F.regexp_replace(lettered, r"\p{Lu}+", "X")),
-        "ending": F.hash(F.substring("masked", -3, 3)),
+    own = {
+        "word": slot(F.lower("masked")),
+        "shape": slot(F.regexp_replace(lettered, r"\p{Lu}+", "X")),
+        "ending": slot(F.substring("masked", -3, 3)),
     }
-    words = [F.lead("word", step).over(_in_note(keys)) for step in _NEIGHBOURS]
-    shapes = [F.lead("shape", step).over(_in_note(keys)) for step in _NEIGHBOURS]
-    features = [*forms, *words, *shapes, *(F.hash("shape", word) for word in words)]
-    terms = F.array(*(F.hash(F.lit(index), feature) for index, feature in enumerate(features)))
-    start = _so_far(F.length("piece"), keys) - F.length("token")
-    return (
-        pieces.withColumn("token", F.ltrim("piece", F.lit(_WHITE_SPACE)))
-        .withColumn("masked", F.regexp_replace("token", "[0-9]", "9"))
-        .withColumns(forms)
-        .withColumns({"start": start.cast("int"), "terms": terms})
-    )
-
-
-def _vectors(tokens: DataFrame, size: int) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size).transform(tokens)
-
-
-def _reassembled(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per note again. A group is one note's pieces, so it is no larger than its text."""
-    hit, opens, closes = F.col("hit"), F.col("opens"), F.col("closes")
-    edges = {
-        "opens": hit & ~F.lag(hit, default=False).over(_in_note(keys)),
-        "closes": hit & ~F.lead(hit, default=False).over(_in_note(keys)),
+    neighbours = {
+        f"{kind}_{side}": F.lead(kind, step, default=0).over(in_note(keys))
+        for kind in ("word", "shape")
+        for side, step in _NEIGHBOURS.items()
     }
+    pairs = {f"shape_and_word_{side}": slot("shape", f"word_{side}") for side in _NEIGHBOURS}
+    masked = tokens.withColumn("masked", F.regexp_replace("token", "[0-9]", "9"))
+    return masked.withColumns(own).withColumns(neighbours).withColumns(pairs)
 
-    def in_order(value: Column) -> Column:
-        return F.sort_array(F.collect_list(value))
 
-    spans = F.arrays_zip(
-        in_order(F.when(opens, F.col("start"))),
-        in_order(F.when(closes, F.col("start") + F.length("token"))),
-    ).cast("array<struct<span_start:int,span_end:int>>")
-    gap = F.left("piece", F.length("piece") - F.length("token"))
-    shown = F.when(opens, F.concat(gap, F.lit(REDACTED))).when(~hit, F.col("piece"))
-    redacted = F.array_join(in_order(F.struct("position", shown.alias("shown")))["shown"], "")
-    return (
-        tagged.withColumns(edges)
-        .groupBy(*keys)
-        .agg(
-            F.when(F.max("has_text"), spans).alias("spans"),
-            F.when(F.max("has_text"), redacted).alias("redacted"),
-        )
+def _examples(annotated: DataFrame, slots: int) -> DataFrame:
+    """Each distinct combination of ``features`` and ``label``, with its number as ``weight``."""
+    keys = ["note_id"]
+    counted = (
+        _with_features(tokenize(annotated, keys, "note_text", {}), keys, slots)
+        .withColumn("offset", F.col("end") - F.length("token"))
+        .where(F.isnotnull("offset"))
+        .join(_offsets(annotated, "phi_spans"), [*keys, "offset"], "left")
+        .groupBy(*_FEATURES, F.isnotnull("phi_spans").cast("double").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"))
+    )
+    faint = [{**dict.fromkeys(_FEATURES, 0), **example} for example in _PRIOR]
+    prior = literal_rows(annotated.sparkSession, faint, as_ddl(dict(counted.dtypes)))
+    examples = counted.unionByName(prior).select(_one_hot(slots), "label", "weight")
+    # Every step of the fit runs one task per partition, so there must be no tiny ones.
+    return materialize(examples.hint("rebalance"))
+
+
+def _one_hot(slots: int) -> Column:
+    """The features as one sparse vector. SQL can only make one by reading Spark's JSON form."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(_FEATURES) * slots).alias("size"),
+        F.array(*(F.col(name) + n * slots for n, name in enumerate(_FEATURES))).alias("indices"),
+        F.array_repeat(F.lit(1.0), len(_FEATURES)).alias("values"),
     )
+    as_json = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"].alias("features")
