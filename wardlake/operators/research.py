@@ -117,16 +117,39 @@ def deidentify_labs(labs: DataFrame, key: str) -> DataFrame:
 
 def research_cohort(patients: DataFrame, encounters: DataFrame, labs: DataFrame) -> DataFrame:
     """One row per patient of the three de-identified tables, with the extent of their record."""
-    key = "patient_hash_id"
-    person = [key, "birth_year", "age_group", "gender", "city", "state", "zip3"]
-    visits = encounters.groupBy(key).agg(
+    return _cohort(patients, _extents(encounters, labs, "patient_hash_id"))
+
+
+def cohort_without_extract(
+    patients: DataFrame, encounters: DataFrame, labs: DataFrame, key: str
+) -> DataFrame:
+    """``research_cohort`` for de-identified patients, straight from curated encounters and labs.
+
+    It counts first, and so hashes one id per patient rather than one per record.
+    """
+    visits = _in_use(encounters)
+    day = clock.days_between(_earliest(visits, "encounter_date"), "encounter_date")
+    dated = visits.withColumn("days_since_cohort_start", day)
+    extents = [
+        extent.withColumn("patient_hash_id", pseudonym("patient_id", key)).drop("patient_id")
+        for extent in _extents(dated, _in_use(labs), "patient_id")
+    ]
+    return _cohort(patients, extents)
+
+
+def _extents(encounters: DataFrame, labs: DataFrame, patient: str) -> list[DataFrame]:
+    visits = encounters.groupBy(patient).agg(
         F.count("*").alias("total_encounters"),
         F.min("days_since_cohort_start").alias("first_encounter_day"),
         F.max("days_since_cohort_start").alias("last_encounter_day"),
     )
-    totals = [visits, count_per_patient(labs, "total_lab_tests", key)]
+    return [visits, count_per_patient(labs, "total_lab_tests", patient)]
+
+
+def _cohort(patients: DataFrame, extents: Sequence[DataFrame]) -> DataFrame:
+    person = ["patient_hash_id", "birth_year", "age_group", "gender", "city", "state", "zip3"]
     counts = ["total_encounters", "total_lab_tests"]
-    return with_totals(patients, totals, counts, key).select(
+    return with_totals(patients, extents, counts, "patient_hash_id").select(
         *person, *counts, "first_encounter_day", "last_encounter_day"
     )
 

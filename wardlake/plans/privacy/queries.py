@@ -105,12 +105,9 @@ def research_cohort(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, key: str = DEMO_KEY
 ) -> DataFrame:
     """The research cohort in its strict release: no city, and no birth year from age 90 on."""
-    patients = Layers(spark, data_dir).curated(PATIENTS)
-    return research.research_cohort(
-        research.deidentify_patients(patients, as_of, key, strict=True),
-        deidentify_encounters(spark, data_dir, key),
-        deidentify_labs(spark, data_dir, key),
-    )
+    patients, encounters, labs = map(Layers(spark, data_dir).curated, schemas.CURATED_ENTITIES)
+    released = research.deidentify_patients(patients, as_of, key, strict=True)
+    return research.cohort_without_extract(released, encounters, labs, key)
 
 
 def trial_cohort(
