@@ -108,6 +108,24 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if is_short else keys, keys.columns, "left_semi")
 
 
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``keys``, joined as in ``restrict_to``. Null matches null."""
+    is_short = keys.count() <= MAX_BROADCAST_KEYS
+    listed = (F.broadcast(keys) if is_short else keys).alias("_listed")
+    same = [F.col(f"_rows.{key}").eqNullSafe(F.col(f"_listed.{key}")) for key in keys.columns]
+    return rows.alias("_rows").join(listed, same, "left_anti")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``table``, a stored table with one narrow row per key, however hot the keys of ``rows``.
+
+    A short table is broadcast, so that the rows are not shuffled. A long one gets a salted join.
+    """
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,6 +13,10 @@ class Location:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the file system that Spark takes for a bare path."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -30,14 +34,14 @@ class Location:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Make a small file appear whole or not at all. An existing one is never replaced."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         draft = self._make_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
