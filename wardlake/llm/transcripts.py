@@ -64,22 +64,23 @@ class TranscriptModel:
     def turns(self, transcript: Column | str) -> Column:
         """The transcript's turns, as structs of ``role`` and ``text``.
 
-        A turn's text has no marker and no white space around it. A transcript that is null or
-        blank has no turns.
+        A turn's text has no marker and no white space around it. A blank line never opens a turn,
+        so a transcript that is null or blank has none.
         """
 
         def decode(lines: pa.Array) -> pa.Array:
             return self._decode(lines)
 
         ship_library()
-        # The mark keeps Spark from copying the call into every expression that uses the turns.
-        return F.arrow_udf(decode, _TURNS).asNondeterministic()(_observed(_lines(transcript)))
+        return F.arrow_udf(decode, _TURNS)(_observed(_lines(transcript)))
 
     def _decode(self, transcripts: pa.Array) -> pa.Array:
         lines = transcripts.flatten()
         offsets = offsets_of(transcripts.value_lengths().to_numpy())
         seen = lines.field("observations").flatten().to_numpy().reshape(-1, _FEATURES)
         scores = sum(self.emissions[column] for column in places_in(seen, self.observations).T)
+        is_blank = pc.binary_length(pc.ascii_trim_whitespace(lines.field("line"))).to_numpy() == 0
+        scores[is_blank, 1::2] = -math.inf
         role, opens = np.divmod(viterbi(scores, self.initial, self.transitions, offsets), 2)
 
         said = pc.if_else(opens == 1, lines.field("unmarked"), lines.field("line"))
@@ -151,42 +152,37 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
 
 
 def _lines(text: Column | str) -> Column:
-    whole = F.regexp_replace(text_or_empty(text), r"\A\s+", "")
-    return let(whole, lambda known: F.when(known != "", F.split(known, r"\r?\n")).otherwise(F.array()))
+    """The lines from the first that isn't blank."""
+    lines = F.split(F.regexp_replace(text_or_empty(text), r"\A\s+", ""), r"\r?\n")
+    return F.filter(lines, lambda line, at: (at > 0) | (line != ""))
 
 
 def _observed(lines: Column) -> Column:
     """Each ``line``, the same ``unmarked``, and its ``observations``: one number per feature."""
 
-    def observe(known: Column, line: Column, at: Column, marker: Column) -> Column:
+    def in_context(line: Column, previous: Column) -> Column:
+        marker = F.regexp_extract(line, _MARKER, 0)
+        return F.struct(line.alias("line"), previous.alias("previous"), marker.alias("marker"))
+
+    def observe(seen: Column) -> Column:
+        line, marker = seen["line"], seen["marker"]
         name = F.lower(F.regexp_replace(marker, r"<\|im_start\|>|\P{L}", ""))
         said = F.length(line) - F.length(marker)
-        previous = F.get(known, at - 1)
         features = (
-            F.when(marker == "", 0).otherwise(1),
-            F.when(marker != "", F.pmod(F.hash(name), F.lit(_NAME_VALUES))),
-            F.when(said == 0, 0).otherwise(F.floor(F.log2(said)) + 1),
-            F.when(previous.isNull() | (F.trim(previous) == ""), 0).otherwise(1),
+            marker != "",
+            F.when(marker != "", F.pmod(F.hash(name), F.lit(_NAME_VALUES))).otherwise(_NAME_VALUES),
+            F.when(said > 0, F.floor(F.log2(said)) + 1).otherwise(0),
+            F.trim(seen["previous"]) == "",
         )
-        numbered = [
-            F.coalesce(value.cast("int"), F.lit(_NAME_VALUES)) * _FEATURES + feature
-            for feature, value in enumerate(features)
-        ]
+        numbered = [value.cast("int") * _FEATURES + place for place, value in enumerate(features)]
         return F.struct(
             line.alias("line"),
             F.right(line, said).alias("unmarked"),
             F.array(*numbered).alias("observations"),
         )
 
-    return let(
-        lines,
-        lambda known: F.transform(
-            known,
-            lambda line, at: let(
-                F.regexp_extract(line, _MARKER, 0), lambda marker: observe(known, line, at, marker)
-            ),
-        ),
-    )
+    paired = F.zip_with(lines, F.array_prepend(lines, ""), in_context)
+    return F.transform(F.filter(paired, lambda seen: seen["line"].isNotNull()), observe)
 
 
 def _labelled_lines(examples: DataFrame) -> DataFrame:
