@@ -26,10 +26,12 @@ from wardlake.session import materialize
 
 SEED_WORDS = 3
 
-# A trigram is a seed if chance yields it once in 2 ** RARE_BITS words, or if it is in the rarer
-# half of its item. One that more than SHARED_ITEMS items hold is a template's, and is a seed only
-# for items that have nothing more specific.
+# A trigram is a seed if chance yields it once in 2 ** RARE_BITS words, if it is in the rarer half
+# of its item, or if it is the rarest of SEED_SPACING in a row, so that every excerpt holds a seed.
+# One that more than SHARED_ITEMS items hold is a template's, and is a seed only for items that
+# have nothing more specific.
 RARE_BITS = 28
+SEED_SPACING = 6
 SHARED_ITEMS = 4
 
 # An alignment must be worth MIN_WORDS unchanged words, or the whole of a shorter item. One worth
@@ -133,9 +135,16 @@ def _seeds(items: DataFrame, docs: DataFrame) -> DataFrame:
         .withColumn("limit", F.greatest(F.min("items").over(item), F.lit(SHARED_ITEMS)))
         .where(F.col("items") <= F.col("limit"))
     )
-    cutoff = F.least(F.median("bits").over(item), F.lit(RARE_BITS))
-    rare = specific.withColumn("cutoff", cutoff).where(F.col("bits") >= F.col("cutoff"))
-    return materialize(rare.select("seed", "item", "at", "length"))
+    return materialize(_rarest(specific).select("seed", "item", "at", "length"))
+
+
+def _rarest(trigrams: DataFrame) -> DataFrame:
+    item = Window.partitionBy("item")
+    ahead = item.orderBy("at").rowsBetween(0, SEED_SPACING - 1)
+    behind = item.orderBy("at").rowsBetween(1 - SEED_SPACING, 0)
+    peak = F.when(F.count("*").over(ahead) == SEED_SPACING, F.max("bits").over(ahead))
+    cutoff = F.least(F.lit(RARE_BITS), F.median("bits").over(item), F.min("peak").over(behind))
+    return trigrams.withColumn("peak", peak).withColumn("cutoff", cutoff).where("bits >= cutoff")
 
 
 def _passages(docs: DataFrame, seeds: BloomFilter, reach: int) -> DataFrame:
