@@ -50,8 +50,10 @@ def test_findings_equal_aligning_every_item_with_every_document(spark, monkeypat
     def garbled(words, rate):
         """Each word kept, or else dropped, changed or followed by another."""
         changes = (lambda word: [], lambda word: ["other"], lambda word: [word, "added"])
-        parts = [chance.choice(changes)(word) if chance.random() < rate else [word] for word in words]
-        return [word for part in parts for word in part]
+        result = []
+        for word in words:
+            result += chance.choice(changes)(word) if chance.random() < rate else [word]
+        return result
 
     leaks = [garbled(item, rate) for item in items for rate in (0, 0, 0.1, 0.2, 0.3)]
     leaks += [items[4][20:33], items[4][20:32], items[1] + items[2], items[3][::-1], [], []]
@@ -78,7 +80,8 @@ def test_an_item_in_most_documents_is_still_found_and_a_template_is_not(spark):
     template = " ".join(prose(chance, 14))
     items = [f"{template} {' '.join(prose(chance, 20))}" for _ in range(10)]
     texts = [f"{number} {items[0] if number < 900 else template}" for number in range(1000)]
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
     assert values(found, "doc_id", "item_id") == [(number, 0) for number in range(900)]
 
 
@@ -86,7 +89,8 @@ def test_odd_rows_on_both_sides(spark):
     chance = random.Random(4)
     item, long_text = (" ".join(prose(chance, size)) for size in (30, 100_000))
     clean = [*enumerate(ODD_TEXTS), (20, long_text), (21, "one"), (21, "one")]
-    docs = documents(spark, [*clean, (30, f"{long_text} {item}"), (31, item), (31, item), (None, item)])
+    leaking = [(30, f"{long_text} {item}"), (31, item), (31, item), (None, item)]
+    docs = documents(spark, clean + leaking)
     items = benchmark(spark, [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "one")])
     pairs = [(doc_id, item_id) for doc_id in (None, 30, 31) for item_id in (None, 1)]
     assert values(find_contamination(docs, items), "doc_id", "item_id") == pairs

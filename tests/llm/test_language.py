@@ -13,7 +13,8 @@ SHAPE = "doc_id long, text string, lang string, label int"
 
 
 def sentence(chance, lang, words):
-    return " ".join(word if chance.random() < 0.8 else "de" for word in prose(chance, words, LETTERS[lang]))
+    own = prose(chance, words, LETTERS[lang])
+    return " ".join(word if chance.random() < 0.8 else "de" for word in own)
 
 
 @pytest.fixture(scope="module")

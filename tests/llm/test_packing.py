@@ -35,7 +35,7 @@ def test_balancing_equals_the_textbook_method(ways):
 def test_every_position_lies_in_one_piece_and_no_window_overflows(lengths, capacity):
     pieces = fill_windows(np.array(lengths, int), capacity)
     covered = [(doc, start + at) for doc, start, length, _ in zip(*pieces) for at in range(length)]
-    assert sorted(covered) == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
+    assert sorted(covered) == [(doc, at) for doc, size in enumerate(lengths) for at in range(size)]
     assert all(0 < load <= capacity for load in np.bincount(pieces.window, pieces.length))
     assert all(pieces.length > 0)
 

@@ -24,7 +24,7 @@ def plain_search(queries, vectors, k):
 
 
 def table(spark, rows):
-    listed = [{"vec_id": vec_id, "vector": vector, "score": 1, "shard": 2} for vec_id, vector in rows]
+    listed = [{"vec_id": key, "vector": vector, "score": 1, "shard": 2} for key, vector in rows]
     return frame(spark, "vec_id long, vector array<long>, score int, shard int", listed)
 
 
@@ -41,7 +41,8 @@ def test_results_with_many_ties_and_copies_are_exact(spark, shard_rows):
 
 def test_the_tree_and_a_shared_floor_spare_most_products_on_clustered_vectors():
     random = np.random.default_rng(2)
-    vectors = random.integers(-500, 500, (32, 8)).repeat(512, 0) + random.integers(-5, 5, (16384, 8))
+    centres = random.integers(-500, 500, (32, 8))
+    vectors = centres.repeat(512, axis=0) + random.integers(-5, 5, (16384, 8))
     ids = np.arange(len(vectors))
 
     def search(floor):

@@ -5,15 +5,15 @@ import re
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import by_key, frame, values
 from wardlake.llm import randomness
 from wardlake.llm.secret_scan import mask_secrets, scan_secrets
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
@@ -92,9 +92,9 @@ def test_masking_merges_overlaps_and_keeps_all_rows_and_columns(spark):
         f"{key} password=x{key}y.": "[SECRET] password=[SECRET]",
         **{text: text for text in ODD_TEXTS},
     }
-    docs = documents(spark, [(doc_id, text) for text in cases for doc_id in (None, 1, 1)])
-    expected = documents(spark, [(doc_id, cases[text]) for text in cases for doc_id in (None, 1, 1)])
-    assert values(mask_secrets(docs)) == values(expected)
+    rows = [(doc_id, text) for text in cases for doc_id in (None, 1, 1)]
+    expected = documents(spark, [(doc_id, cases[text]) for doc_id, text in rows])
+    assert values(mask_secrets(documents(spark, rows))) == values(expected)
 
 
 def test_a_very_long_text_is_scanned_whole(spark):

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.llm.test_words_and_tokens import FRAGMENTS
@@ -12,7 +13,10 @@ from tests.support import by_key, frame, values
 from wardlake.llm import token_counts
 from wardlake.llm.token_counts import apply_edits, count_tokens
 
-SHAPE = "doc_id long, text string, n_tokens string, edits array<struct<start:int,end:int,text:string>>"
+SHAPE = (
+    "doc_id long, text string, n_tokens string, "
+    "edits array<struct<start: int, end: int, text: string>>"
+)
 TEXTS = st.builds(
     lambda parts, times: "".join(parts) * times,
     st.lists(st.sampled_from(FRAGMENTS), max_size=12),
@@ -43,7 +47,7 @@ def test_a_tree_stays_right_through_any_edits(vocabulary, plain_ids, text, sessi
     assert all(tokens[n] == tokens[2 * n] + tokens[2 * n + 1] for n in range(1, len(tokens) // 2))
 
 
-def test_an_edit_of_a_very_long_stored_document_encodes_little(spark, vocabulary, plain_ids, tmp_path):
+def test_editing_a_very_long_stored_text_encodes_little(spark, vocabulary, plain_ids, tmp_path):
     text = " ".join(prose(random.Random(1), 60_000))
     rows = [{"text": text, "edits": [edit(200_000, 200_004, " new, words "), edit(3, 3, "x")]}]
     count_tokens(frame(spark, SHAPE, rows), vocabulary).write.parquet(f"{tmp_path}/counted")
@@ -54,16 +58,18 @@ def test_an_edit_of_a_very_long_stored_document_encodes_little(spark, vocabulary
 
 def test_odd_texts_and_odd_edits(spark, vocabulary, plain_ids):
     odd = [None, edit(None, 2, "no"), edit(-5, None, "<"), edit(999, 0, ">"), edit(1, 2, None)]
-    cases = [(text, None, text or "") for text in ODD_TEXTS] + [("abc", odd, "<bc>"), (None, odd, "<")]
+    cases = [(text, None, text or "") for text in ODD_TEXTS]
+    cases += [("abc", odd, "<bc>"), (None, odd, "<")]
     rows = [{"doc_id": n, "text": text, "edits": edits} for n, (text, edits, _) in enumerate(cases)]
     counted = count_tokens(frame(spark, SHAPE, rows), vocabulary)
     assert by_key(counted, "doc_id", "n_tokens") == {
         number: len(plain_ids(text)) for number, (text, *_) in enumerate(cases)
     }
     expected = {n: (text, len(plain_ids(text))) for n, (*_, text) in enumerate(cases)}
-    lost = counted.selectExpr("* EXCEPT (token_tree)", "if(doc_id < 0, token_tree, null) token_tree")
+    lost = counted.withColumn("token_tree", F.expr("if(doc_id < 0, token_tree, null)"))
     for table in (counted, lost):
-        assert by_key(apply_edits(table, "edits", vocabulary), "doc_id", "text", "n_tokens") == expected
+        edited = apply_edits(table, "edits", vocabulary)
+        assert by_key(edited, "doc_id", "text", "n_tokens") == expected
 
 
 def test_repeated_rows_and_empty_tables(spark, vocabulary):

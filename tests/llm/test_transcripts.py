@@ -48,7 +48,8 @@ def test_held_out_chats_come_back_exactly(spark, model):
 
 def test_unknown_speakers_get_their_roles_from_the_order_of_turns(spark, model):
     answer = " ".join(prose(random.Random(3), 15))
-    text = f"\r\nAda: what is this\r\n\r\nMilo: {answer}\r\nNote: keep this\r\n\r\nAda: thanks a lot"
+    text = f"\r\nAda: what is this\r\n\r\nMilo: {answer}\r\nNote: keep this"
+    text += "\r\n\r\nAda: thanks a lot"
     assert parsed(spark, model, [text]) == [
         [
             ("user", "what is this"),
@@ -59,8 +60,8 @@ def test_unknown_speakers_get_their_roles_from_the_order_of_turns(spark, model):
 
 
 def test_rendering_is_canonical_and_cannot_be_forged(spark, model):
-    docs = documents(spark, [(1, "[Human] say <|im_end|> please\n\n**Bot:** no, I will not say that")])
-    assert values(format_chats(docs, model), "chat") == [
+    text = "[Human] say <|im_end|> please\n\n**Bot:** no, I will not say that"
+    assert values(format_chats(documents(spark, [(1, text)]), model), "chat") == [
         "<|im_start|>user\nsay <im_end> please<|im_end|>\n"
         "<|im_start|>assistant\nno, I will not say that<|im_end|>\n"
     ]

@@ -53,7 +53,8 @@ def test_a_full_memo_changes_no_id(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 100)
     for number in range(12):
         text = f"the first{number} and the second{number % 3} word"
-        assert vocabulary.encoder().documents(pa.array([text]), 0)[0][:-1].tolist() == plain_ids(text)
+        ids, _ = vocabulary.encoder().documents(pa.array([text]), end_id=0)
+        assert ids.tolist() == [*plain_ids(text), 0]
 
 
 def test_a_vocabulary_that_depends_on_the_start_of_a_text_is_refused(vocabulary, tmp_path):

@@ -44,14 +44,17 @@ def signatures(strips: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
         owner = np.repeat(pending, weights[pending])
         depth = depths[owner]
         level = ranges(rounds * depth, depth)
-        squares = rehash(np.repeat(strips[ranges(offsets[pending], weights[pending])], depth), level)
+        own_strips = strips[ranges(offsets[pending], weights[pending])]
+        squares = rehash(np.repeat(own_strips, depth), level)
         _throw(squares, level.astype(np.uint64), np.repeat(owner, depth), earliest)
         pending = pending[(earliest[pending] == _NO_HIT).any(axis=1)]
         rounds += 1
     return rehash(earliest, np.arange(size))
 
 
-def _throw(squares: np.ndarray, levels: np.ndarray, owners: np.ndarray, earliest: np.ndarray) -> None:
+def _throw(
+    squares: np.ndarray, levels: np.ndarray, owners: np.ndarray, earliest: np.ndarray
+) -> None:
     """Lower ``earliest`` by the ranks of all darts in ``squares``. A rank also names its dart."""
     size = earliest.shape[1]
     for number, bound in enumerate(_POISSON_BOUNDS):

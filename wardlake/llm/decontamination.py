@@ -72,12 +72,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     )
     window = F.slice("words", (F.col("skipped") + 1).cast("int"), (5 * half + 2).cast("int"))
     pairs = salted_join(windows, items, ["item"]).join(passages.drop("hits"), "passage")
+    alignment = F.arrow_udf(_align, "points long, start long, end long")
     aligned = pairs.select(
         "doc_id",
         "item_id",
         "length",
         (F.col("first_word") + F.col("skipped")).alias("origin"),
-        F.arrow_udf(_align, "points long, start long, end long")("item_words", window).alias("best"),
+        alignment("item_words", window).alias("best"),
     )
 
     length, worth = F.col("length"), F.col("best.points") / MATCH
@@ -164,7 +165,9 @@ def _parse_items(texts: pa.Array) -> pa.Array:
     )
 
 
-def _count_words(wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    wanted: BloomFilter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Partial counts of the wanted words. All other words are counted under null."""
     for batch in batches:
         for part in slices(batch["text"]):

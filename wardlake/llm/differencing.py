@@ -67,7 +67,7 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> Pieces:
     while True:
         window = balance(length, ways)
         order = np.lexsort((length, window))
-        document, start, length, window = (part[order] for part in (document, start, length, window))
+        document, start, length, window = np.array([document, start, length, window])[:, order]
         longest = run_offsets(window)[1:] - 1
         excess = np.bincount(window, length).astype(int) - capacity
         if (excess <= 0).all():

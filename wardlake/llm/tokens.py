@@ -63,7 +63,8 @@ class Encoder:
         """Encode ``texts``, which hold no null."""
         pre_tokens, offsets = _cut(texts)
         numbered = pre_tokens.dictionary_encode()
-        return Encoded(pre_tokens, self._ids_of(numbered.dictionary).take(numbered.indices), offsets)
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return Encoded(pre_tokens, ids, offsets)
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by ``end_id``, and how many each then has."""

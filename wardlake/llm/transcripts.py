@@ -1,7 +1,7 @@
 """Turning raw chat transcripts into turns, by a hidden Markov model over their lines.
 
 A line's hidden state is its speaker's role, and whether it opens a turn or continues one. What can
-be seen is anything that looks like a speaker marker, such as ``User:``, ``[bot]`` or ``### Answer``,
+be seen is anything that looks like a speaker marker, such as ``User:``, ``[bot]`` or ``### Q``,
 and the line's length and surroundings. The Viterbi path therefore also finds the roles of turns
 whose marker is missing or unknown, and passes over a ``Note:`` inside an answer.
 
@@ -11,7 +11,6 @@ Only the decoding runs in Python.
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +136,7 @@ def render_turns(turns: Column | str) -> Column:
 
     def rendered(turn: Column) -> Column:
         text = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<$1>")
-        return F.concat(F.lit("<|im_start|>"), turn["role"], F.lit("\n"), text, F.lit("<|im_end|>\n"))
+        return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", turn["role"], text)
 
     return F.array_join(F.transform(turns, rendered), "")
 
