@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is written to the shared folder, where the next one reads it."""
+    """Apply all stages. Each result goes to the shared folder, where the next stage reads it."""
     docs, folder = read(spark, sf_dir, "documents"), work_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
