@@ -28,6 +28,7 @@ def treat_small_groups_as_hot(patch: pytest.MonkeyPatch) -> None:
     """Send a handful of rows down the paths that are meant for very large groups and tables."""
     patch.setattr(skew, "ROWS_PER_TASK", 5)
     patch.setattr(skew, "MAX_SLICES", 6)
+    patch.setattr(skew, "MAX_SCANNED_KEYS", 1)
     patch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
     patch.setattr(readmissions, "BLOCK_SIZE", 3)
     patch.setattr(sinks, "LARGE_PART_BYTES", 0)
@@ -90,6 +91,18 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many stored rows Spark has to read to compute ``result``."""
+    settings = result.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", False)
+    try:
+        result.collect()
+    finally:
+        settings.set("spark.sql.adaptive.enabled", True)
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def run_selected(
     request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Query], data_dir: str
 ) -> dict[str, Future]:

@@ -3,17 +3,29 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, at, by_key, change, data_folder, land, run_sql, values
-from wardlake.jobs.ingest import ingest_change_log
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    change,
+    data_folder,
+    frame,
+    land,
+    rows_scanned,
+    run_sql,
+    values,
+)
+from wardlake.cli.streams import stream_lab_alerts
+from wardlake.jobs.ingest import ingest_change_log, load_as_changes
 from wardlake.operators import skew
 from wardlake.operators.spend_anomalies import cost_baseline
 from wardlake.plans.catalog import all_queries, equivalent_sql
 from wardlake.plans.layers import AS_OF, Layers
-from wardlake.sources.readers import source_path
+from wardlake.sources.readers import LogReloaded, source_path
 from wardlake.sources.schemas import ENCOUNTERS, LAB_RESULTS, METERING, PATIENTS, QUERY_HISTORY
 from wardlake.streaming import clinical, cost, evolution, phi, sinks, staging, state, summary
 from wardlake.streaming.sinks import CountTable, StreamTable, finish
@@ -228,3 +240,96 @@ def test_small_batches_are_folded_without_rewriting_the_large_first_one(spark, o
         monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
         seen = by_key(table.read(), "id", "seen")
         assert len(seen) == 50_000 and [seen[key] for key in range(7)] == [6, 5, 4, 3, 2, 1, 1]
+
+
+def test_queries_see_the_changes_that_landed_after_the_last_batch(spark, data):
+    def result(name, patient, captured=AS_OF, **details):
+        return change("UPDATE", captured, lab_result_id=name, patient_id=patient, **details)
+
+    labs = source_path(data.data_dir, LAB_RESULTS)
+    land(source_path(data.data_dir, PATIENTS), PATIENTS, [{"patient_id": "P"}])
+    land(labs, LAB_RESULTS, [result("stays", "P"), result("moves", "P"), result("other", "Q")])
+    finish(state.stream_current_state(data.stream(LAB_RESULTS), data.state(LAB_RESULTS), None))
+    critical = result("new", "P", abnormal_flag="CRITICAL", test_date=AS_OF)
+    land(labs, LAB_RESULTS, [critical, result("moves", "Q"), result("other", "P", "2020-01-01")])
+
+    _empty, consumed, waiting = sorted(data.raw(LAB_RESULTS).inputFiles())
+    assert {consumed, waiting} & set(data.current(LAB_RESULTS).inputFiles()) == {waiting}
+    alerts = all_queries()["critical_lab_alerts"](spark, data.data_dir)
+    assert values(alerts, "lab_result_id") == ["new"]
+    assert values(data.curated_for(LAB_RESULTS, ["P"]), "lab_result_id") == ["new", "stays"]
+
+
+def load(raw, *names, failing=False):
+    """Load patients. A failing load has written them completely when its other table fails."""
+    extracts = {PATIENTS: frame(raw.spark, PATIENTS, [{"patient_id": name} for name in names])}
+    if failing:
+        lost = F.raise_error(F.lit("lost")).cast("string")
+        extracts[ENCOUNTERS] = frame(raw.spark, ENCOUNTERS, [{}]).withColumn("facility_id", lost)
+    load_as_changes(raw.spark, extracts, raw.data_dir, AS_OF)
+
+
+def test_streams_see_neither_replaced_nor_failed_loads(spark, tmp_path):
+    raw = Layers(spark, f"{tmp_path}/raw data")
+
+    def maintained():
+        finish(state.stream_current_state(raw.stream(PATIENTS), raw.state(PATIENTS), None))
+        return values(raw.state(PATIENTS).read(), "patient_id")
+
+    def staged(name):
+        finish(staging.stream_staging(raw.stream(PATIENTS), PATIENTS, f"{tmp_path}/{name}", None))
+        return values(spark.read.parquet(f"{tmp_path}/{name}"), "patient_id")
+
+    load(raw, "keep", "old")
+    assert maintained() == staged("early") == ["keep", "old"]
+    load(raw, "keep")
+    with pytest.raises(PySparkException):
+        load(raw, "failed", failing=True)
+    landing = land(tmp_path / "landing", PATIENTS, [{"patient_id": "later"}])
+    ingest_change_log(spark, PATIENTS, landing, raw.data_dir)
+
+    assert values(raw.current(PATIENTS), "patient_id") == ["keep", "later"]
+    assert maintained() == staged("fresh") == ["keep", "later"]
+    assert raw.state(PATIENTS).unconsumed(raw.raw(PATIENTS)) is None
+    with pytest.raises(LogReloaded):
+        staged("early")
+
+
+def test_a_load_stops_a_running_stream(spark, tmp_path, out):
+    raw = Layers(spark, f"{tmp_path}/raw")
+    load(raw, "old")
+    query = staging.stream_staging(raw.stream(PATIENTS), PATIENTS, out, "0 seconds")
+    try:
+        query.processAllAvailable()
+        load(raw, "new")
+        with pytest.raises(StreamingQueryException, match="loaded anew"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert values(spark.read.parquet(out), "patient_id") == ["old"]
+
+
+def test_a_result_that_precedes_its_patient_alerts_exactly_once(spark, data, out):
+    def alerts_after(source, row):
+        land(source_path(data.data_dir, source), source, [row])
+        stream_lab_alerts(spark, data.data_dir, out, lag="once")
+        return values(StreamTable(spark, out).read(), "lab_result_id")
+
+    result = change(lab_result_id="L", patient_id="P", abnormal_flag="Critical", test_date=AS_OF)
+    assert alerts_after(LAB_RESULTS, result) == []
+    assert alerts_after(PATIENTS, {"patient_id": "P"}) == ["L"]
+    forget_last_commit(Path(out))
+    assert alerts_after(LAB_RESULTS, result) == ["L"]
+
+
+def test_lookups_read_a_small_part_of_compacted_state(spark, out):
+    blank = frame(spark, LAB_RESULTS, []).drop("lab_result_id", "patient_id", "_cdc_operation")
+    ids = ("sha1(string(id)) AS lab_result_id", "string(id % 100000) AS patient_id")
+    rows = spark.range(400_000).selectExpr(*ids, "'INSERT' AS _cdc_operation")
+    rows = rows.unionByName(blank, allowMissingColumns=True)
+    table = state.StateTable(spark, out, LAB_RESULTS)
+    table.add(rows, 0)
+    table.add(rows.limit(1), 1)
+    table.compact()
+    assert rows_scanned(table.read().where("patient_id = '777'")) < 50_000
+    assert rows_scanned(table.lookup(spark.range(1).selectExpr(ids[0]))) < 100_000

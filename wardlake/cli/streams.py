@@ -36,7 +36,7 @@ def stream_state(spark: SparkSession, data: str, entity: Entity, lag: str = DEFA
 
 
 def compact_state(spark: SparkSession, data: str, entity: Entity) -> None:
-    """Merge an entity's maintained rows into one part, which queries read without a shuffle."""
+    """Merge an entity's maintained rows into one part, laid out for lookups by patient."""
     Layers(spark, data).state(entity).compact()
 
 
@@ -76,10 +76,10 @@ def stream_lab_alerts(
     """Raise an alert for each fresh critical lab result."""
     layers = Layers(spark, data)
     table = StreamTable(spark, out)
-    labs = layers.stream(schemas.LAB_RESULTS)
+    labs, arrivals = map(layers.stream, (schemas.LAB_RESULTS, schemas.PATIENTS))
     finish(
         clinical.stream_critical_alerts(
-            labs, lambda: layers.current(schemas.PATIENTS), table, _lag(lag), watermark
+            labs, lambda: layers.current(schemas.PATIENTS), table, _lag(lag), watermark, arrivals
         )
     )
 

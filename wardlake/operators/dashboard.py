@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from wardlake.functions import clock
 from wardlake.functions.numbers import first_match
 from wardlake.functions.text import patient_name
+from wardlake.operators import skew
 from wardlake.operators.rollups import count_per_patient, with_totals
-from wardlake.operators.skew import restrict_to, salted_join, top_per_group
 from wardlake.session import materialize
 
 PatientIds = Sequence[str] | None
@@ -37,7 +37,7 @@ def _of_patients(rows: DataFrame, patient_ids: PatientIds) -> DataFrame:
 
 def _latest(rows: DataFrame, moment: str, key: str, count: int) -> DataFrame:
     order = [F.desc_nulls_last(moment), F.asc(key)]
-    latest = top_per_group(rows, ["patient_id"], order, count, "recency")
+    latest = skew.top_per_group(rows, ["patient_id"], order, count, "recency")
     return latest.withColumn("recency", F.col("recency").cast("long"))
 
 
@@ -107,25 +107,34 @@ def is_critical() -> Column:
     return F.upper("abnormal_flag") == "CRITICAL"
 
 
-def alerts_with_contacts(critical: DataFrame, patients: DataFrame) -> DataFrame:
-    """One alert per critical result whose patient is known, with whom to call."""
-    results = materialize(critical.select("lab_result_id", "patient_id", *ALERT_DETAILS))
-    concerned = restrict_to(patients, results.select("patient_id"))
-    contacts = concerned.select("patient_id", patient_name(), "phone")
-    return salted_join(results, contacts, ["patient_id"]).select(
-        "lab_result_id",
-        *contacts.columns,
-        *ALERT_DETAILS,
-        F.lit("CRITICAL").alias("alert_level"),
-    )
+def is_recent_critical(as_of: datetime) -> Column:
+    """Whether a raw or curated lab result is critical and was drawn in the last day."""
+    return is_critical() & in_last_day("test_date", as_of)
+
+
+def is_recent_emergency(as_of: datetime) -> Column:
+    """Whether a raw or curated encounter is an emergency visit of the last day."""
+    return (F.upper("encounter_type") == "EMERGENCY") & in_last_day("encounter_date", as_of)
+
+
+def alerts_with_contacts(results: DataFrame, patients: DataFrame) -> DataFrame:
+    """One alert, with whom to call, per stored critical result whose patient is known."""
+    contacts = patients.select("patient_id", patient_name(), "phone")
+    if results.count() <= skew.ROWS_PER_TASK:
+        alerts = contacts.join(F.broadcast(results), "patient_id")
+    else:
+        alerts = skew.salted_join(results, contacts, ["patient_id"])
+    level = F.lit("CRITICAL").alias("alert_level")
+    return alerts.select("lab_result_id", *contacts.columns, *ALERT_DETAILS, level)
 
 
 def critical_lab_alerts(
     labs: DataFrame, patients: DataFrame, as_of: datetime, newest: int | None = None
 ) -> DataFrame:
     """The critical results drawn in the last 24 hours: all of them, or the ``newest`` few."""
-    critical = labs.where(is_critical() & in_last_day("test_date", as_of))
-    alerts = alerts_with_contacts(critical, patients)
+    critical = labs.where(is_recent_critical(as_of))
+    results = materialize(critical.select("lab_result_id", "patient_id", *ALERT_DETAILS))
+    alerts = alerts_with_contacts(results, patients)
     if newest is not None:
         alerts = alerts.orderBy(F.desc("test_date"), "lab_result_id").limit(newest)
     *details, level = alerts.columns
@@ -137,8 +146,7 @@ def ed_census(encounters: DataFrame, as_of: datetime) -> DataFrame:
     """Emergency visits, distinct patients and mean stay for each hour of the last day."""
     stay = clock.minutes_between("encounter_date", "discharge_date")
     return (
-        encounters.where(F.col("encounter_type") == "EMERGENCY")
-        .where(in_last_day("encounter_date", as_of))
+        encounters.where(is_recent_emergency(as_of))
         .groupBy(clock.hour_start("encounter_date").alias("census_hour"))
         .agg(
             F.count("*").alias("ed_visits"),

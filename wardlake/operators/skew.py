@@ -21,7 +21,8 @@ ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 
-# The most keys that are broadcast to filter a table.
+# The most keys that filter a table as a condition of its scan, and as a broadcast.
+MAX_SCANNED_KEYS = 1_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -101,10 +102,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key occurs in ``keys``, which is a stored table.
 
-    A short list is broadcast and filters the rows without a shuffle. A long one is joined, and
-    there Spark splits hot keys by itself, because both sides come straight from storage.
+    A handful of keys reach the scan, which then skips files and pages by their statistics. A short
+    list is broadcast and filters the rows without a shuffle. A long one is joined, and there Spark
+    splits hot keys by itself, because both sides come straight from storage.
     """
-    is_short = keys.count() <= MAX_BROADCAST_KEYS
+    count = keys.count()
+    if count <= MAX_SCANNED_KEYS:
+        listed = keys.collect()
+        for name in keys.columns:
+            rows = rows.where(F.col(name).isin(list({row[name] for row in listed} - {None})))
+        if len(keys.columns) == 1:
+            return rows
+    is_short = count <= MAX_BROADCAST_KEYS
     return rows.join(F.broadcast(keys) if is_short else keys, keys.columns, "left_semi")
 
 
@@ -116,12 +125,14 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.alias("_rows").join(listed, same, "left_anti")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``table``, a stored table with one narrow row per key, however hot the keys of ``rows``.
 
     A short table is broadcast, so that the rows are not shuffled. A long one gets a salted join.
     """
-    if table.count() <= MAX_BROADCAST_KEYS:
+    if table.count() * len(table.columns) <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 

@@ -43,13 +43,13 @@ def recent_labs(spark: SparkSession, data_dir: str, patient_ids: PatientIds = No
 def critical_lab_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The critical lab results drawn in the last 24 hours, with whom to call."""
     data = Layers(spark, data_dir)
-    labs = data.curated(LAB_RESULTS, dashboard.in_last_day("test_date", as_of))
+    labs = data.curated(LAB_RESULTS, dashboard.is_recent_critical(as_of))
     return dashboard.critical_lab_alerts(labs, data.curated(PATIENTS), as_of)
 
 
 def ed_census(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Emergency visits, distinct patients and mean stay for each hour of the last day."""
-    recent = dashboard.in_last_day("encounter_date", as_of)
+    recent = dashboard.is_recent_emergency(as_of)
     return dashboard.ed_census(Layers(spark, data_dir).curated(ENCOUNTERS, recent), as_of)
 
 

@@ -11,9 +11,11 @@ from wardlake.operators.cdc import cdc_current_state, current_state_of_few, curr
 from wardlake.operators.curated import conform_curated
 from wardlake.operators.facts import FACTS
 from wardlake.operators.staging import STAGERS
+from wardlake.sources.files import Location
 from wardlake.sources.readers import BULK_FILES, read_source, read_stream, source_path
-from wardlake.sources.schemas import Entity, Source
-from wardlake.streaming.state import StateTable
+from wardlake.sources.schemas import CLINICAL_NOTES, OUTSIDE_NOTES, Entity, Source
+from wardlake.sources.tables import ChangeLog
+from wardlake.streaming.state import SharedState
 
 # The clock of a query that is given none. It is fixed so that results can be reproduced.
 AS_OF = datetime(2024, 1, 30, 23, 59)
@@ -32,24 +34,35 @@ class Layers:
     def raw_tables(self, *sources: Source) -> dict[str, DataFrame]:
         return {source.name: self.raw(source) for source in sources}
 
+    def notes(self) -> dict[str, DataFrame]:
+        """The clinical notes, and those that other practices sent in if the folder has any."""
+        has_outside = Location(self.spark, source_path(self.data_dir, OUTSIDE_NOTES)).exists()
+        return self.raw_tables(CLINICAL_NOTES, *([OUTSIDE_NOTES] if has_outside else []))
+
     def stream(self, source: Source, files_per_batch: int = BULK_FILES) -> DataFrame:
         return read_stream(self.spark, source_path(self.data_dir, source), source, files_per_batch)
 
-    def state(self, entity: Entity) -> StateTable:
-        """Where a stream may maintain the entity's current rows for all queries to share."""
-        return StateTable(self.spark, f"{self.data_dir}/current/{entity.name}", entity)
+    def state(self, entity: Entity) -> SharedState:
+        """Where a stream may maintain the entity's current rows for all queries to share.
+
+        Each load of the log has its own, so a reload starts the stream and its table afresh.
+        """
+        generation = ChangeLog(self.spark, source_path(self.data_dir, entity)).generation()
+        path = f"{self.data_dir}/current/{entity.name}/load-{generation}"
+        return SharedState(self.spark, path, entity)
 
     def current(self, entity: Entity, recent: Column | None = None) -> DataFrame:
-        """The maintained current rows if there are any, else those that follow from the log.
+        """The current rows that follow from the whole log, however far a stream has come.
 
         ``recent`` keeps only the rows that meet a condition, and spares the log's older part.
         """
-        maintained = self.state(entity)
+        log, maintained = self.raw(entity), self.state(entity)
         if maintained.exists():
-            return maintained.read() if recent is None else maintained.read().where(recent)
+            rows = maintained.read(maintained.unconsumed(log))
+            return rows if recent is None else rows.where(recent)
         if recent is None:
-            return cdc_current_state(self.raw(entity), [entity.key])
-        return current_state_where(self.raw(entity), [entity.key], recent)
+            return cdc_current_state(log, [entity.key])
+        return current_state_where(log, [entity.key], recent)
 
     def records(self, entity: Entity) -> DataFrame:
         """The current rows as the source database holds them, without the capture columns."""
@@ -63,9 +76,12 @@ class Layers:
         if patient_ids is None:
             return self.curated(entity)
         theirs = F.col("patient_id").isin(list(patient_ids))
-        if self.state(entity).exists():
-            return self.curated(entity).where(theirs)
-        return conform_curated(current_state_of_few(self.raw(entity), [entity.key], theirs), entity)
+        versions, maintained = self.raw(entity), self.state(entity)
+        if maintained.exists():
+            waiting = maintained.unconsumed(versions)
+            stored = maintained.unmerged()
+            versions = stored if waiting is None else stored.unionByName(waiting)
+        return conform_curated(current_state_of_few(versions, [entity.key], theirs), entity)
 
     def staged(self, entity: Entity, as_of: datetime) -> DataFrame:
         return STAGERS[entity](self.current(entity), as_of)

@@ -1,5 +1,6 @@
 """The few file operations that the sinks need, on any file system that Spark can reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,20 +31,34 @@ class Location:
 
     def names(self) -> list[str]:
         """The visible entries of this folder; none if it is absent."""
-        if not self.exists():
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not len(entries):
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The paths cross from the JVM as one text, "{path,path}", since a call for each is slow.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        found = f",{listing[1:-1]}".split(f",{folder}/")[1:]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def create(self, content: str | bytes = "") -> None:
-        """Make a small file appear whole or not at all. An existing one is never replaced."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        draft = self._make_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def write(self, content: str | bytes) -> None:
+        """Give a small file this content, whether it exists or not."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. An existing ``target`` is never replaced."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
+    def create(self, content: str | bytes = "") -> None:
+        """Make a small file appear whole or not at all. An existing one is never replaced."""
+        if self.exists():
             raise FileExistsError(self._path.toString())
+        draft = copy.copy(self)
+        draft._path = self._make_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft.write(content)
+        draft.move_to(self)

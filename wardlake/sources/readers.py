@@ -3,14 +3,33 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlake.functions.numbers import first_match
 from wardlake.sources.files import Location
-from wardlake.sources.schemas import Entity, Source, require_columns
-from wardlake.sources.tables import KEYED_FLAG, Table
+from wardlake.sources.schemas import Entity, SchemaError, Source, require_columns
+from wardlake.sources.tables import KEYED_FLAG, ChangeLog, Table
 
 # A long history is streamed in batches that fill a large cluster, so that a stop loses only one.
 BULK_FILES = 10_000
 
+# What the name of a part holds if it replaces all earlier ones.
+_REPLACES = "-0000000000-"
+
+# By type, a value that no record has, in SQL.
+_STAND_INS = {
+    "string": "'\ufdd0absent'",
+    "array<string>": "array('\ufdd0absent')",
+    "bigint": "-8765432109876543210L",
+    "date": "DATE '8765-04-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '8765-04-03 02:01:00.123456'",
+}
+
+
+class LogReloaded(RuntimeError):
+    """A stream's checkpoint belongs to contents of a change log that have since been replaced."""
+
 
 def source_path(data_dir: str, source: Source) -> str:
     """Where a data folder keeps ``source``: one Parquet file, or a folder of them."""
@@ -37,28 +56,83 @@ def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame
 
 
 def read_change_log(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """Read landed change files, failing on a missing column or a wrong type.
+    """Read landed change files, failing if any of them lacks a column or has a wrong type.
 
-    A declared schema alone would turn a missing column into nulls, so the files' own schemas
-    are checked first.
+    A declared schema alone would turn a missing column into nulls, which would then blank the
+    records' values.
     """
     landed = spark.read.option("mergeSchema", True).parquet(path)
     require_columns(landed, entity.columns, entity.name)
-    return spark.read.schema(entity.ddl).parquet(path).select(*entity.columns)
+    if short := _absent_columns(spark, path, entity).first():
+        raise SchemaError(f"{entity.name}: {short.column_name} is missing in {short.file_path}")
+    return landed.select(*entity.columns)
+
+
+def _absent_columns(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """The ``file_path`` and a ``column_name`` of each row whose file lacks a column.
+
+    Spark fills a column that a file lacks with its default, here a value that no record has.
+    """
+    defaults = {name: _stand_in(kind) for name, kind in entity.columns.items()}
+    schema = StructType.fromDDL(entity.ddl)
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": defaults[field.name]}
+    absent = first_match([(F.col(name) == F.expr(sql), name) for name, sql in defaults.items()])
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.select("_metadata.file_path", absent.alias("column_name")).dropna().distinct()
+
+
+def _stand_in(kind: str) -> str:
+    if digits := re.fullmatch(r"decimal\((\d+),(\d+)\)", kind):
+        precision, scale = map(int, digits.groups())
+        return f"-{'8' * (precision - scale)}.{'7' * scale}BD"
+    return _STAND_INS[kind]
 
 
 def read_stream(
     spark: SparkSession, path: str, source: Source, files_per_batch: int = BULK_FILES
 ) -> DataFrame:
-    """Follow the Parquet files that land at ``path``, or that a job appends to a table there.
+    """Follow the Parquet files that land at ``path``, or the committed parts of a log there.
 
-    Files of an append that stopped just short of its commit arrive too, as a repeated delivery.
+    Parts that a load has replaced are left out. What a stream has taken in cannot be taken back,
+    so a later load stops it with an error, whether it is running then or restarted afterwards.
     """
     reader = spark.readStream.schema(source.ddl).option("maxFilesPerTrigger", files_per_batch)
-    if Table(spark, path).exists():
-        reader = reader.option("recursiveFileLookup", True)
+    log = ChangeLog(spark, path)
+    generation = log.generation()
+    if log.exists():
+        rows = reader.parquet(f"{literal_path(log.path)}/{_numbers_from(generation)}*")
+        file = F.col("_metadata.file_path")
+        is_reload = file.contains(_REPLACES) & ~file.contains(f"/{generation:010d}{_REPLACES}")
+        rows = rows.where(F.assert_true(~is_reload, _reloaded(source.name)).isNull())
     elif Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the name of a file.
         folder, separator, name = path.rpartition("/")
-        path = f"{literal_path(folder)}{separator}{{{literal_path(name)}}}"
-    return reader.parquet(path).select(*source.columns)
+        rows = reader.parquet(f"{literal_path(folder)}{separator}{{{literal_path(name)}}}")
+    else:
+        rows = reader.parquet(path)
+    origin = {"source": source.name, "generation": generation}
+    return rows.select(*source.columns).withMetadata(rows.columns[0], origin)
+
+
+def pin_generation(stream: DataFrame, checkpoint: str) -> None:
+    """Note which load of its log a query follows, and refuse to go on with another."""
+    origin = stream.schema[0].metadata
+    if "generation" in origin:
+        spark, generation = stream.sparkSession, str(origin["generation"])
+        folder = f"{checkpoint}/generations/{origin['source']}"
+        if not (pinned := Location(spark, folder).names()):
+            Location(spark, f"{folder}/{generation}").create()
+        elif pinned != [generation]:
+            raise LogReloaded(_reloaded(origin["source"]))
+
+
+def _reloaded(name: str) -> str:
+    return f"{name} was loaded anew since this stream began, so start it afresh in a new folder"
+
+
+def _numbers_from(least: int) -> str:
+    """A pattern for the start of every ten-digit number from ``least`` on."""
+    digits = f"{least:010d}"
+    greater = [f"{digits[:at]}[{int(own) + 1}-9]" for at, own in enumerate(digits) if own != "9"]
+    return f"{{{','.join([digits, *greater])}}}"

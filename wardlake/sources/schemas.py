@@ -175,6 +175,10 @@ CLINICAL_NOTES = _source(
     note_text=TEXT,
     phi_spans="array<struct<span_start:int,span_end:int,kind:string>>",
 )
+OUTSIDE_NOTES = _source(
+    "outside_notes",
+    **{name: kind for name, kind in CLINICAL_NOTES.columns.items() if name != "encounter_id"},
+)
 METERING = _source(
     "warehouse_metering",
     start_time=TIMESTAMP,
@@ -240,6 +244,7 @@ CURATED_ENTITIES = (PATIENTS, ENCOUNTERS, LAB_RESULTS)
 SOURCES = (
     *ENTITIES,
     CLINICAL_NOTES,
+    OUTSIDE_NOTES,
     METERING,
     QUERY_HISTORY,
     POLICY_LOG,

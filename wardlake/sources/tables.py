@@ -142,6 +142,33 @@ class Table:
         return self.spark.read.schema(known[1]).parquet(*map(self._folder, parts))
 
 
+class ChangeLog(Table):
+    """A table that file streams follow. They know nothing of markers, only of hidden folders.
+
+    So a part is written out of sight and moved into place as it is committed.
+    """
+
+    def generation(self) -> int:
+        """The number of the write that last replaced the contents; 0 if none has."""
+        return next((part.last for part in self._live() if part.first == 0), 0)
+
+    def commit(self, part: Part) -> None:
+        folder = self._folder(part)
+        Location(self.spark, self._hidden(folder)).move_to(Location(self.spark, folder))
+        super().commit(part)
+
+    def _next_number(self) -> int:
+        """A part that was moved just before a stop has no marker, but its number is taken."""
+        numbers = (name.partition("-")[0] for name in Location(self.spark, self.path).names())
+        return max((int(number) for number in numbers if number.isdigit()), default=0) + 1
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        super()._write_files(rows, self._hidden(folder))
+
+    def _hidden(self, folder: str) -> str:
+        return f"{self.path}/_staged{folder.removeprefix(self.path)}"
+
+
 def _without_superseded(parts: Sequence[Part]) -> list[Part]:
     """The parts that no other stands for, oldest first."""
     live: list[Part] = []

@@ -15,10 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.clock import hour_start
 from wardlake.operators.cdc import is_live
 from wardlake.operators.dashboard import ALERT_DETAILS, alerts_with_contacts, is_critical
-from wardlake.streaming.sinks import ALERT_LAG, CountTable, Lag, StreamTable
+from wardlake.operators.skew import restrict_to
+from wardlake.sources.tables import Table
+from wardlake.streaming.sinks import ALERT_LAG, CountTable, Lag, StreamTable, bind_inputs
 
 FRESH_HOURS = 24
 
+_FLOOD_SLICES = 256
+
 
 def _first_sightings(
     changes: DataFrame, columns: Sequence[str], watermark: str | None
@@ -28,14 +32,9 @@ def _first_sightings(
         captured = F.col("_cdc_timestamp").cast("timestamp").alias("_captured")
         timed = changes.select(*columns, captured).withWatermark("_captured", watermark)
         return timed.dropDuplicatesWithinWatermark(list(columns)).drop("_captured")
-    # Unlike dropDuplicates, an aggregation combines a flood of copies before the shuffle.
-    return (
-        changes.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("only_in_this_batch"))
-        .where("only_in_this_batch")
-        .select(*columns)
-    )
+    # A flood of copies is first thinned in several slices, so that no single task receives it.
+    sliced = changes.select(*columns, (F.spark_partition_id() % _FLOOD_SLICES).alias("_slice"))
+    return sliced.dropDuplicates().drop("_slice").dropDuplicates()
 
 
 def census_table(spark: SparkSession, path: str) -> CountTable:
@@ -51,6 +50,7 @@ def stream_ed_census(
     An encounter or patient adds one to its hour when it is first seen there. The state is keyed by
     hour and id, so a crowded hour is spread over all tasks rather than held as one set.
     """
+    bind_inputs(table.path, encounters)
     measures = {"ed_visits": "encounter_id", "unique_patients": "patient_id"}
     members = (
         encounters.where(F.col("_cdc_operation") == "INSERT")
@@ -74,13 +74,31 @@ def stream_critical_alerts(
     table: StreamTable,
     lag: Lag = ALERT_LAG,
     watermark: str | None = None,
+    patient_changes: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Raise one alert for each fresh critical result of a known patient.
+    """Raise one alert for each fresh critical result, as soon as its patient is known.
 
     A repeat raises nothing, a corrected value raises a new alert, and none is ever withdrawn.
-    ``patients`` is asked for the patient table at each batch, so it may serve a newer one.
+    ``patients`` is asked for the patient table at each batch, and a result whose patient it lacks
+    is tried again with every later batch. Given the stream of ``patient_changes``, a patient's
+    arrival starts such a batch too.
     """
+    bind_inputs(table.path, labs)
+    columns = ["lab_result_id", "patient_id", *ALERT_DETAILS]
     fresh = F.col("test_date") >= F.timestamp_add("HOUR", F.lit(-FRESH_HOURS), "_cdc_timestamp")
-    critical = labs.where(is_live() & is_critical() & fresh)
-    unseen = _first_sightings(critical, ["lab_result_id", "patient_id", *ALERT_DETAILS], watermark)
-    return table.follow(unseen, lag, lambda batch: alerts_with_contacts(batch, patients()))
+    unseen = _first_sightings(labs.where(is_live() & is_critical() & fresh), columns, watermark)
+    if patient_changes is not None:
+        no_rows = patient_changes.select("patient_id").where(F.lit(False))
+        unseen = unseen.unionByName(no_rows, allowMissingColumns=True)
+    attempted = Table(table.spark, f"{table.path}/attempted_results")
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        """The results are stored before their alerts, so a stop in between loses none."""
+        if attempted.exists() and table.exists():
+            earlier = attempted.read()
+            raised = restrict_to(table.read(), earlier.select("lab_result_id"))
+            batch = batch.unionByName(earlier.subtract(raised.select(*columns))).distinct()
+        results = attempted.replace(batch)
+        return alerts_with_contacts(results, restrict_to(patients(), results.select("patient_id")))
+
+    return table.follow(unseen, lag, alerts)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.pricing import DAILY_BUDGET_USD
 from wardlake.operators.spend import daily_credits, runaway_queries
 from wardlake.operators.spend_anomalies import graded_days
-from wardlake.streaming.sinks import ALERT_LAG, Lag, StreamTable, UpsertTable
+from wardlake.streaming.sinks import ALERT_LAG, Lag, StreamTable, UpsertTable, bind_inputs
 
 
 def score_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -21,6 +21,7 @@ def stream_cost_anomalies(
 
     The state is one sum per warehouse and date. It is never dropped, since billing rows run late.
     """
+    bind_inputs(table.path, metering)
     return table.follow(daily_credits(metering), lag, lambda days: graded_days(days, baseline))
 
 
@@ -28,4 +29,5 @@ def stream_runaway_queries(
     history: DataFrame, table: StreamTable, lag: Lag = ALERT_LAG, budget: float = DAILY_BUDGET_USD
 ) -> StreamingQuery:
     """Append an alert for each statement that alone costs more than a day's ``budget``."""
+    bind_inputs(table.path, history)
     return table.follow(runaway_queries(history, budget=budget), lag)

@@ -10,7 +10,7 @@ from wardlake.operators.combine import stacked
 from wardlake.operators.scanning import phi_hits
 from wardlake.session import materialize
 from wardlake.sources.schemas import ENCOUNTERS, PATIENTS, QUERY_HISTORY, Entity, Source
-from wardlake.streaming.sinks import DEFAULT_LAG, CountTable, Lag, StreamTable, start
+from wardlake.streaming.sinks import DEFAULT_LAG, CountTable, Lag, StreamTable, bind_inputs, start
 
 SCANNED_SOURCES = (PATIENTS, ENCOUNTERS, QUERY_HISTORY)
 
@@ -45,6 +45,7 @@ def stream_phi_scan(
         moment = "_cdc_timestamp" if isinstance(source, Entity) else "start_time"
         return phi_hits(streams[source], F.to_date(moment).alias("event_date"))
 
+    bind_inputs(tables.path, *streams.values())
     hits = stacked({source.name: dated_hits(source) for source in streams}).withColumns(
         {"unexpected": ~F.concat_ws(".", *_PLACE).isin(*expected), "row_count": F.lit(1)}
     )

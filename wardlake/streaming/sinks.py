@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators import skew
+from wardlake.operators.combine import union_all
 from wardlake.sources.files import Location
-from wardlake.sources.tables import KEYED_FLAG, Part, Table
+from wardlake.sources.readers import pin_generation
+from wardlake.sources.tables import KEYED_FLAG, Part, Table, clustered
 
 Lag = str | None
 
@@ -26,6 +28,12 @@ FOLD_PARTS = 8
 LARGE_PART_BYTES = 64 * 1024**2
 
 
+def bind_inputs(path: str, *inputs: DataFrame) -> None:
+    """Tie the table at ``path`` to the loads of the logs that it is made from."""
+    for stream in inputs:
+        pin_generation(stream, f"{path}/_checkpoint")
+
+
 def start(writer: DataStreamWriter, path: str, lag: Lag) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its table, so that neither outlives the other."""
     trigger = {"availableNow": True} if lag is None else {"processingTime": lag}
@@ -110,9 +118,13 @@ class StreamTable(Table):
 
     def _merge_parts(self, parts: Sequence[Part]) -> None:
         if len(parts) > 1:
-            merged = self.merge(self._scan(parts))
+            merged = clustered(self.merge(self._scan(parts)), self._cluster_keys())
             self.commit(self._write_part(merged, parts[0].first, parts[-1].last))
 
+    def _cluster_keys(self) -> Sequence[str]:
+        """The columns by whose ranges merged parts are laid out."""
+        return ()
+
 
 class KeyedTable(StreamTable):
     """A stream table with one row per key, which a subclass's ``merge`` defines.
@@ -136,16 +148,21 @@ class KeyedTable(StreamTable):
         return super().read()
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some keys. For a short list, only those rows are shuffled."""
+        """The stored rows of some keys. A few keys are found without reading most of the files."""
         return self.merge(skew.restrict_to(self.unmerged(), keys))
 
-    def read(self) -> DataFrame:
-        """While few keys have changed since a large first part, only those are shuffled."""
+    def read(self, arrivals: DataFrame | None = None) -> DataFrame:
+        """The stored rows, merged with any ``arrivals`` that no batch has brought yet.
+
+        While few keys have changed since a large first part, only those are shuffled.
+        """
         parts = self._live()
         base = self._scan(parts[:1])
-        if len(parts) == 1:
+        additions = [self._scan(parts[1:])] if parts[1:] else []
+        additions += [] if arrivals is None else [arrivals]
+        if not additions:
             return base
-        newer = self._scan(parts[1:])
+        newer = union_all(additions)
         is_large = Location(self.spark, self._folder(parts[0])).size() > LARGE_PART_BYTES
         if not (is_large and newer.count() <= skew.MAX_BROADCAST_KEYS):
             return self.merge(base.unionByName(newer))
@@ -153,6 +170,15 @@ class KeyedTable(StreamTable):
         merged = self.merge(newer.unionByName(base.join(changed, self.keys, "left_semi")))
         return merged.unionByName(base.join(changed, self.keys, "left_anti"))
 
+    def _cluster_keys(self) -> Sequence[str]:
+        return self.keys
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        """Sorted pages and a Bloom filter of the keys let a lookup skip most of a file."""
+        writer = rows.sortWithinPartitions(*self._cluster_keys()).write
+        writer.option(f"parquet.bloom.filter.enabled#{self.keys[-1]}", True)
+        writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(folder)
+
 
 class CountTable(KeyedTable):
     """One row per key, whose other columns add up over all batches."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.staging import STAGERS
 from wardlake.sources.schemas import Entity
-from wardlake.streaming.sinks import DEFAULT_LAG, Lag, start
+from wardlake.streaming.sinks import DEFAULT_LAG, Lag, bind_inputs, start
 
 
 def stream_staging(
@@ -21,5 +21,6 @@ def stream_staging(
 
     Spark's file sink makes the appends exactly-once. ``as_of`` fixes the recorded processing time.
     """
+    bind_inputs(path, changes)
     staged = STAGERS[entity](changes, as_of)
     return start(staged.writeStream.format("parquet").option("path", path), path, lag)

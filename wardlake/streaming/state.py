@@ -4,16 +4,19 @@ A deleted record stays stored as its DELETE, hidden from readers, so that an old
 arrives later cannot bring it back.
 """
 
+from collections.abc import Sequence
 from enum import Enum
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.cdc import CHANGE_ORDER, is_live, latest_changes
-from wardlake.sources.readers import BULK_FILES, read_stream
+from wardlake.operators.facts import FACTS
+from wardlake.sources.readers import BULK_FILES, literal_path, read_stream
 from wardlake.sources.schemas import CDC_COLUMNS, Entity
-from wardlake.streaming.sinks import DEFAULT_LAG, KeyedTable, Lag
+from wardlake.streaming.sinks import DEFAULT_LAG, KeyedTable, Lag, StreamTable, bind_inputs
 
 
 class StateTable(KeyedTable):
@@ -26,18 +29,52 @@ class StateTable(KeyedTable):
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_changes(rows, self.keys)
 
-    def read(self) -> DataFrame:
-        return super().read().where(is_live())
+    def read(self, arrivals: DataFrame | None = None) -> DataFrame:
+        return super().read(arrivals).where(is_live())
+
+    def _cluster_keys(self) -> Sequence[str]:
+        return FACTS[self.entity].cluster_keys or tuple(dict.fromkeys(["patient_id", *self.keys]))
+
+
+class SharedState(StateTable):
+    """Current rows that queries read in place of the log, completed by the log's newest files.
+
+    The files that a batch took in are listed after its rows are stored. A file that misses the
+    list through a stop is merged a second time by readers, which changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, entity: Entity):
+        super().__init__(spark, path, entity)
+        self._consumed = StreamTable(spark, f"{path}/consumed_files")
+
+    def follow(self, stream: DataFrame, lag: Lag) -> StreamingQuery:
+        return super().follow(stream.withColumn("_file", F.col("_metadata.file_path")), lag)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        super().add(rows.drop("_file"), batch_id)
+        self._consumed.add(rows.select("_file").distinct(), batch_id)
+
+    def unconsumed(self, log: DataFrame) -> DataFrame | None:
+        """The changes in those files of ``log`` that the stream has yet to take in, if any."""
+        listed = self._consumed.read().collect() if self._consumed.exists() else []
+        consumed = {_file_name(uri) for (uri,) in listed}
+        waiting = [uri for uri in log.inputFiles() if _file_name(uri) not in consumed]
+        if not waiting:
+            return None
+        paths = [literal_path(unquote(uri)) for uri in waiting]
+        changes = self.spark.read.schema(self.entity.ddl).parquet(*paths)
+        return None if changes.isEmpty() else changes
+
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        """Sorted files let a lookup of one patient skip nearly all of their pages."""
-        super()._write_files(rows.sortWithinPartitions("patient_id"), folder)
+def _file_name(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
 
 
 def stream_current_state(
     changes: DataFrame, table: StateTable, lag: Lag = DEFAULT_LAG
 ) -> StreamingQuery:
     """Merge a stream of inserts, updates and deletes into ``table``."""
+    bind_inputs(table.path, changes)
     return table.follow(changes, lag)
 
 
@@ -82,6 +119,7 @@ def run_phase(
     changes = read_stream(
         table.spark, landing, table.entity, files_per_batch or FILES_PER_BATCH[phase]
     )
+    bind_inputs(table.path, changes)
     counts = {each.value: F.lit(int(each is phase)).cast("long") for each in Phase}
     return table.follow(changes.withColumns(counts), lag)
 

@@ -21,7 +21,7 @@ from wardlake.operators.skew import restrict_to
 from wardlake.session import materialize
 from wardlake.sources import schemas
 from wardlake.sources.schemas import ENCOUNTERS, PATIENTS, Entity
-from wardlake.streaming.sinks import KeyedTable, Lag, UpsertTable, start
+from wardlake.streaming.sinks import KeyedTable, Lag, UpsertTable, bind_inputs, start
 
 SUMMARY_LAG = "15 minutes"
 
@@ -181,6 +181,7 @@ def stream_patient_summary(
 
     ``as_of`` fixes the recorded update time, which is otherwise that of each batch.
     """
+    bind_inputs(table.path, *changes.values())
     records = stacked(
         {entity.name: _essentials(changes[entity], entity) for entity in SUMMARISED}, "entity"
     )
