@@ -51,6 +51,23 @@ def test_ingest_refuses_files_of_another_shape(spark, tmp_path, old, new, compla
     assert not (tmp_path / "raw").exists()
 
 
+@pytest.mark.parametrize(
+    ("entity", "column"),
+    [
+        *((PATIENTS, name) for name in ("ssn", "date_of_birth", "deleted_at")),
+        *((ENCOUNTERS, name) for name in ("total_charges", "secondary_diagnosis_codes")),
+        (schemas.VITAL_SIGNS, "heart_rate"),
+    ],
+)
+def test_a_whole_file_does_not_hide_a_short_one(spark, tmp_path, entity, column):
+    short = schemas.as_ddl({name: kind for name, kind in entity.columns.items() if name != column})
+    for shape in (entity.ddl, short, entity.ddl):
+        landing = land(tmp_path / "landing", shape, [change(patient_id="P")])
+    with pytest.raises(SchemaError, match=f"{column} is missing in .*landing"):
+        ingest.ingest_change_log(spark, entity, landing, f"{tmp_path}/raw")
+    assert not (tmp_path / "raw").exists()
+
+
 def test_the_initial_load_holds_every_current_record_as_one_insert(spark, tmp_path):
     folder = data_folder(tmp_path, awkward_tables(seed=5))
     loaded = initial_load(spark, folder)
@@ -129,6 +146,19 @@ def test_the_audit_log_keeps_earlier_entries_as_they_were(spark, tmp_path):
     assert second == {**first, "c": ("someone else", AS_OF, second["c"][2])}
 
 
+def test_each_users_access_is_logged_and_each_statement_once(spark, tmp_path):
+    def append(event, runner, as_of, run_id=None):
+        events = frame(spark, schemas.as_ddl(dict.fromkeys(event, "string")), [event])
+        return values(append_audit_log(events, str(tmp_path), runner, as_of, run_id), "user_name")
+
+    bare, other = {"object_name": "patients"}, Principal("other", ENGINEER)
+    assert append(bare, RUNNER, AS_OF) == append(bare, RUNNER, AS_OF) == ["scheduler"]
+    for moment in (AS_OF, AS_OF + timedelta(1)):
+        assert append(bare, other, moment, run_id="7") == ["other", "scheduler"]
+    for status in ("RUNNING", "SUCCESS"):
+        assert len(append({"query_id": "q", "execution_status": status}, RUNNER, AS_OF)) == 3
+
+
 def metered(spark, credits_by_days_ago):
     rows = [
         {"warehouse_name": "W", "start_time": AS_OF - timedelta(days), "credits_used": Decimal(n)}

@@ -10,6 +10,7 @@ from wardlake.functions.clock import instant
 from wardlake.functions.text import row_digest
 from wardlake.operators.access import Principal
 from wardlake.operators.quality import table_row_counts
+from wardlake.operators.skew import first_per_group
 from wardlake.session import literal_rows
 from wardlake.sources.schemas import LONG, TEXT, TIMESTAMP, as_ddl, evolve_schema
 from wardlake.sources.tables import Table
@@ -46,20 +47,29 @@ def _with_defaults(entries: DataFrame, runner: Principal, as_of: datetime) -> Da
     return timed.fillna({"user_name": runner.user, "role_name": runner.role})
 
 
-def append_audit_log(events: DataFrame, path: str, runner: Principal, as_of: datetime) -> DataFrame:
+def append_audit_log(
+    events: DataFrame, path: str, runner: Principal, as_of: datetime, run_id: str | None = None
+) -> DataFrame:
     """Append the ``events`` that aren't logged yet, and return the whole log.
 
     Events may have any of the ``EVENT_COLUMNS``. A missing time, user or role is that of the run.
-    An entry's id is a digest of the event as it was given, so a retry adds nothing, even later
-    or under another user.
+    A statement is logged once per object, whoever reports it and in whatever state. An event
+    without a ``query_id`` is known by its contents. If those leave out its time or user, it is
+    also known by the run: by ``run_id``, or else by ``runner`` and ``as_of``.
     """
-    entries = _in_log_columns(events).select(row_digest(list(EVENT_COLUMNS)).alias("log_id"), "*")
+    run = F.lit(run_id or f"{runner.user} {runner.role} {as_of.isoformat()}")
+    is_bare = F.isnull("event_timestamp") | F.isnull("user_name")
+    contents = F.concat_ws(" ", row_digest(list(EVENT_COLUMNS)), F.when(is_bare, run))
+    by_statement = F.when(F.isnotnull("query_id"), row_digest(["query_id", "object_name"]))
+    log_id = F.coalesce(by_statement, F.sha2(contents, 256))
+    named = _in_log_columns(events).select(log_id.alias("log_id"), "*")
+    entries = first_per_group(named, ["log_id"], [F.col("execution_status").eqNullSafe("RUNNING")])
     earliest = F.min(F.coalesce("event_timestamp", instant(datetime.min)))
     log = Table(events.sparkSession, path)
     log.append_new(
         _with_defaults(entries, runner, as_of),
         ["log_id"],
-        among=F.col("event_timestamp") >= entries.agg(earliest).scalar(),
+        among=F.col("event_timestamp") >= named.agg(earliest).scalar(),
     )
     return log.read()
 

@@ -14,7 +14,7 @@ from wardlake.operators.cdc import as_inserts, change_verdicts, rejection_reason
 from wardlake.session import concurrently
 from wardlake.sources.readers import read_change_log, source_path
 from wardlake.sources.schemas import Entity, require_columns
-from wardlake.sources.tables import Part, Table
+from wardlake.sources.tables import ChangeLog, Part, Table
 
 
 def quarantine(spark: SparkSession, target: str, entity: Entity) -> Table:
@@ -29,7 +29,7 @@ def ingest_change_log(spark: SparkSession, entity: Entity, source: str, target:
     """
     log = read_change_log(spark, source, entity)
     reason = rejection_reason(entity)
-    Table(spark, source_path(target, entity)).append_new(
+    ChangeLog(spark, source_path(target, entity)).append_new(
         log.where(reason.isNull()),
         ["_cdc_seq"],
         among=F.col("_cdc_seq") >= log.agg(F.min("_cdc_seq")).scalar(),
@@ -52,7 +52,7 @@ def load_as_changes(
     """
     for entity, extract in extracts.items():
         require_columns(extract, entity.record_columns, entity.name)
-    logs = {entity: Table(spark, source_path(target, entity)) for entity in extracts}
+    logs = {entity: ChangeLog(spark, source_path(target, entity)) for entity in extracts}
 
     def stage(entity: Entity) -> Part:
         records = extracts[entity].select(*entity.record_columns)
