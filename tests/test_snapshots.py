@@ -102,8 +102,10 @@ def test_verification_sees_the_smallest_difference(spark, store):
         (lambda rows: rows.slice(1), 2, 0),
         (lambda rows: rows.take([0, 0, 1]), 3, 0),
         (lambda rows: rows.drop_columns("id").append_column("id", [[0, 1, 7]]), 3, 1),
+        (lambda rows: rows.set_column(2, "backup_user", [["keeper", "forger", None]]), 3, 2),
+        (lambda rows: rows.set_column(3, "retention_until", [[date(2000, 1, 1)] * 3]), 3, 3),
     ],
-    ids=["removed", "replaced by a copy", "edited"],
+    ids=["removed", "replaced by a copy", "edited", "other user", "shorter retention"],
 )
 def test_tampering_with_stored_files_shows(spark, store, tmp_path, tamper, found, altered):
     store.take(spark.range(0, 3, numPartitions=1), AS_OF, "keeper")
@@ -112,3 +114,11 @@ def test_tampering_with_stored_files_shows(spark, store, tmp_path, tamper, found
     file.with_name(f".{file.name}.crc").unlink()
     report = retention.snapshot_integrity(store)
     assert values(report, "rows_found", "altered_rows", "intact") == [(found, altered, False)]
+
+
+def test_snapshots_of_different_shapes_and_without_rows_are_checked_together(spark, store):
+    wider = spark.range(3).withColumn("added", F.lit("x"))
+    for day, table in enumerate([spark.range(2), wider, frame(spark, "a int", [])], start=1):
+        store.take(table, at(f"2024-01-0{day}"), "keeper")
+    report = retention.snapshot_integrity(store)
+    assert values(report, "rows_found", "intact") == [(0, True), (2, True), (3, True)]

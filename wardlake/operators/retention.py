@@ -2,14 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.clock import instant, shift_months
-from wardlake.functions.numbers import first_match
+from wardlake.functions.clock import shift_months
+from wardlake.functions.numbers import first_match, total
 from wardlake.functions.text import row_digest
 from wardlake.operators.combine import union_all
-from wardlake.sources.snapshots import DIGEST, SnapshotStore, checksum, record_columns
+from wardlake.sources.snapshots import (
+    DIGEST,
+    SnapshotStore,
+    checksum,
+    folder_of_row,
+    record_columns,
+)
 
 ARCHIVE_AFTER_YEARS = 2
 
@@ -31,22 +37,34 @@ def verify_snapshot(snapshot: DataFrame, table: DataFrame, key: str) -> DataFram
 
 
 def snapshot_integrity(store: SnapshotStore) -> DataFrame:
-    """Whether each stored snapshot still holds exactly the records that its entry vouches for."""
+    """Whether each stored snapshot still holds exactly the records that its entry vouches for.
 
-    def check(entry: Row) -> DataFrame:
-        snapshot = store.read(entry)
-        found = F.count("*")
-        altered = F.count_if(~row_digest(record_columns(snapshot)).eqNullSafe(F.col(DIGEST)))
-        intact = (found == entry.row_count) & (altered == 0) & checksum().eqNullSafe(entry.checksum)
-        return snapshot.agg(
-            instant(entry.backup_timestamp).alias("backup_timestamp"),
-            F.lit(entry.row_count).cast("long").alias("row_count"),
-            found.alias("rows_found"),
-            altered.alias("altered_rows"),
-            intact.alias("intact"),
-        )
+    A row is altered if its record doesn't match its digest, or its stamps those of the entry.
+    """
+    stamps = F.struct("backup_timestamp", "backup_user", "retention_until")
+
+    def inspected(rows: DataFrame) -> DataFrame:
+        is_sound = row_digest(record_columns(rows)).eqNullSafe(F.col(DIGEST))
+        return rows.select(folder_of_row(), stamps.alias("stamps"), is_sound.alias("sound"), DIGEST)
 
-    return union_all(map(check, store.entries()))
+    manifest = store.manifest()
+    as_vouched = F.col("sound") & F.col("stamps").eqNullSafe(stamps)
+    found = (
+        union_all(map(inspected, store.scans()))
+        .groupBy("folder", "stamps", "sound")
+        .agg(F.count("*").alias("rows"), checksum().cast("decimal(38,0)").alias("share"))
+    )
+    totals = (
+        manifest.join(found, "folder", "left")
+        .groupBy("backup_timestamp", "row_count", "checksum")
+        .agg(
+            total("rows").alias("rows_found"),
+            total(F.when(~as_vouched, F.col("rows"))).alias("altered_rows"),
+            F.sum("share").cast("string").alias("checksum_found"),
+        )
+    )
+    intact = F.expr("rows_found = row_count AND altered_rows = 0 AND checksum_found <=> checksum")
+    return totals.withColumn("intact", intact).drop("checksum", "checksum_found")
 
 
 def retention_report(

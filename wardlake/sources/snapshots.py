@@ -8,6 +8,7 @@ object lock on the storage.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -42,6 +43,12 @@ def checksum() -> Column:
     return F.sum(F.xxhash64(DIGEST).cast("decimal(38,0)")).cast("string")
 
 
+def folder_of_row() -> Column:
+    """The manifest's ``folder`` in which a scanned row is stored."""
+    below_root = F.substring_index("_metadata.file_path", "/", -4)
+    return F.substring_index(below_root, "/", 3).alias("folder")
+
+
 class SnapshotStore:
     """The snapshots of one table, under ``root``."""
 
@@ -111,6 +118,15 @@ class SnapshotStore:
             return literal_rows(self.spark, [], entry.schema)
         return self.spark.read.schema(entry.schema).parquet(f"{self.root}/{entry.folder}")
 
+    def scans(self) -> list[DataFrame]:
+        """The stored rows of all snapshots, in one scan for each schema that the table has had."""
+        folders = defaultdict(list)
+        for entry in self.entries():
+            path = f"{self.root}/{entry.folder}"
+            is_there = entry.folder is not None and Location(self.spark, path).exists()
+            folders[entry.schema] += [path] if is_there else []
+        return [self.spark.read.schema(ddl).parquet(*paths) for ddl, paths in folders.items()]
+
     def latest(self, moment: datetime) -> DataFrame:
         """The last snapshot taken at or before ``moment``, with digests; no rows if none was."""
         entries = self.entries()
