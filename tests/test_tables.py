@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, land, values
 from wardlake.session import concurrently, shared_folder, work_folder
-from wardlake.sources.csv_export import CsvExport, export_csv
+from wardlake.sources.csv_export import MANIFEST, CsvExport, export_csv
 from wardlake.sources.readers import read_table
 from wardlake.sources.schemas import as_ddl
 from wardlake.sources.tables import Table, write_clustered
@@ -85,7 +85,9 @@ def test_csv_reads_back_without_loss_and_replaces_the_earlier_export(spark, tmp_
     export_csv(rows, str(tmp_path))
     export = CsvExport(spark, str(tmp_path), columns)
     assert_same_rows(export.read(), rows)
-    for file in Path(export.folders()[0]).glob("*.csv"):
+    listed = [tmp_path / name for name in (tmp_path / MANIFEST).read_text().splitlines()]
+    assert listed == sorted(Path(export.folders()[0]).glob("*.csv")) != []
+    for file in listed:
         assert file.read_bytes().startswith(b"first,day,moment,last\n")
 
 

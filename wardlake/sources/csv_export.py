@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.sources.files import Location
 from wardlake.sources.schemas import as_ddl, require_columns
 from wardlake.sources.tables import Part, Table
 
+MANIFEST = "manifest.txt"
+
 # RFC 4180 quoting, with white space and microseconds kept.
 _DIALECT = {
     "header": "true",
@@ -25,12 +28,25 @@ _ROWS_PER_FILE = 1_000_000
 
 
 class CsvExport(Table):
-    """A table stored as CSV files with a header. Null is a bare field, empty text is ``""``."""
+    """A table stored as CSV files with a header. Null is a bare field, empty text is ``""``.
+
+    Earlier exports are never deleted. Other tools find the newest one's files in ``MANIFEST``, one
+    path per line, relative to the export's folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         super().__init__(spark, path)
         self.columns = columns
 
+    def commit(self, part: Part) -> None:
+        super().commit(part)
+        files = [
+            f"{live.name}/{name}\n"
+            for live in self._live()
+            for name in Location(self.spark, self._folder(live)).names()
+        ]
+        Location(self.spark, f"{self.path}/{MANIFEST}").write("".join(files))
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         require_columns(rows, self.columns, self.path)
         writer = rows.select(*self.columns).write
