@@ -38,6 +38,11 @@ def test_each_log_is_read_once_and_only_in_the_needed_columns(plan, name):
     assert not any(column in text for column in ("chief_complaint", "result_value", "ssn"))
 
 
+@pytest.mark.parametrize("name", ["deidentify_patients", "deidentify_labs"])
+def test_research_tables_do_not_reduce_their_log_again_for_day_zero(plan, name):
+    assert not re.search("Window|Subquery|Scan parquet", plan(name))
+
+
 def test_time_windows_reach_the_scan(plan):
     assert "GreaterThanOrEqual(start_time,2024-01-30T00:00)" in plan("cost_today")
     assert "GreaterThanOrEqual(encounter_date,2024-01-29T23:59)" in plan("ed_census")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import clock
 from wardlake.functions.clinical import is_discharged, is_stay
 from wardlake.functions.text import patient_name
-from wardlake.operators.skew import salted_join
+from wardlake.operators.skew import hot_keys, salted_join
 from wardlake.operators.timeline import visit_positions, visit_timeline, visits_before
 from wardlake.session import materialize
 
@@ -17,6 +17,9 @@ READMISSION_DAYS = 30
 # At most about this many discharges meet this many visits under one join key.
 BLOCK_SIZE = 500
 
+# A patient is busy with more than so many blocks of visits in half a year.
+BUSY_BLOCKS = 4
+
 
 def readmission_window(discharged: Column, days: int = READMISSION_DAYS) -> dict[str, Column]:
     """The half-open time from just after a discharge to the end of the day ``days`` later."""
@@ -37,60 +40,95 @@ def readmissions(
 ) -> DataFrame:
     """Pair each discharge of the last six months with every visit, of any type, in its window.
 
-    Those visits are a range of the patient's timeline. The timeline is cut into blocks, and a
-    discharge meets only the blocks that its range touches. So the work follows the pairs found,
-    however many visits one patient has, and however close together they are.
+    Ordinary patients need one join. The few with very many visits go by their timeline, so that
+    the work follows the pairs found, however close together their visits are.
     """
     discharged = F.col("discharge_date")
     is_initial = is_stay() & is_discharged() & (discharged >= clock.midnight(as_of, months_back=6))
-    recent = encounters.where(in_last_half_year(as_of)).select(
-        "patient_id",
-        "encounter_id",
-        "encounter_date",
-        "diagnosis_code",
-        F.when(is_initial, discharged).alias("initial_discharge"),
+    recent = materialize(
+        encounters.where(in_last_half_year(as_of) & F.isnotnull("patient_id")).select(
+            "patient_id",
+            "encounter_id",
+            "encounter_date",
+            "diagnosis_code",
+            F.when(is_initial, discharged).alias("initial_discharge"),
+        )
+    )
+    people = patients.select("patient_id", patient_name(), clock.age(as_of).alias("age"))
+    busy = hot_keys(recent, ["patient_id"], BUSY_BLOCKS * BLOCK_SIZE).collect()
+    is_busy = F.col("patient_id").isin([row.patient_id for row in busy])
+    pairs = _pairs_by_period(recent.where(~is_busy), people, days)
+    if busy:
+        crowded = _pairs_by_timeline(recent.where(is_busy), people.where(is_busy), days)
+        pairs = pairs.unionByName(crowded)
+    return pairs.select(
+        *people.columns,
+        "initial_encounter_id",
+        "readmit_encounter_id",
+        "initial_discharge",
+        "readmit_date",
+        (F.col("readmit_day") - F.col("discharge_day")).cast("long").alias("days_to_readmit"),
+        "initial_diagnosis",
+        "readmit_diagnosis",
     )
-    window = readmission_window(F.col("initial_discharge"), days)
-    timeline = materialize(visit_timeline(materialize(recent), window))
 
-    def block(position: Column) -> Column:
-        return F.floor(position / BLOCK_SIZE)
 
-    first = F.col("window_start")
-    last = F.col("window_end") - 1
-    people = patients.select("patient_id", patient_name(), clock.age(as_of).alias("age"))
-    followed = visits_before(timeline, window).where(first <= last)
-    discharges = materialize(
-        salted_join(followed, people, ["patient_id"]).select(
-            *people.columns,
-            F.col("encounter_id").alias("initial_encounter_id"),
-            "initial_discharge",
-            clock.day_number("initial_discharge").alias("discharge_day"),
-            F.col("diagnosis_code").alias("initial_diagnosis"),
-            *window,
-        )
+def _as_discharges(encounters: DataFrame, *kept: str) -> DataFrame:
+    return encounters.where(F.isnotnull("initial_discharge")).select(
+        "patient_id",
+        F.col("encounter_id").alias("initial_encounter_id"),
+        "initial_discharge",
+        clock.day_number("initial_discharge").alias("discharge_day"),
+        F.col("diagnosis_code").alias("initial_diagnosis"),
+        *kept,
     )
-    visits = visit_positions(timeline).select(
+
+
+def _as_visits(encounters: DataFrame, *kept: str) -> DataFrame:
+    return encounters.select(
         "patient_id",
         F.col("encounter_id").alias("readmit_encounter_id"),
         F.col("encounter_date").alias("readmit_date"),
         clock.day_number("encounter_date").alias("readmit_day"),
         F.col("diagnosis_code").alias("readmit_diagnosis"),
-        "position",
+        *kept,
     )
+
+
+def _pairs_by_period(recent: DataFrame, people: DataFrame, days: int) -> DataFrame:
+    """Time is cut into periods as long as a window, so a discharge meets the visits of two."""
+    left, returned = F.col("discharge_day"), F.col("readmit_day")
+    own = F.floor(left / (days + 1))
+    discharges = _as_discharges(recent).withColumn("period", F.explode(F.array(own, own + 1)))
+    visits = _as_visits(recent).withColumn("period", F.floor(returned / (days + 1)))
+    return (
+        discharges.join(people, "patient_id")
+        .join(visits, ["patient_id", "period"])
+        .where((F.col("readmit_date") > F.col("initial_discharge")) & (returned <= left + days))
+        .drop("period")
+    )
+
+
+def _pairs_by_timeline(recent: DataFrame, people: DataFrame, days: int) -> DataFrame:
+    """A window is a range of the timeline, so a discharge meets only the blocks that it touches.
+
+    ``people`` are the busy patients alone, whose number is bounded.
+    """
+    window = readmission_window(F.col("initial_discharge"), days)
+    timeline = materialize(visit_timeline(recent, window))
+
+    def block(position: Column) -> Column:
+        return F.floor(position / BLOCK_SIZE)
+
+    first = F.col("window_start")
+    last = F.col("window_end") - 1
+    followed = _as_discharges(visits_before(timeline, window).where(first <= last), *window)
+    discharges = materialize(followed.join(F.broadcast(people), "patient_id"))
+    visits = _as_visits(visit_positions(timeline), "position")
     pairs = salted_join(
         discharges.withColumn("block", F.explode(F.sequence(block(first), block(last)))),
         visits.withColumn("block", block(F.col("position"))),
         ["patient_id", "block"],
         rows_per_task=BLOCK_SIZE,
     )
-    return pairs.where(F.col("position").between(first, last)).select(
-        *people.columns,
-        "initial_encounter_id",
-        "readmit_encounter_id",
-        "initial_discharge",
-        "readmit_date",
-        (F.col("readmit_day") - F.col("discharge_day")).cast("long").alias("days_to_readmit"),
-        "initial_diagnosis",
-        "readmit_diagnosis",
-    )
+    return pairs.where(F.col("position").between(first, last)).drop("block", "position", *window)

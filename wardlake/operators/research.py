@@ -18,6 +18,8 @@ from wardlake.functions.numbers import percent
 from wardlake.functions.text import pseudonym
 from wardlake.operators.combine import stacked
 from wardlake.operators.rollups import count_per_patient, with_totals
+from wardlake.session import materialize
+from wardlake.sources.schemas import LIFECYCLE_COLUMNS
 
 # So few people reach this age that all of them are reported as one group.
 OLDEST_AGE = 90
@@ -33,15 +35,33 @@ def _in_use(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("deleted_at"))
 
 
-def _earliest(rows: DataFrame, column: str) -> Column:
-    """The least value of a whole column. A window would move all rows to one task to find it."""
-    return rows.agg(F.min(column)).scalar()
+def _with_day_zeros(rows: DataFrame, *columns: str) -> tuple[DataFrame, list[Column]]:
+    """Store the rows in use, and find the earliest date of each of ``columns`` in one pass.
+
+    Current rows are costly, and would otherwise be derived from their log once more per column.
+    """
+    used = materialize(_in_use(rows))
+    earliest = used.agg(*(F.to_date(F.min(column)) for column in columns)).first()
+    return used, [F.lit(day).cast("date") for day in earliest]
 
 
 def _withheld(column: str) -> Column:
     return F.when(F.isnotnull(column), REDACTED).alias(f"{column}_redacted")
 
 
+def _demographics(as_of: datetime, key: str, strict: bool) -> dict[str, Column]:
+    """What a release tells about a person."""
+    age = clock.age(as_of)
+    birth_year = F.year("date_of_birth").cast("long")
+    return {
+        "patient_hash_id": pseudonym("patient_id", key),
+        "birth_year": F.when(age < OLDEST_AGE, birth_year) if strict else birth_year,
+        "age_group": F.when(age >= OLDEST_AGE, OLDEST_GROUP).otherwise(age.cast("string")),
+        "city": F.lit(None).cast("string") if strict else F.col("city"),
+        "zip3": F.concat(F.substring("zip_code", 1, 3), F.lit("**")),
+    }
+
+
 def deidentify_patients(
     patients: DataFrame, as_of: datetime, key: str, strict: bool = False
 ) -> DataFrame:
@@ -49,37 +69,33 @@ def deidentify_patients(
 
     ``strict`` also withholds the city, and the birth year of the oldest group.
     """
-    used = _in_use(patients)
-    age = clock.age(as_of)
-    birth_year = F.year("date_of_birth").cast("long")
-    return used.select(
-        pseudonym("patient_id", key).alias("patient_hash_id"),
+    released = patients.withColumns(_demographics(as_of, key, strict)).select(
+        "patient_hash_id",
         _withheld("first_name"),
         _withheld("last_name"),
-        (F.when(age < OLDEST_AGE, birth_year) if strict else birth_year).alias("birth_year"),
-        F.when(age >= OLDEST_AGE, OLDEST_GROUP).otherwise(age.cast("string")).alias("age_group"),
+        "birth_year",
+        "age_group",
         "gender",
         F.lit(HIDDEN_SSN).alias("ssn_redacted"),
         _withheld("email"),
         _withheld("phone"),
         F.lit(HIDDEN_ADDRESS).alias("address_redacted"),
-        (F.lit(None).cast("string") if strict else F.col("city")).alias("city"),
+        "city",
         "state",
-        F.concat(F.substring("zip_code", 1, 3), F.lit("**")).alias("zip3"),
-        *(
-            clock.days_between(_earliest(used, column), column).alias(name)
-            for column, name in (
-                ("created_at", "days_since_cohort_start"),
-                ("updated_at", "days_since_last_update"),
-            )
-        ),
+        "zip3",
+        *LIFECYCLE_COLUMNS,
     )
+    used, (first_created, first_updated) = _with_day_zeros(released, "created_at", "updated_at")
+    days = {
+        "days_since_cohort_start": clock.days_between(first_created, "created_at"),
+        "days_since_last_update": clock.days_between(first_updated, "updated_at"),
+    }
+    return used.withColumns(days).drop(*LIFECYCLE_COLUMNS)
 
 
 def deidentify_encounters(encounters: DataFrame, key: str) -> DataFrame:
     """Encounters with a redacted complaint. Visit and discharge count from the same day zero."""
-    used = _in_use(encounters)
-    day_zero = _earliest(used, "encounter_date")
+    used, (day_zero,) = _with_day_zeros(encounters, "encounter_date")
     return used.select(
         pseudonym("encounter_id", key).alias("encounter_hash_id"),
         pseudonym("patient_id", key).alias("patient_hash_id"),
@@ -97,8 +113,7 @@ def deidentify_encounters(encounters: DataFrame, key: str) -> DataFrame:
 
 def deidentify_labs(labs: DataFrame, key: str) -> DataFrame:
     """Lab results with the test and its result as stored."""
-    used = _in_use(labs)
-    day_zero = _earliest(used, "test_date")
+    used, (day_zero,) = _with_day_zeros(labs, "test_date")
     return used.select(
         pseudonym("lab_result_id", key).alias("lab_result_hash_id"),
         pseudonym("encounter_id", key).alias("encounter_hash_id"),
@@ -117,33 +132,37 @@ def deidentify_labs(labs: DataFrame, key: str) -> DataFrame:
 
 def research_cohort(patients: DataFrame, encounters: DataFrame, labs: DataFrame) -> DataFrame:
     """One row per patient of the three de-identified tables, with the extent of their record."""
-    return _cohort(patients, _extents(encounters, labs, "patient_hash_id"))
+    visits = _visits(encounters, "patient_hash_id", F.col("days_since_cohort_start"))
+    tests = count_per_patient(labs, "total_lab_tests", "patient_hash_id")
+    return _cohort(patients, [visits, tests])
 
 
 def cohort_without_extract(
-    patients: DataFrame, encounters: DataFrame, labs: DataFrame, key: str
+    patients: DataFrame, encounters: DataFrame, labs: DataFrame, as_of: datetime, key: str
 ) -> DataFrame:
-    """``research_cohort`` for de-identified patients, straight from curated encounters and labs.
+    """The strict ``research_cohort``, straight from the curated tables, each of which is read once.
 
-    It counts first, and so hashes one id per patient rather than one per record.
+    It counts first, so it hashes one id per patient, and finds day zero among their first days.
     """
-    visits = _in_use(encounters)
-    day = clock.days_between(_earliest(visits, "encounter_date"), "encounter_date")
-    dated = visits.withColumn("days_since_cohort_start", day)
+    visits = materialize(_visits(_in_use(encounters), "patient_id", F.col("encounter_date")))
+    day_zero = visits.agg(F.min("first_encounter_day")).scalar()
+    ends = ("first_encounter_day", "last_encounter_day")
     extents = [
         extent.withColumn("patient_hash_id", pseudonym("patient_id", key)).drop("patient_id")
-        for extent in _extents(dated, _in_use(labs), "patient_id")
+        for extent in (
+            visits.withColumns({end: clock.days_between(day_zero, end) for end in ends}),
+            count_per_patient(_in_use(labs), "total_lab_tests"),
+        )
     ]
-    return _cohort(patients, extents)
+    return _cohort(_in_use(patients).withColumns(_demographics(as_of, key, strict=True)), extents)
 
 
-def _extents(encounters: DataFrame, labs: DataFrame, patient: str) -> list[DataFrame]:
-    visits = encounters.groupBy(patient).agg(
+def _visits(encounters: DataFrame, patient: str, day: Column) -> DataFrame:
+    return encounters.groupBy(patient).agg(
         F.count("*").alias("total_encounters"),
-        F.min("days_since_cohort_start").alias("first_encounter_day"),
-        F.max("days_since_cohort_start").alias("last_encounter_day"),
+        F.min(day).alias("first_encounter_day"),
+        F.max(day).alias("last_encounter_day"),
     )
-    return [visits, count_per_patient(labs, "total_lab_tests", patient)]
 
 
 def _cohort(patients: DataFrame, extents: Sequence[DataFrame]) -> DataFrame:

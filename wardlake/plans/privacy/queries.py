@@ -105,9 +105,8 @@ def research_cohort(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, key: str = DEMO_KEY
 ) -> DataFrame:
     """The research cohort in its strict release: no city, and no birth year from age 90 on."""
-    patients, encounters, labs = map(Layers(spark, data_dir).curated, schemas.CURATED_ENTITIES)
-    released = research.deidentify_patients(patients, as_of, key, strict=True)
-    return research.cohort_without_extract(released, encounters, labs, key)
+    curated = map(Layers(spark, data_dir).curated, schemas.CURATED_ENTITIES)
+    return research.cohort_without_extract(*curated, as_of, key)
 
 
 def trial_cohort(
