@@ -8,24 +8,25 @@ import json
 import math
 from dataclasses import asdict, dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import clock
 from wardlake.functions.clinical import is_discharged, is_stay
 from wardlake.operators.readmissions import readmission_window
-from wardlake.operators.skew import salted_join
+from wardlake.operators.skew import look_up, salted_join
 from wardlake.operators.timeline import visit_timeline, visits_before
-from wardlake.session import materialize
+from wardlake.session import literal_rows, materialize
 from wardlake.sources.files import Location
 
 LOOKBACK_DAYS = (30, 365)
 
-# The commonest diagnosis categories get a weight each, and all others share the intercept.
-_WEIGHTED_DIAGNOSES = 24
+# The penalty is the same for every weight, so that of a rare diagnosis stays near zero.
+_PENALTY = 0.002
 
 # Sums of doubles differ in their last bits from run to run. Weights cut to this many decimals
 # don't, so the same input gives the same risks.
@@ -65,7 +66,12 @@ def labelled_stays(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def _features(diagnoses: list[str]) -> dict[str, Column]:
+def _category() -> Column:
+    """The diagnosis category. Stays without one form a category of their own."""
+    return F.when(F.col("diagnosis") != "", F.col("diagnosis")).otherwise("none")
+
+
+def _features() -> dict[str, Column]:
     nights = F.greatest(clock.days_between("encounter_date", "discharge_date"), F.lit(0))
     counts = ["visits_ever", *(f"visits_{days}" for days in LOOKBACK_DAYS)]
     features = {
@@ -74,16 +80,15 @@ def _features(diagnoses: list[str]) -> dict[str, Column]:
         "inpatient": F.col("encounter_type") == "INPATIENT",
         "log_nights": F.log1p(nights),
         **{f"log_{name}": F.log1p(name) for name in counts},
-        **{f"diagnosis {code}": F.col("diagnosis") == code for code in diagnoses},
     }
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A trained model, small enough to store and read as JSON."""
+    """A trained model, with a weight for every three-character diagnosis category that it saw."""
 
-    diagnoses: list[str]
+    diagnoses: dict[str, float]
     weights: dict[str, float]
     intercept: float
 
@@ -92,18 +97,23 @@ class RiskModel:
         """Fit rows of ``labelled_stays``. Without both outcomes, only their rate is learned."""
         returned, count = stays.agg(F.count_if("readmitted"), F.count("*")).first()
         if returned in (0, count):
-            return cls([], {}, math.log((returned + 1) / (count - returned + 1)))
+            return cls({}, {}, math.log((returned + 1) / (count - returned + 1)))
 
-        ranked = stays.dropna(subset="diagnosis").groupBy("diagnosis").count()
-        commonest = ranked.orderBy(F.desc("count"), "diagnosis").take(_WEIGHTED_DIAGNOSES)
-        diagnoses = [row.diagnosis for row in commonest]
-        features = _features(diagnoses)
+        features = _features()
         examples = stays.select(
-            array_to_vector(F.array(*features.values())).alias("features"),
+            *(value.alias(name) for name, value in features.items()),
+            _category().alias("category"),
             F.col("readmitted").cast("double").alias("label"),
         )
-        fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(examples)
+        stages = [
+            StringIndexer(inputCol="category", outputCol="number", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCol="number", outputCol="one_hot", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*features, "one_hot"], outputCol="features"),
+            LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=40, tol=1e-5),
+        ]
+        indexer, *_, fitted = Pipeline(stages=stages).fit(examples).stages
         weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients]
+        diagnoses = dict(zip(indexer.labels, weights[len(features) :]))
         intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
         return cls(diagnoses, dict(zip(features, weights)), intercept)
 
@@ -117,10 +127,13 @@ class RiskModel:
 
     def score(self, stays: DataFrame) -> DataFrame:
         """The ``risk`` of each row of ``labelled_stays``, beside what really happened."""
-        features = _features(self.diagnoses)
+        listed = [{"category": code, "shift": weight} for code, weight in self.diagnoses.items()]
+        shifts = literal_rows(stays.sparkSession, listed, "category string, shift double")
+        categorised = stays.withColumn("category", _category())
+        features = _features()
         terms = (features[name] * weight for name, weight in self.weights.items())
-        risk = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return stays.select(
+        risk = 1 / (1 + F.exp(-sum(terms, F.coalesce("shift", F.lit(0.0)) + self.intercept)))
+        return look_up(categorised, shifts, ["category"], "left").select(
             "encounter_id", "patient_id", "discharge_date", "readmitted", risk.alias("risk")
         )
 

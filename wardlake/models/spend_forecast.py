@@ -11,8 +11,10 @@ from wardlake.session import materialize
 
 MIN_TRAINING_DAYS = 14
 
-# The rhythm is learned from this many latest active days, so that it follows a changed workload.
-MEMORY_DAYS = 84
+# Every day counts, but half as much for each such span before the warehouse's latest day, so that
+# the rhythm follows a changed workload. Weights are whole numbers, and never less than 1.
+HALF_LIFE_DAYS = 84
+_GREATEST_WEIGHT = 1024
 
 # A weekday seen less often than this borrows its share of the week from all warehouses.
 _MIN_WEEKDAY_SAMPLES = 3
@@ -49,24 +51,25 @@ def _own_rhythm(per_day: DataFrame) -> DataFrame:
     """Seven rows per warehouse: its median day, its median on the weekday, its typical error."""
     warehouse = Window.partitionBy("warehouse_name")
     same_weekday = Window.partitionBy("warehouse_name", "weekday")
-    remembered = per_day.withColumns(
+    age = F.datediff(F.max("usage_date").over(warehouse), "usage_date")
+    weighted = per_day.withColumns(
         {
             "weekday": F.weekday("usage_date"),
             "days": F.count("*").over(warehouse),
-            "recency": F.row_number().over(warehouse.orderBy(F.desc("usage_date"))),
+            "weight": F.floor(_GREATEST_WEIGHT * F.pow(0.5, age / HALF_LIFE_DAYS)) + 1,
         }
-    ).where((F.col("days") >= MIN_TRAINING_DAYS) & (F.col("recency") <= MEMORY_DAYS))
+    ).where(F.col("days") >= MIN_TRAINING_DAYS)
 
     spent = F.col("credits").cast("double")
-    median = F.percentile(spent, 0.5)
+    median = F.percentile(spent, 0.5, F.col("weight"))
     seen_enough = F.count("*").over(same_weekday) >= _MIN_WEEKDAY_SAMPLES
     error = F.abs(F.try_divide(spent, F.coalesce("usual", "level")) - 1)
     week = F.array(*(F.max(F.when(F.col("weekday") == day, F.col("usual"))) for day in range(7)))
     return (
-        remembered.withColumn("level", median.over(warehouse))
+        weighted.withColumn("level", median.over(warehouse))
         .withColumn("usual", F.when(seen_enough, median.over(same_weekday)))
         .groupBy("warehouse_name", "level")
-        .agg(F.median(error).alias("error"), week.alias("week"))
+        .agg(F.percentile(error, 0.5, F.col("weight")).alias("error"), week.alias("week"))
         .select("warehouse_name", "level", "error", F.posexplode("week").alias("weekday", "usual"))
     )
 
