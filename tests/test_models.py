@@ -1,8 +1,10 @@
 """The learned models: quality on held-out rows, no peeking, and the same result every time."""
 
 import json
+import re
 import statistics
 import time
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -119,6 +121,26 @@ def test_the_rules_overrule_the_tagger_both_ways(spark, tagging):
     assert by_key(redacted, "record_id", "text_redacted") == expected
 
 
+def test_rules_and_tagger_clear_held_out_notes_of_other_practices(spark, sample):
+    tables = Layers(spark, sample("sf0.1")).notes()
+    training = [notes.where("note_id % 5 != 0") for notes in tables.values()]
+    tagger = learning.learn_safe_harbor_tagger(training)
+    annotated = tables["outside_notes"].dropna(subset=["phi_spans", "note_text"])
+    held_out = annotated.where("note_id % 5 = 0")
+    redacted = learning.redact_free_text({"notes": held_out.select("note_id", "note_text")}, tagger)
+    results = by_key(redacted, "record_id", "text_redacted")
+
+    identifying = harmless = leaked = lost = 0
+    for note in held_out.collect():
+        marked = offsets(note.note_text, note.phi_spans)
+        words = list(re.finditer(r"\w+", note.note_text))
+        wanted = Counter(word[0] for word in words if word.start() not in marked)
+        left = Counter(re.findall(r"\w+", results[str(note.note_id)].replace("[REDACTED]", " ")))
+        identifying, harmless = identifying + len(words) - wanted.total(), harmless + wanted.total()
+        leaked, lost = leaked + (left - wanted).total(), lost + (wanted - left).total()
+    assert identifying > 4000 and leaked < 0.01 * identifying and lost < 0.01 * harmless
+
+
 def test_held_out_labels_never_reach_the_tagger(spark, tmp_path, monkeypatch):
     def show_ids(annotated):
         raise LookupError(values(annotated, "note_id"))
@@ -164,6 +186,35 @@ def test_the_spend_forecast_ignores_scored_days_and_copes_with_odd_histories(spa
     }
 
 
+def test_the_spend_forecast_weighs_all_days_and_recent_ones_more(spark, tmp_path):
+    def forecast(name, older_days, older_credits):
+        recent = {days: 10 + 10 * (days // 7 % 2) for days in range(7, 91)}
+        history = {0: 1, **recent, **dict.fromkeys(range(91, 91 + older_days), older_credits)}
+        rows = [
+            {"warehouse_name": "W", "start_time": AS_OF - timedelta(days), "credits_used": used}
+            for days, used in history.items()
+        ]
+        folder = data_folder(tmp_path / name, {METERING: rows})
+        return queries.learned_cost_anomalies(spark, folder).first().expected_credits
+
+    assert (forecast("low", 120, 1), forecast("high", 120, 99)) == (10, 20)
+
+
+def test_even_the_rarest_diagnosis_gets_a_weight(spark):
+    stays = spark.range(3020).selectExpr(
+        "string(id) AS encounter_id",
+        "'P' AS patient_id",
+        "printf('D%02d', id div 100) AS diagnosis",
+        "id >= 3000 OR id % 10 = 0 AS readmitted",
+        "'INPATIENT' AS encounter_type",
+        *(f"TIMESTAMP_NTZ '2023-01-01' AS {name}_date" for name in ("encounter", "discharge")),
+        *(f"1 AS {name}" for name in ("age", "visits_ever", "visits_30", "visits_365")),
+    )
+    model = RiskModel.train(stays)
+    risks = by_key(model.score(stays), "encounter_id", "risk")
+    assert len(model.diagnoses) == 31 and risks["3000"] > 2 * risks["0"]
+
+
 def test_readmission_labels_and_history_equal_a_search_of_all_pairs(spark, tmp_path, every_key_hot):
     tables = awkward_tables(seed=10)
     tables[ENCOUNTERS] = tables[ENCOUNTERS][:250]

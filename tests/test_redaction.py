@@ -169,6 +169,16 @@ SAFE_HARBOR_CASES = [
     "Patient walks 100 metres at 10:30:15. Pressure 120/80, pain 7/10, on 1/2 tablet.",
     "Lot AB1234567 and lot 8916-00-89860 were used for COVID-19.",
     "HbA1c 7.2, code E11.9. May repeat.",
+    "Seen by Dr. «Alan Reed» Emergency Department.",
+    "Patient «John Carter» Medical Record «4471902».",
+    "Name: «Mary Jones» Unit 4 West",
+    "Patient «Maria Elena Sofia Garcia Lopez» is a «123»-year-old.",
+    f"Mrs. «Ada Pen{'rose' * 40}» called.",
+    "DOB «15-Jan-1931», seen «15JAN2024».",
+    "«JOHN CARTER» was admitted today.",
+    "«Carter, John» was admitted from «Springfield».",
+    "She is «94» and lives alone; insurance id «xjh220a9».",
+    "She is 94 kg, and he is 89. The Patient was admitted from St. Brannock Hospital.",
 ]
 
 

@@ -24,24 +24,42 @@ def _either(*patterns: str) -> str:
     return f"(?:{'|'.join(patterns)})"
 
 
-_INSTITUTION = (
-    r"(?:Hospital|Clinic|Medical|Health|Center|Centre|Institute|University|College|School"
-    r"|Pharmacy|Laboratory|Laboratories|Hospice|Infirmary|Department|Services|Unit)\b"
+# Institutions that bear a name of their own, and all words that mark an institution or its parts.
+_OWN_NAMED = (
+    r"(?:Hospital|Clinic|Center|Centre|Institute|University|College|School|Pharmacy"
+    r"|Laboratory|Laboratories|Hospice|Infirmary)\b"
 )
-# No name is longer, and without a bound a long hyphenated string would be rescanned at each part.
-_WORD = r"\p{Lu}[\p{L}\p{M}'’-]{0,99}+"
-# Up to three capitalised words or initials that are not part of an institution's name.
-_PROPER_NAME = (
-    rf"(?!(?:{_WORD} ){{0,3}}{_INSTITUTION})(?:\p{{Lu}}\. ){{0,2}}{_WORD}"
-    rf"(?: (?:\p{{Lu}}\. |(?:van|von|de|da|del|der|la|bin|al) ){{0,2}}{_WORD}){{0,2}}"
+_INSTITUTION = _either(_OWN_NAMED, r"(?:Medical|Health|Department|Services|Unit)\b")
+# Words at which a person's name ends, because a ward or the next field of a form begins.
+_NO_NAME = _either(
+    _INSTITUTION,
+    r"(?:Emergency|Intensive|Care|Record|Education|DOB|MRN|SSN|ID|MD|RN|NP)\b",
+    r"(?:Ward|Room|Bed) \d",
 )
+_WORD = r"\p{Lu}[\p{L}\p{M}'’-]*+"
+# Rules without a cue begin only at the first letter of a word, or of a run of capitalised words,
+# so that a very long one is scanned once and not again from each of its parts.
+_WORD_START = r"(?=\p{Lu})(?<![\p{L}\p{M}'’-])"
+_RUN_START = rf"{_WORD_START}(?<!\b\p{{Lu}}[\p{{L}}'’-]{{0,40}} )"
+_INITIAL = r"\p{Lu}\. "
+_PARTICLE = r"(?:van|von|de|da|del|der|la|bin|al) "
+# Any number of capitalised words and initials.
+_PERSON = (
+    rf"(?!{_NO_NAME})(?:{_INITIAL}(?=\p{{Lu}}))*+{_WORD}"
+    rf"(?: (?:{_INITIAL}|{_PARTICLE}){{0,3}}(?!{_NO_NAME}){_WORD})*+"
+)
+# After a cue in capitals, more capitals don't show where a name ends, so the tagger decides.
+_CAPITALS_ONLY = r"(?<=\p{Lu}{2} )"
+_NOT_AN_INSTITUTION = rf"(?!(?:St\. )?(?:{_WORD} ){{0,3}}{_INSTITUTION})"
 _MONTH = _either(identifiers.MONTH, r"(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sept?|Oct|Nov|Dec)\b\.?")
 _DAY = r"(?:[12]\d|3[01]|0?[1-9])(?:st|nd|rd|th)?\b"
 _YEAR = r"(?:19|20)\d\d\b"
 _STREET_KIND = (
     r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Ct|Way|Place|Terrace)\b"
 )
-_OLDEST_AGES = r"(?:9\d|1[01]\d)"
+_SHORT_MONTH = "(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_OLDEST_AGES = r"(?:9\d|[1-9]\d\d+)"
+_NO_MEASURE = r"(?![.,/:-]?\d| ?(?:%|°|(?i:kg|lbs?|cm|mg|ml|mmHg|bpm|days|hours|minutes)\b))"
 
 # Words that announce a number or code, by the kind of identifier that it then is.
 CODE_CUES = {
@@ -58,14 +76,22 @@ CODE_CUES = {
     "other unique identifier": "ID|identifier|badge|case|specimen|accession",
 }
 _CODE_CUE = rf"\b(?i:{_either(*CODE_CUES.values())}(?: (?:number|no\.?|ID|code))?(?: is)?)[ :#]+"
-_CODE = r"(?=[A-Z0-9-]{0,20}\d)[A-Z0-9](?:[A-Za-z0-9-]{3,}[A-Za-z0-9]|\d{3})\b"
+_CODE = r"(?=[A-Za-z-]*+\d)[A-Za-z0-9](?:[A-Za-z0-9-]{3,}[A-Za-z0-9]|\d{3})\b"
 
 _TITLES = r"\b(?:Dr|Mr|Mrs|Ms|Mx|Miss|Prof|Nurse|Patient|Pt)\.? "
 _PERSON_CUES = (
     r"\b(?i:wife|husband|partner|spouse|son|daughter|mother|father|sister|brother|friend"
-    r"|neighbou?r|guardian|caregiver|next of kin|name is|named|name|signed by|seen by)[:,]? "
+    r"|neighbou?r|guardian|caregiver|next of kin|name is|named|name)[:,]? "
+)
+_AGENT_CUES = r"\b(?i:signed|seen) by "
+_PERSON_VERBS = (
+    r"(?:was|is) (?:admitted|discharged|seen|transferred|referred|sent home)"
+    r"|presented|presents|complains|complained|came in"
+)
+_PLACE_CUES = (
+    r"\b(?i:(?:lives|lived|living|resides|works|born|home) in|resident of|moved to"
+    r"|(?:moved|admitted|comes) from) "
 )
-_PLACE_CUES = r"\b(?i:(?:lives|lived|living|resides|works|born|home) in|resident of|moved to) "
 
 # Applied in this order, from the most distinctive shapes to the least.
 RULES = {
@@ -95,6 +121,7 @@ RULES = {
             r"\d{4}[-/]\d\d[-/]\d\d(?!\d)",
             r"\d{1,2}/\d{1,2}/(?:\d{4}|\d\d)\b",
             rf"\d{{1,2}}[-.]\d{{1,2}}[-.]{_YEAR}",
+            rf"\d{{1,2}}[-/]?{_SHORT_MONTH}[-/]?(?:\d{{4}}|\d\d)\b",
             rf"{_DAY} (?:of )?{_MONTH}(?:,? {_YEAR})?",
             rf"{_MONTH}(?: {_DAY}(?:,? {_YEAR})?|(?=,? {_YEAR}))",
         )
@@ -102,26 +129,36 @@ RULES = {
     "date without a year": Rule(
         rf"(?:1[0-2]|0?[1-9])/{_DAY}(?! (?:tab|dose|strength|NS))", r"\b(?:on|since|until) "
     ),
-    "age over 89": Rule(
-        rf"\b{_OLDEST_AGES}(?=[- ](?:years?|yrs?)[- ]old| ?y/?o\b)"
-        rf"|(?=\d)(?<=\b[Aa]ged? |\b[Aa]ge: ){_OLDEST_AGES}\b"
+    "age over 89": Rule(rf"\b{_OLDEST_AGES}(?=(?i:[- ](?:years?|yrs?)[- ]old| ?y/?o\b))"),
+    "announced age over 89": Rule(
+        rf"{_OLDEST_AGES}\b{_NO_MEASURE}",
+        r"\b(?i:aged?:?|(?:s?he|patient|who) is(?: now)?|turned) ",
     ),
     "street address": Rule(
         rf"\b(?:\d{{1,6}} (?:(?:{_WORD}\.?|\d+(?:st|nd|rd|th)) ){{1,3}}{_STREET_KIND}"
         r"(?:\.?,? (?:Apt|Unit|Suite)\.? ?\w+)?|P\.? ?O\.? Box \d+)"
     ),
     "town or county": Rule(
-        rf"\b{_WORD}(?: {_WORD})?(?=, [A-Z]{{2}} \d{{5}}\b)|\b{_WORD} County\b(?! {_WORD})"
+        rf"{_RUN_START}(?:{_WORD}(?: {_WORD})*+(?=, [A-Z]{{2}} \d{{5}}\b)"
+        rf"|(?:(?!County\b){_WORD} )++County\b(?! {_WORD}))"
     ),
     "ZIP code": Rule(r"\d{5}(?:-\d{4})?\b", r", [A-Z]{2} |\b(?i:zip(?: code)?):? "),
-    "name or place after a cue": Rule(
-        rf"(?!{_TITLES}){_PROPER_NAME}", _either(_TITLES, _PERSON_CUES, _PLACE_CUES)
+    "name after a cue": Rule(
+        rf"(?!{_TITLES}|{_CAPITALS_ONLY}){_PERSON}", _either(_TITLES, _PERSON_CUES)
+    ),
+    "name or place that may be an institution's": Rule(
+        rf"(?!{_TITLES}|{_CAPITALS_ONLY}|[A-Z]{{2,3}}\b){_NOT_AN_INSTITUTION}{_PERSON}",
+        _either(_AGENT_CUES, _PLACE_CUES),
+    ),
+    "name before a credential": Rule(rf"{_RUN_START}{_PERSON}(?=, (?:MD|DO|RN|NP|PhD)\b)"),
+    "name as a subject": Rule(
+        rf"{_RUN_START}(?!{_TITLES}|(?:The|This|Our|Today|Yesterday)\b)"
+        rf"{_WORD},? {_PERSON}(?= (?:{_PERSON_VERBS})\b)"
     ),
-    "name before a credential": Rule(rf"\b{_WORD}(?: {_WORD})?(?=, (?:MD|DO|RN|NP|PhD)\b)"),
 }
 
 # What looks like an identifier to a tagger and is none: an institution's name or a time of day.
-HARMLESS = rf"\b(?:(?:{_WORD} ){{0,3}}{_INSTITUTION}|\d\d?(?::\d\d){{1,2}}\b)"
+HARMLESS = rf"{_WORD_START}(?:{_WORD} ){{0,3}}{_OWN_NAMED}|\b\d\d?(?::\d\d){{1,2}}\b"
 
 # Unicode reserves these characters for a program's own use. The values of those before a word add
 # up to more than zero inside an identifier, and otherwise to less inside a harmless passage.

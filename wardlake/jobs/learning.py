@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from wardlake.functions import clock
 from wardlake.functions.identifiers import REDACTED
 from wardlake.functions.safe_harbor import MARKS, mark_safe_harbor
-from wardlake.models.note_tagger import NoteTagger, redaction_quality
+from wardlake.models.note_tagger import NoteTagger, redaction_quality, with_variants
 from wardlake.models.readmission_risk import RiskModel, labelled_stays, risk_quality
 from wardlake.models.spend_forecast import fit_spend_model, score_spend
-from wardlake.operators.combine import stacked
+from wardlake.operators.combine import stacked, union_all
 from wardlake.operators.readmissions import READMISSION_DAYS
 from wardlake.operators.skew import salted_join, spread
 from wardlake.operators.spend import daily_credits
@@ -27,6 +27,8 @@ logger = logging.getLogger(__name__)
 # Every fifth annotated note is kept out of training to measure the tagger.
 HOLD_OUT_EVERY = 5
 
+VARIED_PROSE_STEPS = 40
+
 
 def _report_quality(spark: SparkSession, quality: Mapping[str, float | None], folder: str) -> None:
     Location(spark, f"{folder}/quality.json").create(json.dumps(quality))
@@ -45,33 +47,53 @@ def learn_note_redaction(notes: DataFrame, folder: str) -> DataFrame:
     return redacted
 
 
-def redact_free_text(texts: Mapping[str, DataFrame], tagger: NoteTagger) -> DataFrame:
+def learn_safe_harbor_tagger(tables: Sequence[DataFrame]) -> NoteTagger:
+    """Train on the annotated notes of several tables, and on variants in case and name order."""
+    annotated = union_all(
+        notes.where(F.isnotnull("phi_spans")).select(
+            F.xxhash64("note_id", F.lit(number)).alias("note_id"), "note_text", "phi_spans"
+        )
+        for number, notes in enumerate(tables)
+    )
+    return NoteTagger.train(with_variants(annotated), steps=VARIED_PROSE_STEPS)
+
+
+def redact_free_text(
+    texts: Mapping[str, DataFrame], tagger: NoteTagger, repetitive: Collection[str] = ()
+) -> DataFrame:
     """Remove the Safe Harbor identifiers from tables of two columns, a unique id and a text.
 
-    Where the rules say nothing, as on names and places without a cue, the tagger decides. Short
-    texts such as complaints repeat very often, so each distinct text is redacted only once. The
-    original text is not returned.
+    Where the rules say nothing, as on names and places without a cue, the tagger decides. In the
+    tables named ``repetitive``, such as that of complaints, each distinct text is redacted only
+    once. The original text is not returned.
     """
-    labelled = {
-        name: rows.toDF("record_id", "text").selectExpr("string(record_id)", "text")
-        for name, rows in texts.items()
-    }
-    records = materialize(stacked(labelled).withColumn("digest", F.unhex(F.sha2("text", 256))))
-    distinct = spread(records.select("digest", "text").distinct(), ["digest"])
-    marked = distinct.withColumn("text", mark_safe_harbor("text"))
-    redacted = tagger.redact(marked, ["digest"], "text", MARKS).drop("spans")
+
+    def redacted(rows: DataFrame, key: str) -> DataFrame:
+        marked = spread(rows, [key]).withColumn("text", mark_safe_harbor("text"))
+        return tagger.redact(marked, [key], "text", MARKS).drop("spans")
+
+    def of_table(name: str) -> DataFrame:
+        records = texts[name].toDF("record_id", "text").selectExpr("string(record_id)", "text")
+        if name not in repetitive:
+            return redacted(records, "record_id")
+        records = materialize(records.withColumn("digest", F.unhex(F.sha2("text", 256))))
+        once = redacted(records.select("digest", "text").distinct(), "digest")
+        return salted_join(records.drop("text"), once, ["digest"], "left").drop("digest")
+
     count = F.regexp_count("text_redacted", F.lit(rf"\Q{REDACTED}\E")).cast("long")
-    return salted_join(records.drop("text"), redacted, ["digest"], "left").select(
-        "table_name", "record_id", "text_redacted", count.alias("redactions")
-    )
+    return stacked({name: of_table(name) for name in texts}).withColumn("redactions", count)
 
 
 def learn_spend_anomalies(metering: DataFrame, score_from: datetime, folder: str) -> DataFrame:
-    """Learn each warehouse's rhythm from the days before ``score_from`` and score the rest."""
+    """Learn each warehouse's rhythm from the days before ``score_from`` and score the rest.
+
+    The scored days are stored beside the model.
+    """
     earlier = F.col("start_time") < clock.midnight(score_from)
     model = fit_spend_model(daily_credits(metering.where(earlier)))
     stored = Table(metering.sparkSession, f"{folder}/model").replace(model)
-    return score_spend(daily_credits(metering.where(~earlier)), stored)
+    scored = score_spend(daily_credits(metering.where(~earlier)), stored)
+    return Table(metering.sparkSession, f"{folder}/scores").replace(scored)
 
 
 def learn_readmission_risk(

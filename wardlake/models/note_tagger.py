@@ -8,13 +8,13 @@ Features are hashed, so the saved model holds no word of any note.
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlake.functions.numbers import ratio
 from wardlake.models.tokens import in_note, redact_tokens, tokenize
+from wardlake.operators.combine import union_all
 from wardlake.session import literal_rows, materialize
 from wardlake.sources.schemas import as_ddl
 from wardlake.sources.tables import Table
@@ -28,21 +28,23 @@ _FEATURES = [
     *(f"{kind}_{side}" for kind in ("word", "shape", "shape_and_word") for side in _NEIGHBOURS),
 ]
 
+_NOTES_PER_VARIANT = 8
+
 # One faint example of each class keeps the fit defined when the notes lack one of them.
 _PRIOR = ({"label": 0, "weight": 0.02}, {"label": 1, "weight": 0.01})
 
 
 class NoteTagger:
-    """A trained tagger: one row with an ``intercept`` and an array of weights per feature."""
+    """A trained tagger: one row with an ``intercept`` and the ``weights`` of hashed features."""
 
     def __init__(self, weights: DataFrame):
         self._weights = weights
 
     @classmethod
-    def train(cls, annotated: DataFrame, slots: int = 8192, steps: int = 20) -> "NoteTagger":
+    def train(cls, annotated: DataFrame, slots: int = 1 << 17, steps: int = 20) -> "NoteTagger":
         """Learn from notes with ``note_id``, ``note_text`` and ``phi_spans``.
 
-        A larger vocabulary needs more ``slots`` per feature, so that few words share a weight,
+        A larger vocabulary needs more ``slots``, so that few words share a weight,
         and more varied notes need more ``steps`` of the fit.
         """
         spark = annotated.sparkSession
@@ -51,9 +53,8 @@ class NoteTagger:
         )
         fitted = regression.fit(_examples(annotated, slots))
 
-        weights = dict(zip(_FEATURES, fitted.coefficients.toArray().reshape(-1, slots).tolist()))
-        columns = {"intercept": "float", **dict.fromkeys(_FEATURES, "array<float>")}
-        row = literal_rows(spark, [{"intercept": fitted.intercept, **weights}], as_ddl(columns))
+        model = {"intercept": fitted.intercept, "weights": fitted.coefficients.toArray().tolist()}
+        row = literal_rows(spark, [model], "intercept float, weights array<float>")
         return cls(materialize(row))
 
     @classmethod
@@ -78,10 +79,12 @@ class NoteTagger:
         doesn't see and the result doesn't keep. A token is removed if the values of the marks
         before it add up to more than zero, and kept if they add up to less.
         """
-        intercept, slots = self._weights.select("intercept", F.size("word")).first()
-        tokens = _with_features(tokenize(notes, keys, text, marks or {}), keys, slots)
+        intercept, slots = self._weights.select("intercept", F.size("weights")).first()
+        tokens = _with_features(tokenize(notes, keys, text, marks or {}), keys)
         # Plain array lookups score several times faster than a vector built for every token.
-        terms = (F.get(self._weights.select(name).scalar(), name) for name in _FEATURES)
+        # HashingTF places an integer by the same Murmur3 hash as SQL's hash function.
+        weights = self._weights.select("weights").scalar()
+        terms = (F.get(weights, F.pmod(F.hash(name), F.lit(slots))) for name in _FEATURES)
         ruling = F.col("ruling")
         unwanted = F.when(ruling == 0, sum(terms, F.lit(intercept)) > 0).otherwise(ruling > 0)
         redacted = redact_tokens(tokens, keys, unwanted)
@@ -91,81 +94,102 @@ class NoteTagger:
 def redaction_quality(annotated: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
     """Recall and precision over the annotated notes' characters, white space aside."""
     notes = annotated.join(predicted.select("note_id", "spans"), "note_id")
-    characters = annotated.select(
-        "note_id", F.posexplode(F.split("note_text", "")).alias("offset", "character")
-    )
-    counted = (
-        characters.where(~F.col("character").rlike(r"(?U)\s"))
-        .join(_offsets(annotated, "phi_spans"), ["note_id", "offset"], "left")
-        .join(_offsets(notes, "spans"), ["note_id", "offset"], "left")
+    labelled = F.arrays_zip(F.col("phi_spans.span_start"), F.col("phi_spans.span_end"))
+    covered = [labelled, F.col("spans"), F.concat(labelled, "spans")]
+    counts = notes.agg(*(F.sum(_visible_characters(spans)) for spans in covered))
+    truth, guess, either = (F.col(name) for name in ("truth", "guess", "either"))
+    agreed = truth + guess - either
+    shares = ratio(agreed, truth).alias("recall"), ratio(agreed, guess).alias("precision")
+    return counts.toDF("truth", "guess", "either").select(*shares).first().asDict()
+
+
+def with_variants(annotated: DataFrame) -> DataFrame:
+    """Add, for some notes each, a copy in capitals, one in small letters, and a roll call.
+
+    The roll call lists the note's first full name with the surname first. All keep their spans
+    right, so a copy whose length changes with its case is left out.
+    """
+    text = F.col("note_text")
+    names = F.transform(
+        F.filter("phi_spans", lambda span: span["kind"] == "NAME"),
+        lambda span: F.substring(text, span.span_start + 1, span.span_end - span.span_start),
     )
-    agreed = F.count_if(F.col("phi_spans") & F.col("spans"))
-    recall = ratio(agreed, F.count("phi_spans"))
-    precision = ratio(agreed, F.count("spans"))
-    return counted.agg(recall.alias("recall"), precision.alias("precision")).first().asDict()
-
-
-def _offsets(notes: DataFrame, spans: str) -> DataFrame:
-    """One row for each ``offset`` inside a span, flagged in a column named like ``spans``."""
-    start = F.col("span_start")
-    end = F.least("span_end", "length")
-    return (
-        notes.select("note_id", F.length("note_text").alias("length"), spans)
-        .select("note_id", "length", F.inline(spans))
-        .where((start >= 0) & (start < end))
-        .select("note_id", F.explode(F.sequence(start, end - 1)).alias("offset"))
-        .distinct()
-        .withColumn(spans, F.lit(True))
+    full_name = F.get(F.filter(names, lambda name: name.contains(" ")), 0)
+    turned = F.regexp_replace(full_name, r"(?s)\A(.*) (\S+)\z", "$2, $1")
+    whole = F.struct(F.lit(0), F.length(turned), F.lit("NAME"))
+    all_name = F.array(whole).cast(annotated.schema["phi_spans"].dataType)
+    lot = F.pmod(F.xxhash64("note_id"), F.lit(_NOTES_PER_VARIANT))
+    recased = F.when(lot == 0, F.upper(text)).when(lot == 1, F.lower(text))
+    keeps_length = F.length(recased) == F.length(text)
+    variants = [
+        annotated.select("note_id", "note_text", "phi_spans"),
+        annotated.where(keeps_length).select("note_id", recased, "phi_spans"),
+        annotated.where((lot == 2) & turned.isNotNull()).select("note_id", turned, all_name),
+    ]
+    return union_all(
+        rows.toDF("note_id", "note_text", "phi_spans").withColumn(
+            "note_id", F.xxhash64("note_id", F.lit(number))
+        )
+        for number, rows in enumerate(variants)
     )
 
 
-def _with_features(tokens: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
-    """Add each of the ``_FEATURES`` as the slot that its value hashes to."""
+def _visible_characters(spans: Column) -> Column:
+    """The characters of the note, white space aside, that lie in at least one of ``spans``."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        start = F.greatest(span["span_start"], so_far["reach"])
+        end = F.greatest(span["span_end"], start)
+        visible = F.regexp_count(F.substring("note_text", start + 1, end - start), F.lit(r"(?U)\S"))
+        return F.struct(end.alias("reach"), (so_far["count"] + visible).alias("count"))
 
-    def slot(*parts: Column | str) -> Column:
-        return F.pmod(F.hash(*parts), F.lit(slots))
+    nothing = F.struct(F.lit(0).alias("reach"), F.lit(0).alias("count"))
+    return F.aggregate(F.sort_array(spans), nothing, add)["count"]
 
+
+def _with_features(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each of the ``_FEATURES`` as a hash of its name and its value."""
     lettered = F.regexp_replace("masked", _SMALL_LETTERS, "x")
     own = {
-        "word": slot(F.lower("masked")),
-        "shape": slot(F.regexp_replace(lettered, r"\p{Lu}+", "X")),
-        "ending": slot(F.substring("masked", -3, 3)),
+        "word": F.hash(F.lower("masked")),
+        "shape": F.hash(F.regexp_replace(lettered, r"\p{Lu}+", "X")),
+        "ending": F.hash(
+            # A short number keeps all but its last digit, which tells an age over 89 from others.
+            F.when(F.col("masked").isin("99", "999"), F.expr("left(token, length(token) - 1)"))
+            .otherwise(F.lower(F.substring("masked", -3, 3)))
+        ),
     }
     neighbours = {
         f"{kind}_{side}": F.lead(kind, step, default=0).over(in_note(keys))
         for kind in ("word", "shape")
         for side, step in _NEIGHBOURS.items()
     }
-    pairs = {f"shape_and_word_{side}": slot("shape", f"word_{side}") for side in _NEIGHBOURS}
+    pairs = {f"shape_and_word_{side}": F.hash("shape", f"word_{side}") for side in _NEIGHBOURS}
+    named = {name: F.hash(F.lit(number), name) for number, name in enumerate(_FEATURES)}
     masked = tokens.withColumn("masked", F.regexp_replace("token", "[0-9]", "9"))
-    return masked.withColumns(own).withColumns(neighbours).withColumns(pairs)
+    return masked.withColumns(own).withColumns(neighbours).withColumns(pairs).withColumns(named)
 
 
 def _examples(annotated: DataFrame, slots: int) -> DataFrame:
     """Each distinct combination of ``features`` and ``label``, with its number as ``weight``."""
     keys = ["note_id"]
+    spans = annotated.select(F.col("note_id").alias("span_note"), F.inline("phi_spans"))
+    offset = F.col("end") - F.length("token")
+    within = (F.col("note_id") == F.col("span_note")) & F.col("offset").between(
+        F.col("span_start"), F.col("span_end") - 1
+    )
     counted = (
-        _with_features(tokenize(annotated, keys, "note_text", {}), keys, slots)
-        .withColumn("offset", F.col("end") - F.length("token"))
+        _with_features(tokenize(annotated, keys, "note_text", {}), keys)
+        .withColumn("offset", offset)
         .where(F.isnotnull("offset"))
-        .join(_offsets(annotated, "phi_spans"), [*keys, "offset"], "left")
-        .groupBy(*_FEATURES, F.isnotnull("phi_spans").cast("double").alias("label"))
+        .join(spans, within, "left")
+        .groupBy(*_FEATURES, F.isnotnull("span_note").cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("weight"))
     )
     faint = [{**dict.fromkeys(_FEATURES, 0), **example} for example in _PRIOR]
     prior = literal_rows(annotated.sparkSession, faint, as_ddl(dict(counted.dtypes)))
-    examples = counted.unionByName(prior).select(_one_hot(slots), "label", "weight")
+    terms = counted.unionByName(prior).withColumn("terms", F.array(*_FEATURES))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
+    examples = hashing.transform(terms).select("features", "label", "weight")
     # Every step of the fit runs one task per partition, so there must be no tiny ones.
     return materialize(examples.hint("rebalance"))
-
-
-def _one_hot(slots: int) -> Column:
-    """The features as one sparse vector. SQL can only make one by reading Spark's JSON form."""
-    vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(_FEATURES) * slots).alias("size"),
-        F.array(*(F.col(name) + n * slots for n, name in enumerate(_FEATURES))).alias("indices"),
-        F.array_repeat(F.lit(1.0), len(_FEATURES)).alias("values"),
-    )
-    as_json = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"].alias("features")

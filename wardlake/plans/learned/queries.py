@@ -3,11 +3,9 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlake.functions.clock import first_of_month
 from wardlake.jobs import learning
-from wardlake.models.note_tagger import NoteTagger
 from wardlake.plans.layers import AS_OF, Layers
 from wardlake.session import work_folder
 from wardlake.sources.schemas import CLINICAL_NOTES, ENCOUNTERS, METERING, PATIENTS
@@ -22,12 +20,11 @@ def learned_note_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def safe_harbor_text_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note and every current chief complaint without its Safe Harbor identifiers."""
     data = Layers(spark, data_dir)
-    notes = data.raw(CLINICAL_NOTES)
-    texts = {
-        CLINICAL_NOTES.name: notes.select("note_id", "note_text"),
-        ENCOUNTERS.name: data.current(ENCOUNTERS).select("encounter_id", "chief_complaint"),
-    }
-    return learning.redact_free_text(texts, NoteTagger.train(notes.where(F.isnotnull("phi_spans"))))
+    notes = data.notes()
+    texts = {name: table.select("note_id", "note_text") for name, table in notes.items()}
+    texts[ENCOUNTERS.name] = data.current(ENCOUNTERS).select("encounter_id", "chief_complaint")
+    tagger = learning.learn_safe_harbor_tagger(list(notes.values()))
+    return learning.redact_free_text(texts, tagger, repetitive=[ENCOUNTERS.name])
 
 
 def learned_cost_anomalies(
