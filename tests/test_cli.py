@@ -1,7 +1,9 @@
 """The command line runs jobs and tells success from failure."""
 
+import pytest
+
 from tests.support import land, values
-from wardlake.cli.main import main
+from wardlake.cli.main import ROWS_SHOWN, main
 from wardlake.sources.tables import Table
 
 
@@ -45,6 +47,9 @@ def test_a_saved_spend_model_scores_as_it_did_in_training(spark, sample, tmp_pat
     assert run("score-spend", model=tmp_path / "model", **week) == 0
     assert sorted(capsys.readouterr().out.splitlines()) == in_training
     assert any("true" in line for line in in_training)
+    assert run("score-spend", model=tmp_path / "model", out=tmp_path / "unusual", **week) == 0
+    scores, unusual = (Table(spark, f"{tmp_path}/{name}").read() for name in ("scores", "unusual"))
+    assert values(scores.where("is_anomaly")) == values(unusual)
 
 
 def test_a_failed_refresh_is_logged_and_exits_with_one(spark, tmp_path):
@@ -60,3 +65,15 @@ def test_a_restore_from_before_the_first_snapshot_keeps_the_table(spark, tmp_pat
     assert run("restore", backups=backups, out=tmp_path / "out", as_of="2024-01-03") == 0
     assert run("restore", backups=backups, out=tmp_path / "out", as_of="2024-01-01") == 1
     assert values(Table(spark, f"{tmp_path}/out").read(), "id") == [1]
+    assert run("check-backups", backups=backups, out=tmp_path / "checks") == 0
+    assert values(Table(spark, f"{tmp_path}/checks/integrity").read(), "intact") == [True]
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "table"),
+    [("monitor", {"facts": "none"}, "freshness"), ("cost-report", {"days": 60}, "")],
+)
+def test_a_long_report_can_be_stored_whole(spark, sample, tmp_path, command, options, table):
+    settings = {"data": sample("sf0.1"), "as_of": "2024-01-30", "out": tmp_path, **options}
+    assert run(command, **settings) == 0
+    assert Table(spark, f"{tmp_path}/{table}").read().count() >= ROWS_SHOWN

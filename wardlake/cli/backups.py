@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.cli.options import deliver
+from wardlake.cli.options import deliver, deliver_all
 from wardlake.functions.clock import first_of_month
 from wardlake.jobs.backups import snapshot_history, snapshot_table
 from wardlake.operators import retention
@@ -63,10 +63,13 @@ def restore(spark: SparkSession, backups: str, out: str, as_of: datetime) -> Non
     deliver(store.restore_as_of(as_of), out)
 
 
-def check_backups(spark: SparkSession, backups: str, as_of: datetime) -> Sequence[DataFrame]:
-    """Show each snapshot's retention status, and whether its files are intact."""
+def check_backups(
+    spark: SparkSession, backups: str, as_of: datetime, out: str | None = None
+) -> Sequence[DataFrame]:
+    """Report each snapshot's retention status, and whether its files are intact."""
     store = SnapshotStore(spark, backups)
-    return retention.retention_report(store.manifest(), as_of), retention.snapshot_integrity(store)
+    status = retention.retention_report(store.manifest(), as_of)
+    return deliver_all({"retention": status, "integrity": retention.snapshot_integrity(store)}, out)
 
 
 COMMANDS = (snapshot, snapshot_months, verify, restore, check_backups)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.cli.options import deliver
 from wardlake.jobs import cost
 from wardlake.plans.layers import Layers
 from wardlake.sources.schemas import METERING, QUERY_HISTORY
@@ -28,10 +29,11 @@ def cost_report(
     days: int = 7,
     price: float = cost.REPORT_PRICE_USD,
     multiplier: float = 2,
-) -> DataFrame:
-    """Show today's total, the core warehouses' last days and the month's spikes."""
+    out: str | None = None,
+) -> DataFrame | None:
+    """Report today's total, the core warehouses' last days and the month's spikes."""
     report = cost.cost_report(Layers(spark, data).raw(METERING), as_of, days, price, multiplier)
-    return report.orderBy("section", "usage_date", "credits", ascending=False)
+    return deliver(report.orderBy("section", "usage_date", "credits", ascending=False), out)
 
 
 def usage_history(spark: SparkSession, data: str, out: str) -> None:

@@ -8,16 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.cli import backups, costs, loading, privacy, reports, streams, training
+from wardlake.cli import backups, costs, facts, loading, privacy, reports, streams, training
 from wardlake.functions import clock
 from wardlake.session import build_session
 from wardlake.sources.schemas import ENTITIES, Entity
 
 logger = logging.getLogger("wardlake")
 
-_GROUPS = (reports, loading, privacy, backups, costs, training, streams)
+_GROUPS = (reports, loading, facts, privacy, backups, costs, training, streams)
 COMMANDS = [command for group in _GROUPS for command in group.COMMANDS]
 
+# A preview. Every command can store its whole result.
 ROWS_SHOWN = 100
 
 

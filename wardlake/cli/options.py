@@ -1,5 +1,6 @@
 """Options that several commands share."""
 
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,15 @@ def deliver(rows: DataFrame, out: str | None, csv: bool = False) -> DataFrame |
     return None
 
 
+def deliver_all(reports: Mapping[str, DataFrame], out: str | None) -> list[DataFrame]:
+    """Store each report under its name in the folder ``out``, or hand all back to be shown."""
+    if out is None:
+        return list(reports.values())
+    for name, rows in reports.items():
+        deliver(rows, f"{out}/{name}")
+    return []
+
+
 def read_key(key_file: str | None) -> str:
     """The key comes from a file so that it shows in no process list or shell history."""
     if key_file is None:

@@ -58,7 +58,7 @@ def redact(spark: SparkSession, source: str, text_column: str, out: str) -> None
 def redact_safe_harbor(
     spark: SparkSession, source: str, id_column: str, text_column: str, model: str, out: str
 ) -> None:
-    """Remove all Safe Harbor identifiers from a text column, with a model from train-tagger."""
+    """Remove all Safe Harbor identifiers from a text column, by a model from train-safe-harbor."""
     texts = {Path(source).stem: read_table(spark, source).select(id_column, text_column)}
     deliver(learning.redact_free_text(texts, NoteTagger.load(spark, model)), out)
 

@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.cli.options import deliver, read_key
+from wardlake.cli.options import deliver, deliver_all, read_key
 from wardlake.functions.identifiers import register_redaction
 from wardlake.jobs.refresh import monitor_capture, read_marks
+from wardlake.operators.facts import FACTS
 from wardlake.plans.catalog import Query, all_queries
 from wardlake.plans.layers import Layers
 from wardlake.sources import schemas
@@ -60,6 +61,10 @@ def sql(
     for source in schemas.SOURCES:
         if source.name in words:
             Layers(spark, data).raw(source).createOrReplaceTempView(source.name)
+    for entity, fact in FACTS.items():
+        if fact.name in words:
+            Layers(spark, data).fact(entity, as_of).createOrReplaceTempView(fact.name)
+            words.remove(fact.name)
     for name, view in all_queries().items():
         if name in words:
             view(spark, data, **_settings(view, as_of, key_file)).createOrReplaceTempView(name)
@@ -67,12 +72,15 @@ def sql(
     return deliver(spark.sql(statement), out)
 
 
-def monitor(spark: SparkSession, data: str, facts: str, as_of: datetime) -> Sequence[DataFrame]:
-    """Show the changes that the next refresh would consume, and each table's freshness."""
+def monitor(
+    spark: SparkSession, data: str, facts: str, as_of: datetime, out: str | None = None
+) -> Sequence[DataFrame]:
+    """Report the changes that the next refresh would consume, and each table's freshness."""
     layers = Layers(spark, data)
     logs = layers.raw_tables(*ENTITIES)
     refresh_log = layers.raw(schemas.REFRESH_LOG)
-    return monitor_capture(logs, read_marks(spark, facts), refresh_log, as_of)
+    status = monitor_capture(logs, read_marks(spark, facts), refresh_log, as_of)
+    return deliver_all(status._asdict(), out)
 
 
 def list_superseded(spark: SparkSession, table: str) -> None:

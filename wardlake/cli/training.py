@@ -21,22 +21,32 @@ def train_tagger(spark: SparkSession, data: str, out: str) -> None:
     learning.learn_note_redaction(Layers(spark, data).raw(schemas.CLINICAL_NOTES), out)
 
 
+def train_safe_harbor(spark: SparkSession, data: str, model: str) -> None:
+    """Learn all kinds of identifiers from the annotated clinical and outside notes."""
+    learning.learn_safe_harbor_tagger(list(Layers(spark, data).notes().values())).save(model)
+
+
 def train_spend(
     spark: SparkSession, data: str, out: str, as_of: datetime, days: int = 7
 ) -> DataFrame:
-    """Learn each warehouse's weekly rhythm, and show the unusual ones of the last days."""
+    """Learn each warehouse's weekly rhythm, store the last days' scores and show the unusual."""
     metering = Layers(spark, data).raw(METERING)
     score_from = as_of - timedelta(days=days - 1)
     return learning.learn_spend_anomalies(metering, score_from, out).where("is_anomaly")
 
 
 def score_spend(
-    spark: SparkSession, data: str, model: str, as_of: datetime, days: int = 1
-) -> DataFrame:
-    """Show the unusual ones of the last days, by a model from train-spend."""
+    spark: SparkSession,
+    data: str,
+    model: str,
+    as_of: datetime,
+    days: int = 1,
+    out: str | None = None,
+) -> DataFrame | None:
+    """Report the unusual ones of the last days, by a model from train-spend."""
     recent = metered_since(Layers(spark, data).raw(METERING), midnight(as_of, days_back=days - 1))
     scored = spend_forecast.score_spend(daily_credits(recent), read_table(spark, model))
-    return scored.where("is_anomaly")
+    return deliver(scored.where("is_anomaly"), out)
 
 
 def train_readmission(
@@ -65,4 +75,11 @@ def score_readmission(
     return deliver(RiskModel.load(spark, model).score(recent), out)
 
 
-COMMANDS = (train_tagger, train_spend, score_spend, train_readmission, score_readmission)
+COMMANDS = (
+    train_tagger,
+    train_safe_harbor,
+    train_spend,
+    score_spend,
+    train_readmission,
+    score_readmission,
+)

@@ -8,7 +8,7 @@ from wardlake.functions.identifiers import register_redaction
 from wardlake.functions.masks import Mask
 from wardlake.jobs.audit_log import AuditTrail
 from wardlake.operators import research
-from wardlake.operators.access import CONTACT_MASKS, filter_rows_by_entitlement, mask_columns
+from wardlake.operators.access import CONTACT_MASKS, as_seen_by
 from wardlake.operators.redaction import redact_notes
 from wardlake.operators.scanning import phi_hits
 from wardlake.session import concurrently
@@ -28,8 +28,7 @@ def serve_patients(
     masks: Mapping[str, Mask] = CONTACT_MASKS,
 ) -> DataFrame:
     """The staged patients as the trail's principal may see them. The read is logged first."""
-    reader = audit.principal
-    served = mask_columns(filter_rows_by_entitlement(patients, grants, reader), masks, reader.role)
+    served = as_seen_by(patients, grants, audit.principal, masks)
     audit.access("READ", {"patients": served})
     return served
 

@@ -15,6 +15,7 @@ from wardlake.sources.schemas import TEXT, require_columns
 ADMINISTRATOR = "ACCOUNTADMIN"
 ENGINEER = "CLINICAL_DATA_ENGINEER"
 ANALYST = "CLINICAL_ANALYST"
+SCIENTIST = "CLINICAL_DATA_SCIENTIST"
 
 # The roles that see every row and every stored value.
 PRIVILEGED_ROLES = (ADMINISTRATOR, ENGINEER)
@@ -50,3 +51,13 @@ def filter_rows_by_entitlement(
         return rows
     granted = grants.where(F.col("user_name") == reader.user).select("state").toDF("_granted")
     return rows.join(granted.distinct(), F.col(column) == F.col("_granted"), "left_semi")
+
+
+def as_seen_by(
+    patients: DataFrame,
+    grants: DataFrame,
+    reader: Principal,
+    masks: Mapping[str, Mask] = CONTACT_MASKS,
+) -> DataFrame:
+    """Patients under both policies: the states granted to ``reader``, and their role's masks."""
+    return mask_columns(filter_rows_by_entitlement(patients, grants, reader), masks, reader.role)

@@ -17,6 +17,28 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked({name: rows.agg(count) for name, rows in tables.items()})
 
 
+def load_differences(stored: DataFrame, expected: DataFrame, key: str) -> DataFrame:
+    """One row on how the ids of ``stored`` differ from those of ``expected``, which are unique."""
+    held, due = F.col("held"), F.col("due")
+    marked = [
+        rows.select(key, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored, True), (expected, False))
+    ]
+    return (
+        union_all(marked)
+        .groupBy(key)
+        .agg(F.count_if("is_stored").alias("held"), F.count_if(~F.col("is_stored")).alias("due"))
+        .agg(
+            total(held).alias("stored_rows"),
+            total(due).alias("expected_rows"),
+            F.count_if(held == 0).alias("missing_rows"),
+            F.count_if(due == 0).alias("surplus_rows"),
+            total(F.when(held > 1, held - 1)).alias("duplicate_rows"),
+        )
+        .withColumn("load_ok", F.expr("missing_rows + surplus_rows + duplicate_rows = 0"))
+    )
+
+
 def dataset_profile(patients: DataFrame, encounters: DataFrame, labs: DataFrame) -> DataFrame:
     """One row with the three tables' sizes and the ratios between them."""
     tables = {"patient_count": patients, "encounter_count": encounters, "lab_result_count": labs}

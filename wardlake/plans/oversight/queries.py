@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.jobs.refresh import monitor_capture
-from wardlake.operators import audit, monitoring, quality
+from wardlake.operators import audit, monitoring, quality, tags
+from wardlake.operators.access import SCIENTIST
 from wardlake.operators.combine import stacked
 from wardlake.operators.facts import FACTS
 from wardlake.operators.monitoring import Mark
@@ -25,6 +26,16 @@ CONSUMED_MARKS = {
     schemas.VITAL_SIGNS.name: Mark(datetime(2024, 1, 30, 23, 59)),
 }
 
+# The clinical database's tags, and the schemas that researchers must keep out of.
+_DATABASE = (audit.CLINICAL_DATABASE,)
+_IDENTIFIED = [(*_DATABASE, "RAW_DATA"), (*_DATABASE, "STAGING")]
+CLASSIFICATION_TAGS = {
+    **dict.fromkeys([_DATABASE, *_IDENTIFIED], "PHI"),
+    (*_DATABASE, "ANALYTICS"): "CONFIDENTIAL",
+}
+COMPLIANCE_TAGS = dict.fromkeys(CLASSIFICATION_TAGS, "HIPAA")
+BARRED_SCHEMAS = {SCIENTIST: _IDENTIFIED}
+
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each fact table must have after a load."""
@@ -99,6 +110,14 @@ def protected_access_by_user(
     return audit.protected_access_by_user(data.raw(POLICY_LOG), data.raw(QUERY_HISTORY), as_of)
 
 
+def tagged_access_review(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Who queried data under each tag in ninety days, and which researchers were barred there."""
+    history = Layers(spark, data_dir).raw(QUERY_HISTORY)
+    return tags.tagged_access_review(
+        history, CLASSIFICATION_TAGS, COMPLIANCE_TAGS, BARRED_SCHEMAS, as_of
+    )
+
+
 def compliance_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five-line compliance checklist. Patients' email and phone are served without a tag."""
     data = Layers(spark, data_dir)
