@@ -30,10 +30,16 @@ LEAK = 0.005
 
 _SENTENCE_ENDS = ".!?。！？"
 _AFFIX_SIZES = (3, 4, 5, 6)
-_BIAS = -4.0
-_MIN_ASSOCIATION = 9.0
-_PENALTY = 0.3
+_BIAS = -3.0
 _STEPS = 300
+
+# Weights are penalised in step with the toxic examples, so a few near copies cannot taint a word.
+_LEAST_PENALTY = 0.3
+_PENALTY_PER_EXAMPLE = 0.002
+
+# A word that weighs less than this is ignored, since it would add up over a very long text.
+_FAINT_WEIGHT = 0.5
+
 _RESULT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
 
@@ -56,6 +62,7 @@ class ToxicityModel:
         words = Words(texts)
         features, kinds = _features(words)
         weights = np.append(self.weights, 0.0)[places_in(features, self.features)].sum(axis=1)
+        weights[weights < _FAINT_WEIGHT] = 0
         offsets = run_offsets(words.segments(_SENTENCE_ENDS))
         hazards = _hazard(row_sums(weights[kinds], offsets))
         total = row_sums(hazards, np.searchsorted(offsets, words.offsets))
@@ -103,13 +110,14 @@ def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     features = _associated_features(texts, is_toxic)
     evidence = _evidence(texts, features)
     descent = Adagrad(len(features), rate=1.0, damping=100.0)
+    penalty = max(_LEAST_PENALTY, _PENALTY_PER_EXAMPLE * is_toxic.sum())
     for _ in range(_STEPS):
         sums = np.bincount(evidence.sentence, descent.weights[evidence.feature])
         hazards = np.bincount(evidence.document, _hazard(sums), len(texts)) - np.log1p(-LEAK)
         by_document = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_document[evidence.document] / (1 + np.exp(-_BIAS - sums))
         gradient = np.bincount(evidence.feature, by_sentence[evidence.sentence], len(features))
-        descent.step(gradient + _PENALTY / (1 + descent.weights))
+        descent.step(gradient + penalty / (1 + descent.weights))
         np.maximum(descent.weights, 0, out=descent.weights)
     used = descent.weights > 0
     return ToxicityModel(features[used], descent.weights[used].astype(float))
@@ -126,7 +134,10 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
-    """The features that a G-test finds in more toxic documents than chance explains."""
+    """The features that a G-test finds in more toxic documents than chance explains.
+
+    The bar is that of the Bayesian information criterion, which rises with the sample.
+    """
     features, toxic = _document_counts(texts.filter(is_toxic))
     others, counts = _document_counts(texts.filter(~is_toxic))
     clean = np.append(counts, 0)[places_in(features, others)]
@@ -134,7 +145,7 @@ def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     observed = np.array([[toxic, toxic_total - toxic], [clean, clean_total - clean]]) + 1e-9
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / len(is_toxic)
     statistic = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
-    return features[(statistic >= _MIN_ASSOCIATION) & (toxic > expected[0, 0])]
+    return features[(statistic > np.log(len(texts))) & (toxic > expected[0, 0])]
 
 
 def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
