@@ -1,9 +1,15 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUT``.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data
 folder, which holds ``documents``, the toxicity ``labels`` and the ``benchmark``.
+
+In every stage, texts of any length are processed whole and a null text counts as empty. Columns
+other than ``doc_id`` and ``text`` are never read, so their names and nulls don't matter, and all
+stages but the last pass them on. An empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +18,46 @@ from wardlake.llm.near_duplicates import drop_near_duplicates
 from wardlake.llm.queries import read, toxicity_model, training_sequences
 from wardlake.llm.secret_scan import mask_secrets
 from wardlake.llm.toxicity import drop_toxic
-from wardlake.session import work_folder
+from wardlake.session import build_session, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labels rejects."""
+    """Drop the documents that a model trained on the labels rejects.
+
+    Each row is judged by its text alone, so an empty text stays and repeated rows share one fate.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies, that with the least id.
+
+    Empty texts are one group, a repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a test item, verbatim or edited."""
+    """Drop the documents that hold a test item, verbatim or edited.
+
+    Rows that share an id, or that have none, stay or go together.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Their documents stay, with ``n_chars`` brought up to date."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials. Every row stays, with its ``n_chars`` brought up to date."""
+    masked = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in sequences of 2048 tokens."""
+    """Encode the documents and place their pieces in sequences of 2048 tokens.
+
+    Every row is packed, whatever its id, and an empty text gives just the end id.
+    """
     return training_sequences(docs)
 
 
@@ -56,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and store the pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
