@@ -124,10 +124,9 @@ def run_selected(
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
-        for source in SOURCES:
-            path = Path(source_path(data_dir, source))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(source.name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
