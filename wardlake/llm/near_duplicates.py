@@ -6,15 +6,15 @@ text was copied very often or because many texts share a passage, so its pairs a
 1. Texts with equal shingles are represented by one of them.
 2. Every text is compared with the leader of each of its buckets, the member with the most
    company. That joins nearly all of a large group of copies, with one comparison each.
-3. Buckets that still hold several classes stay open. A text leaves them if all the shingles that
-   it shares with other classes together could not make it similar to a member. That empties the
-   buckets of common passages.
-4. What remains is compared across classes, in slices of bounded size.
+3. The texts of buckets that still hold several classes go through an exact prefix filter (Xiao et
+   al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Two of them are compared
+   only if they are of different classes and share a shingle so rare that the commoner ones after
+   it could still make them similar. A common passage, or the core of a group, is no such shingle.
 
 No step drops a pair that could join two classes, and every link is verified on the shingles.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.sketches import Similarity
@@ -22,7 +22,7 @@ from wardlake.operators.components import connected_components
 from wardlake.operators.skew import first_per_group, look_up, restrict_to, salted_join, without
 from wardlake.session import materialize
 
-# The members of an open bucket that one task compares with the bucket's outsiders.
+# The holders of a shingle that one task compares with those outside its leading class.
 SLICE_MEMBERS = 1_000
 
 
@@ -52,7 +52,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """A stored table of each ``doc_id`` that isn't the least of its class, with its ``class_id``."""
+    """A stored table of each ``doc_id`` with its ``class_id``, unless those are the same."""
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     signature = similarity.signature("text").alias("signature")
     signed = materialize(texts.select("doc_id", signature).select("doc_id", "signature.*"))
@@ -72,16 +72,19 @@ def duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     classes = connected_components(
         _verified(_pairs_with_leaders(entries, similarity), shingles, similarity)
     ).toDF("doc_id", "class_id")
-    undecided = _undecided(entries, classes, shingles, similarity)
-    bridges = _verified(_pairs_across_classes(undecided, similarity), shingles, similarity)
+    prefixes = _prefixes(_undecided(entries, classes), shingles, similarity)
+    bridges = _verified(_pairs_across_classes(prefixes, similarity), shingles, similarity)
+
+    # Linking copies straight to the class of their original usually spares a pass over all links.
+    classed = look_up(copies, classes.toDF("other_id", "class_id"), ["other_id"], "left")
+    copies = classed.select("doc_id", F.coalesce("class_id", "other_id"))
     return connected_components(classes.union(bridges).union(copies)).toDF("doc_id", "class_id")
 
 
-def _shared(rows: DataFrame, key: str, holder: str = "doc_id") -> DataFrame:
-    """A stored table of each key with several holders, its ``least`` holder and its ``rows``."""
-    totals = rows.groupBy(key).agg(
-        F.min(holder).alias("least"), F.max(holder).alias("greatest"), F.count("*").alias("rows")
-    )
+def _shared(rows: DataFrame, key: str, holder: str = "doc_id", *others: Column) -> DataFrame:
+    """Store each key that has several holders with the ``least``, its ``rows`` and ``others``."""
+    ends = F.min(holder).alias("least"), F.max(holder).alias("greatest")
+    totals = rows.groupBy(key).agg(*ends, F.count("*").alias("rows"), *others)
     return materialize(totals.where("least < greatest").drop("greatest"))
 
 
@@ -101,56 +104,57 @@ def _leader(*columns: str) -> Column:
 
 
 def _pairs_with_leaders(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    leaders = entries.groupBy("bucket").agg(_leader("doc_id", "sketch").alias("leader"))
+    leaders = entries.groupBy("bucket").agg(_leader("doc_id", "weight", "sketch").alias("leader"))
     return (
         salted_join(entries, leaders, ["bucket"])
-        .where(similarity.may_be_reached(F.col("sketch"), F.col("leader.sketch")))
+        .where(similarity.may_be_reached(F.struct("weight", "sketch"), F.col("leader")))
         .select("doc_id", F.col("leader.doc_id").alias("other_id"))
     )
 
 
-def _undecided(
-    entries: DataFrame, classes: DataFrame, shingles: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The entries of open buckets whose text may still be similar to one of another class.
-
-    ``crossing`` is the weight of a text's shingles that also occur in another class, and so bounds
-    its overlap with any text there.
-    """
+def _undecided(entries: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts that share a bucket with another class, each with its own ``class_id``."""
     classed = look_up(entries, classes, ["doc_id"], "left")
     classed = classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    buckets = classed.groupBy("bucket").agg(
-        (F.min("class_id") < F.max("class_id")).alias("is_open"),
-        F.min("weight").alias("lightest"),
-        _leader("class_id")["class_id"].alias("leading_class"),
-    )
-    open_buckets = materialize(buckets.where("is_open").drop("is_open"))
-    waiting = look_up(classed, open_buckets, ["bucket"])
+    mixed = _shared(classed, "bucket", "class_id").select("bucket")
+    return materialize(restrict_to(classed, mixed).drop("bucket").distinct())
 
-    holders = materialize(waiting.select("doc_id", "class_id").distinct())
-    occurrences = look_up(shingles, holders, ["doc_id"]).select(
-        "doc_id", "class_id", F.explode("shingles").alias("shingle")
+
+def _prefixes(texts: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that can be the rarest which a text shares with a similar one elsewhere.
+
+    Only shingles of several classes count. ``remaining`` is the number of those in the text from
+    this one on, by rising frequency, which bounds the overlap of such a pair.
+    """
+    occurrences = look_up(shingles, texts.drop("sketch"), ["doc_id"]).select(
+        "doc_id", "class_id", "weight", "company", F.explode("shingles").alias("shingle")
+    )
+    leading_class = F.max_by("class_id", "company").alias("leading_class")
+    crossing = _shared(
+        occurrences, "shingle", "class_id", F.min("weight").alias("lightest"), leading_class
     )
-    in_several = _shared(occurrences, "shingle", "class_id").select("shingle")
-    crossing = materialize(
-        restrict_to(occurrences, in_several).groupBy("doc_id").agg(F.count("*").alias("crossing"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("rows"), "shingle")
+    remaining = F.col("remaining")
+    prefixes = (
+        look_up(occurrences.select("doc_id", "weight", "shingle"), crossing, ["shingle"])
+        .withColumn("remaining", F.least(F.row_number().over(commonest_first), "weight"))
+        .where(similarity.is_reached(remaining, F.col("weight"), F.greatest(remaining, "lightest")))
+        .select("doc_id", "shingle", "remaining", "leading_class")
     )
-    overlap = F.least("crossing", "weight")
-    at_best = similarity.is_reached(overlap, F.col("weight"), F.greatest(overlap, "lightest"))
-    return materialize(look_up(waiting, crossing, ["doc_id"]).where(at_best).drop("lightest"))
+    return materialize(prefixes.join(texts.drop("company"), "doc_id"))
 
 
-def _pairs_across_classes(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the outsiders of each bucket with its leading class and with one another."""
+def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the holders of a shingle outside its leading class with that class and one another."""
     is_leading = F.col("class_id") == F.col("leading_class")
-    described = F.struct("doc_id", "class_id", "weight", "crossing", "sketch")
-    outsiders = entries.where(~is_leading).select("bucket", described.alias("other"))
-    overlap = F.least("crossing", "weight", "other.crossing", "other.weight")
+    described = F.struct("doc_id", "class_id", "weight", "remaining", "sketch")
+    outsiders = prefixes.where(~is_leading).select("shingle", described.alias("other"))
+    overlap = F.least("remaining", "weight", "other.remaining", "other.weight")
     return (
-        salted_join(entries, outsiders, ["bucket"], rows_per_task=SLICE_MEMBERS)
+        salted_join(prefixes, outsiders, ["shingle"], rows_per_task=SLICE_MEMBERS)
         .where(is_leading | (F.col("class_id") < F.col("other.class_id")))
         .where(similarity.is_reached(overlap, F.col("weight"), F.col("other.weight")))
-        .where(similarity.may_be_reached(F.col("sketch"), F.col("other.sketch")))
+        .where(similarity.may_be_reached(described, F.col("other")))
         .select("doc_id", F.col("other.doc_id").alias("other_id"))
     )
 

@@ -1,9 +1,6 @@
 """Shingles, signatures and bands: what near-duplicate detection knows of a single text."""
 
-import math
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +12,6 @@ from wardlake.llm.arrays import (
     mix,
     offsets_of,
     owners_of,
-    ranges,
-    rehash,
     row_sums,
     run_offsets,
     to_lists,
@@ -28,13 +23,11 @@ from wardlake.llm.words import Words
 
 COORDINATES = 192
 
-# The chance that the bands miss a pair right at the threshold, and that the sketches reject it.
-# Both fall steeply for more similar pairs.
+# The chance that the bands miss a pair right at the threshold. It falls steeply for closer pairs.
 MISS_CHANCE = 1e-6
 
-# A sketch keeps so many bits of each coordinate, as planes of 64-bit integers.
-_SKETCH_BITS = 4
-_PLANE = COORDINATES // 64
+# A sketch deals a text's shingles to so many bits, each of which tells if it got an odd number.
+_SKETCH_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,7 @@ class Similarity:
 
     def __post_init__(self):
         if not 0.1 <= self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("the threshold lies between 0.1 and 1, and a shingle has a word or more")
+            raise ValueError("the threshold must be from 0.1 to 1, and a shingle at least a word")
 
     @property
     def band_width(self) -> int:
@@ -66,7 +59,7 @@ class Similarity:
         return map_texts(self._shingle_lists, "array<long>", text)
 
     def signature(self, text: str) -> Column:
-        """A struct of the shingles' ``fingerprint`` and ``weight``, ``buckets`` and a ``sketch``."""
+        """A struct of the text's ``fingerprint``, ``weight``, ``buckets`` and ``sketch``."""
         fields = "fingerprint binary, weight long, buckets array<long>, sketch array<long>"
         return map_texts(self._sign, fields, text)
 
@@ -74,21 +67,18 @@ class Similarity:
         """Whether texts of these weights are similar if they share ``overlap``."""
         return overlap / (weight + other_weight - overlap) >= self.threshold
 
-    def may_be_reached(self, sketch: Column, other: Column) -> Column:
-        """Whether two sketches differ in few enough coordinates for similar texts."""
-        chance = (1 - self.threshold) * (1 - 2**-_SKETCH_BITS)
-        at_most = accumulate(
-            math.comb(COORDINATES, count) * chance**count * (1 - chance) ** (COORDINATES - count)
-            for count in range(COORDINATES + 1)
-        )
-        allowed = sum(covered < 1 - MISS_CHANCE for covered in at_most)
-
-        def differing(part: int) -> Column:
-            places = range(part, _SKETCH_BITS * _PLANE, _PLANE)
-            planes = [sketch[place].bitwiseXOR(other[place]) for place in places]
-            return F.bit_count(reduce(lambda bits, more: bits.bitwiseOR(more), planes))
+    def may_be_reached(self, text: Column, other: Column) -> Column:
+        """Whether two structs of ``weight`` and ``sketch`` can belong to similar texts.
 
-        return sum(map(differing, range(_PLANE))) <= allowed
+        Every bit in which the sketches differ proves a shingle that only one text has, so this
+        never rejects a similar pair (Sandes et al., "Bitmap Filter", 2020).
+        """
+        differing = sum(
+            F.bit_count(text["sketch"][part].bitwiseXOR(other["sketch"][part]))
+            for part in range(_SKETCH_BITS // 64)
+        )
+        overlap = (text["weight"] + other["weight"] - differing) / 2
+        return self.is_reached(overlap, text["weight"], other["weight"])
 
     def _strips(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
@@ -116,12 +106,13 @@ class Similarity:
         values = signatures(strips, offsets, COORDINATES)
         width = self.band_width
         bands = values[:, : COORDINATES // width * width].reshape(len(values), -1, width)
-        planes = np.hstack([values.astype(np.uint8) & 1 << bit for bit in range(_SKETCH_BITS)])
+        bits = owners_of(np.diff(offsets)) * _SKETCH_BITS + strips.view(np.int64) % _SKETCH_BITS
+        parities = np.bincount(bits, minlength=len(texts) * _SKETCH_BITS) & 1
         return to_structs(
             fingerprint=pa.array([digest.tobytes() for digest in digests], pa.binary()),
             weight=np.diff(offsets),
             buckets=_rows_as_lists(bands.sum(axis=2)),
-            sketch=_rows_as_lists(np.packbits(planes, axis=1)),
+            sketch=_rows_as_lists(np.packbits(parities).reshape(len(texts), -1)),
         )
 
 
