@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from wardlake.operators import skew
 from wardlake.session import materialize
 
+# A node is a hub with more links than fit one task, or than so many tasks get on average.
+_HUB_SHARES = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``component``, the least node that it is connected to.
@@ -19,8 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     row, just like a node without links.
     """
     edges = _stored(links.select(F.greatest(*links.columns), F.least(*links.columns)))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while (shape := _shape(edges)).unfinished:
-        has_hub = shape.max_degree > skew.ROWS_PER_TASK
+        has_hub = shape.max_degree > min(skew.ROWS_PER_TASK, _HUB_SHARES * shape.arcs / tasks + 100)
         edges = _stored(_relink_lesser(_relink_greater(edges, has_hub), has_hub))
     return edges.toDF("node", "component")
 
@@ -42,21 +46,24 @@ def _shape(edges: DataFrame) -> Row:
         .agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
     )
     unfinished = F.bool_or((F.col("least") < F.col("node")) & (F.col("degree") > 1))
-    return nodes.agg(unfinished.alias("unfinished"), F.max("degree").alias("max_degree")).first()
+    degrees = F.max("degree").alias("max_degree"), F.sum("degree").alias("arcs")
+    return nodes.agg(unfinished.alias("unfinished"), *degrees).first()
 
 
 def _with_least(arcs: DataFrame, has_hub: bool) -> DataFrame:
     """Add the least of each node and its neighbours. A hub has too many for one window."""
     least = F.min(F.least("node", "neighbour"))
     if has_hub:
-        return skew.with_group_totals(materialize(arcs.distinct()), ["node"], least.alias("least"))
+        per_node = materialize(arcs.groupBy("node").agg(least.alias("least")))
+        return skew.look_up(arcs, per_node, ["node"])
     return arcs.withColumn("least", least.over(Window.partitionBy("node")))
 
 
 def _relink_greater(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Link every node's greater neighbours to the least node around it."""
     greater = _with_least(_both_ways(edges), has_hub).where("neighbour > node")
-    return greater.select("neighbour", "least").toDF("node", "neighbour")
+    relinked = greater.select("neighbour", "least").toDF("node", "neighbour")
+    return _stored(relinked) if has_hub else relinked
 
 
 def _relink_lesser(edges: DataFrame, has_hub: bool) -> DataFrame:
