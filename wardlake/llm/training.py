@@ -42,10 +42,13 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         return eligible.select(F.lit("").alias("text"), "label").toArrow()
 
     label_rows = F.create_map(*map(F.lit, chain(*counts)))[F.col("label")]
-    order = [F.shiftrightunsigned("digest", 11).cast("double") * label_rows, "digest", "label"]
+    # A row's lot is about its place in a random order of its label's rows.
+    lot = F.shiftrightunsigned("digest", 11) / 2**53 * label_rows
+    order = [lot, "digest", "label"]
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chosen = (
-        eligible.orderBy(*order)
+        eligible.where(lot < 2 * max_rows + 100)
+        .orderBy(*order)
         .limit(max_rows)
         .withColumn("bytes_so_far", F.sum("size").over(so_far))
         .where(F.col("bytes_so_far") <= max_bytes)

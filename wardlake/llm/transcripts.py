@@ -23,8 +23,8 @@ from wardlake.llm.chains import viterbi
 from wardlake.llm.expressions import let
 from wardlake.llm.tasks import ship_library, text_or_empty
 
-# The styles of speaker markers. Each has one group, the speaker's name.
-_NAME = r"(\p{L}[\p{L}\p{N}_.-]{0,23}(?: [\p{L}\p{N}]{1,16})?)"
+# A speaker's name, and the styles of markers around it. A time of day may come first.
+_NAME = r"\p{L}[\p{L}\p{N}_.-]{0,23}(?: [\p{L}\p{N}]{1,16})?"
 _STYLES = (
     rf"<\|im_start\|>{_NAME}",
     rf"<\|?{_NAME}\|?>",
