@@ -54,6 +54,7 @@ def test_editing_a_very_long_stored_text_encodes_little(spark, vocabulary, plain
     result = apply_edits(spark.read.parquet(f"{tmp_path}/counted"), "edits", vocabulary).first()
     assert result.text == f"{text[:3]}x{text[3:200_000]} new, words {text[200_004:]}"
     assert result.n_tokens == len(plain_ids(result.text)) and result.recoded_chars < 500
+    assert result.tokens_added == result.n_tokens - len(plain_ids(text))
 
 
 def test_odd_texts_and_odd_edits(spark, vocabulary, plain_ids):
@@ -66,9 +67,9 @@ def test_odd_texts_and_odd_edits(spark, vocabulary, plain_ids):
         number: len(plain_ids(text)) for number, (text, *_) in enumerate(cases)
     }
     expected = {n: (text, len(plain_ids(text))) for n, (*_, text) in enumerate(cases)}
-    lost = counted.withColumn("token_tree", F.expr("if(doc_id < 0, token_tree, null)"))
-    for table in (counted, lost):
-        edited = apply_edits(table, "edits", vocabulary)
+    lost = counted.withColumn("token_tree", F.expr("if(doc_id % 2 = 0, token_tree, null)"))
+    for table, tree in ((counted, "token_tree"), (lost, "token_tree"), (counted, None)):
+        edited = apply_edits(table, "edits", vocabulary, tree)
         assert by_key(edited, "doc_id", "text", "n_tokens") == expected
 
 

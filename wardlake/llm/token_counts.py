@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import from_lists, offsets_of, to_lists, to_structs
 from wardlake.llm.tasks import map_texts
 from wardlake.llm.tokens import ENCODE_BYTES, Vocabulary
+from wardlake.sources.schemas import as_ddl
 
 # A new leaf has so many pre-tokens. A tree is laid out afresh once edits crowd some leaves.
 LEAF_PRE_TOKENS = 16
@@ -29,6 +30,7 @@ CROWDED_PRE_TOKENS = 128
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _EDITS = "array<struct<start: long, end: long, text: string>>"
+_EDITED = {"text": "string", "token_tree": _TREE, "tokens_added": "long", "recoded_chars": "long"}
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,27 +43,32 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumns({"token_tree": tree, "n_tokens": _root(tree)})
 
 
-def apply_edits(counted: DataFrame, edits: Column | str, vocabulary: Vocabulary) -> DataFrame:
+def apply_edits(
+    docs: DataFrame, edits: Column | str, vocabulary: Vocabulary, tree: str | None = "token_tree"
+) -> DataFrame:
     """Edit the ``text`` of counted documents, and update their ``token_tree`` and ``n_tokens``.
 
     ``edits`` is an array of structs. Each replaces the code points from ``start`` up to ``end`` by
     its ``text``, in the document as the edits before it left it. Positions are clamped to the
     document, and an end that is null or before the start inserts. Null texts are empty, and edits
-    without a start are skipped. A tree that is null or doesn't fit its text's length is rebuilt.
-    ``recoded_chars`` tells how much had to be encoded.
+    without a start are skipped. ``tokens_added`` is the change in the count, and ``recoded_chars``
+    how much had to be encoded to find it.
+
+    ``tree`` names the stored trees. One that is null or doesn't fit its text's length is built
+    first, and with None all are, which saves a pass over documents that were never counted.
     """
     fields = ("start", "end", "text")
     changes = F.transform(edits, lambda edit: F.struct(*(edit[name] for name in fields)))
     result = map_texts(
         partial(_edit, vocabulary),
-        f"text string, token_tree {_TREE}, recoded_chars long",
+        as_ddl(_EDITED),
         "text",
-        "token_tree",
+        tree or F.lit(None).cast(_TREE),
         changes.cast(_EDITS),
         slice_bytes=ENCODE_BYTES,
     )
-    columns = {name: result[name] for name in ("text", "token_tree", "recoded_chars")}
-    return counted.withColumns({**columns, "n_tokens": _root(result["token_tree"])})
+    columns = {name: result[name] for name in _EDITED}
+    return docs.withColumns({**columns, "n_tokens": _root(result["token_tree"])})
 
 
 class TokenTree:
@@ -81,6 +88,11 @@ class TokenTree:
             levels.append(level := level[:, ::2] + level[:, 1::2])
         return cls(np.concatenate([np.zeros_like(level), *reversed(levels)], axis=1))
 
+    @property
+    def count(self) -> int:
+        """The document's tokens, once no leaf is stale."""
+        return int(self.sums[1, 1])
+
     def replace(self, start: int, end: int, length: int) -> None:
         """Note that ``length`` characters replace a range, which makes its leaves stale."""
         first, last = self._leaf_at(start - 1), self._leaf_at(end)
@@ -163,15 +175,28 @@ def _stored(trees: list[TokenTree]) -> pa.Array:
     return to_structs(chars=to_lists(chars, offsets), tokens=to_lists(tokens, offsets))
 
 
+def _fresh_trees(vocabulary: Vocabulary, texts: pa.Array) -> list[TokenTree]:
+    return [TokenTree.over(_leaves(found)) for found in _pre_tokens(vocabulary, texts)]
+
+
+def _restored_trees(vocabulary: Vocabulary, texts: pa.Array, stored: pa.Array) -> list[TokenTree]:
+    (chars, offsets), (tokens, _) = map(from_lists, stored.flatten())
+    all_sums = np.split(np.array([chars, tokens]), offsets[1:-1], axis=1)
+    lengths = pc.utf8_length(texts).to_pylist()
+    fits = np.array([sums[0, 1:2].tolist() == [length] for sums, length in zip(all_sums, lengths)])
+    fresh = iter(_fresh_trees(vocabulary, texts.filter(~fits)))
+    return [TokenTree(sums) if is_fit else next(fresh) for sums, is_fit in zip(all_sums, fits)]
+
+
 def _build(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    return _stored([TokenTree.over(_leaves(found)) for found in _pre_tokens(vocabulary, texts)])
+    return _stored(_fresh_trees(vocabulary, texts))
 
 
 def _edit(vocabulary: Vocabulary, texts: pa.Array, stored: pa.Array, edits: pa.Array) -> pa.Array:
     """Apply all edits first, so that the stale regions of a batch are encoded together."""
-    (chars, offsets), (tokens, _) = map(from_lists, stored.flatten())
-    all_sums = np.split(np.array([chars, tokens]), offsets[1:-1], axis=1)
-    edited, trees = zip(*map(_edit_one, texts.to_pylist(), all_sums, edits.to_pylist()))
+    trees = _restored_trees(vocabulary, texts, stored)
+    before = np.array([tree.count for tree in trees])
+    edited = list(map(_edit_one, texts.to_pylist(), trees, edits.to_pylist()))
     regions = [list(tree.stale_regions()) for tree in trees]
     stale = [[text[span] for _, span in own] for text, own in zip(edited, regions)]
     pieces = pa.array([piece for own in stale for piece in own], pa.string())
@@ -181,19 +206,16 @@ def _edit(vocabulary: Vocabulary, texts: pa.Array, stored: pa.Array, edits: pa.A
     return to_structs(
         text=pa.array(edited, pa.string()),
         token_tree=_stored(trees),
+        tokens_added=np.array([tree.count for tree in trees]) - before,
         recoded_chars=np.array([sum(map(len, own)) for own in stale]),
     )
 
 
-def _edit_one(text: str, sums: np.ndarray, edits: list[dict] | None) -> tuple[str, TokenTree]:
-    tree = TokenTree(sums)
-    if sums.shape[1] < 2 or sums[0, 1] != len(text):
-        tree = TokenTree.over(np.empty((2, 0)))
-        tree.replace(0, 0, len(text))
+def _edit_one(text: str, tree: TokenTree, edits: list[dict] | None) -> str:
     for edit in edits or []:
         if edit["start"] is not None:
             start = min(max(edit["start"], 0), len(text))
             end = min(max(edit["end"] or 0, start), len(text))
             tree.replace(start, end, len(edit["text"] or ""))
             text = text[:start] + (edit["text"] or "") + text[end:]
-    return text, tree
+    return text
