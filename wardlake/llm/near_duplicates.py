@@ -58,7 +58,7 @@ def duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = materialize(texts.select("doc_id", signature).select("doc_id", "signature.*"))
 
     groups = _shared(signed, "fingerprint").select("fingerprint", F.col("least").alias("other_id"))
-    grouped = look_up(signed, groups, ["fingerprint"], "left")
+    grouped = materialize(look_up(signed, groups, ["fingerprint"], "left"))
     is_copy = F.coalesce(F.col("other_id") != F.col("doc_id"), F.lit(False))
     copies = grouped.where(is_copy).select("doc_id", "other_id")
 
@@ -90,13 +90,15 @@ def _shared(rows: DataFrame, key: str, holder: str = "doc_id", *others: Column)
 
 def _members(signed: DataFrame) -> DataFrame:
     """The texts that share ``buckets``. Their ``company`` is the size of those buckets together."""
-    entries = signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = _shared(entries, "bucket").select("bucket", "rows")
-    return materialize(
+    members = (
         look_up(entries, sizes, ["bucket"])
-        .groupBy("doc_id", "weight", "sketch")
+        .groupBy("doc_id")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("rows").alias("company"))
     )
+    described = signed.select("doc_id", "weight", "sketch").join(members, "doc_id")
+    return materialize(described.distinct())
 
 
 def _leader(*columns: str) -> Column:
