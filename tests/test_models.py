@@ -121,10 +121,11 @@ def test_the_rules_overrule_the_tagger_both_ways(spark, tagging):
     assert by_key(redacted, "record_id", "text_redacted") == expected
 
 
-def test_rules_and_tagger_clear_held_out_notes_of_other_practices(spark, sample):
+def test_rules_and_tagger_clear_held_out_notes_of_other_practices(spark, sample, tmp_path):
     tables = Layers(spark, sample("sf0.1")).notes()
-    training = [notes.where("note_id % 5 != 0") for notes in tables.values()]
-    tagger = learning.learn_safe_harbor_tagger(training)
+    tagger = learning.learn_safe_harbor(tables, str(tmp_path))
+    for name in tables:
+        assert min(json.loads((tmp_path / name / "quality.json").read_text()).values()) >= 0.98
     annotated = tables["outside_notes"].dropna(subset=["phi_spans", "note_text"])
     held_out = annotated.where("note_id % 5 = 0")
     redacted = learning.redact_free_text({"notes": held_out.select("note_id", "note_text")}, tagger)

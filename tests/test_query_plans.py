@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.support import at, change, land, rows_scanned
 from wardlake.plans.catalog import all_queries
+from wardlake.sources.readers import source_path
+from wardlake.sources.schemas import ENCOUNTERS, METERING
 
 
 @pytest.fixture
@@ -51,3 +54,18 @@ def test_time_windows_reach_the_scan(plan):
 @pytest.mark.parametrize("name", ["deidentify_labs", "dataset_profile", "scan_phi", "readmissions"])
 def test_no_cross_join_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan(name))
+
+
+def test_a_log_partitioned_by_date_is_read_only_in_the_days_asked_for(spark, tmp_path):
+    for day in ("2024-01-28", "2024-01-29", "2024-01-30"):
+        rows = [{"warehouse_name": "W", "start_time": at(day), "credits_used": 1}] * 10
+        land(f"{source_path(str(tmp_path), METERING)}/log_date={day}", METERING, rows)
+    assert rows_scanned(all_queries()["cost_today"](spark, str(tmp_path))) == 10
+
+
+def test_a_last_day_panel_sorts_only_the_newest_files_of_its_log(spark, tmp_path):
+    for day in ("2022-01-30", "2023-01-30", "2024-01-30"):
+        visit = {"encounter_type": "EMERGENCY", "encounter_date": at(day)}
+        rows = [change("INSERT", day, encounter_id=f"{day} {n}", **visit) for n in range(10)]
+        land(source_path(str(tmp_path), ENCOUNTERS), ENCOUNTERS, rows)
+    assert rows_scanned(all_queries()["ed_census"](spark, str(tmp_path))) == 10

@@ -9,7 +9,8 @@ from wardlake.functions.clock import instant, midnight
 from wardlake.jobs import learning
 from wardlake.models import spend_forecast
 from wardlake.models.readmission_risk import RiskModel, labelled_stays
-from wardlake.operators.spend import daily_credits, metered_since
+from wardlake.operators.periods import since
+from wardlake.operators.spend import daily_credits
 from wardlake.plans.layers import Layers
 from wardlake.sources import schemas
 from wardlake.sources.readers import read_table
@@ -21,9 +22,9 @@ def train_tagger(spark: SparkSession, data: str, out: str) -> None:
     learning.learn_note_redaction(Layers(spark, data).raw(schemas.CLINICAL_NOTES), out)
 
 
-def train_safe_harbor(spark: SparkSession, data: str, model: str) -> None:
-    """Learn all kinds of identifiers from the annotated clinical and outside notes."""
-    learning.learn_safe_harbor_tagger(list(Layers(spark, data).notes().values())).save(model)
+def train_safe_harbor(spark: SparkSession, data: str, out: str) -> None:
+    """Learn all kinds of identifiers from the clinical and outside notes, into a new folder."""
+    learning.learn_safe_harbor(Layers(spark, data).notes(), out)
 
 
 def train_spend(
@@ -44,7 +45,7 @@ def score_spend(
     out: str | None = None,
 ) -> DataFrame | None:
     """Report the unusual ones of the last days, by a model from train-spend."""
-    recent = metered_since(Layers(spark, data).raw(METERING), midnight(as_of, days_back=days - 1))
+    recent = since(Layers(spark, data).raw(METERING), midnight(as_of, days_back=days - 1))
     scored = spend_forecast.score_spend(daily_credits(recent), read_table(spark, model))
     return deliver(scored.where("is_anomaly"), out)
 

@@ -58,6 +58,23 @@ def learn_safe_harbor_tagger(tables: Sequence[DataFrame]) -> NoteTagger:
     return NoteTagger.train(with_variants(annotated), steps=VARIED_PROSE_STEPS)
 
 
+def learn_safe_harbor(tables: Mapping[str, DataFrame], folder: str) -> NoteTagger:
+    """Train and save a tagger, and report per table how it and the rules do on held-out notes."""
+    held_out = F.col("note_id") % HOLD_OUT_EVERY == 0
+    tagger = learn_safe_harbor_tagger([notes.where(~held_out) for notes in tables.values()])
+    tagger.save(f"{folder}/model")
+    for name, notes in tables.items():
+        annotated = notes.where(held_out & F.isnotnull("phi_spans"))
+        found = _by_rules_and_tagger(annotated, "note_id", "note_text", tagger)
+        _report_quality(notes.sparkSession, redaction_quality(annotated, found), f"{folder}/{name}")
+    return tagger
+
+
+def _by_rules_and_tagger(rows: DataFrame, key: str, text: str, tagger: NoteTagger) -> DataFrame:
+    marked = spread(rows.select(key, text), [key]).withColumn(text, mark_safe_harbor(text))
+    return tagger.redact(marked, [key], text, MARKS)
+
+
 def redact_free_text(
     texts: Mapping[str, DataFrame], tagger: NoteTagger, repetitive: Collection[str] = ()
 ) -> DataFrame:
@@ -69,8 +86,7 @@ def redact_free_text(
     """
 
     def redacted(rows: DataFrame, key: str) -> DataFrame:
-        marked = spread(rows, [key]).withColumn("text", mark_safe_harbor("text"))
-        return tagger.redact(marked, [key], "text", MARKS).drop("spans")
+        return _by_rules_and_tagger(rows, key, "text", tagger).drop("spans")
 
     def of_table(name: str) -> DataFrame:
         records = texts[name].toDF("record_id", "text").selectExpr("string(record_id)", "text")

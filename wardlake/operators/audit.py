@@ -9,6 +9,7 @@ from wardlake.functions import clock
 from wardlake.functions.identifiers import holds_identifier
 from wardlake.functions.numbers import total
 from wardlake.operators.combine import union_all
+from wardlake.operators.periods import since
 
 CLINICAL_DATABASE = "CLINICAL_DB"
 
@@ -20,8 +21,8 @@ def data_access_audit(
     history: DataFrame, as_of: datetime, database: str = CLINICAL_DATABASE, days: int = 90
 ) -> DataFrame:
     """Every recent statement on ``database``, whatever its outcome."""
-    recent = F.col("start_time") >= clock.days_ago(as_of, days)
-    return history.where((F.col("database_name") == database) & recent).select(
+    recent = since(history, clock.days_ago(as_of, days))
+    return recent.where(F.col("database_name") == database).select(
         "query_id",
         "query_text",
         "user_name",
@@ -38,7 +39,7 @@ def data_access_audit(
 
 def policy_events(policy_log: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """Every recent application of a masking or row policy."""
-    return policy_log.where(F.col("policy_log_time") >= clock.days_ago(as_of, days))
+    return since(policy_log, clock.days_ago(as_of, days), "policy_log_time")
 
 
 def protected_access_by_user(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import clock
 from wardlake.functions.numbers import exact, first_match, percent
 from wardlake.functions.pricing import CORE_WAREHOUSES, CREDIT_PRICE_USD, dollars
-from wardlake.operators.spend import metered_since
+from wardlake.operators.periods import since
 
 DEFAULT_ALERT_PERCENT = 75
 MONTHLY_QUOTA_CREDITS = 1000
@@ -23,7 +23,7 @@ def budget_utilization(
 ) -> DataFrame:
     """Each of this month's budgets with the spend so far. A zero budget has no status."""
     month = clock.instant(clock.first_of_month(as_of))
-    used = metered_since(metering, month).groupBy("warehouse_name").agg(
+    used = since(metering, month).groupBy("warehouse_name").agg(
         F.sum("credits_used").alias("credits")
     )
     budget = F.col("monthly_budget_usd")

@@ -20,6 +20,7 @@ from wardlake.functions.pricing import (
     gigabytes,
     statement_cost,
 )
+from wardlake.operators.periods import since
 
 # The status of a day's spend above each percentage of the budget.
 BUDGET_STATUS = {100: "OVER BUDGET", 75: "WARNING: 75%+", 50: "NORMAL: 50-75%"}
@@ -28,11 +29,6 @@ LOW_SPEND_STATUS = "HEALTHY: <50%"
 PREVIEW_LENGTH = 200
 
 
-def metered_since(log: DataFrame, start: Column) -> DataFrame:
-    """The metering or query log from ``start`` on."""
-    return log.where(F.col("start_time") >= start)
-
-
 def usage_date() -> Column:
     """The date on which a log row's work began, and to which all of it is billed."""
     return F.to_date("start_time").alias("usage_date")
@@ -58,7 +54,7 @@ def daily_cost_summary(
     """Credits, data scanned, cost and budget use per day, warehouse and size over thirty days."""
     cost = dollars(F.sum("credits_used"), price)
     return (
-        metered_since(metering, clock.midnight(as_of, days_back=30))
+        since(metering, clock.midnight(as_of, days_back=30))
         .groupBy(usage_date(), "warehouse_name", "warehouse_size")
         .agg(
             F.sum("credits_used").alias("total_credits_used"),
@@ -84,7 +80,7 @@ def cost_today(
     limit = _budget(budget)
     grades = [(cost * 100 > limit * share, status) for share, status in BUDGET_STATUS.items()]
     return (
-        metered_since(metering, clock.midnight(as_of))
+        since(metering, clock.midnight(as_of))
         .groupBy("warehouse_name", "warehouse_size", "state")
         .agg(
             F.sum("credits_used").alias("credits_used_today"),
@@ -97,7 +93,7 @@ def cost_today(
 
 
 def _of_warehouses(metering: DataFrame, names: Sequence[str], start: Column) -> DataFrame:
-    return metered_since(metering, start).where(F.col("warehouse_name").isin(*names))
+    return since(metering, start).where(F.col("warehouse_name").isin(*names))
 
 
 def warehouse_credits(
@@ -128,7 +124,7 @@ def daily_cost_total(
 ) -> DataFrame:
     """One row for ``as_of``'s date over all warehouses whose name starts with ``prefix``."""
     return (
-        metered_since(metering, clock.midnight(as_of))
+        since(metering, clock.midnight(as_of))
         .where(F.col("start_time") < clock.midnight(as_of, days_back=-1))
         .where(F.col("warehouse_name").startswith(prefix))
         .agg(
@@ -174,7 +170,7 @@ def expensive_queries(
     history: DataFrame, as_of: datetime, price: float = CREDIT_PRICE_USD, count: int = 100
 ) -> DataFrame:
     """The costliest statements of the last week that ran on a warehouse for over a minute."""
-    last_week = metered_since(history, clock.midnight(as_of, days_back=7))
+    last_week = since(history, clock.midnight(as_of, days_back=7))
     slow = last_week.where(F.isnotnull("warehouse_name") & (F.col("total_elapsed_time") > 60_000))
     return (
         _priced(slow, price)

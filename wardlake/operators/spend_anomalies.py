@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wardlake.functions import clock
 from wardlake.functions.numbers import exact, first_match, ratio
 from wardlake.functions.pricing import CREDIT_PRICE_USD, dollars
-from wardlake.operators.spend import daily_credits, metered_since
+from wardlake.operators.periods import since
+from wardlake.operators.spend import daily_credits
 
 BASELINE_DAYS = 30
 
@@ -23,7 +24,7 @@ def cost_baseline(
     metering: DataFrame, as_of: datetime, price: float = CREDIT_PRICE_USD
 ) -> DataFrame:
     """Each warehouse's usual daily credits and their spread. Idle days don't count as zero."""
-    recent = metered_since(metering, clock.midnight(as_of, days_back=BASELINE_DAYS))
+    recent = since(metering, clock.midnight(as_of, days_back=BASELINE_DAYS))
     return (
         daily_credits(recent)
         .groupBy("warehouse_name")
@@ -80,7 +81,7 @@ def cost_anomalies(
     labels = {limit: f"{grade} ANOMALY ({limit}σ+)" for limit, grade in SEVERITIES.items()}
     cost = dollars(F.col("credits_today"), price)
     return (
-        metered_since(metering, clock.midnight(as_of))
+        since(metering, clock.midnight(as_of))
         .groupBy("warehouse_name")
         .agg(F.sum("credits_used").alias("credits_today"))
         .join(_usual(baseline), "warehouse_name")
@@ -126,7 +127,7 @@ def cost_spikes(
     metering: DataFrame, as_of: datetime, price: float, multiplier: float = 2
 ) -> DataFrame:
     """The days of the last thirty on which a warehouse used over ``multiplier`` times its mean."""
-    per_day = daily_credits(metered_since(metering, clock.days_ago(as_of, BASELINE_DAYS)))
+    per_day = daily_credits(since(metering, clock.days_ago(as_of, BASELINE_DAYS)))
     warehouse = Window.partitionBy("warehouse_name")
     credits = F.col("credits")
     usual = ratio(F.col("all_credits"), F.col("days"))

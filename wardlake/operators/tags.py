@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import clock
 from wardlake.functions.numbers import first_match, total
+from wardlake.operators.periods import since
 from wardlake.operators.scanning import CLASSIFICATIONS
 
 COMPLIANCE_CATEGORIES = ("HIPAA", "PCI", "GENERAL", "AUDIT_REQUIRED")
@@ -46,7 +47,7 @@ def tagged_access_review(
         "last_access": F.max("start_time"),
     }
     return (
-        history.where(F.col("start_time") >= clock.days_ago(as_of, days))
+        since(history, clock.days_ago(as_of, days))
         .groupBy(*groups)
         .agg(*(value.alias(name) for name, value in totals.items()))
         .select(
