@@ -85,6 +85,13 @@ def test_an_item_in_most_documents_is_still_found_and_a_template_is_not(spark):
     assert values(found, "doc_id", "item_id") == [(number, 0) for number in range(900)]
 
 
+def test_a_further_variant_of_nearly_equal_items_matches_them_all(spark):
+    question = " ".join([*prose(random.Random(5), 15), "{}", *prose(random.Random(6), 15)])
+    items = benchmark(spark, [(number, question.format(number)) for number in range(10)])
+    found = find_contamination(documents(spark, [(1, question.format(99))]), items)
+    assert values(found, "item_id") == list(range(10))
+
+
 def test_odd_rows_on_both_sides(spark):
     chance = random.Random(4)
     item, long_text = (" ".join(prose(chance, size)) for size in (30, 100_000))

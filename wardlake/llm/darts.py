@@ -39,16 +39,16 @@ def signatures(strips: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
     earliest = np.full((len(weights), size), _NO_HIT)
     # About so many squares of each strip bring a dart to every coordinate.
     depths = -(-round(size * (math.log(size) + 0.5)) // weights)
-    pending, rounds = np.arange(len(weights)), 0
+    pending, volleys = np.arange(len(weights)), 0
     while len(pending):
         owner = np.repeat(pending, weights[pending])
         depth = depths[owner]
-        level = ranges(rounds * depth, depth)
+        level = ranges(volleys * depth, depth)
         own_strips = strips[ranges(offsets[pending], weights[pending])]
         squares = rehash(np.repeat(own_strips, depth), level)
         _throw(squares, level.astype(np.uint64), np.repeat(owner, depth), earliest)
         pending = pending[(earliest[pending] == _NO_HIT).any(axis=1)]
-        rounds += 1
+        volleys += 1
     return rehash(earliest, np.arange(size))
 
 

@@ -28,8 +28,8 @@ SEED_WORDS = 3
 
 # A trigram is a seed if chance yields it once in 2 ** RARE_BITS words, if it is in the rarer half
 # of its item, or if it is the rarest of SEED_SPACING in a row, so that every excerpt holds a seed.
-# One that more than SHARED_ITEMS items hold is a template's, and is a seed only for items that
-# have nothing more specific.
+# One that more than SHARED_ITEMS items hold is taken for a template's, unless such trigrams make up
+# half of the item, as they do in variants of one question.
 RARE_BITS = 28
 SEED_SPACING = 6
 SHARED_ITEMS = 4
@@ -133,7 +133,7 @@ def _seeds(items: DataFrame, docs: DataFrame) -> DataFrame:
     specific = (
         look_up(counted, sharing, ["seed"], "left")
         .withColumn("bits", F.sum(surprise).over(item.orderBy("at").rowsBetween(0, SEED_WORDS - 1)))
-        .withColumn("limit", F.greatest(F.min("items").over(item), F.lit(SHARED_ITEMS)))
+        .withColumn("limit", F.greatest(F.median("items").over(item), F.lit(SHARED_ITEMS)))
         .where(F.col("items") <= F.col("limit"))
     )
     return materialize(_rarest(specific).select("seed", "item", "at", "length"))
