@@ -77,7 +77,8 @@ def test_too_few_labels_teach_nothing(spark, labels):
 def test_the_sample_is_bounded_balanced_and_the_same_in_any_layout(spark):
     docs = documents(spark, [(n, f"text {min(n, 1000):05d}") for n in range(3000)])
     labels = docs.selectExpr("doc_id", "doc_id < 100 AS label")
-    sample = balanced_sample(docs, labels, max_rows=100, max_bytes=10**6)
-    assert len(set(sample["text"].to_pylist())) == 100
-    assert 35 <= sum(sample["label"].to_pylist()) <= 65
-    assert balanced_sample(docs.repartition(7), labels, max_rows=500, max_bytes=1000) == sample
+    sample = values(balanced_sample(docs, labels, max_rows=100, max_bytes=10**6))
+    assert len({text for text, _ in sample}) == 100
+    assert 35 <= sum(label for _, label in sample) <= 65
+    by_bytes = balanced_sample(docs.repartition(7), labels, max_rows=500, max_bytes=1000)
+    assert values(by_bytes) == sample

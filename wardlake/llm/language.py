@@ -27,7 +27,7 @@ from wardlake.llm.arrays import (
 )
 from wardlake.llm.chains import forward_backward
 from wardlake.llm.tasks import map_texts
-from wardlake.llm.training import Adagrad, balanced_sample
+from wardlake.llm.training import Adagrad, balanced_sample, fitted
 from wardlake.llm.words import Words
 
 UNDETERMINED = "und"
@@ -108,15 +108,14 @@ def train_languages(
     of text. Without any labelled word, it calls every text ``und``.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = balanced_sample(docs, labels, max_rows, max_bytes)
-    return fit_languages(sample["text"].combine_chunks(), sample["label"].to_pylist())
+    return fitted(balanced_sample(docs, labels, max_rows, max_bytes), fit_languages)
 
 
-def fit_languages(texts: pa.Array, langs: list[str]) -> LanguageModel:
+def fit_languages(texts: pa.Array, langs: np.ndarray) -> LanguageModel:
     """Maximise the conditional likelihood of spliced chains by stochastic gradient descent."""
     words = Words(texts)
     chosen = np.flatnonzero(words.have_letters())
-    names, text_labels = np.unique(np.array(langs, str), return_inverse=True)
+    names, text_labels = np.unique(langs, return_inverse=True)
     chosen = chosen[np.argsort(text_labels[words.owners[chosen]], kind="stable")]
     present, labels = np.unique(text_labels[words.owners[chosen]], return_inverse=True)
     languages = tuple(names[present].tolist()) or (UNDETERMINED,)

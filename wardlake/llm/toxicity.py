@@ -8,6 +8,7 @@ zero, length alone never makes a document toxic.
 The code works with hazards, ``-log(1 - score)``, for which the noisy-or is a sum.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import distinct, places_in, row_sums, run_offsets, to_lists, to_structs
+from wardlake.llm.arrays import (
+    distinct,
+    owners_of,
+    places_in,
+    row_sums,
+    run_offsets,
+    to_lists,
+    to_structs,
+)
 from wardlake.llm.tasks import map_texts, slices
-from wardlake.llm.training import Adagrad, balanced_sample
+from wardlake.llm.training import Adagrad, balanced_sample, fitted
 from wardlake.llm.words import Words
 
 # A document is rejected from this score on, and a sentence is reported from the next.
@@ -86,8 +95,7 @@ def train_toxicity(
     of text. Without examples of both labels it finds nothing toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
-    sample = balanced_sample(docs, known, max_rows, max_bytes)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return fitted(balanced_sample(docs, known, max_rows, max_bytes), fit_toxicity)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -136,11 +144,17 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     """The features that a G-test finds in more toxic documents than chance explains.
 
-    The bar is that of the Bayesian information criterion, which rises with the sample.
+    The bar is that of the Bayesian information criterion, which rises with the sample. A feature
+    of a single toxic document never counts.
     """
-    features, toxic = _document_counts(texts.filter(is_toxic))
-    others, counts = _document_counts(texts.filter(~is_toxic))
-    clean = np.append(counts, 0)[places_in(features, others)]
+    found, counts = map(np.concatenate, zip(*_document_counts(texts, is_toxic)))
+    examples, numbers = distinct(found)
+    toxic = np.bincount(numbers, counts)
+    features, toxic = found[examples[toxic > 1]], toxic[toxic > 1]
+    clean = sum(
+        np.append(counts, 0)[places_in(features, others)]
+        for others, counts in _document_counts(texts, ~is_toxic)
+    )
     toxic_total, clean_total = is_toxic.sum(), (~is_toxic).sum()
     observed = np.array([[toxic, toxic_total - toxic], [clean, clean_total - clean]]) + 1e-9
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / len(is_toxic)
@@ -148,29 +162,28 @@ def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     return features[(statistic > np.log(len(texts))) & (toxic > expected[0, 0])]
 
 
-def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features of ``texts``, and the number of texts that hold each."""
-    features, counts = [], []
+def _document_counts(
+    texts: pa.Array, chosen: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the features of the ``chosen`` texts and how many of those hold each."""
     for part in slices(texts):
-        words = Words(texts[part])
+        words = Words(texts[part].filter(chosen[part]))
         rows, kinds = _features(words)
         examples, numbers = distinct(rows.ravel())
         pairs = np.sort((words.owners[:, None] << 32 | numbers.reshape(rows.shape)[kinds]).ravel())
-        features.append(rows.ravel()[examples])
-        counts.append(np.bincount(pairs[run_offsets(pairs)[:-1]] & 0xFFFFFFFF))
-    features = np.concatenate(features)
-    examples, numbers = distinct(features)
-    return features[examples], np.bincount(numbers, np.concatenate(counts))
+        yield rows.ravel()[examples], np.bincount(pairs[run_offsets(pairs)[:-1]] & 0xFFFFFFFF)
 
 
 def _evidence(texts: pa.Array, known: np.ndarray) -> _Evidence:
-    features, sentences = [], []
+    parts, sentences_before = [], 0
     for part in slices(texts):
         words = Words(texts[part])
         rows, kinds = _features(words)
         places = places_in(rows, known)[kinds]
         word, column = np.nonzero(places >= 0)
-        features.append(places[word, column])
-        sentences.append(((words.owners + part.start) << 32 | words.segments(_SENTENCE_ENDS))[word])
-    names, sentence = np.unique(np.concatenate(sentences), return_inverse=True)
-    return _Evidence(np.concatenate(features), sentence, names >> 32)
+        sentences = run_offsets(words.segments(_SENTENCE_ENDS)[word])
+        sentence = sentences_before + owners_of(np.diff(sentences))
+        document = part.start + words.owners[word[sentences[:-1]]]
+        parts.append([each.astype(np.int32) for each in (places[word, column], sentence, document)])
+        sentences_before += len(document)
+    return _Evidence(*map(np.concatenate, zip(*parts)))

@@ -1,15 +1,20 @@
 """What the classifiers share: a bounded training sample, held-out folds and an optimiser."""
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.tasks import text_or_empty
+from wardlake.llm.tasks import ship_library, text_or_empty
 from wardlake.session import materialize
 
+Model = TypeVar("Model")
+
 MAX_LABELS = 256
 
 
@@ -18,7 +23,9 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return (F.crc32(F.col(doc_id).cast("string")) % folds).eqNullSafe(fold)
 
 
-def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def balanced_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_rows`` documents, of at most ``max_bytes``.
 
     ``labels`` has a ``doc_id`` and a ``label``. Every label gets about the same share, as far as
@@ -39,7 +46,7 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     if len(counts) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} different labels")
     if not counts:
-        return eligible.select(F.lit("").alias("text"), "label").toArrow()
+        return eligible.select(F.lit("").alias("text"), "label")
 
     label_rows = F.create_map(*map(F.lit, chain(*counts)))[F.col("label")]
     # A row's lot is about its place in a random order of its label's rows.
@@ -53,9 +60,30 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .withColumn("bytes_so_far", F.sum("size").over(so_far))
         .where(F.col("bytes_so_far") <= max_bytes)
     )
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "digest"]).select("digest", "text", "label")
-    rows = sample.distinct().toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
-    return rows.drop_columns("digest")
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "digest"])
+    return sample.select("text", "label").distinct()
+
+
+def fitted(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Model]) -> Model:
+    """What ``fit`` makes of a bounded sample's texts and labels, in a fixed order.
+
+    It runs in a task, so that only the model is collected.
+    """
+
+    def model_of(batches: Iterable[pa.RecordBatch]) -> Model:
+        texts, labels = pa.array([], pa.string()), []
+        for batch in batches:
+            texts = pa.concat_arrays([texts, batch["text"].cast(pa.string())])
+            labels += batch["label"].to_pylist()
+        return fit(texts, np.array(labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(model_of(batches))]})
+
+    ship_library()
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    rows = ordered.mapInArrow(run, "model binary").collect()
+    return pickle.loads(rows[0].model) if rows else model_of([])
 
 
 class Adagrad:
