@@ -39,12 +39,19 @@ LEAK = 0.005
 
 _SENTENCE_ENDS = ".!?。！？"
 _AFFIX_SIZES = (3, 4, 5, 6)
-_BIAS = -3.0
+_BIAS = -2.0
+
+# Gradients are huge until every toxic document is explained, so step sizes start afresh after that.
 _STEPS = 300
+_RESTART_STEP = 30
+
+# A feature must be so many times as common in toxic documents as in others.
+_LEAST_LIFT = 2
 
 # Weights are penalised in step with the toxic examples, so a few near copies cannot taint a word.
-_LEAST_PENALTY = 0.3
-_PENALTY_PER_EXAMPLE = 0.002
+# A penalty on their squares spreads the credit over all insults that occur together.
+_PENALTY_PER_EXAMPLE = 0.001
+_RIDGE = 0.5
 
 # A word that weighs less than this is ignored, since it would add up over a very long text.
 _FAINT_WEIGHT = 0.5
@@ -118,14 +125,16 @@ def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     features = _associated_features(texts, is_toxic)
     evidence = _evidence(texts, features)
     descent = Adagrad(len(features), rate=1.0, damping=100.0)
-    penalty = max(_LEAST_PENALTY, _PENALTY_PER_EXAMPLE * is_toxic.sum())
-    for _ in range(_STEPS):
+    penalty = _PENALTY_PER_EXAMPLE * is_toxic.sum()
+    for step in range(_STEPS):
+        if step == _RESTART_STEP:
+            descent.restart()
         sums = np.bincount(evidence.sentence, descent.weights[evidence.feature])
         hazards = np.bincount(evidence.document, _hazard(sums), len(texts)) - np.log1p(-LEAK)
         by_document = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_document[evidence.document] / (1 + np.exp(-_BIAS - sums))
         gradient = np.bincount(evidence.feature, by_sentence[evidence.sentence], len(features))
-        descent.step(gradient + penalty / (1 + descent.weights))
+        descent.step(gradient + penalty / (1 + descent.weights) + _RIDGE * descent.weights)
         np.maximum(descent.weights, 0, out=descent.weights)
     used = descent.weights > 0
     return ToxicityModel(features[used], descent.weights[used].astype(float))
@@ -159,7 +168,8 @@ def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     observed = np.array([[toxic, toxic_total - toxic], [clean, clean_total - clean]]) + 1e-9
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / len(is_toxic)
     statistic = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
-    return features[(statistic > np.log(len(texts))) & (toxic > expected[0, 0])]
+    is_typical = toxic / toxic_total >= _LEAST_LIFT * clean / clean_total
+    return features[(statistic > np.log(len(texts))) & is_typical]
 
 
 def _document_counts(

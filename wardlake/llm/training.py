@@ -92,7 +92,11 @@ class Adagrad:
     def __init__(self, shape: int | tuple[int, ...], rate: float, damping: float):
         self.weights = np.zeros(shape, np.float32)
         self._squares = np.full(shape, damping, np.float32)
-        self._rate = rate
+        self._rate, self._damping = rate, damping
+
+    def restart(self) -> None:
+        """Forget the gradients so far, and keep the weights."""
+        self._squares[:] = self._damping
 
     def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         """Move the distinct ``rows`` of the weights against their ``gradient``."""
