@@ -151,9 +151,10 @@ def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFr
     is_leading = F.col("class_id") == F.col("leading_class")
     described = F.struct("doc_id", "class_id", "weight", "remaining", "sketch")
     outsiders = prefixes.where(~is_leading).select("shingle", described.alias("other"))
+    contested = restrict_to(prefixes, outsiders.select("shingle"))
     overlap = F.least("remaining", "weight", "other.remaining", "other.weight")
     return (
-        salted_join(prefixes, outsiders, ["shingle"], rows_per_task=SLICE_MEMBERS)
+        salted_join(contested, outsiders, ["shingle"], rows_per_task=SLICE_MEMBERS)
         .where(is_leading | (F.col("class_id") < F.col("other.class_id")))
         .where(similarity.is_reached(overlap, F.col("weight"), F.col("other.weight")))
         .where(similarity.may_be_reached(described, F.col("other")))
