@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import frame
 
 # Extra columns under names that the operators also use for their own work.
-CLASHING = ("score", "spans", "count", "bucket", "class_id", "start", "pool", "label", "words")
+CLASHING = ("score", "spans", "count", "bucket", "class_id", "first", "pool", "label", "_position")
 
 # Texts that tend to break splitting, encoding or offsets.
 ODD_TEXTS = [

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.sketches import Similarity
 from wardlake.operators.components import connected_components
-from wardlake.operators.skew import first_per_group, look_up, restrict_to, salted_join, without
+from wardlake.operators.skew import look_up, restrict_to, salted_join, without
 from wardlake.session import materialize
 
 # The holders of a shingle that one task compares with those outside its leading class.
@@ -47,7 +47,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = materialize(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
-    firsts = first_per_group(restrict_to(kept, repeated), ["doc_id"], [F.asc("text")])
+    first = F.min_by(F.struct("*"), F.struct("text")).alias("first")
+    firsts = restrict_to(kept, repeated).groupBy("doc_id").agg(first).select("first.*")
     return without(kept, repeated).unionByName(firsts)
 
 
