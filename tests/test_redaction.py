@@ -168,6 +168,7 @@ SAFE_HARBOR_CASES = [
     "Sent on to Greywell County Hospital.",
     "Patient walks 100 metres at 10:30:15. Pressure 120/80, pain 7/10, on 1/2 tablet.",
     "Lot AB1234567 and lot 8916-00-89860 were used for COVID-19.",
+    "Batch: QX480021 ran on pump model ZT903344.",
     "HbA1c 7.2, code E11.9. May repeat.",
     "Seen by Dr. «Alan Reed» Emergency Department.",
     "Patient «John Carter» Medical Record «4471902».",

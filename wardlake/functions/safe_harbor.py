@@ -112,7 +112,8 @@ RULES = {
     "announced number or code": Rule(_CODE, _CODE_CUE),
     "social security number": Rule(r"(?<![\d-])\d{3}[- ]\d{2}[- ]\d{4}(?!\d)"),
     "other unique number or code": Rule(
-        r"\b(?<!\b[Ll]ot )(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+        r"\b(?=[A-Z\p{XDigit}])(?<!\b(?i:lot|batch|model|form)(?::| no\.)? )"
+        r"(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
         r"|(?=[A-Z]{0,16}\d)[A-HJ-NPR-Z0-9]{17}|[A-Z]{1,5}-?\d{6,}|\d{9,})\b"
     ),
     "date": Rule(
