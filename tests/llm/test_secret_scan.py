@@ -37,7 +37,7 @@ ORDINARY_TOKENS = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -62,6 +62,16 @@ def test_pattern_spans_equal_plain_regular_expressions(spark):
         assert [start for _, start, _ in spans] == sorted(start for _, start, _ in spans)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark):
+    cases = {
+        "password=12345678": [("assign", 0, 17)],
+        "password = 1234567": [],
+        f'🙂 "my_Token" : "{"0f" * 16}"': [("assign", 6, 48), ("hex", 16, 48)],
+        f"{'0f' * 16}api_key=abcdefgh": [("hex", 0, 33), ("assign", 32, 48)],
+    }
+    assert scanned(spark, list(cases)) == list(cases.values())
+
+
 def test_the_battery_finds_random_keys_and_spares_ordinary_tokens(spark):
     chance = random.Random(2)
     encodings = ["hex_upper", "base32", "base36", "base62", "base64", "base64_url"] * 40
