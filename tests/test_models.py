@@ -86,6 +86,13 @@ def test_a_huge_note_is_tagged_whole_and_in_linear_time(spark, tagging):
     assert time.monotonic() - began < 90
 
 
+def test_offsets_and_neighbours_take_one_pass_over_the_tokens(spark, tagging, capsys):
+    notes = frame(spark, CLINICAL_NOTES, [{"note_id": 1, "note_text": "Lungs clear."}])
+    NoteTagger.load(spark, str(tagging[0] / "model")).redact(notes).explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "Window [" in line]
+    assert ["sum(" in window for window in windows if "lead(word" in window] == [True]
+
+
 def test_rules_and_tagger_together_clear_the_held_out_notes(spark, sample, tagging):
     folder, notes = tagging
     held_out = Layers(spark, sample("sf0.1")).raw(CLINICAL_NOTES).where("note_id % 5 = 0")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import awkward_tables
 from tests.support import by_key, data_folder, frame, values
 from wardlake.functions.identifiers import holds_identifier, redact, register_redaction
-from wardlake.functions.safe_harbor import redact_safe_harbor
+from wardlake.functions.safe_harbor import RULES, Rule, redact_safe_harbor
 from wardlake.operators.redaction import redact_notes
 from wardlake.operators.scanning import phi_hits
 from wardlake.plans.layers import Layers
@@ -190,3 +190,41 @@ def test_safe_harbor_rules_remove_identifiers_and_nothing_else(spark):
     }
     texts = frame(spark, "text string", [{"text": text} for text in expected])
     assert by_key(texts.withColumn("left", redact_safe_harbor("text")), "text", "left") == expected
+
+
+def test_a_rule_is_tried_only_where_its_cheap_tests_hold(spark):
+    rule = Rule(r"\w+", literals=["bed"], hint="#", start=r"(?=\d)")
+    expected = {"bed 12": "bed 12", "room #12": "room #12", "bed #12": "bed #<12>", None: None}
+    texts = frame(spark, "text string", [{"text": text} for text in expected])
+    left = by_key(texts.withColumn("left", rule.apply(F.col("text"), "<$2>")), "text", "left")
+    assert left == expected
+    assert all(rule.literals or rule.hint or rule.start for rule in RULES.values())
+
+
+def test_the_cheap_tests_hide_no_match(spark):
+    cues = (
+        "|Dr.|Patient|NEIGHBOUR:|caregiver,|next of kin|name is|Name IS|signed by|Resident Of"
+        "|lives in|moved to|admitted from|on|since|until|Age|aged|age:|who is|she is now|TURNED"
+        "|zip|ZIP code:|S/N|iris scan no.|id #|lot|Foxhollow, NY|Ada"
+    )
+    passages = [
+        *(found for case in SAFE_HARBOR_CASES for found in regex.findall("«(.*?)»", case)),
+        *("https://a.example/b", "a:b:c:d:e:f", "fe80::1", "+44 20 5550 0134", "1-212-555-0134"),
+        *("900-11-2222", "abcdef12-e89b-12d3-a456-426614174000", "A123456", "Élise", "𝐀da"),
+        *MONTHS.replace("|", " 3|").split("|"),
+    ]
+    endings = ["", ", RN", " came in", " was seen", "yo", " Y/O", "-yr-old", ", NY 10027", " 2020"]
+    rows = [
+        {"text": f"{cue} {passage}{ending}".lstrip()}
+        for cue in cues.split("|")
+        for passage in passages
+        for ending in endings
+    ]
+    text, counts = F.col("text"), []
+    for rule in RULES.values():
+        plain = F.regexp_replace(text, f"({rule.cue})({rule.value})", "$1<$2>")
+        differs = rule.apply(text, "<$2>") != plain
+        counts.append(F.array(F.count_if(plain != text), F.count_if(differs)))
+    results = frame(spark, "text string", rows).agg(*counts).first()
+    for name, (matched, differing) in zip(RULES, results):
+        assert matched > 0 and differing == 0, name

@@ -5,6 +5,9 @@ institutions identify nobody and stay. The rules find what has a telling shape o
 word; a name with neither needs the learned tagger.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,10 +17,28 @@ from wardlake.functions import identifiers
 
 
 class Rule(NamedTuple):
-    """Remove ``value`` where it follows ``cue``. The cue stays."""
+    """Remove ``value`` where it follows ``cue``. The cue stays.
+
+    Trying a long pattern at every character is slow, so cheap tests may come first. They must hold
+    for every match: its text has one of the ``literals`` and the pattern ``hint`` somewhere, and
+    the match begins at a ``start``.
+    """
 
     value: str
     cue: str = ""
+    literals: Sequence[str] = ()
+    hint: str = ""
+    start: str = ""
+
+    def apply(self, text: Column, replacement: str) -> Column:
+        """``text`` with ``replacement``, in which ``$2`` is the value, for every value found."""
+        pattern = f"{self.start}({self.cue})({self.value})"
+        replaced = F.regexp_replace(text, pattern, f"$1{replacement}")
+        if self.hint:
+            replaced = F.when(text.rlike(self.hint), replaced)
+        if self.literals:
+            replaced = F.when(reduce(or_, map(text.contains, self.literals)), replaced)
+        return F.coalesce(replaced, text)
 
 
 def _either(*patterns: str) -> str:
@@ -40,7 +61,7 @@ _WORD = r"\p{Lu}[\p{L}\p{M}'’-]*+"
 # Rules without a cue begin only at the first letter of a word, or of a run of capitalised words,
 # so that a very long one is scanned once and not again from each of its parts.
 _WORD_START = r"(?=\p{Lu})(?<![\p{L}\p{M}'’-])"
-_RUN_START = rf"{_WORD_START}(?<!\b\p{{Lu}}[\p{{L}}'’-]{{0,40}} )"
+_RUN_START = _WORD_START + r"(?>(?<=\n|[.,:] )|(?<!\b\p{Lu}[\p{L}'’-]{0,40} ))"
 _INITIAL = r"\p{Lu}\. "
 _PARTICLE = r"(?:van|von|de|da|del|der|la|bin|al) "
 # Any number of capitalised words and initials.
@@ -79,6 +100,7 @@ _CODE_CUE = rf"\b(?i:{_either(*CODE_CUES.values())}(?: (?:number|no\.?|ID|code))
 _CODE = r"(?=[A-Za-z-]*+\d)[A-Za-z0-9](?:[A-Za-z0-9-]{3,}[A-Za-z0-9]|\d{3})\b"
 
 _TITLES = r"\b(?:Dr|Mr|Mrs|Ms|Mx|Miss|Prof|Nurse|Patient|Pt)\.? "
+_CREDENTIALS = (", MD", ", DO", ", RN", ", NP", ", PhD")
 _PERSON_CUES = (
     r"\b(?i:wife|husband|partner|spouse|son|daughter|mother|father|sister|brother|friend"
     r"|neighbou?r|guardian|caregiver|next of kin|name is|named|name)[:,]? "
@@ -95,26 +117,35 @@ _PLACE_CUES = (
 
 # Applied in this order, from the most distinctive shapes to the least.
 RULES = {
-    "web address": Rule(r"(?:https?://|www\.)\S*[^\s.,;:!?)]"),
-    "email address": Rule(identifiers.EMAIL),
-    "photograph": Rule(r"(?<![\w/\\-])[\w/\\-]++\.(?i:jpe?g|png|gif|heic|tiff?|bmp)\b"),
+    "web address": Rule(r"(?:https?://|www\.)\S*[^\s.,;:!?)]", literals=["://", "www."]),
+    "email address": Rule(identifiers.EMAIL, literals=["@"]),
+    "photograph": Rule(
+        r"(?<![\w/\\-])[\w/\\-]++\.(?i:jpe?g|png|gif|heic|tiff?|bmp)\b",
+        literals=[f".{letter}" for letter in "jpghtbJPGHTB"],
+    ),
     "network or device address": Rule(
         _either(
             identifiers.IP_ADDRESS,
             r"\b\p{XDigit}{1,4}(?:(?::\p{XDigit}{1,4}){5,7}"
             r"|(?::\p{XDigit}{1,4}){0,5}:(?::\p{XDigit}{1,4}){1,6})\b",
-        )
+        ),
+        start=r"(?=\p{XDigit}{1,4}[.:])",
+        hint=r"[.:]\p{XDigit}{0,4}[.:]\p{XDigit}",
     ),
     "telephone or fax number": Rule(
         r"(?<!\d)(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"(?: ?(?:x|ext\.? ?)\d{1,5})?(?!\d)|\+\d(?: ?\d){7,14}"
+        r"(?: ?(?:x|ext\.? ?)\d{1,5})?(?!\d)|\+\d(?: ?\d){7,14}",
+        start=r"(?=[0123456789(+])",
+    ),
+    "announced number or code": Rule(_CODE, _CODE_CUE, start=r"(?<![a-z])(?=\p{Alpha})"),
+    "social security number": Rule(
+        r"(?<![\d-])\d{3}[- ]\d{2}[- ]\d{4}(?!\d)", hint=r"\d[- ]\d\d[- ]\d{4}"
     ),
-    "announced number or code": Rule(_CODE, _CODE_CUE),
-    "social security number": Rule(r"(?<![\d-])\d{3}[- ]\d{2}[- ]\d{4}(?!\d)"),
     "other unique number or code": Rule(
         r"\b(?=[A-Z\p{XDigit}])(?<!\b(?i:lot|batch|model|form)(?::| no\.)? )"
         r"(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
-        r"|(?=[A-Z]{0,16}\d)[A-HJ-NPR-Z0-9]{17}|[A-Z]{1,5}-?\d{6,}|\d{9,})\b"
+        r"|(?=[A-Z]{0,16}\d)[A-HJ-NPR-Z0-9]{17}|[A-Z]{1,5}-?\d{6,}|\d{9,})\b",
+        start=r"(?<![a-z])(?=[A-Za-f0-9-]{7})",
     ),
     "date": Rule(
         r"\b"
@@ -125,41 +156,61 @@ RULES = {
             rf"\d{{1,2}}[-/]?{_SHORT_MONTH}[-/]?(?:\d{{4}}|\d\d)\b",
             rf"{_DAY} (?:of )?{_MONTH}(?:,? {_YEAR})?",
             rf"{_MONTH}(?: {_DAY}(?:,? {_YEAR})?|(?=,? {_YEAR}))",
-        )
+        ),
+        start="(?=[0123456789JFMASOND])",
     ),
     "date without a year": Rule(
-        rf"(?:1[0-2]|0?[1-9])/{_DAY}(?! (?:tab|dose|strength|NS))", r"\b(?:on|since|until) "
+        rf"(?:1[0-2]|0?[1-9])/{_DAY}(?! (?:tab|dose|strength|NS))",
+        r"\b(?:on|since|until) ",
+        literals=["/"],
+        hint=r"/(?<=[nel] \d\d?/)\d",
+    ),
+    "age over 89": Rule(
+        rf"\b{_OLDEST_AGES}(?=(?i:[- ](?:years?|yrs?)[- ]old| ?y/?o\b))",
+        start=r"(?=\d)",
+        hint=r"\d\d[- ]?[yY]",
     ),
-    "age over 89": Rule(rf"\b{_OLDEST_AGES}(?=(?i:[- ](?:years?|yrs?)[- ]old| ?y/?o\b))"),
     "announced age over 89": Rule(
         rf"{_OLDEST_AGES}\b{_NO_MEASURE}",
         r"\b(?i:aged?:?|(?:s?he|patient|who) is(?: now)?|turned) ",
+        hint=r"\d\d(?<=(?i:age|ed|:|is|now) \d\d)",
     ),
     "street address": Rule(
         rf"\b(?:\d{{1,6}} (?:(?:{_WORD}\.?|\d+(?:st|nd|rd|th)) ){{1,3}}{_STREET_KIND}"
-        r"(?:\.?,? (?:Apt|Unit|Suite)\.? ?\w+)?|P\.? ?O\.? Box \d+)"
+        r"(?:\.?,? (?:Apt|Unit|Suite)\.? ?\w+)?|P\.? ?O\.? Box \d+)",
+        start="(?=[0123456789P])",
     ),
     "town or county": Rule(
         rf"{_RUN_START}(?:{_WORD}(?: {_WORD})*+(?=, [A-Z]{{2}} \d{{5}}\b)"
-        rf"|(?:(?!County\b){_WORD} )++County\b(?! {_WORD}))"
+        rf"|(?:(?!County\b){_WORD} )++County\b(?! {_WORD}))",
+        hint=r"[,C](?: [A-Z]{2} \d{5}|ounty)",
     ),
-    "ZIP code": Rule(r"\d{5}(?:-\d{4})?\b", r", [A-Z]{2} |\b(?i:zip(?: code)?):? "),
+    "ZIP code": Rule(r"\d{5}(?:-\d{4})?\b", r", [A-Z]{2} |\b(?i:zip(?: code)?):? ", hint=r" \d{5}"),
     "name after a cue": Rule(
-        rf"(?!{_TITLES}|{_CAPITALS_ONLY}){_PERSON}", _either(_TITLES, _PERSON_CUES)
+        rf"(?!{_TITLES}|{_CAPITALS_ONLY}){_PERSON}",
+        _either(_TITLES, _PERSON_CUES),
+        start=r"(?<![a-z])(?=\p{Alpha}{2,9}+[.:,]? [io\p{Lu}])",
     ),
     "name or place that may be an institution's": Rule(
         rf"(?!{_TITLES}|{_CAPITALS_ONLY}|[A-Z]{{2,3}}\b){_NOT_AN_INSTITUTION}{_PERSON}",
         _either(_AGENT_CUES, _PLACE_CUES),
+        start=r"(?<![a-z])(?=\p{Alpha}{4,8}+ \p{Alpha}{2,4}+ \p{Lu})",
+        hint=r" (?=\p{Lu})(?<=(?i:by|in|of|to|from) )",
+    ),
+    "name before a credential": Rule(
+        rf"{_RUN_START}{_PERSON}(?={_either(*_CREDENTIALS)}\b)", literals=_CREDENTIALS
     ),
-    "name before a credential": Rule(rf"{_RUN_START}{_PERSON}(?=, (?:MD|DO|RN|NP|PhD)\b)"),
     "name as a subject": Rule(
         rf"{_RUN_START}(?!{_TITLES}|(?:The|This|Our|Today|Yesterday)\b)"
-        rf"{_WORD},? {_PERSON}(?= (?:{_PERSON_VERBS})\b)"
+        rf"{_WORD},? {_PERSON}(?= (?:{_PERSON_VERBS})\b)",
+        hint=f" (?:{_PERSON_VERBS})",
     ),
 }
 
 # What looks like an identifier to a tagger and is none: an institution's name or a time of day.
-HARMLESS = rf"{_WORD_START}(?:{_WORD} ){{0,3}}{_OWN_NAMED}|\b\d\d?(?::\d\d){{1,2}}\b"
+HARMLESS = r"(?=[\p{Lu}\d])" + _either(
+    rf"{_WORD_START}(?:{_WORD} ){{0,3}}{_OWN_NAMED}", r"\b\d\d?(?::\d\d){1,2}\b"
+)
 
 # Unicode reserves these characters for a program's own use. The values of those before a word add
 # up to more than zero inside an identifier, and otherwise to less inside a harmless passage.
@@ -168,9 +219,12 @@ MARKS = {_REMOVE: 2, _END_REMOVE: -2, _KEEP: -1, _END_KEEP: 1}
 
 
 def _apply_rules(text: Column | str, replacement: str) -> Column:
-    for rule in RULES.values():
-        text = F.regexp_replace(text, f"({rule.cue})({rule.value})", f"$1{replacement}")
-    return text
+    # A rule reads its input several times. As the argument of a lambda it is computed only once.
+    def apply_one(so_far: Column, turn: Column) -> Column:
+        results = (rule.apply(so_far, replacement) for rule in RULES.values())
+        return F.coalesce(*(F.when(turn == number, each) for number, each in enumerate(results)))
+
+    return F.aggregate(F.lit(list(range(len(RULES)))), F.concat(text, F.lit("")), apply_one)
 
 
 def redact_safe_harbor(text: Column | str) -> Column:

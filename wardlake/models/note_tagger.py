@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import ratio
-from wardlake.models.tokens import in_note, redact_tokens, tokenize
+from wardlake.models.tokens import in_note, redact_tokens, running_totals, tokenize
 from wardlake.operators.combine import union_all
 from wardlake.session import literal_rows, materialize
 from wardlake.sources.schemas import as_ddl
@@ -148,11 +148,17 @@ def _visible_characters(spans: Column) -> Column:
 
 
 def _with_features(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each of the ``_FEATURES`` as a hash of its name and its value."""
+    """Add the ``running_totals``, and each of the ``_FEATURES`` as a hash of its name and value."""
+    token = F.col("token")
+    # Most tokens are simple words or signs, whose shape is known without replacing anything.
+    simple_shape = F.when(token.isin(".", ",", ":"), token).when(
+        token.rlike(r"\A[A-Z]?[a-z]+\z"), F.when(token < "a", "Xx").otherwise("x")
+    )
+    masked = F.when(F.isnull("simple_shape"), F.regexp_replace(token, "[0-9]", "9"))
     lettered = F.regexp_replace("masked", _SMALL_LETTERS, "x")
     own = {
         "word": F.hash(F.lower("masked")),
-        "shape": F.hash(F.regexp_replace(lettered, r"\p{Lu}+", "X")),
+        "shape": F.hash(F.coalesce("simple_shape", F.regexp_replace(lettered, r"\p{Lu}+", "X"))),
         "ending": F.hash(
             # A short number keeps all but its last digit, which tells an age over 89 from others.
             F.when(F.col("masked").isin("99", "999"), F.expr("left(token, length(token) - 1)"))
@@ -166,8 +172,14 @@ def _with_features(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     }
     pairs = {f"shape_and_word_{side}": F.hash("shape", f"word_{side}") for side in _NEIGHBOURS}
     named = {name: F.hash(F.lit(number), name) for number, name in enumerate(_FEATURES)}
-    masked = tokens.withColumn("masked", F.regexp_replace("token", "[0-9]", "9"))
-    return masked.withColumns(own).withColumns(neighbours).withColumns(pairs).withColumns(named)
+    return (
+        tokens.withColumn("simple_shape", simple_shape)
+        .withColumn("masked", masked.otherwise(token))
+        .withColumns(own)
+        .withColumns(neighbours | running_totals(keys))
+        .withColumns(pairs)
+        .withColumns(named)
+    )
 
 
 def _examples(annotated: DataFrame, slots: int) -> DataFrame:

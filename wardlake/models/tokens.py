@@ -5,6 +5,8 @@ shuffled before they are cut up, so the many token rows never are.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,44 +27,59 @@ def in_note(keys: Sequence[str]) -> WindowSpec:
 def tokenize(
     notes: DataFrame, keys: Sequence[str], text: str, marks: Mapping[str, int]
 ) -> DataFrame:
-    """Each ``token`` with its ``position`` from 1, and its ``end`` in code points and in bytes.
+    """Each ``token`` with its ``position`` from 1, and the amounts that ``running_totals`` adds up.
 
     Every note also has a row at position 0, without a token, that holds the ``note`` as bytes.
-    ``marks`` are characters that are taken out of the text. The sum of the values of those before
-    a token is its ``ruling``.
+    ``marks`` are characters that are taken out of the text, each with a value.
     """
     signs = "".join(marks)
     gap = rf"\s{signs}"
     # A piece is a token with the gap before it, so the pieces' lengths add up to the offsets.
     piece = rf"\G[{gap}]*+(?:https?://[^{gap}]*[\w/]|{_WORD}|\S)"
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(piece), 0)
+    has_marks = reduce(or_, map(F.col("piece").contains, marks), F.lit(False))
     plain = F.regexp_replace("piece", f"[{signs}]", "") if marks else F.col("piece")
     mark_values = sum(
         (F.length("piece") - F.length(F.replace("piece", F.lit(mark)))) * value
         for mark, value in marks.items()
     )
     is_token = F.col("position") > 0
-
-    def so_far(amount: Column) -> Column:
-        rows = in_note(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(F.when(is_token, amount)).over(rows).cast("int")
-
+    # Sorted notes yield their tokens in the order that windows over them need.
     return (
         spread(notes.select(*keys, text), keys)
+        .sortWithinPartitions(*keys)
         .select(*keys, F.posexplode(F.concat(F.array(text), pieces)).alias("position", "piece"))
-        .withColumn("plain", plain)
+        .withColumn("has_marks", has_marks)
+        .withColumn("plain", F.when(F.col("has_marks"), plain).otherwise(F.col("piece")))
         .select(
             *keys,
             "position",
             F.when(~is_token, F.col("plain").cast("binary")).alias("note"),
             F.when(is_token, F.ltrim("plain", F.lit(_WHITE_SPACE))).alias("token"),
-            so_far(F.length("plain")).alias("end"),
-            so_far(F.octet_length("plain")).alias("end_byte"),
-            (so_far(mark_values) if marks else F.lit(0)).alias("ruling"),
+            F.length("plain").alias("piece_length"),
+            F.octet_length("plain").alias("piece_bytes"),
+            F.when(F.col("has_marks"), mark_values).otherwise(0).alias("piece_marks"),
         )
     )
 
 
+def running_totals(keys: Sequence[str]) -> dict[str, Column]:
+    """A token's ``end`` in code points and in bytes, and the sum of the marks before it.
+
+    Add them together with other columns over ``in_note``, so that one pass computes them all.
+    """
+
+    def so_far(amount: str) -> Column:
+        rows = in_note(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(F.when(F.col("position") > 0, F.col(amount))).over(rows)
+
+    return {
+        "end": so_far("piece_length").cast("int"),
+        "end_byte": so_far("piece_bytes").cast("int"),
+        "ruling": so_far("piece_marks"),
+    }
+
+
 def redact_tokens(tokens: DataFrame, keys: Sequence[str], unwanted: Column) -> DataFrame:
     """One row per note with the ``spans`` of its ``unwanted`` tokens, and its ``redacted`` text.
 
