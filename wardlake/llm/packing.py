@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import offsets_of, run_offsets
 from wardlake.llm.differencing import fill_windows
-from wardlake.llm.tasks import ship_library, slices, text_or_empty
+from wardlake.llm.tasks import release_memory, ship_library, slices, text_or_empty
 from wardlake.llm.tokens import ENCODE_BYTES, Vocabulary
 
 _PIECES = (
@@ -43,7 +43,9 @@ def pack_documents(
     pools = max(rows // pool_documents, (size or 0) // pool_bytes) + 1
 
     def pack(pool: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-        return _pack_pool(members, vocabulary, end_id, capacity, pool[0].as_py(), pools)
+        pieces = _pack_pool(members, vocabulary, end_id, capacity, pool[0].as_py(), pools)
+        release_memory()
+        return pieces
 
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
     return pooled.groupBy("pool").applyInArrow(pack, _PIECES)

@@ -4,11 +4,13 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,35 @@ def map_texts(
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+        result = pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+        release_memory()
+        return result
 
     return F.arrow_udf(by_slice, result_type)(text_or_empty(text), *others)
 
 
+def stage_store() -> weakref.WeakKeyDictionary:
+    """What a worker keeps, by owner, from task to task of one stage. The next stage replaces it."""
+    task = TaskContext.get()
+    return _store_of(task and task.stageId())
+
+
+@lru_cache(maxsize=1)
+def _store_of(stage: int | None) -> weakref.WeakKeyDictionary:
+    return weakref.WeakKeyDictionary()
+
+
+def release_memory() -> None:
+    """Drop the store of an earlier stage, and hand all freed memory back to the system.
+
+    Arrow's allocator and numpy's each keep what they free, and Spark reuses a Python worker for
+    later jobs. Without this, the working memory of one step would add to that of the next.
+    """
+    stage_store()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_or_empty(text: Column | str) -> Column:
     """``text`` as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

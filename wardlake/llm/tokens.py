@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardlake.llm.arrays import from_lists, offsets_of
+from wardlake.llm.tasks import release_memory, stage_store
 
 # Every call looks through all remembered pre-tokens, so it should get about this much text.
 ENCODE_BYTES = 4 << 20
@@ -25,7 +26,11 @@ ENCODE_BYTES = 4 << 20
 # The memory that a worker spends on remembered pre-tokens.
 MEMO_BYTES = 64 << 20
 
+# They are kept in blocks of at least this size, so that adding some never copies them all.
+_BLOCK_BYTES = 1 << 20
+
 _ID_LISTS = pa.list_(pa.uint32())
+_MEMO = pa.schema([("pre_token", pa.string()), ("ids", _ID_LISTS)])
 _WORDS_AT_ONCE = 1024
 _WIDE_SPACES = [chr(point).encode() for point in range(0x80, 0x3001) if chr(point).isspace()]
 _TRIAL_TEXT = "It's  a\n\n test, e.g. of 1234 in the café  \t? \nEnd.\n\n "
@@ -40,7 +45,7 @@ class Encoded(NamedTuple):
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the pre-tokens it has seen."""
+    """A tokenizer that remembers the ids of the pre-tokens it has seen in the current stage."""
 
     def __init__(self, definition: str):
         # A task has one core, and the library would start a thread for each of the machine's.
@@ -48,7 +53,6 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = (pa.array([], pa.string()), pa.array([], _ID_LISTS))
 
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
@@ -64,6 +68,7 @@ class Encoder:
         pre_tokens, offsets = _cut(texts)
         numbered = pre_tokens.dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        release_memory()
         return Encoded(pre_tokens, ids, offsets)
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,20 +78,31 @@ class Encoder:
         offsets = id_offsets[encoded.offsets]
         return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
+    @property
+    def _memo(self) -> list[pa.RecordBatch]:
+        return stage_store().setdefault(self, [])
+
     def _ids_of(self, wanted: pa.Array) -> pa.ListArray:
-        """The ids of distinct pre-tokens. A full memo keeps its older half, the commoner words."""
-        known, ids = self._memo
-        if known.nbytes + ids.nbytes > MEMO_BYTES:
-            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
-        matches = pc.index_in(known, value_set=wanted)
+        """The ids of distinct pre-tokens."""
+        memo = pa.Table.from_batches(self._memo, _MEMO)
+        matches = pc.index_in(memo["pre_token"], value_set=wanted)
+        known_ids = memo["ids"].filter(matches.is_valid())
         places = np.full(len(wanted), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        places[matches.drop_null().to_numpy()] = np.arange(len(known_ids))
         is_new = places < 0
         new = wanted.filter(is_new)
-        places[is_new] = len(known) + np.arange(len(new))
-        ids = pa.concat_arrays([ids, self._tokenize(new)])
-        self._memo = (pa.concat_arrays([known, new]), ids)
-        return ids.take(places)
+        places[is_new] = len(known_ids) + np.arange(len(new))
+        new_ids = self._tokenize(new)
+        self._remember(pa.record_batch([new, new_ids], _MEMO))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
+
+    def _remember(self, block: pa.RecordBatch) -> None:
+        """Add to the memo. A full one keeps its older half, the commoner words."""
+        if self._memo and self._memo[-1].nbytes < _BLOCK_BYTES:
+            block = pa.concat_batches([self._memo.pop(), block])
+        self._memo.append(block)
+        while sum(each.nbytes for each in self._memo) > MEMO_BYTES:
+            del self._memo[len(self._memo) // 2 :]
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]

@@ -156,10 +156,7 @@ def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     The bar is that of the Bayesian information criterion, which rises with the sample. A feature
     of a single toxic document never counts.
     """
-    found, counts = map(np.concatenate, zip(*_document_counts(texts, is_toxic)))
-    examples, numbers = distinct(found)
-    toxic = np.bincount(numbers, counts)
-    features, toxic = found[examples[toxic > 1]], toxic[toxic > 1]
+    features, toxic = _repeated_features(texts, is_toxic)
     clean = sum(
         np.append(counts, 0)[places_in(features, others)]
         for others, counts in _document_counts(texts, ~is_toxic)
@@ -172,6 +169,23 @@ def _associated_features(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     return features[(statistic > np.log(len(texts))) & is_typical]
 
 
+def _repeated_features(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that several of the ``chosen`` texts hold, and how many hold each.
+
+    Every slice goes into sorted totals at once, so a feature is never held once per slice.
+    """
+    features, totals = np.empty(0, np.uint64), np.empty(0, np.int32)
+    for found, counts in _document_counts(texts, chosen):
+        order = np.argsort(found)
+        found, counts = found[order], counts[order]
+        places = np.searchsorted(features, found)
+        is_new = places == np.searchsorted(features, found, side="right")
+        totals[places[~is_new]] += counts[~is_new]
+        features = np.insert(features, places[is_new], found[is_new])
+        totals = np.insert(totals, places[is_new], counts[is_new])
+    return features[totals > 1], totals[totals > 1]
+
+
 def _document_counts(
     texts: pa.Array, chosen: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

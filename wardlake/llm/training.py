@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.tasks import ship_library, text_or_empty
+from wardlake.llm.tasks import release_memory, ship_library, text_or_empty
 from wardlake.session import materialize
 
 Model = TypeVar("Model")
@@ -78,7 +78,10 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Model]) -> M
         return fit(texts, np.array(labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"model": [pickle.dumps(model_of(batches))]})
+        release_memory()
+        model = model_of(batches)
+        release_memory()
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
 
     ship_library()
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
